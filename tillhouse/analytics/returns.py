@@ -124,6 +124,19 @@ def check_returns(movements: DataFrame, hours: int = RETURN_WINDOW_HOURS) -> Dat
     )
 
 
+def returned_sales(movements: DataFrame, hours: int = RETURN_WINDOW_HOURS) -> DataFrame:
+    """The ``src_order`` of the sales that a matching return follows within the given hours."""
+    countdown = -epoch_seconds(F.col("invoice_time"))
+    events = _of_returned_purchases(movements).select(
+        *PURCHASE, countdown.alias("countdown"), (~F.col("is_return")).alias("is_sale"), "src_order"
+    )
+    backwards = Ordered.of(events, PURCHASE, ["countdown", "is_sale", "src_order"]).with_columns(
+        next_return=latest(F.when(~F.col("is_sale"), F.col("countdown")))
+    )
+    is_in_time = F.col("countdown") - F.col("next_return") <= hours * 3600
+    return backwards.rows.filter(F.col("is_sale") & is_in_time).select("src_order")
+
+
 def net_revenue_by_product(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each product's units and revenue sold and returned, its net revenue and its return rate."""
     priced = cleaning.drop_exact_duplicates(cleaning.require_positive(lines, ["unit_price"]))

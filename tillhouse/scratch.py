@@ -6,12 +6,13 @@ size, which lets Spark choose join strategies safely.
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that all executors can reach and that lasts until the Spark application ends."""
@@ -23,9 +24,10 @@ def fresh_path(folder: str, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, now, and return a scan of the result."""
-    return _write_and_read(df, scratch_folder(df.sparkSession, "stage"))
+def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once, now, and return a scan of the result, in its own session or in ``reader``."""
+    spark = reader or df.sparkSession
+    return _write_and_read(df, scratch_folder(spark, "stage"), spark)
 
 
 class Relay:
@@ -37,16 +39,16 @@ class Relay:
     def stage(self, df: DataFrame) -> DataFrame:
         """Stage the next state. The DataFrame that the previous call returned can no longer be read."""
         previous, self._path = self._path, scratch_folder(df.sparkSession, "state")
-        staged = _write_and_read(df, self._path)
+        staged = _write_and_read(df, self._path, df.sparkSession)
         if previous:
             file_system, path = files.resolve(df.sparkSession, previous)
             file_system.delete(path, True)
         return staged
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -60,10 +62,13 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = fresh_path(root, "tillhouse")
-    file_system, path = files.resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    """A folder that this application creates for itself under ``root``, and that goes when it ends."""
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _application_folders:
+        folder = fresh_path(root, "tillhouse")
+        file_system, path = files.resolve(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _application_folders[owner] = folder
+    return _application_folders[owner]

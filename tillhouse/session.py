@@ -10,6 +10,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Streaming state grows with the feed, so it belongs on disk rather than on the executors' heaps.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     """A builder with the recommended settings. No result depends on them, so any session will do."""
@@ -19,6 +27,7 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config(map=STATE_STORE_SETTINGS)
     )
 
 

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, hadoop_path = resolve(spark, path)
