@@ -2,14 +2,30 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import awkward_tables, write_tables
 from tests.support import settings
 from tillhouse.session import session_builder
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--tables",
+        default="awkward,sf0.001",
+        help="the tables to run the jobs on: awkward, empty or folders in TEST_DATA_DIR, separated by commas",
+    )
+    parser.addoption("--many-partitions", action="store_true", help="run the jobs on the code paths of large data")
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables").split(","), indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session whose time zone has daylight saving and whose locale has odd case rules; neither may matter."""
@@ -30,10 +46,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the test tables at each scale."""
+    """The folder that holds the shared test tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables with awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, tmp_path: Path) -> str:
+    """Each of the sets of tables that ``--tables`` names."""
+    if request.config.getoption("--many-partitions"):
+        request.getfixturevalue("many_partitions")
+    if request.param == "empty":
+        return write_tables(tmp_path / "empty")
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    return f"{request.getfixturevalue('data_root')}/{request.param}"
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of large data: groups span slices, and nothing is broadcast by size."""

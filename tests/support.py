@@ -45,6 +45,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the folder's tables."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """All rows as tuples."""
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))

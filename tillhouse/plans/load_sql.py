@@ -36,6 +36,15 @@ CUSTOMER_DIMENSION = f"WITH {_STAR} FROM customers"
 DATE_DIMENSION = f"WITH {_STAR} FROM dates"
 REGION_DIMENSION = f"WITH {_STAR} FROM regions"
 
+# What the CSV load returns, if invoice_lines holds the lines that it accepts.
+FACTS_WITH_ATTRIBUTES = f"""
+    WITH {_STAR}
+    SELECT facts.* EXCLUDE (src_order), stock_code, description, customer_id, customers.country AS customer_country,
+           date, regions.country
+    FROM facts
+    JOIN products USING (producto_key) JOIN customers USING (cliente_key)
+    JOIN dates USING (fecha_key) JOIN regions USING (region_key)"""
+
 ETL_RESUME_AFTER_STOP = f"""
     WITH {_STAR}
     SELECT 'fact_ventas' AS table_name, count(*) AS row_count, 2 * (count(*) - count(invoice_id)) AS null_cells,
