@@ -1,14 +1,16 @@
-"""The Spark session and the test tables."""
+"""The Spark session, the test tables, and the outcomes of running the jobs on them."""
 
 import os
-from collections.abc import Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.samples import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import MANY_PARTITIONS, Outcome, rows, settings
+from tillhouse.plans.registry import run_job
 from tillhouse.session import session_builder
 
 
@@ -22,22 +24,26 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
-    if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables").split(","), indirect=True)
+    if marker := metafunc.definition.get_closest_marker("job"):
+        metafunc.parametrize("tables", marker.kwargs.get("tables", metafunc.config.getoption("--tables")).split(","))
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session whose time zone has daylight saving and whose locale has odd case rules; neither may matter."""
     folder = tmp_path_factory.mktemp("spark")
+    # Thousands of tiny Spark jobs finish sooner without the JVM's optimizing compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     session = (
         session_builder("tillhouse-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Duser.language=tr -Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", f"{java_options} -Duser.language=tr -Dderby.system.home={folder}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,33 +51,67 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the shared test tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
+    """The folder of a named set of tables: the awkward ones, empty ones, or the shared ones at some scale."""
 
+    @cache
+    def find(tables: str) -> str:
+        if tables in ("awkward", "empty"):
+            return write_tables(tmp_path_factory.mktemp(tables), **(awkward_tables() if tables == "awkward" else {}))
+        return os.path.join(os.environ["TEST_DATA_DIR"], tables)
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return find
+
+
+@pytest.fixture
+def awkward_dir(folder_of: Callable[[str], str]) -> str:
     """A folder of small tables with awkward rows."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return folder_of("awkward")
+
+
+@pytest.fixture
+def data_dir(folder_of: Callable[[str], str], tables: str) -> str:
+    """The folder that the job of a test with a ``job`` mark has read."""
+    return folder_of(tables)
 
 
 @pytest.fixture
-def data_dir(request: pytest.FixtureRequest, tmp_path: Path) -> str:
-    """Each of the sets of tables that ``--tables`` names."""
-    if request.config.getoption("--many-partitions"):
-        request.getfixturevalue("many_partitions")
-    if request.param == "empty":
-        return write_tables(tmp_path / "empty")
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward_dir")
-    return f"{request.getfixturevalue('data_root')}/{request.param}"
+def outcome(request: pytest.FixtureRequest, job_runs: dict[tuple[str, str], Future[Outcome]], tables: str) -> Outcome:
+    """What the job of a test with a ``job`` mark returned and wrote."""
+    return job_runs[_job_name(request.node), tables].result()
+
+
+@pytest.fixture(scope="session")
+def job_runs(
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    folder_of: Callable[[str], str],
+    tmp_path_factory: pytest.TempPathFactory,
+) -> dict[tuple[str, str], Future[Outcome]]:
+    """Run all jobs that the selected tests examine, several at a time, since one small job leaves most cores idle."""
+
+    def run(name: str, data_dir: str, output_dir: str) -> Outcome:
+        result = run_job(spark, name, data_dir, output_dir)
+        return Outcome(rows(result), result.dtypes, output_dir)
+
+    marked = (item for item in request.session.items if item.get_closest_marker("job"))
+    wanted = dict.fromkeys((_job_name(item), item.callspec.params["tables"]) for item in marked)
+    overrides = MANY_PARTITIONS if request.config.getoption("--many-partitions") else {}
+    with settings(spark, overrides), ThreadPoolExecutor(6) as pool:
+        return {
+            (name, tables): pool.submit(run, name, folder_of(tables), str(tmp_path_factory.mktemp(name)))
+            for name, tables in wanted
+        }
 
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: groups span slices, and nothing is broadcast by size."""
-    with settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    """Make small data take the paths of large data."""
+    with settings(spark, MANY_PARTITIONS):
         yield
+
+
+def _job_name(item: pytest.Function) -> str:
+    """The name in the test's mark, or else the one among its parameters."""
+    arguments = item.get_closest_marker("job").args
+    return arguments[0] if arguments else item.callspec.params["name"]

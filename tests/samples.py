@@ -13,6 +13,23 @@ from tillhouse.schemas import LINE_FIELDS, TABLES
 
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 
+# Each cleaning rule but the one on dates drops at least one of these lines.
+SALES_FILE = f"""{HEADER}
+1001, 20b ," kid's 7"" mug, red ",2,2010-01-04 09:00:00,2.5,12.0,EIRE
+1001, 20b ," kid's 7"" mug, red ",2,2010-01-04 09:00:00,2.5,12.0,EIRE
+1001,10A,,4,2010-01-04 09:00:00,1.5,12.0,EIRE
+1001,post,postage,1,2010-01-04 09:00:00,3.0,12.0,EIRE
+C1002,20B,mug,2,2010-01-05 10:00:00,2.5,12.0,EIRE
+1003,20B,mug,1,2010-01-05 11:00:00,2.5,,France
+1003,10A,lamp,1,2010-01-05 11:00:00,1.5,NA,France
+1004,20B,mug,0,2010-01-05 12:00:00,2.5,11.0,France
+1004,10A,lamp,1,2010-01-05 12:00:00,0.0,11.0,France
+1005,30C,sofa,500,2010-01-06 09:00:00,50.0,11.0,France
+1005,40D,clock,3,2010-01-06 09:00:00,9.0,11.0,France
+1006,20B,mug renamed,3,2010-01-03 15:00:00,2.0, 11.0 , guinea-bissau
+1007,10A,lamp,5,2010-04-01 08:00:00,2.0,12.0,france
+"""
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -85,16 +102,24 @@ def feed_row(src_order: int, received_at: str = "2023-03-01 12:00:00", **fields:
 
 
 def fact_row(
-    invoice: str | None, product: int, customer: int = 1, day: int = 1, region: int = 1, quantity: int = 1, price: float = 2.0
+    invoice: str | None,
+    product: int,
+    customer: int = 1,
+    day: int = 1,
+    region: int = 1,
+    quantity: int = 1,
+    price: float = 2.0,
 ) -> tuple:
     """A row of the fact table whose ticket is its own revenue."""
     revenue = quantity * price
-    return (invoice, product, customer, day, region, quantity, price, revenue, revenue * 0.6, revenue * 0.4, 0.4, revenue)
+    amounts = (revenue, revenue * 0.6, revenue * 0.4, 0.4, revenue)
+    return (invoice, product, customer, day, region, quantity, price, *amounts)
 
 
 def date_row(key: int, date: dt.date) -> tuple:
     """A row of the date dimension."""
-    return (key, date, date.year, date.month, (date.month + 2) // 3, date.isocalendar().week, f"{date:%A}", f"{date:%B}")
+    quarter, week = (date.month + 2) // 3, date.isocalendar().week
+    return (key, date, date.year, date.month, quarter, week, f"{date:%A}", f"{date:%B}")
 
 
 def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
@@ -133,22 +158,24 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 def _lines(rng: random.Random, invoices: int) -> list[tuple]:
-    rows = []
+    rows, prices = [], [1.15, 2.55, 4.2]
     for number in range(invoices):
         shift = dt.timedelta(days=rng.choice([-400, -200, -72, -30, 0, 30]), seconds=rng.choice([0, 1800, 3601, 5400]))
         invoice_id = f"C{number}" if rng.random() < 0.25 else str(number)
         customer = rng.choice(["1.0", "1.0", f"{rng.randrange(9)}.0"])
         country = rng.choice(["Eskar", "Eskar", "Veldoria"])
         items = [
-            (f"P{product}", f"tea cup {product + rng.choice([0, 0, 0, 3])}", rng.randint(1, 9), rng.choice([1.15, 2.55, 4.2]))
+            (f"P{product}", f"tea cup {product + rng.choice([0, 0, 0, 3])}", rng.randint(1, 9), rng.choice(prices))
             for product in rng.choices([1, 1, 1, *range(12)], k=rng.randint(1, 7))
         ]
         for suffix, pause in [("", 0), ("b", 1800), ("c", 3601)][: 3 if number % 20 == 0 else 1]:
             time = str(_SKIPPED_TIME + shift + dt.timedelta(seconds=pause))
             for code, text, units, price in items:
                 units *= rng.choice([-1, -1, 1]) if invoice_id.startswith("C") else 1
-                fields = dict(zip(LINE_FIELDS, (invoice_id + suffix, code, text, units, time, price, customer, country)))
-                odd = {name: rng.choice(values) for name, values in _ODD_VALUES.items() if number % 20 and rng.random() < 0.07}
+                row = (invoice_id + suffix, code, text, units, time, price, customer, country)
+                fields = dict(zip(LINE_FIELDS, row))
+                spoiled = (name for name in _ODD_VALUES if number % 20 and rng.random() < 0.07)
+                odd = {name: rng.choice(_ODD_VALUES[name]) for name in spoiled}
                 rows.append(tuple((fields | odd).values()))
     rows += rng.choices(rows, k=len(rows) // 10) + [rows[0]] * 20
     rng.shuffle(rows)
@@ -183,12 +210,15 @@ def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
     facts = []
     for number in range(160):
         invoice = rng.choice([str(number)] * 12 + ["0", None, ""])
-        customer, day, region = rng.choice([1, rng.randrange(-1, 24)]), rng.choice([*days, 999]), rng.choice([1, 1, *range(7)])
+        customer = rng.choice([1, rng.randrange(-1, 24)])
+        day, region = rng.choice([*days, 999]), rng.choice([1, 1, *range(7)])
         for product in [1, 2, 3, 4][: rng.choice([0, 0, 0, 4])] + rng.choices(range(-1, 30), k=rng.randint(1, 12)):
             row = fact_row(invoice, product, customer, day, region, rng.randint(1, 3), rng.choice([1.15, 2.3, 0.35]))
             facts.append(row if rng.random() < 0.9 else (*row[:7], 2.3, *row[8:11], rng.choice([None, 5.0])))
     facts += [fact_row("alone", 77, customer=77), fact_row(None, 78, customer=78), *rng.choices(facts, k=60)]
-    descriptions = ["UNKNOWN", "", " padded ", 'a "b", c', "back\\", "it's\\'", "cr\rlf\r\nlf\n", "#1 PIÑÓN \U0001f375", "NA"]
+    facts.append(fact_row("3", 2, day=999))
+    facts += [fact_row("offer", 79, day=day, price=price) for day, price in enumerate([2.0, 2.0, 1.5, 1.5, 2.0])]
+    descriptions = ["UNKNOWN", "", " padded ", 'a "b", c', "back\\", "it's\\'", "cr\rlf\r\nlf\n", "#1 PIÑÓN 🍵", "NA"]
     return {
         "fact_ventas": facts,
         "dim_fecha": [date_row(day, dt.date(2020, 12, 26) + dt.timedelta(day)) for day in [*days, 900]],

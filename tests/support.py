@@ -1,14 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import importlib
+import importlib.util
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.registry import JOBS
 from tillhouse.schemas import TABLES
 
+# With these settings groups span slices, and nothing is broadcast by size, however small the data is.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -21,6 +31,19 @@ _SPARK_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The rows and columns that a job returned, and the folder of the tables that it wrote."""
+
+    rows: list[tuple]
+    dtypes: list[tuple[str, str]]
+    output_dir: str
+
+    def written(self, table: str, columns: str = "*") -> list[tuple]:
+        """The rows of a table that the job wrote."""
+        return duckdb.sql(f"SELECT {columns} FROM '{self.output_dir}/{table}.parquet/*.parquet'").fetchall()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -51,6 +74,18 @@ def query(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def specification(name: str) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query, and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """All rows as tuples."""
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
@@ -67,12 +102,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: Outcome, sql: str, data_dir: str) -> None:
     """Compare a result's column names, types and rows with those of a DuckDB query."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result, expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES[str(kind)] for kind in expected.types)))
+        assert_same_rows(result.rows, expected.fetchall())
 
 
 def _same_value(got: object, wanted: object) -> bool:

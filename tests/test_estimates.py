@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.samples import fact_row, frame
 from tests.support import assert_same_rows, query, rows
 from tillhouse.analytics import network, sketches
-from tillhouse.plans import estimates, inputs, networks, quality
+from tillhouse.plans import inputs
 from tillhouse.plans.inputs_sql import DATED_SALES, DISTINCT_LINES, money
 
 
@@ -20,9 +20,10 @@ def _is_close_count(estimate, true_count, scale=None):
     return abs(estimate - true_count) <= max(2, 0.05 * (scale or true_count))
 
 
-def test_approximate_fences_have_a_small_rank_error_and_exact_counts(spark, data_dir):
+@pytest.mark.job("approx_outlier_fences")
+def test_approximate_fences_have_a_small_rank_error_and_exact_counts(outcome, data_dir):
     lines = query(data_dir, f"WITH {DISTINCT_LINES} SELECT quantity, unit_price FROM lines WHERE is_sale")
-    result = sorted(rows(quality.approx_outlier_fences(spark, data_dir)))
+    result = sorted(outcome.rows)
     assert [row[0] for row in result] == ["quantity", "unit_price"]
     for column, (_, line_count, q1, q3, fence, outlier_count) in enumerate(result):
         values = [line[column] for line in lines]
@@ -33,7 +34,8 @@ def test_approximate_fences_have_a_small_rank_error_and_exact_counts(spark, data
         assert brute_force.is_within_rank_error(q3, values, 0.75, 0.001)
 
 
-def test_distinct_counts_roll_up_from_the_summaries(spark, data_dir):
+@pytest.mark.job("approx_distinct_rollup")
+def test_distinct_counts_roll_up_from_the_summaries(outcome, data_dir):
     exact = query(
         data_dir,
         f"""WITH {DATED_SALES}
@@ -42,15 +44,16 @@ def test_distinct_counts_roll_up_from_the_summaries(spark, data_dir):
                count(DISTINCT cliente_key), count(DISTINCT invoice_id)
         FROM sales GROUP BY ROLLUP (region_key, year, month) HAVING count(*) > 0""",
     )
-    result = rows(estimates.approx_distinct_rollup(spark, data_dir))
+    result = outcome.rows
     assert_same_rows([row[:6] for row in result], [row[:6] for row in exact])
     true_counts = {row[:4]: row[6:] for row in exact}
     assert all(all(map(_is_close_count, row[6:], true_counts[row[:4]])) for row in result)
 
 
-def test_every_two_months_get_an_overlap(spark, data_dir):
+@pytest.mark.job("approx_customer_overlap")
+def test_every_two_months_get_an_overlap(outcome, data_dir):
     months = brute_force.sets_by_key(query(data_dir, f"WITH {DATED_SALES} SELECT month_start, cliente_key FROM sales"))
-    result = sorted(rows(estimates.approx_customer_overlap(spark, data_dir)))
+    result = sorted(outcome.rows)
     assert [row[:2] for row in result] == list(combinations(sorted(months), 2))
     for month_a, month_b, *counts, shared in result:
         a, b = months[month_a], months[month_b]
@@ -76,21 +79,24 @@ def test_sketches_stay_small_and_accurate_once_they_are_full(spark):
     assert sketches.customer_overlap(summaries).first()[2:] == pytest.approx((3e5, 3e5, 4e5, 2e5), rel=0.05)
 
 
-def test_ticket_percentiles_have_a_small_rank_error(spark, data_dir):
+@pytest.mark.job("approx_ticket_percentiles")
+def test_ticket_percentiles_have_a_small_rank_error(outcome, data_dir):
     tickets = defaultdict(list)
-    sql = f"WITH {DATED_SALES} SELECT min(date), {money('revenue')} FROM sales WHERE invoice_id NOTNULL GROUP BY invoice_id"
+    sql = f"""WITH {DATED_SALES}
+        SELECT min(date), {money("revenue")} FROM sales WHERE invoice_id NOTNULL GROUP BY invoice_id"""
     for date, ticket in query(data_dir, sql):
         tickets[date.year, date.month].append(ticket)
         tickets[date.year, None].append(ticket)
-    result = rows(estimates.approx_ticket_percentiles(spark, data_dir))
+    result = outcome.rows
     assert_same_rows([row[:4] for row in result], [(*key, len(values), max(values)) for key, values in tickets.items()])
     for year, month, _, _, *percentiles in result:
         for estimate, probability in zip(percentiles, (0.5, 0.9, 0.99)):
             assert brute_force.is_within_rank_error(estimate, tickets[year, month], probability, 0.005)
 
 
-def test_heavy_hitters_are_all_found_and_well_counted(spark, data_dir):
-    result = rows(estimates.heavy_hitter_keys(spark, data_dir))
+@pytest.mark.job("heavy_hitter_keys")
+def test_heavy_hitters_are_all_found_and_well_counted(outcome, data_dir):
+    result = outcome.rows
     for field in ("stock_code", "customer_id", "invoice_id"):
         values = query(data_dir, f"SELECT {field} FROM invoice_lines WHERE {field} IS NOT NULL")
         counts, n = Counter(value.strip().upper() for (value,) in values), len(values)
@@ -108,10 +114,13 @@ def test_heavy_hitters_stand_out_among_more_values_than_are_tracked(spark):
     assert [row[1:] for row in result] == [("HOT", 400_000, pytest.approx(2000, abs=400))] * 3
 
 
-def test_the_sample_is_weighted_whole_and_repeatable(spark, data_dir, tmp_path):
-    sql = f"SELECT region_key, invoice_id, count(*), {money('revenue')} FROM fact_ventas WHERE invoice_id NOTNULL GROUP BY ALL"
+@pytest.mark.job("stratified_invoice_sample")
+def test_the_sample_is_weighted_whole_and_repeatable(spark, outcome, data_dir):
+    sql = f"""
+        SELECT region_key, invoice_id, count(*), {money("revenue")}
+        FROM fact_ventas WHERE invoice_id NOTNULL GROUP BY ALL"""
     units = query(data_dir, sql)
-    drawn = rows(estimates.stratified_invoice_sample(spark, data_dir, str(tmp_path)))
+    drawn = outcome.rows
     for region, n in Counter(unit[0] for unit in units).items():
         p = min(1.0, max(0.05, 30 / n))
         own, invoices = [row for row in drawn if row[0] == region], {row[1] for row in drawn if row[0] == region}
@@ -120,39 +129,43 @@ def test_the_sample_is_weighted_whole_and_repeatable(spark, data_dir, tmp_path):
         assert abs(len(own) - n * p) <= 6 * math.sqrt(n * p * (1 - p))
         allowed = 8 * math.sqrt(sum(revenue**2 for revenue in revenues) * (1 - p) / p)
         assert sum(row[3] / p for row in own) == pytest.approx(sum(revenues), rel=1e-9, abs=allowed)
-    extract = spark.read.parquet(f"{tmp_path}/fact_extract.parquet")
+    extract = outcome.written("fact_extract")
     assert_same_rows(extract, sketches.sample_invoices(inputs.fact(spark, data_dir).repartition(5)))
 
 
-def test_lookalikes_are_measured_exactly_and_nearly_the_best(spark, data_dir):
+@pytest.mark.job("lookalike_customers")
+def test_lookalikes_are_measured_exactly_and_nearly_the_best(outcome, data_dir):
     ranges = brute_force.sets_by_key(query(data_dir, "SELECT cliente_key, producto_key FROM fact_ventas"))
     reported = defaultdict(list)
-    for customer, *row in sorted(rows(networks.lookalike_customers(spark, data_dir)), key=lambda row: row[2]):
+    for customer, *row in sorted(outcome.rows, key=lambda row: row[2]):
         reported[customer].append(tuple(row))
     shares = []
     for customer, own in ranges.items():
         shared = {other: len(own & theirs) for other, theirs in ranges.items() if other != customer}
         alike = {other: n / (len(own) + len(ranges[other]) - n) for other, n in shared.items() if n}
         chosen = sorted({row[0] for row in reported[customer]}, key=lambda other: (-alike[other], other))[:5]
-        assert reported[customer] == [(other, place, shared[other], alike[other]) for place, other in enumerate(chosen, 1)]
+        expected = [(other, place, shared[other], alike[other]) for place, other in enumerate(chosen, start=1)]
+        assert reported[customer] == expected
         if alike:
             shares.append(sum(alike[other] for other in chosen) / sum(sorted(alike.values())[-5:]))
     assert sum(shares) >= 0.9 * len(shares)
 
 
-def test_every_product_gets_one_community(spark, data_dir):
-    result = rows(networks.product_communities(spark, data_dir))
+@pytest.mark.job("product_communities")
+def test_every_product_gets_one_community(outcome, data_dir):
+    result = outcome.rows
     assert_same_rows([row[:1] for row in result], query(data_dir, "SELECT DISTINCT producto_key FROM fact_ventas"))
     members = brute_force.sets_by_key((community, product) for product, community, *_ in result)
-    assert all((community, size) == (min(members[community]), len(members[community])) for _, community, size, _ in result)
+    assert all((name, size) == (min(members[name]), len(members[name])) for _, name, size, _ in result)
 
 
 def test_planted_communities_are_recovered_despite_a_best_seller(spark):
     rng = random.Random(3)
     best_seller, rare = 1000, 2000
-    contents = [[best_seller, rng.randrange(80), *rng.sample(range(n % 8 * 10, n % 8 * 10 + 10), 4)] for n in range(400)]
+    families = [range(start, start + 10) for start in range(0, 80, 10)]
+    contents = [[best_seller, rng.randrange(80), *rng.sample(family, 4)] for family in families * 50]
     contents.append([rare, 31, 32])
     fact = frame(spark, [fact_row(str(n), item) for n, items in enumerate(contents) for item in items], "fact_ventas")
-    found = {product: (community, is_core) for product, community, _, is_core in rows(network.product_communities(fact))}
+    found = {product: (name, is_core) for product, name, _, is_core in rows(network.product_communities(fact))}
     assert [found[product] for product in range(80)] == [(product // 10 * 10, True) for product in range(80)]
     assert found[rare] == (30, False)

@@ -7,19 +7,20 @@ import pytest
 
 from tests import brute_force
 from tests.samples import fact_row, frame
-from tests.support import assert_same_rows, query, rows
+from tests.support import assert_same_rows, query
 from tillhouse.analytics import baskets, network
-from tillhouse.plans import customers, networks, quality
 from tillhouse.plans.inputs_sql import BASKETS, DISTINCT_LINES, MOVEMENTS
 
 
-def test_returns_take_the_oldest_open_sales(spark, data_dir):
+@pytest.mark.job("allocate_returns_fifo")
+def test_returns_take_the_oldest_open_sales(outcome, data_dir):
     columns = "buyer, code, sold_at, is_return, src_order, units"
     moves = query(data_dir, f"WITH {DISTINCT_LINES}, {MOVEMENTS} SELECT {columns} FROM moves")
-    assert_same_rows(customers.allocate_returns_fifo(spark, data_dir), brute_force.allocate_fifo(moves))
+    assert_same_rows(outcome.rows, brute_force.allocate_fifo(moves))
 
 
-def test_trimming_repeats_until_nothing_is_dropped(spark, data_dir):
+@pytest.mark.job("repeated_outlier_trimming")
+def test_trimming_repeats_until_nothing_is_dropped(outcome, data_dir):
     lines = query(data_dir, f"WITH {DISTINCT_LINES} SELECT quantity, unit_price FROM lines WHERE is_sale")
     expected = []
     while not expected or expected[-1][1] > len(lines):
@@ -29,17 +30,19 @@ def test_trimming_repeats_until_nothing_is_dropped(spark, data_dir):
             kept = [line for line in lines if line[column] - fence <= 0.000001]
             expected[-1] += [fence, len(lines) - len(kept)]
             lines = kept
-    assert_same_rows(quality.repeated_outlier_trimming(spark, data_dir), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_no_pair_of_near_descriptions_is_missed(spark, data_dir):
+@pytest.mark.job("near_duplicate_descriptions")
+def test_no_pair_of_near_descriptions_is_missed(outcome, data_dir):
     texts = query(data_dir, "SELECT description FROM invoice_lines WHERE description IS NOT NULL")
     lines = Counter(text.strip().upper() for (text,) in texts if text.strip())
     expected = [(a, b, distance, lines[a], lines[b]) for a, b, distance in brute_force.near_pairs(lines)]
-    assert_same_rows(quality.near_duplicate_descriptions(spark, data_dir), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_pagerank_solves_the_linear_system(spark, data_dir):
+@pytest.mark.job("copurchase_pagerank")
+def test_pagerank_solves_the_linear_system(outcome, data_dir):
     products = [key for (key,) in query(data_dir, "SELECT DISTINCT producto_key FROM fact_ventas ORDER BY ALL")]
     n = len(products)
     weights = np.zeros((n, n))
@@ -50,12 +53,13 @@ def test_pagerank_solves_the_linear_system(spark, data_dir):
     moves = np.where(weights.any(axis=0), weights, 1)
     scores = np.linalg.solve(np.eye(n) - 0.85 * moves / moves.sum(axis=0), np.full(n, 0.15)) / n
 
-    result = sorted(rows(networks.copurchase_pagerank(spark, data_dir)))
+    result = sorted(outcome.rows)
     assert [row[:2] for row in result] == list(zip(products, (weights > 0).sum(axis=0)))
     assert [row[2] for row in result] == pytest.approx(list(scores), rel=0.001)
 
 
-def test_the_core_is_what_peeling_leaves(spark, data_dir):
+@pytest.mark.job("core_customers_and_products")
+def test_the_core_is_what_peeling_leaves(outcome, data_dir):
     def ends(link):
         return [("customer", link[0]), ("product", link[1])]
 
@@ -68,7 +72,7 @@ def test_the_core_is_what_peeling_leaves(spark, data_dir):
     for link in links:
         revenues.update(dict.fromkeys(ends(link), link[2]))
     expected = [(*end, degrees[end], all_degrees[end], revenues[end]) for end in degrees]
-    assert_same_rows(networks.core_customers_and_products(spark, data_dir), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
 def test_a_chain_unravels_up_to_the_core(spark):

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.samples import frame, line
 from tests.support import assert_same_rows, query, rows
 from tillhouse.models import anomalies, categories, customer_outlook, forecast, recommendations, return_risk
-from tillhouse.plans import inputs, predictions
+from tillhouse.plans import inputs
 from tillhouse.plans.inputs_sql import DATED_SALES, DISTINCT_LINES, MOVEMENTS, money
 
 
@@ -20,15 +20,13 @@ def _aged(cutoff_days):
     return f"WITH {DATED_SALES}, aged AS (SELECT *, (max(date) OVER () - date - {cutoff_days})::INT AS age FROM sales)"
 
 
-def _report(spark, folder, name):
-    return dict(rows(spark.read.parquet(f"{folder}/{name}.parquet")))
-
-
-def test_segments_are_tight(spark, data_dir, tmp_path):
-    result = rows(predictions.customer_segments(spark, data_dir, str(tmp_path)))
-    sql = f"{_aged(0)} SELECT cliente_key, min(age), count(DISTINCT invoice_id), {money('revenue')} FROM aged GROUP BY ALL"
+@pytest.mark.job("customer_segments")
+def test_segments_are_tight(outcome, data_dir):
+    result = outcome.rows
+    sql = f"""{_aged(0)}
+        SELECT cliente_key, min(age), count(DISTINCT invoice_id), {money("revenue")} FROM aged GROUP BY ALL"""
     assert_same_rows([row[:4] for row in result], query(data_dir, sql))
-    sizes = spark.read.parquet(f"{tmp_path}/segment_report.parquet").select("segment", "customer_count")
+    sizes = outcome.written("segment_report", "segment, customer_count")
     assert_same_rows(sizes, Counter(row[4] for row in result).items())
     if result:
         points, labels = np.log1p([row[1:4] for row in result]), np.array([row[4] for row in result])
@@ -39,8 +37,9 @@ def test_segments_are_tight(spark, data_dir, tmp_path):
         assert ((points - centres[labels]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-def test_churn_cases_and_outcomes(spark, data_dir):
-    result = rows(predictions.churn_prediction(spark, data_dir))
+@pytest.mark.job("churn_prediction")
+def test_churn_cases_and_outcomes(outcome, data_dir):
+    result = outcome.rows
     sql = f"""{_aged(90)}
         SELECT cliente_key, min(age) FILTER (age >= 0), count(DISTINCT date) FILTER (age >= 0), min(age) >= 0
         FROM aged GROUP BY ALL HAVING max(age) >= 0"""
@@ -48,8 +47,9 @@ def test_churn_cases_and_outcomes(spark, data_dir):
     assert all(0 <= row[4] <= 1 for row in result)
 
 
-def test_customer_value_cases_and_outcomes(spark, data_dir):
-    result = rows(predictions.customer_value_forecast(spark, data_dir))
+@pytest.mark.job("customer_value_forecast")
+def test_customer_value_cases_and_outcomes(outcome, data_dir):
+    result = outcome.rows
     sql = f"""{_aged(180)}
         SELECT cliente_key, {money("if(age BETWEEN 0 AND 179, revenue, 0)")}, {money("if(age < 0, revenue, 0)")}
         FROM aged GROUP BY ALL HAVING max(age) >= 0"""
@@ -57,8 +57,9 @@ def test_customer_value_cases_and_outcomes(spark, data_dir):
     assert all(0 <= revenue < math.inf and profit == revenue * 0.4 for *_, revenue, profit in result)
 
 
-def test_revenue_forecast_cases_and_outcomes(spark, data_dir):
-    result = rows(predictions.daily_revenue_forecast(spark, data_dir))
+@pytest.mark.job("daily_revenue_forecast")
+def test_revenue_forecast_cases_and_outcomes(outcome, data_dir):
+    result = outcome.rows
     sql = f"""{_aged(28)}
         SELECT region_key, date + age + step::INT, {money("if(age = -step, revenue, 0)")},
                {money("if(age BETWEEN 0 AND 27, revenue, 0)")} / 28
@@ -67,8 +68,9 @@ def test_revenue_forecast_cases_and_outcomes(spark, data_dir):
     assert all(0 <= row[4] < math.inf for row in result)
 
 
-def test_demand_forecast_cases_and_outcomes(spark, data_dir):
-    result = rows(predictions.product_demand_forecast(spark, data_dir))
+@pytest.mark.job("product_demand_forecast")
+def test_demand_forecast_cases_and_outcomes(outcome, data_dir):
+    result = outcome.rows
     sql = f"""{_aged(28)}
         SELECT producto_key, step, sum(if(-age BETWEEN 7 * step - 6 AND 7 * step, quantity, 0)),
                sum(if(age BETWEEN 0 AND 27, quantity, 0)) / 4
@@ -77,8 +79,9 @@ def test_demand_forecast_cases_and_outcomes(spark, data_dir):
     assert all(0 <= row[4] < math.inf for row in result)
 
 
-def test_return_risk_cases_and_outcomes(spark, data_dir):
-    result = rows(predictions.return_risk(spark, data_dir))
+@pytest.mark.job("return_risk")
+def test_return_risk_cases_and_outcomes(outcome, data_dir):
+    result = outcome.rows
     sql = f"""WITH {DISTINCT_LINES}, {MOVEMENTS}
         SELECT src_order, EXISTS (
             FROM moves back
@@ -92,7 +95,8 @@ def test_return_risk_cases_and_outcomes(spark, data_dir):
     assert all(0 <= row[2] <= 1 for row in result)
 
 
-def test_recommendations_are_new_complete_and_honestly_scored(spark, data_dir, tmp_path):
+@pytest.mark.job("product_recommendations")
+def test_recommendations_are_new_complete_and_honestly_scored(outcome, data_dir):
     purchases = query(
         data_dir,
         f"""WITH {DATED_SALES}
@@ -103,7 +107,7 @@ def test_recommendations_are_new_complete_and_honestly_scored(spark, data_dir, t
     held_out = {row[:2] for row in purchases if row[2]}
     buyers = Counter(product for products in owned.values() for product in products)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
-    result = rows(predictions.product_recommendations(spark, data_dir, str(tmp_path)))
+    result = outcome.rows
     by_customer = brute_force.sets_by_key((row[0], row[1:]) for row in result)
     baseline_hits = 0
     for customer, own in owned.items():
@@ -115,61 +119,71 @@ def test_recommendations_are_new_complete_and_honestly_scored(spark, data_dir, t
         assert [row[2] for row in chosen] == sorted((row[2] for row in chosen), reverse=True)
     assert all(is_hit == ((customer, product) in held_out) for customer, _, product, _, is_hit in result)
     expected = {"hits": sum(row[4] for row in result), "baseline_hits": baseline_hits}
-    assert _report(spark, tmp_path, "recommendation_report") == expected
+    assert dict(outcome.written("recommendation_report")) == expected
 
 
-def test_every_invoice_and_product_is_labelled(spark, data_dir):
-    scores = predictions.invoice_anomaly_scores(spark, data_dir)
+@pytest.mark.job("invoice_anomaly_scores")
+def test_every_sale_invoice_is_scored(outcome, data_dir):
     sql = f"""WITH {DISTINCT_LINES}
-        SELECT invoice_id, buyer, count(*), {money("amount")}, true
+        SELECT invoice_id, buyer, count(*), {money("amount")}
         FROM lines WHERE invoice_id NOTNULL AND is_sale AND code NOTNULL AND NOT is_internal GROUP BY ALL"""
-    is_finite = F.col("anomaly_score").between(0, 1e6)
-    assert_same_rows(scores.select("invoice_id", "customer_id", "line_count", "total", is_finite), query(data_dir, sql))
-    categorized = predictions.product_categories_from_text(spark, data_dir)
-    assert_same_rows(categorized.drop("category", "category_label"), query(data_dir, "FROM dim_producto"))
+    assert_same_rows([row[:4] for row in outcome.rows], query(data_dir, sql))
+    assert all(0 <= score < math.inf and reason in anomalies.TRAITS for *_, score, reason in outcome.rows)
+
 
+@pytest.mark.job("product_categories_from_text")
+def test_every_product_keeps_its_row_when_categorized(outcome, data_dir):
+    assert_same_rows([row[:3] for row in outcome.rows], query(data_dir, "FROM dim_producto"))
 
-def test_churn_beats_recency_and_the_best_constant(spark, data_root, tmp_path):
-    _, recency, _, churned, chance = zip(*rows(predictions.churn_prediction(spark, f"{data_root}/sf0.1", str(tmp_path))))
+
+@pytest.mark.job("churn_prediction", tables="sf0.1")
+def test_churn_beats_recency_and_the_best_constant(outcome):
+    _, recency, _, churned, chance = zip(*outcome.rows)
     measured = {
         "roc_auc": brute_force.area_under_roc(chance, churned),
         "recency_roc_auc": brute_force.area_under_roc(recency, churned),
         "mean_squared_error": np.mean(np.subtract(chance, churned) ** 2),
         "constant_mean_squared_error": np.var(churned),
     }
-    assert _report(spark, tmp_path, "churn_report") == pytest.approx(measured)
+    assert dict(outcome.written("churn_report")) == pytest.approx(measured)
     assert measured["roc_auc"] > measured["recency_roc_auc"]
     assert measured["mean_squared_error"] < 0.8 * measured["constant_mean_squared_error"]
 
 
+@pytest.mark.job(tables="sf0.1")
 @pytest.mark.parametrize(
-    ("job", "report", "own_error"),
-    [
-        (predictions.customer_value_forecast, "customer_value_report", "mean_absolute_error"),
-        (predictions.daily_revenue_forecast, "revenue_forecast_report", "squared_error"),
-        (predictions.product_demand_forecast, "demand_forecast_report", "squared_error"),
-    ],
+    ("name", "report"),
+    [("daily_revenue_forecast", "revenue_forecast_report"), ("product_demand_forecast", "demand_forecast_report")],
 )
-def test_forecasts_beat_both_baselines(spark, data_root, tmp_path, job, report, own_error):
-    result = job(spark, f"{data_root}/sf0.1", str(tmp_path))
-    actual, predicted = np.array(rows(result.select(result.colRegex("`(actual|forecast)_.*|predicted_revenue`")))).T
-    error = np.sum((predicted - actual) ** 2) if own_error == "squared_error" else np.mean(abs(predicted - actual))
-    errors = _report(spark, tmp_path, report)
-    assert errors.pop(own_error) == pytest.approx(error)
-    assert len(errors) == 2 and error < 0.9 * min(errors.values())
-
-
-def test_recommendations_beat_the_best_sellers(spark, data_root, tmp_path):
-    predictions.product_recommendations(spark, f"{data_root}/sf0.1", str(tmp_path))
-    report = _report(spark, tmp_path, "recommendation_report")
+def test_forecasts_beat_both_baselines(outcome, name, report):
+    actual, baseline, predicted = np.array([row[2:] for row in outcome.rows]).T
+    own, *baselines = errors = [np.sum((guess - actual) ** 2) for guess in (predicted, baseline, 0)]
+    measures = ("squared_error", "baseline_squared_error", "zero_squared_error")
+    assert dict(outcome.written(report)) == pytest.approx(dict(zip(measures, errors)))
+    assert own < 0.9 * min(baselines)
+
+
+@pytest.mark.job("customer_value_forecast", tables="sf0.1")
+def test_customer_value_beats_both_baselines(outcome):
+    previous, actual, predicted = np.array([row[1:4] for row in outcome.rows]).T
+    own, *baselines = errors = [np.mean(abs(guess - actual)) for guess in (predicted, previous, 0)]
+    measures = ("mean_absolute_error", "previous_period_error", "zero_error")
+    assert dict(outcome.written("customer_value_report")) == pytest.approx(dict(zip(measures, errors)))
+    assert own < 0.9 * min(baselines)
+
+
+@pytest.mark.job("product_recommendations", tables="sf0.1")
+def test_recommendations_beat_the_best_sellers(outcome):
+    report = dict(outcome.written("recommendation_report"))
     assert report["hits"] > 1.2 * report["baseline_hits"]
 
 
-def test_return_risk_ranks_and_is_calibrated(spark, data_root, tmp_path):
-    _, returned, chance = zip(*rows(predictions.return_risk(spark, f"{data_root}/sf0.1", str(tmp_path))))
+@pytest.mark.job("return_risk", tables="sf0.1")
+def test_return_risk_ranks_and_is_calibrated(outcome):
+    _, returned, chance = zip(*outcome.rows)
     area = brute_force.area_under_roc(chance, returned)
     measured = {"roc_auc": area, "mean_probability": np.mean(chance), "share_returned": np.mean(returned)}
-    assert _report(spark, tmp_path, "return_risk_report") == pytest.approx(measured)
+    assert dict(outcome.written("return_risk_report")) == pytest.approx(measured)
     assert area > 0.6 and 0.5 < np.mean(chance) / np.mean(returned) < 2
 
 
@@ -182,8 +196,8 @@ def test_return_risk_ranks_and_is_calibrated(spark, data_root, tmp_path):
         (forecast.forecast_weekly_units, 28, ["producto_key", "week_no", "forecast_units"]),
     ],
 )
-def test_lines_after_the_cutoff_change_no_prediction(spark, data_root, model, days, columns):
-    sales = inputs.dated_sales(spark, f"{data_root}/sf0.001")
+def test_lines_after_the_cutoff_change_no_prediction(spark, folder_of, model, days, columns):
+    sales = inputs.dated_sales(spark, folder_of("sf0.001"))
     age = F.datediff(F.lit(sales.agg(F.max("date")).first()[0]), "date")
     whole, thinned = (
         {row[:-1]: row[-1] for row in rows(model(version).select(*columns))}
@@ -192,8 +206,8 @@ def test_lines_after_the_cutoff_change_no_prediction(spark, data_root, model, da
     assert thinned == pytest.approx(whole, rel=1e-6)
 
 
-def test_held_out_purchases_change_no_recommendation(spark, data_root):
-    sales = inputs.dated_sales(spark, f"{data_root}/sf0.001").select("cliente_key", "producto_key", "date")
+def test_held_out_purchases_change_no_recommendation(spark, folder_of):
+    sales = inputs.dated_sales(spark, folder_of("sf0.001")).select("cliente_key", "producto_key", "date")
     last_visits = sales.withColumn("date", F.lit("2030-01-01").cast("date"))
     first, second = (
         recommendations.recommend(sales.union(last_visits.withColumn("producto_key", F.lit(key))))[0].drop("is_hit")
@@ -202,8 +216,8 @@ def test_held_out_purchases_change_no_recommendation(spark, data_root):
     assert_same_rows(first, second)
 
 
-def test_recent_returns_change_no_return_probability(spark, data_root):
-    moves = inputs.movements(spark, f"{data_root}/sf0.001")
+def test_recent_returns_change_no_return_probability(spark, folder_of):
+    moves = inputs.movements(spark, folder_of("sf0.001"))
     last_date = F.lit(moves.agg(F.max("invoice_time").cast("date")).first()[0])
     is_recent_return = F.col("is_return") & (F.datediff(last_date, F.col("invoice_time").cast("date")) < 120)
     whole, thinned = (
@@ -218,8 +232,13 @@ def test_an_invoice_is_judged_by_its_own_customers_habits(spark):
         fields = {"invoice_id": name, "customer_id": customer, "quantity": quantity, "unit_price": price}
         return [fields | {"stock_code": f"P{product}"} for product in products]
 
-    usual = [invoice(f"{who}{n}", who, units + n % 3) for who, units in [("shop", 2), ("trade", 200)] for n in range(60)]
-    odd = [invoice("bulk", "shop", 200), invoice("typo", "shop", 2, 9.0), invoice("new", "trade", 200, 2.0, range(4, 8))]
+    habits = {"shop": 2, "trade": 200}
+    usual = [invoice(f"{who}{n}", who, units + n % 3) for who, units in habits.items() for n in range(60)]
+    odd = [
+        invoice("bulk", "shop", 200),
+        invoice("typo", "shop", 2, price=9.0),
+        invoice("new", "trade", 200, products=range(4, 8)),
+    ]
     lines = [line(n, **fields) for n, fields in enumerate(fields for lines in usual + odd for fields in lines)]
     top = anomalies.score_invoices(frame(spark, lines, "invoice_lines")).orderBy(F.desc("anomaly_score")).take(4)
     reasons = {row.invoice_id: row.main_reason for row in top[:3]}
@@ -227,11 +246,9 @@ def test_an_invoice_is_judged_by_its_own_customers_habits(spark):
     assert top[3].anomaly_score < 1 < top[2].anomaly_score
 
 
-def test_products_with_like_words_share_a_category(spark):
-    kinds = ["CERAMIC COFFEE MUG", "WOOL WINTER SCARF", "GARDEN WATERING JUG"]
-    colours = ["RED", "BLUE", "GREEN", "BLACK", "WHITE", "PINK"]
-    texts = [f"SET OF 2 {colour} {kind}" for kind in kinds for colour in colours] + ["UNKNOWN", "UNKNOWN", "", "ODDITY"]
-    products = frame(spark, [(key, f"P{key}", text) for key, text in enumerate(texts)], "dim_producto")
-    result = sorted(rows(categories.categorize_products(products, categories=3)))
-    labels = [label and set(label.upper().split()) for *_, label in result]
-    assert labels == [set(kind.split()) for kind in kinds for _ in colours] + [None] * 4
+def test_products_are_grouped_by_what_they_are_not_by_colour_material_or_suffix(spark):
+    forms = ["RED GLASS {}", "BLUE {}, SET OF 4", "RED WOOL {}", "GLASS {} (BOXED)", "{} MAKER'S CHOICE"]
+    expected = {form.format(kind.upper()): kind for form in forms for kind in ("mug", "scarf", "piñata")}
+    expected |= dict.fromkeys(["UNKNOWN", "", "RED ODDITY"])
+    products = frame(spark, [(key, f"P{key}", text) for key, text in enumerate(expected)], "dim_producto")
+    assert dict(rows(categories.categorize_products(products).select("description", "category"))) == expected

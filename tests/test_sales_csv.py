@@ -1,13 +1,17 @@
-"""Reading, checking and loading sales CSV files."""
+"""Reading, checking and loading sales CSV files. The broken lines here are made up for the tests."""
 
 from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote, unquote_plus
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests import brute_force
 from tests.samples import HEADER, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, query, rows, settings
-from tillhouse.plans import load, load_sql, streams
+from tillhouse.errors import DataQualityError
+from tillhouse.plans import load_sql
 from tillhouse.sources import sales_csv
 from tillhouse.sources.tables import read_table
 
@@ -16,18 +20,20 @@ def _parsed(data_dir):
     return brute_force.read_csv_archive(query(data_dir, "FROM invoice_csv"))
 
 
-def test_ingest_accepts_what_a_plain_parser_accepts(spark, data_dir, tmp_path):
+@pytest.mark.job("ingest_sales_csv")
+def test_ingest_accepts_what_a_plain_parser_accepts(outcome, data_dir):
     accepted, failed, _ = _parsed(data_dir)
-    assert_same_rows(load.ingest_sales_csv(spark, data_dir, str(tmp_path)), accepted)
-    quarantine = spark.read.parquet(f"{tmp_path}/csv_quarantine.parquet").drop("line_no")
+    assert_same_rows(outcome.rows, accepted)
+    quarantine = outcome.written("csv_quarantine", "file_name, reason, line_text")
     assert_same_rows(quarantine, [(name, reason, text) for name, _, reason, text in failed])
 
 
-def test_quarantine_keeps_every_other_line_and_reports_per_file(spark, data_dir, tmp_path):
+@pytest.mark.job("quarantine_csv_lines")
+def test_quarantine_keeps_every_other_line_and_reports_per_file(outcome, data_dir):
     accepted, failed, headers = _parsed(data_dir)
-    assert_same_rows(load.quarantine_csv_lines(spark, data_dir, str(tmp_path)), failed)
+    assert_same_rows(outcome.rows, failed)
     loaded, lost = Counter(row[1] for row in accepted), Counter(row[0] for row in failed)
-    report = spark.read.parquet(f"{tmp_path}/csv_file_report.parquet")
+    report = outcome.written("csv_file_report")
     assert_same_rows(report, [(name, is_ok, loaded[name], lost[name]) for name, is_ok in headers.items()])
 
 
@@ -36,26 +42,31 @@ def test_the_awkward_files_show_every_reason(awkward_dir):
     assert reasons == {"bad_header", "empty_line", "open_quote", "field_count", "bad_quantity", "bad_price"}
 
 
-def test_the_whole_load_equals_the_star_schema_of_the_accepted_lines(spark, data_dir, tmp_path):
+@pytest.mark.job("etl_csv_to_warehouse")
+def test_the_whole_load_equals_the_star_schema_of_the_accepted_lines(outcome, data_dir, tmp_path):
     lines = [(src_order, *fields) for src_order, _, *fields in _parsed(data_dir)[0]]
     parsed_dir = write_tables(tmp_path / "parsed", invoice_lines=lines)
-    assert_matches_sql(load.etl_csv_to_warehouse(spark, data_dir), load_sql.FACTS_WITH_ATTRIBUTES, parsed_dir)
+    assert_matches_sql(outcome, load_sql.FACTS_WITH_ATTRIBUTES, parsed_dir)
 
 
-def test_streamed_files_are_each_loaded_once(spark, data_dir):
+@pytest.mark.job("stream_csv_folder_ingest")
+def test_streamed_files_are_each_loaded_once(outcome, data_dir):
     accepted, failed, headers = _parsed(data_dir)
     expected = []
     for name, is_ok in headers.items():
         own = [row for row in accepted if row[1] == name]
         lost = sum(row[0] == name for row in failed)
-        expected.append((name, is_ok, len(own), lost, sum(row[5] or 0 for row in own), len({row[2] for row in own} - {None})))
-    assert_same_rows(streams.stream_csv_folder_ingest(spark, data_dir), expected)
+        units, invoices = sum(row[5] or 0 for row in own), {row[2] for row in own} - {None}
+        expected.append((name, is_ok, len(own), lost, units, len(invoices)))
+    assert_same_rows(outcome.rows, expected)
 
 
 def test_restored_files_have_the_archived_bytes(spark, awkward_dir, tmp_path, many_partitions):
     sales_csv.restore_files(read_table(spark, awkward_dir, "invoice_csv"), str(tmp_path))
     restored = {
-        unquote_plus(unquote(folder.name.removeprefix("file_name="))): b"".join(map(Path.read_bytes, sorted(folder.glob("part-*"))))
+        unquote_plus(unquote(folder.name.removeprefix("file_name="))): b"".join(
+            map(Path.read_bytes, sorted(folder.glob("part-*")))
+        )
         for folder in tmp_path.glob("file_name=*")
     }
     archived = query(awkward_dir, "SELECT file_name, list(line_bytes ORDER BY line_no) FROM invoice_csv GROUP BY ALL")
@@ -63,15 +74,16 @@ def test_restored_files_have_the_archived_bytes(spark, awkward_dir, tmp_path, ma
     assert len(list(tmp_path.glob("*/part-*"))) > len(restored)
 
 
-def test_lines_keep_their_order_when_files_are_read_in_many_blocks(spark, tmp_path, many_partitions):
+@pytest.mark.parametrize("max_broadcast_files", [0, 2])
+def test_lines_keep_their_order_across_many_blocks(spark, tmp_path, many_partitions, max_broadcast_files):
     for name, ending in [("a b+c.csv", "\r\n"), ("Z.csv", "\n")]:
-        records = (f"{name}-{number},P1,£ mug,1,2023-03-01 10:00:00,1.5,1.0,Eskar" for number in range(2, 200))
+        records = (f"{n},P1,£ mug,1,2023-03-01 10:00:00,1.5,1.0,Eskar" if n % 7 else "cut off" for n in range(2, 200))
         (tmp_path / name).write_bytes(ending.join([HEADER, *records]).encode("latin-1"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
-        lines = sales_csv.accepted_lines(sales_csv.check_files(spark, str(tmp_path)))
-    assert rows(lines.orderBy("src_order").select("file_name", "line_no", "invoice_id", "description", "country")) == [
-        (name, number, f"{name}-{number}", "£ mug", "Eskar") for name in ("Z.csv", "a b+c.csv") for number in range(2, 200)
-    ]
+        checked = sales_csv.check_scan(sales_csv.scan_files(spark.read, str(tmp_path)), max_broadcast_files)
+    lines = sales_csv.accepted_lines(checked).select("src_order", "file_name", "line_no", "invoice_id", "description")
+    places = [(name, n) for name in ("Z.csv", "a b+c.csv") for n in range(2, 200) if n % 7]
+    assert_same_rows(lines, [(order, name, n, str(n), "£ mug") for order, (name, n) in enumerate(places, start=1)])
 
 
 def test_files_of_the_same_name_in_two_folders_keep_their_own_headers(spark, tmp_path):
@@ -79,3 +91,23 @@ def test_files_of_the_same_name_in_two_folders_keep_their_own_headers(spark, tmp
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "sales.csv").write_text(f"{header}\n{folder},P1,mug,1,2023-03-01 10:00:00,1.5,1.0,Eskar\n")
     assert rows(sales_csv.read_sales_csv(spark, str(tmp_path)).select("invoice_id")) == [("north",)]
+
+
+def test_the_multi_line_reader_keeps_line_breaks_and_further_columns(spark, tmp_path):
+    for name in "ba":
+        records = (f'{name}{n},P1,"two\nlines ""£""",NA,2023-03-01 10:00:00,1.5,1.0,Eskar,{n}\n' for n in (1, 2))
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER},Till\n{''.join(records)}", encoding="latin-1")
+    lines = sales_csv.read_multi_line_csv(spark, str(tmp_path)).orderBy("src_order")
+    assert rows(lines.select("invoice_id", "description", "quantity", "unit_price", "Till")) == [
+        (f"{name}{n}", 'two\nlines "£"', None, 1.5, str(n)) for name in "ab" for n in (1, 2)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [("Invoice,Counted\n1,2\n", "lacks the columns stockcode"), (f"{HEADER}\n1,P1,,3 pcs,,1.5,,\n", "quantity: 3 pcs")],
+)
+def test_the_multi_line_reader_fails_on_what_it_cannot_read(spark, tmp_path, content, complaint):
+    (tmp_path / "sales.csv").write_text(content)
+    with pytest.raises((DataQualityError, PySparkException), match=complaint):
+        sales_csv.read_multi_line_csv(spark, str(tmp_path)).collect()

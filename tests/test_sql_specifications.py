@@ -1,22 +1,12 @@
 """Every job whose result SQL can state returns exactly what that SQL does."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from tests.support import assert_matches_sql
-from tillhouse.cli import available_jobs
-
-
-def _specified_jobs():
-    for name, job in available_jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if sql:
-                yield pytest.param(job, sql, id=name)
+from tests.support import assert_matches_sql, specification
+from tillhouse.plans.registry import JOBS
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_specified_jobs()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+@pytest.mark.job
+@pytest.mark.parametrize("name", [name for name in JOBS if specification(name)])
+def test_job_matches_its_sql(outcome, data_dir, name):
+    assert_matches_sql(outcome, specification(name), data_dir)

@@ -163,7 +163,9 @@ def rolling_active_customers(sales: DataFrame) -> DataFrame:
     counts = [*windows, "customers_to_date"]
     entering = purchases.withColumns(dict.fromkeys(windows, F.col("customers")))
     leaving = (
-        purchases.select(F.date_add("date", F.least("gap", F.lit(days))).alias("date"), (-F.col("customers")).alias(name))
+        purchases.select(
+            F.date_add("date", F.least("gap", F.lit(days))).alias("date"), (-F.col("customers")).alias(name)
+        )
         for name, days in windows.items()
     )
     calendar = purchases.agg(F.sequence(F.min("date"), F.max("date")).alias("dates")).select(

@@ -37,7 +37,8 @@ def top_products_by_region(sales: DataFrame, products: DataFrame, limit: int = 1
         top_per_group(sold, group, [F.desc("revenue"), "producto_key"], limit)
         .join(totals, group)
         .join(products, "producto_key", "left")
-        .select(*group, "place", *products.columns, "units", "revenue", ratio("revenue", "total").alias("revenue_share"))
+        .withColumn("revenue_share", ratio("revenue", "total"))
+        .select(*group, "place", *products.columns, "units", "revenue", "revenue_share")
     )
 
 
@@ -63,7 +64,9 @@ def abc_classes(fact: DataFrame) -> DataFrame:
 def price_volume_bridge(sales: DataFrame) -> DataFrame:
     """Split each product's change in revenue from year to year into volume, price, launch and exit effects."""
     yearly = stage(
-        sales.groupBy("year", "producto_key").agg(F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue"))
+        sales.groupBy("year", "producto_key").agg(
+            F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue")
+        )
     )
     year_before = yearly.withColumn("year", F.col("year") + 1).withColumnsRenamed(
         {"units": "previous_units", "revenue": "previous_revenue"}
@@ -113,6 +116,42 @@ def price_history(sales: DataFrame) -> DataFrame:
     )
 
 
+def promotion_effects(
+    sales: DataFrame, rules: Rules = DEFAULT_RULES, min_discount: float = 0.1, min_selling_days: int = 2
+) -> DataFrame:
+    """Each temporary price cut, with the extra units that it sold and what it did to gross profit.
+
+    A promotion is a price period at least ``min_discount`` below the one before, after which the price rises
+    again. It is set against the product's units per day outside promotions. The warehouse takes cost as a share
+    of revenue, as if a discount made goods cheaper to buy; here a unit costs what it does at the regular price.
+    """
+    price, regular, units, days = map(F.col, ("unit_price", "previous_price", "units", "days"))
+    product = Window.partitionBy("producto_key")
+    is_cut = (price <= regular * (1 - min_discount)) & (F.lead(price).over(product.orderBy("valid_from")) > price)
+    is_promotion = F.coalesce(is_cut & (F.col("selling_days") >= min_selling_days), F.lit(False))
+    is_ordinary = ~F.col("is_promotion")
+    ordinary_units, ordinary_days = (F.sum(F.when(is_ordinary, each)).over(product) for each in (units, days))
+    expected, unit_cost = F.col("expected_units"), regular * (1 - rules.margin)
+    return (
+        price_history(sales)
+        .withColumns({"is_promotion": is_promotion, "days": F.datediff("valid_to", "valid_from")})
+        .filter(F.isnotnull("valid_to"))
+        .withColumn("expected_units", ratio(ordinary_units * days, ordinary_days))
+        .filter("is_promotion")
+        .select(
+            "producto_key",
+            "valid_from",
+            "valid_to",
+            regular.alias("regular_price"),
+            price.alias("offer_price"),
+            units,
+            expected,
+            ratio(units, expected).alias("uplift"),
+            (units * (price - unit_cost) - expected * (regular - unit_cost)).alias("profit_effect"),
+        )
+    )
+
+
 def sales_gaps(sales: DataFrame, min_trading_days: int = 20) -> DataFrame:
     """Long runs of trading days on which a product that had sold before didn't sell."""
     selling_days = stage(sales.select("producto_key", "date").distinct())

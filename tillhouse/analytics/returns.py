@@ -44,7 +44,10 @@ def customer_ledger(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     distinct = cleaning.drop_exact_duplicates(cleaning.require_customer(lines).filter(is_entry))
     signed_units = F.when(is_return(rules), -F.abs("quantity")).otherwise(F.col("quantity"))
     entries = cleaning.require_invoice_time(distinct, rules).select(
-        "src_order", normalize_customer_id().alias("customer_id"), "invoice_time", line_amount(signed_units).alias("amount")
+        "src_order",
+        normalize_customer_id().alias("customer_id"),
+        "invoice_time",
+        line_amount(signed_units).alias("amount"),
     )
     ledger = Ordered.of(entries, ["customer_id"], ["invoice_time", "src_order"]).with_columns(
         entry_no=position(), balance=running_sum(F.col("amount").cast(MONEY))
@@ -103,7 +106,8 @@ def check_returns(movements: DataFrame, hours: int = RETURN_WINDOW_HOURS) -> Dat
     events = (
         _of_returned_purchases(movements)
         .withColumn("event", F.explode(F.when(F.col("is_return"), F.lit([opening, closing])).otherwise(F.lit([sale]))))
-        .withColumn("second", epoch_seconds(F.col("invoice_time")) - F.when(event == opening, hours * 3600).otherwise(0))
+        .withColumn("lead_time", F.when(event == opening, hours * 3600).otherwise(0))
+        .withColumn("second", epoch_seconds(F.col("invoice_time")) - F.col("lead_time"))
         .select(*PURCHASE, "second", "event", "src_order", "units", "invoice_time")
     )
     readings = Ordered.of(events, PURCHASE, ["second", "event", "src_order"]).with_columns(

@@ -6,45 +6,24 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from tillhouse.errors import DataQualityError
-from tillhouse.plans import (
-    customers,
-    dashboard,
-    estimates,
-    exports,
-    inputs,
-    load,
-    maintenance,
-    networks,
-    predictions,
-    products,
-    quality,
-    streams,
-)
+from tillhouse.plans import inputs
+from tillhouse.plans.registry import JOBS, run_job
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import session_builder
 from tillhouse.sources.catalog import read_warehouse
 from tillhouse.sources.jdbc import Database, write_jdbc
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.sql_dump import write_sql_dump
-from tillhouse.sources.tables import write_table
-from tillhouse.warehouse import resumable
+from tillhouse.sources.tables import read_tables, write_table
+from tillhouse.streaming import live, runner
+from tillhouse.warehouse import releases, resumable, upkeep
 from tillhouse.warehouse.load import run_etl
 from tillhouse.warehouse.merge import merge_feed
 
-_JOB_MODULES = (load, exports, maintenance, quality, dashboard, customers, products, networks, estimates, predictions, streams)
-
-
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-to-run jobs by name."""
-    return {
-        name: job
-        for module in _JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Faulty data or settings end it with a message and exit status 1."""
@@ -52,18 +31,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except (DataQualityError, OSError, ValueError) as error:
+    except (AnalysisException, DataQualityError, OSError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _etl(arguments: argparse.Namespace) -> None:
     """Load sales CSV files into a catalog database and a folder of CSV exports."""
-    rules = _rules(arguments)
-    result = run_etl(_spark(), arguments.input, arguments.database, arguments.csv_dir, rules, arguments.strict)
-    for name in ("cleaning_audit", "row_counts"):
-        result.reports[name].show(truncate=False)
-    result.reports["quality_report"].show(truncate=False, vertical=True)
-    print(f"{result.reports['failed_lines'].count()} unreadable lines are in {arguments.database}._failed_lines")
+    options = {"rules": _rules(arguments), "strict": arguments.strict, "multi_line": arguments.multi_line}
+    reports = run_etl(_spark(), arguments.input, arguments.database, arguments.csv_dir, **options).reports
+    reports["cleaning_audit"].orderBy("step").show(truncate=False)
+    reports["row_counts"].orderBy("table_name").show(truncate=False)
+    reports["quality_report"].show(truncate=False, vertical=True)
+    if "failed_lines" in reports:
+        print(f"{reports['failed_lines'].count()} unreadable lines are in {arguments.database}._failed_lines")
 
 
 def _dump(arguments: argparse.Namespace) -> None:
@@ -88,6 +68,7 @@ def _staged_load(arguments: argparse.Namespace) -> None:
     raw = inputs.raw_lines(_spark(), arguments.data_dir)
     stages = resumable.run_staged_load(raw, arguments.warehouse_dir, arguments.run_id, rules, arguments.stop_after)
     print(f"Stages carried out: {', '.join(stages) or 'none'}")
+    _print_release(arguments)
 
 
 def _merge(arguments: argparse.Namespace) -> None:
@@ -95,13 +76,41 @@ def _merge(arguments: argparse.Namespace) -> None:
     rules = _rules(arguments)
     quarantined = merge_feed(inputs.feed(_spark(), arguments.data_dir), arguments.warehouse_dir, rules)
     print(f"Merged the feed; {quarantined.count()} lines were quarantined")
+    _print_release(arguments)
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Mend wrong derived amounts and missing members in a published warehouse."""
+    upkeep.repair_warehouse(_spark(), arguments.warehouse_dir)
+    _print_release(arguments)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite a published warehouse as few, sorted files."""
+    upkeep.compact_warehouse(_spark(), arguments.warehouse_dir)
+    _print_release(arguments)
+
+
+def _roll_back(arguments: argparse.Namespace) -> None:
+    """Publish an earlier release of a warehouse again."""
+    releases.roll_back(_spark(), arguments.warehouse_dir, arguments.release)
+    _print_release(arguments)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder, resuming from its saved progress."""
+    spark = _spark()
+    warehouse = read_tables(spark, arguments.warehouse) if arguments.warehouse else None
+    writer = live.open_stream(spark, arguments.job, arguments.inbox, arguments.output_dir, warehouse)
+    if arguments.every:
+        runner.start(spark, writer.trigger(processingTime=arguments.every)).awaitTermination()
+    else:
+        runner.catch_up(spark, writer)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run one job on a folder of Parquet tables and show the start of its result."""
-    job = available_jobs()[arguments.job]
-    options = {"output_dir": arguments.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(_spark(), arguments.data_dir, **options)
+    """Run one job on a folder of tables and show the start of its result."""
+    result = run_job(_spark(), arguments.job, arguments.data_dir, arguments.output_dir)
     if arguments.output_dir:
         result = write_table(result, arguments.output_dir, f"{arguments.job}_result")
     result.show(truncate=40)
@@ -109,7 +118,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs that the run command takes."""
-    for name, job in available_jobs().items():
+    for name, job in JOBS.items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
@@ -126,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = command("etl", _etl, "input", "database", "csv_dir")
     etl.add_argument("--strict", action="store_true", help="stop, before any write, if a kept line has a bad date")
+    etl.add_argument("--multi-line", action="store_true", help="admit quoted line breaks and further columns")
     command("dump", _dump, "database", "output_dir")
     push = command("push", _push, "database", "url")
     push.add_argument("--properties", help="a JSON file of JDBC properties, such as user and password")
@@ -135,14 +145,27 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (etl, staged, merge):
         loader.add_argument("--margin", type=float, default=DEFAULT_RULES.margin, help="the assumed gross margin")
         loader.add_argument("--timestamp-format", help="a Spark pattern for sale times, such as 'M/d/yyyy H:mm'")
+    command("repair", _repair, "warehouse_dir")
+    command("compact", _compact, "warehouse_dir")
+    command("roll-back", _roll_back, "warehouse_dir").add_argument("release", type=int)
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=live.STREAMS)
+    stream.add_argument("inbox")
+    stream.add_argument("output_dir")
+    stream.add_argument("--warehouse", help="the folder of the stored warehouse, for the jobs that consult it")
+    stream.add_argument("--every", help="keep running, and look for new files this often, such as '1 minute'")
     run = command("run", _run)
-    run.add_argument("job", choices=available_jobs(), metavar="job")
+    run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where to keep the result and the tables that the job writes")
     command("jobs", _jobs)
     return parser
 
 
+def _print_release(arguments: argparse.Namespace) -> None:
+    print(f"Latest release: {Journal(_spark(), arguments.warehouse_dir).number or 'none'}")
+
+
 def _rules(arguments: argparse.Namespace) -> Rules:
     return Rules(margin=arguments.margin, timestamp_format=arguments.timestamp_format)
 

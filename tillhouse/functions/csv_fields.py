@@ -30,31 +30,26 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+# In a quoted field: the opening quote, a doubled quote, or the closing quote with whatever follows it.
+_QUOTE = r'(?s)\A"|"(")|"(.*)'
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. Null if a field starts with a quote that the line never closes."""
-    closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD},)*+\z"), F.regexp_extract_all(closed, F.lit(rf"({_FIELD}),"))
-    )
-
+    """The text of each field. Null if a field starts with a quote that the line never closes.
 
-def unquote(field: Column) -> Column:
-    """A field's text. Quotes count only if the field starts with one; text after the closing one is kept."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    Quotes count only in a field that starts with one, and text after the closing quote is kept.
+    """
+    closed = F.concat(line, F.lit(","))
+    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(rf"({_FIELD}),")), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:{_FIELD},)*+\z"), unquoted)
 
 
 def null_if_missing(text: Column) -> Column:
     """Turn the tokens for a missing value into null."""
-    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), text), text)
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def parse_integer(text: Column) -> Column:
@@ -66,3 +61,7 @@ def parse_decimal(text: Column) -> Column:
     """A finite decimal number as a double, or null if the text is anything else."""
     number = text.try_cast("double")
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+
+
+def _unquote(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTE, "$1$2")).otherwise(field)

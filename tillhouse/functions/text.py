@@ -11,12 +11,18 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_PLAIN_TITLE = r"\A(?:[A-Z][a-z]*+(?: |\z))*+\z"
+# Capitalized words of Latin-1 letters with common punctuation between them, and no padding.
+_TIDY_NAME = r"\A(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+(?:[ .'-]++|\z))*+(?<! )\z"
 
 
 def strip(text: Column | str) -> Column:
-    """Remove outer white space, including tabs, line breaks and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space, including tabs, line breaks and no-break spaces.
+
+    Trimming a set of characters is slow, so text with a visible ASCII character at both ends skips it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return F.when(text.between("!", "~") & last_byte.between(b"!", b"~"), text).otherwise(_trim(text))
 
 
 def upper_case(text: Column | str) -> Column:
@@ -30,18 +36,14 @@ def lower_case(text: Column | str) -> Column:
 
 
 def title_case(text: Column) -> Column:
-    """Capitalize only the first of each run of letters: ``u.r.t.`` gives ``U.R.T.``.
-
-    ``initcap`` starts a word only after a space, so every non-letter is lent one. Text that is plainly in
-    title case already, as most is, skips that work.
-    """
-    capitalized = F.initcap(F.regexp_replace(text, r"(\P{L})", "$1 "))
-    return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(F.regexp_replace(capitalized, r"(\P{L}) ", "$1"))
+    """Capitalize only the first of each run of letters: ``u.r.t.`` gives ``U.R.T.``."""
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
+    return F.array_join(F.transform(runs, _capitalize), "")
 
 
 def normalize_description(text: Column | str = "description", rules: Rules = DEFAULT_RULES) -> Column:
     """Strip and upper-case a description. A missing one becomes the placeholder, a blank one empty text."""
-    return upper_case(strip(F.coalesce(text, F.lit(rules.unknown_description))))
+    return F.coalesce(upper_case(strip(text)), F.lit(rules.unknown_description))
 
 
 def normalize_stock_code(text: Column | str = "stock_code") -> Column:
@@ -50,10 +52,21 @@ def normalize_stock_code(text: Column | str = "stock_code") -> Column:
 
 
 def normalize_country(text: Column | str = "country") -> Column:
-    """Strip and title-case a country."""
-    return title_case(strip(text))
+    """Strip and title-case a country. A name that is tidy already, as most are, skips that work."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_TIDY_NAME), text).otherwise(title_case(_trim(text)))
 
 
 def normalize_customer_id(text: Column | str = "customer_id") -> Column:
     """Strip a customer id. Ids are text, so ``12`` and ``12.0`` stay different."""
     return strip(text)
+
+
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _capitalize(word: Column) -> Column:
+    # initcap knows every script's title case, but it is slow, and follows the JVM's locale for the letter i.
+    plain = F.concat(upper_case(F.substring(word, 1, 1)), lower_case(F.substr(word, F.lit(2))))
+    return F.when(word < "\x80", plain).otherwise(F.initcap(word))

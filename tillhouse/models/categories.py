@@ -1,58 +1,50 @@
-"""Product categories, learned by clustering the words of the descriptions."""
+"""Product categories, learned from the words with which descriptions end.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+A product's name ends with the noun that says what it is: a ``RED CERAMIC MUG`` is a mug. Clustering all words
+alike would group it with red or ceramic things instead. So the model learns from the whole catalogue how likely
+each word is to end a name, and reads every description for the word at which its name most probably ends.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_real_description
 from tillhouse.functions.text import lower_case
+from tillhouse.operators.frames import top_per_group
+from tillhouse.operators.joins import lookup
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import stage
 
 # Words that tell how a product is packed or marketed, not what it is.
-FILLER_WORDS = ("assorted", "boxed", "large", "larger", "medium", "new", "pack", "range", "set", "size", "small")
-
-_VOCABULARY_SIZE = 50_000
-_LABEL_WORDS = 3
+FILLER_WORDS = ("assorted", "boxed", "design", "large", "medium", "new", "pack", "range", "set", "size", "small")
 
 
-def categorize_products(products: DataFrame, categories: int = 24, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add to each product a ``category`` number and a ``category_label`` of that category's most telling words.
+def categorize_products(products: DataFrame, min_products: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add to each product its ``category``, and the ``confidence``, from 0 to 1, that its name ends with that word.
 
-    Descriptions become TF-IDF vectors of length 1, which k-means clusters. Both columns are null for a product
-    whose description has no word in common with another's.
+    A word must end ``min_products`` descriptions to be a category. Both columns are null for a product that has
+    no such word.
     """
-    words = F.array_distinct(F.regexp_extract_all(lower_case("description"), F.lit(r"\p{L}{3,}"), 0))
-    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS]
-    mentions = stage(
-        products.filter(is_real_description(F.col("description"), rules))
-        .select("producto_key", F.explode(words).alias("word"))
-        .filter(~F.col("word").isin(ignored))
-    )
-    shared = mentions.groupBy("word").count().filter(F.col("count") > 1)
-    common = stage(shared.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE))
-    vocabulary = sorted(row.word for row in common.collect())
-    if not vocabulary:
-        return products.withColumns({"category": F.lit(None).cast("int"), "category_label": F.lit(None).cast("string")})
-
-    described = stage(
-        mentions.join(F.broadcast(common), "word", "semi").groupBy("producto_key").agg(F.collect_list("word").alias("words"))
+    mentions = stage(_mentions(products.filter(is_real_description(F.col("description"), rules))))
+    endings = F.count_if("is_last")
+    # Counting one more mention keeps every chance below 1.
+    chances = mentions.groupBy("word").agg(endings.alias("endings"), (endings / (F.count("*") + 1)).alias("chance"))
+    earlier = Window.partitionBy("producto_key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    not_ended_yet = F.coalesce(F.product(1 - F.col("chance")).over(earlier), F.lit(1.0))
+    readings = lookup(mentions, chances.filter(F.col("endings") >= min_products), ["word"], "inner").select(
+        "producto_key", F.col("word").alias("category"), (F.col("chance") * not_ended_yet).alias("confidence")
     )
-    model = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=categories, seed=0, maxIter=30, tol=0.01, predictionCol="category"),
-        ]
-    ).fit(described)
-    labels = [
-        " ".join(vocabulary[index] for index in (-centre).argsort(stable=True)[:_LABEL_WORDS] if centre[index] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    assigned = model.transform(described).select(
-        "producto_key", "category", F.get(F.lit(labels), "category").alias("category_label")
+    likeliest = top_per_group(readings, ["producto_key"], [F.desc("confidence"), "category"], 1).drop("place")
+    return products.join(likeliest, "producto_key", "left")
+
+
+def _mentions(products: DataFrame) -> DataFrame:
+    """One row per product and telling word of three or more letters, in order of first use."""
+    ignored = F.split(F.lit(" ".join([*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS])), " ")
+    words = F.array_except(F.regexp_extract_all(lower_case("description"), F.lit(r"\p{L}{3,}"), 0), ignored)
+    return (
+        products.withColumn("words", words)
+        .select("producto_key", F.size("words").alias("size"), F.posexplode("words").alias("position", "word"))
+        .withColumn("is_last", F.col("position") == F.col("size") - 1)
     )
-    return products.join(assigned, "producto_key", "left")

@@ -23,7 +23,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training.withColumn("features", array_to_vector("features")))
+    vectors = training.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(vectors)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

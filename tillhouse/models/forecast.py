@@ -56,7 +56,8 @@ def _backtest(sales: DataFrame, key: str, amount: Column, step_days: int) -> Dat
     cutoff = max(overall, default=datetime.date(1970, 1, 1)) - datetime.timedelta(days=HORIZON_DAYS)
     past, future = _calendar_pattern({date: total for date, total in overall.items() if date <= cutoff}, cutoff)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    exposure = pd.DataFrame({"age": range(len(past)), "exposure": np.cumsum(past[::-1] * decay ** np.arange(len(past)))})
+    ages = np.arange(len(past))
+    exposure = pd.DataFrame({"age": ages, "exposure": np.cumsum(past[::-1] * decay**ages)})
 
     day = F.datediff("date", F.lit(cutoff))
     # A series counts as on offer from four weeks before its first sale, so a single sale gives a modest level.

@@ -32,7 +32,8 @@ def recommend(sales: DataFrame, limit: int = 10, related: int = 15) -> tuple[Dat
     training, held_out = _hold_out_last_visit(sales)
     owned = stage(training.groupBy(*_OWNER).agg(F.sqrt(F.count("*")).alias("liking")))
     popular = stage(_best_sellers_not_owned(owned, limit))
-    votes = lookup(spread(owned, *_OWNER).withColumnRenamed("producto_key", "a"), _companions(training, related), ["a"], "inner")
+    voters = spread(owned, *_OWNER).withColumnRenamed("producto_key", "a")
+    votes = lookup(voters, _companions(training, related), ["a"], "inner")
     scored = votes.groupBy("cliente_key", F.col("b").alias("producto_key")).agg(
         F.round(F.sum(F.col("liking") * F.col("confidence")), 9).alias("score")
     )

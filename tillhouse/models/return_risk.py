@@ -38,7 +38,8 @@ def predict_returns(movements: DataFrame, last_date: Column) -> DataFrame:
     settled = test_start + _WAIT_DAYS
     features = [F.log("units"), *(F.col(f"{name}_{part}") for name in _TRACK_RECORDS for part in ("risk", "volume"))]
     probability = fit_probability(_described(sales, settled, settled + TRAINING_DAYS), features, F.col("returned"))
-    return _described(sales, _WAIT_DAYS, test_start).select("src_order", "returned", probability.alias("return_probability"))
+    cases = _described(sales, _WAIT_DAYS, test_start)
+    return cases.select("src_order", "returned", probability.alias("return_probability"))
 
 
 def return_report(predictions: DataFrame) -> DataFrame:

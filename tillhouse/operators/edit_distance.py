@@ -9,14 +9,19 @@ fork, where another text with the same start goes on differently, and the tail l
 The number of forks on a text grows with the logarithm of the number of texts, not with its length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
 
-MAX_DISTANCE = 2
+# A place in a text is known by its position and this many characters before it. That keeps the work linear in
+# the length of the text, and can only add a needless fork, never hide one.
+_CONTEXT = 64
+
+# The possible lengths of x and y.
+_ENDS = ((0, 0), (0, 1), (1, 0), (1, 1))
 
 
 def near_pairs(texts: DataFrame) -> DataFrame:
@@ -25,8 +30,9 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     ``texts`` has a column ``text`` of distinct, non-null values. Its other columns come along for both texts,
     with the same suffixes.
     """
-    numbered = stage(spread(texts, "text").withColumn("id", F.monotonically_increasing_id()))
-    signatures = _signatures(spread(numbered.join(_forks(numbered), "id"), "id"))
+    numbered = stage(spread(texts).withColumn("id", F.monotonically_increasing_id()))
+    forked = stage(spread(numbered.join(_forks(numbered), "id")))
+    signatures = _signatures(forked)
     pairs = (
         signatures.toDF("id_a", "signature")
         .join(signatures.toDF("id_b", "signature").hint("merge"), "signature")
@@ -35,32 +41,29 @@ def near_pairs(texts: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in "ab":
-        pairs = lookup(pairs, numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)), [f"id_{side}"], "inner")
-    return (
-        pairs.filter(F.col("text_a") < F.col("text_b"))
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_DISTANCE))
-        .filter(F.col("distance") > 0)
-        .drop("id_a", "id_b")
-    )
+        pairs = lookup(pairs, forked.toDF(*(f"{name}_{side}" for name in forked.columns)), [f"id_{side}"], "inner")
+    measured = _with_distance(pairs.filter(F.col("text_a") < F.col("text_b"))).filter(F.isnotnull("distance"))
+    return measured.select(*(f"{name}_{side}" for side in "ab" for name in texts.columns), "distance")
 
 
 def _forks(texts: DataFrame) -> DataFrame:
     """Per text, the lengths of the ``heads`` and ``tails`` after which another text differs from it."""
-    text, length = F.col("text"), F.col("length")
-    starts = (
-        texts.select("id", F.posexplode(F.array(text, F.reverse(text))).alias("backwards", "text"))
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length(text))))
+    length = F.col("length")
+    both_ways = F.array(_fixed_width(F.col("text")), _fixed_width(F.reverse("text")))
+    places = (
+        texts.select("id", F.length("text").alias("size"), F.posexplode(both_ways).alias("backwards", "characters"))
+        .withColumn("length", F.explode(F.sequence(F.lit(0), "size")))
         .select(
             "id",
             "backwards",
             "length",
-            F.xxhash64("backwards", F.left(text, length)).alias("start"),
-            F.xxhash64(F.substring(text, length + 1, 1)).alias("next"),
+            F.xxhash64("backwards", length, _between(F.greatest(length - _CONTEXT, F.lit(0)), length)).alias("place"),
+            F.xxhash64(_between(length, length + 1)).alias("next"),
         )
     )
-    forks = starts.groupBy("start").agg((F.min("next") != F.max("next")).alias("is_fork")).filter("is_fork")
+    forks = places.groupBy("place").agg((F.min("next") != F.max("next")).alias("is_fork")).filter("is_fork")
     return (
-        lookup(starts, stage(forks), ["start"], "semi")
+        lookup(places, stage(forks), ["place"], "semi")
         .groupBy("id")
         .agg(
             F.collect_list(F.when(F.col("backwards") == 0, length)).alias("heads"),
@@ -70,23 +73,53 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    heads = texts.withColumn("head", F.explode("heads")).select(
-        "id",
-        "tails",
-        F.xxhash64(F.left("text", "head")).alias("head"),
-        F.substr("text", F.col("head") + 1).alias("rest"),
+    size, head_end, tail_start = F.col("size"), F.col("head_end"), F.col("tail_start")
+    heads = (
+        texts.withColumns({"size": F.length("text"), "characters": _fixed_width(F.col("text"))})
+        .withColumn("head_end", F.explode("heads"))
+        .withColumn("head", F.xxhash64(_between(F.lit(0), head_end)))
     )
-    middle_length = F.col("between") - F.col("x") - F.col("y")
+    middle_start, middle_end = head_end + F.col("x"), tail_start - F.col("y")
     two_places = (
-        heads.withColumn("tail", F.explode("tails"))
-        .withColumns({"between": F.length("rest") - F.col("tail"), "tail": F.xxhash64(F.right("rest", "tail"))})
+        heads.withColumn("tail_length", F.explode("tails"))
+        .withColumn("tail_start", size - F.col("tail_length"))
+        .withColumn("tail", F.xxhash64(_between(tail_start, size)))
         .withColumn("x", F.explode(F.lit([0, 1])))
         .withColumn("y", F.explode(F.lit([0, 1])))
-        .filter(middle_length >= 0)
-        .select("id", F.xxhash64("head", F.substring("rest", F.col("x") + 1, middle_length), "tail"))
+        .filter(middle_start <= middle_end)
+        .select("id", F.xxhash64("head", _between(middle_start, middle_end), "tail"))
     )
     # A text that only lacks characters of the other, as in AB and AAB, may have no fork where its tail begins.
     one_place = heads.withColumn("gap", F.explode(F.lit([0, 1, 2]))).select(
-        "id", F.xxhash64("head", F.substr("rest", F.col("gap") + 1))
+        "id", F.xxhash64("head", _between(head_end + F.col("gap"), size))
     )
     return two_places.union(one_place)
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    """Add the exact ``distance``, or null if it is above 2, which only a clash of hashes can cause.
+
+    Spark's ``levenshtein`` takes quadratic time even with a limit. Here the common head and tail, which end at
+    forks, are cut off. What is left must be the same middle with at most one character on either side.
+    """
+    a, b, head, tail = map(F.col, ("text_a", "text_b", "head", "tail"))
+    common_head = F.array_max(F.filter("heads_a", lambda length: F.left(a, length) == F.left(b, length)))
+    common_tail = F.array_max(F.filter("tails_a", lambda length: F.right(a, length) == F.right(b, length)))
+    middles = (
+        F.array(*(F.substring(text, head + x + 1, F.length(text) - head - tail - x - y) for x, y in _ENDS))
+        for text in (a, b)
+    )
+    longer_rest = F.greatest(F.length(a), F.length(b)) - F.least(head + tail, F.length(a), F.length(b))
+    distance = F.when(longer_rest <= 2, longer_rest).when(F.arrays_overlap(*middles), 2)
+    # A generator evaluates the two searches once; as plain columns they would be copied into the later filter.
+    searched = pairs.select("*", F.stack(F.lit(1), common_head, common_tail).alias("head", "tail"))
+    return searched.withColumn("distance", distance)
+
+
+def _fixed_width(text: Column) -> Column:
+    """Four bytes per character, so that a piece can be cut out without reading the text up to it."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(start: Column, end: Column) -> Column:
+    return F.substring("characters", start * 4 + 1, (end - start) * 4)

@@ -31,6 +31,11 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def row_in_task() -> Column:
+    """The row's number, from 0, among those of its task. The id's bits above the 33rd name the task."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def decimals_as_doubles(df: DataFrame) -> DataFrame:
     """Turn exact totals into doubles, as the last step of a report."""
     exact = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]

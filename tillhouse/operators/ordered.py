@@ -11,11 +11,14 @@ about the other slices of its group arrives in a table of at most two rows per s
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import row_in_task
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
 
@@ -54,7 +57,7 @@ class Ordered:
         """Slice ``df``. The ``order`` columns ascend, and must tell apart the rows of a group."""
         # Range bounds come from a sample, so the slices are staged: all later steps must see the same ones.
         sliced = stage(df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        is_split = len(sliced.inputFiles()) > 1
+        is_split = _is_split(sliced)
         first_keys = None
         if keys and is_split:
             first_keys = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
@@ -147,9 +150,20 @@ def following(value: str) -> Analytic:
 
 
 def with_surrogate_key(df: DataFrame, name: str, order: Sequence[str], after: Column | int = 0) -> DataFrame:
-    """Put a key first that numbers all rows without gaps, in the given order, starting at ``after + 1``."""
-    numbered = Ordered.of(df, [], order).with_columns(**{name: position()}).rows
-    return numbered.select((F.col(name) + after).alias(name), *df.columns)
+    """Put a key first that numbers all rows without gaps, in the given order, starting at ``after + 1``.
+
+    Each slice numbers its own rows as it is sorted, and is then shifted by the sizes of the slices before it.
+    """
+    numbered = stage(df.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: row_in_task()}))
+    sizes = dict(numbered.groupBy(_SLICE).count().collect()) if _is_split(numbered) else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    key = F.get(F.lit(np.fromiter(starts, np.int64)), _SLICE) + F.col(name) + after
+    return numbered.select(key.alias(name), *df.columns)
+
+
+def _is_split(staged: DataFrame) -> bool:
+    # The first task always writes a file, and any other does if it has rows.
+    return len(staged.inputFiles()) > 1
 
 
 def _neighbour(value: str, shift: Callable[..., Column], edge: Callable[..., Column]) -> Analytic:

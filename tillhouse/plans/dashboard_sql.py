@@ -92,7 +92,8 @@ ROLLING_DAILY_REVENUE = f"""
     compared AS (
         SELECT *, CASE WHEN count(*) OVER earlier = 8 THEN sum(total) OVER earlier END AS usual_total
         FROM series
-        WINDOW earlier AS (PARTITION BY region_key, isodow(date) ORDER BY date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+        WINDOW earlier AS (
+            PARTITION BY region_key, isodow(date) ORDER BY date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
     SELECT region_key, date, total::DOUBLE AS revenue,
            (sum(total) OVER (in_turn ROWS 6 PRECEDING))::DOUBLE AS revenue_7d,
            (sum(total) OVER (in_turn ROWS 27 PRECEDING))::DOUBLE AS revenue_28d,

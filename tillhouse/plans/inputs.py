@@ -18,9 +18,9 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_feed")
 
 
-def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines that the load keeps, cleaned and normalized."""
-    return cleaning.sale_lines(raw_lines(spark, data_dir))
+def cleaned_sales(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
+    """The raw lines that the load keeps, cleaned and normalized, with only the named ones of their text fields."""
+    return cleaning.sale_lines(raw_lines(spark, data_dir), texts=texts)
 
 
 def movements(spark: SparkSession, data_dir: str) -> DataFrame:

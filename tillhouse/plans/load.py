@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.ordered import with_surrogate_key
 from tillhouse.plans import inputs
-from tillhouse.schemas import CUSTOMERS, DATES, DIMENSIONS, FACT, PRODUCTS, REGIONS, WAREHOUSE
-from tillhouse.scratch import scratch_folder
+from tillhouse.schemas import CUSTOMERS, DATES, DIMENSIONS, FACT, LINE_FIELDS, PRODUCTS, REGIONS, WAREHOUSE
+from tillhouse.scratch import scratch_folder, stage
 from tillhouse.sources import sales_csv
 from tillhouse.sources.catalog import open_database
 from tillhouse.sources.tables import output_folder, read_table, write_table
@@ -29,13 +28,12 @@ def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     """Read the archived sales files into a raw table, numbered in file order, and quarantine the other lines."""
     checked = sales_csv.check_files(spark, _restored_files(spark, data_dir))
     write_table(sales_csv.failed_lines(checked), output_dir, "csv_quarantine")
-    numbered = with_surrogate_key(sales_csv.accepted_lines(checked).drop("src_order"), "src_order", ["file_name", "line_no"])
-    return write_table(numbered.drop("line_no"), output_dir, "raw_lines")
+    return write_table(sales_csv.accepted_lines(checked).drop("line_no"), output_dir, "raw_lines")
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every archived CSV line that can't be loaded, with its place and reason, and report on each file."""
-    checked = sales_csv.check_archive(read_table(spark, data_dir, "invoice_csv"))
+    checked = stage(sales_csv.check_archive(read_table(spark, data_dir, "invoice_csv")).drop(*LINE_FIELDS))
     write_table(sales_csv.file_report(checked), output_dir, "csv_file_report")
     return write_table(sales_csv.failed_lines(checked), output_dir, "csv_quarantine")
 
@@ -76,22 +74,23 @@ def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cleaned sale line its money columns, its invoice's total and its calendar attributes."""
     money = ("revenue", "cogs", "gross_profit", "gross_margin_pct", "ticket_value")
     calendar = ("date", "year", "month", "quarter", "week", "day_of_week")
-    return enrichment.enrich(inputs.cleaned_sales(spark, data_dir)).select("src_order", "invoice_id", *money, *calendar)
+    enriched = enrichment.enrich(inputs.cleaned_sales(spark, data_dir, "invoice_id"))
+    return enriched.select("src_order", "invoice_id", *money, *calendar)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the cleaned sale lines of each invoice."""
-    return enrichment.invoice_totals(enrichment.with_money(inputs.cleaned_sales(spark, data_dir)))
+    return enrichment.invoice_totals(enrichment.with_money(inputs.cleaned_sales(spark, data_dir, "invoice_id")))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stock code with its first description, keyed in order of first sale."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir), PRODUCTS)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, "stock_code", "description"), PRODUCTS)
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each customer with their first country, keyed in order of first sale."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir), CUSTOMERS)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, "customer_id", "country"), CUSTOMERS)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each country of sale, keyed in order of first sale."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir), REGIONS)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, "country"), REGIONS)
 
 
 def _restored_files(spark: SparkSession, data_dir: str) -> str:

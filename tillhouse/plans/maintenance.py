@@ -5,19 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import inputs
 from tillhouse.schemas import DATES, FACT, PRODUCTS
 from tillhouse.sources.tables import output_folder, read_table, read_tables, write_table
-from tillhouse.warehouse import history, merge
+from tillhouse.warehouse import history, merge, star, upkeep
 from tillhouse.warehouse.quality import require_unique_keys
 from tillhouse.warehouse.releases import clone_warehouse, read_published
 
 
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's new and corrected invoices into a copy of the warehouse, and return its fact table."""
-    warehouse_dir = f"{output_folder(spark, output_dir)}/merged_warehouse"
-    clone_warehouse(spark, data_dir, warehouse_dir)
+    warehouse_dir = _writable_copy(spark, data_dir, output_dir)
     merge.merge_feed(inputs.feed(spark, data_dir), warehouse_dir)
     return read_published(spark, warehouse_dir)[FACT]
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend wrong derived amounts and missing members in a copy of the warehouse, and return its flattened lines."""
+    warehouse_dir = _writable_copy(spark, data_dir, output_dir)
+    upkeep.repair_warehouse(spark, warehouse_dir)
+    return star.star_join(read_published(spark, warehouse_dir))
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite a copy of the warehouse as sorted files that filters on the period can skip, and return its facts."""
+    warehouse_dir = _writable_copy(spark, data_dir, output_dir)
+    upkeep.compact_warehouse(spark, warehouse_dir)
+    return read_published(spark, warehouse_dir)[FACT]
+
+
 def resent_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what a merge would change in the invoices that the feed sends again."""
     return merge.resent_invoice_changes(inputs.feed(spark, data_dir), read_tables(spark, data_dir, [FACT, PRODUCTS]))
@@ -38,11 +51,20 @@ def customer_country_history(spark: SparkSession, data_dir: str, output_dir: str
 
 def restate_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed month by month into a daily revenue table that records how late lines restate days."""
-    return history.restate_daily_revenue(inputs.feed(spark, data_dir), f"{output_folder(spark, output_dir)}/daily_revenue")
+    folder = f"{output_folder(spark, output_dir)}/daily_revenue"
+    return history.restate_daily_revenue(inputs.feed(spark, data_dir), folder)
 
 
-def restate_margin(spark: SparkSession, data_dir: str, output_dir: str | None = None, margin: float = 0.35) -> DataFrame:
+def restate_margin(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, margin: float = 0.35
+) -> DataFrame:
     """Write a fact table whose cost and profit follow a new margin, and report the effect per month."""
     fact = inputs.fact(spark, data_dir)
     restated = write_table(history.restate_margin(fact, margin), output_dir, f"{FACT}_restated")
     return history.margin_effect(fact, restated, read_table(spark, data_dir, DATES))
+
+
+def _writable_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    warehouse_dir = f"{output_folder(spark, output_dir)}/maintained_warehouse"
+    clone_warehouse(spark, data_dir, warehouse_dir)
+    return warehouse_dir

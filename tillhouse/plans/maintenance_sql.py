@@ -89,3 +89,21 @@ RESTATE_MARGIN = f"""
            {money("gross_profit")} AS old_gross_profit, {money("cost")} AS new_cogs,
            {money("revenue - cost")} AS new_gross_profit
     FROM restated LEFT JOIN dim_fecha USING (fecha_key) GROUP BY ALL"""
+
+WAREHOUSE_REPAIR = f"""
+    WITH totals AS (SELECT invoice_id, {money("revenue")} AS total FROM fact_ventas GROUP BY ALL)
+    SELECT invoice_id, if(product.producto_key IS NULL, 'UNKNOWN ' || producto_key, stock_code) AS stock_code,
+           coalesce(description, 'UNKNOWN') AS description,
+           coalesce(customer_id, 'UNKNOWN ' || cliente_key) AS customer_id, customer.country AS customer_country,
+           date, year, month, quarter, week, day_of_week, month_name,
+           if(region.region_key IS NULL, 'UNKNOWN ' || region_key, region.country) AS country, quantity,
+           if(abs(revenue - quantity * unit_price) <= 0.001, unit_price, revenue / quantity) AS unit_price,
+           revenue, cogs,
+           if(abs(gross_profit - (revenue - cogs)) <= 0.001, gross_profit, revenue - cogs) AS gross_profit,
+           gross_margin_pct,
+           if(invoice_id IS NULL OR abs(ticket_value - total) <= 0.001, ticket_value, total) AS ticket_value
+    FROM fact_ventas LEFT JOIN totals USING (invoice_id) LEFT JOIN dim_fecha USING (fecha_key)
+    LEFT JOIN dim_producto product USING (producto_key) LEFT JOIN dim_cliente customer USING (cliente_key)
+    LEFT JOIN dim_region region USING (region_key)"""
+
+WAREHOUSE_COMPACTION = "SELECT * FROM fact_ventas"

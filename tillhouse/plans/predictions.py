@@ -57,7 +57,7 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str
 
 def return_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict which sale lines will be followed by a return within 30 days, and test it on a later period."""
-    known = inputs.raw_lines(spark, data_dir).dropna(subset=["customer_id", "stock_code"]).filter(F.col("quantity") != 0)
+    known = inputs.raw_lines(spark, data_dir).dropna(subset=["customer_id", "stock_code"]).filter("quantity != 0")
     last_date = known.agg(calendar_date(F.max(parse_invoice_date()))).scalar()
     predictions = write_table(predict_returns(inputs.movements(spark, data_dir), last_date), output_dir, "return_risk")
     write_table(return_report(predictions), output_dir, "return_risk_report")

@@ -33,6 +33,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_history(inputs.dated_sales(spark, data_dir))
 
 
+def promotion_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each product's temporary price cuts, and tell whether the extra units paid for the discount."""
+    return products.promotion_effects(inputs.dated_sales(spark, data_dir))
+
+
 def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find long stretches of trading days without a sale of a product, as signs of stock-outs or dead stock."""
     return products.sales_gaps(inputs.dated_sales(spark, data_dir))

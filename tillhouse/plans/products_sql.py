@@ -127,7 +127,8 @@ FREQUENT_PRODUCT_SETS = f"""
         UNION ALL
         SELECT invoice_id, list_append(products, producto_key) FROM occurrences JOIN baskets USING (invoice_id)
         WHERE producto_key > products[-1]
-        QUALIFY count(*) OVER (PARTITION BY products, producto_key) >= (SELECT greatest(10, n / 1000) FROM basket_total)),
+        QUALIFY count(*) OVER (PARTITION BY products, producto_key)
+                >= (SELECT greatest(10, n / 1000) FROM basket_total)),
     frequent AS (SELECT products, count(*) AS basket_count FROM occurrences GROUP BY ALL)
     SELECT products, len(products)::INT AS set_size, basket_count, basket_count / (FROM basket_total) AS support,
            NOT EXISTS (
@@ -153,3 +154,17 @@ NEXT_PURCHASE_PRODUCTS = f"""
            to_product, step_count, step_count / n AS probability
     FROM counted JOIN (SELECT from_product, count(*) AS n FROM origins GROUP BY ALL) USING (from_product)
     QUALIFY place <= 5"""
+
+PROMOTION_EFFECTS = f"""
+    WITH periods AS ({PRODUCT_PRICE_HISTORY}),
+    ended AS (
+        SELECT own.*, own.valid_to - own.valid_from AS days,
+               coalesce(own.unit_price <= own.previous_price * 0.9::DOUBLE, false)
+                   AND later.unit_price > own.unit_price AND own.selling_days >= 2 AS is_promotion
+        FROM periods own
+        JOIN periods later ON own.producto_key = later.producto_key AND own.valid_to = later.valid_from),
+    rates AS (SELECT producto_key, sum(units) / sum(days) AS per_day FROM ended WHERE NOT is_promotion GROUP BY ALL)
+    SELECT producto_key, valid_from, valid_to, previous_price AS regular_price, unit_price AS offer_price, units,
+           per_day * days AS expected_units, units / expected_units AS uplift,
+           units * (unit_price - 0.6 * previous_price) - expected_units * 0.4 * previous_price AS profit_effect
+    FROM ended LEFT JOIN rates USING (producto_key) WHERE is_promotion"""

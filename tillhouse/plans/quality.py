@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import catalogue, invoices
+from tillhouse.analytics import audits, catalogue, invoices
 from tillhouse.operators.profile import column_profile
 from tillhouse.plans import inputs
 from tillhouse.sources.tables import read_tables, write_table
@@ -16,7 +16,23 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every raw line with an audit table of what each cleaning rule drops and leaves."""
-    return write_table(cleaning.cleaning_audit(cleaning.screen(inputs.raw_lines(spark, data_dir))), output_dir, "cleaning_audit")
+    verdicts = cleaning.verdicts(inputs.raw_lines(spark, data_dir))
+    return write_table(cleaning.cleaning_audit(verdicts), output_dir, "cleaning_audit")
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each month's raw amounts with the warehouse's revenue, cleaning rule by cleaning rule."""
+    return audits.revenue_reconciliation(cleaning.verdicts(inputs.raw_lines(spark, data_dir)))
+
+
+def raw_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the raw lines' mix shifts from month to month, to catch a change in the source early."""
+    return audits.monthly_drift(inputs.raw_lines(spark, data_dir))
+
+
+def split_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find customers whom the warehouse counts twice, because their number is written in several ways."""
+    return audits.split_customer_ids(inputs.cleaned_sales(spark, data_dir, "customer_id"))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -131,3 +131,39 @@ WAREHOUSE_INTEGRITY_CHECK = """
                violations = 0 AS passed FROM {rows}"""
     for name, rows, fails in _INTEGRITY_CHECKS
 )
+
+REVENUE_RECONCILIATION = f"""
+    WITH {KEPT_LINES}
+    SELECT date_trunc('month', sold_at)::DATE AS month_start, coalesce(reason, 'kept') AS outcome,
+           count(*) AS line_count, {money("if(isnan(unit_price), NULL, judged.amount)")} AS amount
+    FROM judged GROUP BY ALL"""
+
+RAW_MONTHLY_DRIFT = f"""
+    WITH {ALL_LINES},
+    banded AS (
+        SELECT date_trunc('month', sold_at)::DATE AS month,
+               unnest(['quantity', 'unit_price', 'kind', 'country']) AS trait,
+               unnest([if(quantity > 0, floor(log2(quantity) + 1e-9)::INT::TEXT, NULL),
+                       if(is_priced, floor(log2(unit_price) + 1e-9)::INT::TEXT, NULL),
+                       if(is_return, 'return', if(customer_id IS NULL, 'anonymous', 'sale')),
+                       land]) AS band
+        FROM lines WHERE sold_at IS NOT NULL),
+    counts AS (
+        SELECT month_start, trait, band, count_if(month = month_start) AS n, count_if(month < month_start) AS m
+        FROM (SELECT DISTINCT month AS month_start FROM banded)
+        JOIN banded ON month BETWEEN month_start - INTERVAL 1 MONTH AND month_start GROUP BY ALL),
+    shares AS (
+        SELECT *, (n + 0.5) / sum(n + 0.5) OVER bands AS p, (m + 0.5) / sum(m + 0.5) OVER bands AS q
+        FROM counts WINDOW bands AS (PARTITION BY month_start, trait))
+    SELECT month_start, trait, sum(n)::BIGINT AS line_count, sum(m)::BIGINT AS previous_line_count,
+           sum((p - q) * ln(p / q)) AS stability_index, stability_index > 0.25 AS alert
+    FROM shares GROUP BY month_start, trait HAVING sum(m) > 0"""
+
+SPLIT_CUSTOMER_IDS = rf"""
+    WITH {KEPT_LINES},
+    ids AS (
+        SELECT buyer, min(src_order) AS first_seen, count(*) AS line_count, {money("amount")} AS revenue
+        FROM kept WHERE regexp_full_match(buyer, '\d+(\.0*)?') GROUP BY ALL)
+    SELECT buyer AS customer_id, arg_min(buyer, first_seen) OVER same_number AS surviving_id, line_count, revenue
+    FROM ids WINDOW same_number AS (PARTITION BY ltrim(split_part(buyer, '.', 1), '0'))
+    QUALIFY count(*) OVER same_number > 1"""

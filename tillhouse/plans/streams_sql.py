@@ -15,7 +15,8 @@ STREAM_KEY_LOOKUP = f"""
     WITH {DELIVERED_FEED},
     keyed AS (
         SELECT src_order,
-               (SELECT min(producto_key) FROM dim_producto d WHERE d.stock_code IS NOT DISTINCT FROM code) AS producto_key,
+               (SELECT min(producto_key) FROM dim_producto d WHERE d.stock_code IS NOT DISTINCT FROM code)
+                   AS producto_key,
                (SELECT min(cliente_key) FROM dim_cliente d WHERE d.customer_id = buyer) AS cliente_key,
                (SELECT min(region_key) FROM dim_region d WHERE d.country IS NOT DISTINCT FROM land) AS region_key
         FROM lines)

@@ -1,17 +1,28 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate tables in the cluster's shared checkpoint folder, which ``spark.checkpoint.dir`` names.
 
 A staged table outlives any executor, cuts the plan's lineage, can be read column by column, and has a known
-size, which lets Spark choose join strategies safely.
+size, which lets Spark choose join strategies safely. Only paths that this module made up are ever removed.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+# Staged tables are read whole and at once, so statistics and a success marker would only slow the write.
+_WRITE_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,7 +38,20 @@ def fresh_path(folder: str, label: str) -> str:
 def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, now, and return a scan of the result, in its own session or in ``reader``."""
     spark = reader or df.sparkSession
-    return _write_and_read(df, scratch_folder(spark, "stage"), spark)
+    folder = _short_lived_folder.get()
+    return _write_and_read(df, fresh_path(folder, "stage") if folder else scratch_folder(spark, "stage"), spark)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages within a block when the block ends, as a job that runs for weeks must."""
+    folder = scratch_folder(spark, "block")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        _remove(spark, folder)
 
 
 class Relay:
@@ -41,16 +65,20 @@ class Relay:
         previous, self._path = self._path, scratch_folder(df.sparkSession, "state")
         staged = _write_and_read(df, self._path, df.sparkSession)
         if previous:
-            file_system, path = files.resolve(df.sparkSession, previous)
-            file_system.delete(path, True)
+            _remove(df.sparkSession, previous)
         return staged
 
 
 def _write_and_read(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    df.write.parquet(path)
+    df.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, path = files.resolve(spark, own_path)
+    file_system.delete(path, True)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,14 +28,21 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # With these two, generated code is compiled once and reused by later iterations and micro-batches.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=STATE_STORE_SETTINGS)
     )
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run ``action`` for a few items at once, so that small Spark jobs fill the gaps left by large ones."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few actions at once, so that small Spark jobs fill the gaps left by large ones."""
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-        return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run ``action`` for a few items side by side, and return its result for each."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, side_by_side(spark, *actions.values())))

@@ -30,8 +30,7 @@ def save_table(database: str, name: str, df: DataFrame) -> DataFrame:
 
 def attach_table(spark: SparkSession, database: str, name: str, path: str, schema: StructType) -> None:
     """Enter existing Parquet data in the catalog as an external table, without copying it."""
-    file_system, location = files.resolve(spark, path)
-    spark.catalog.createTable(f"{database}.{name}", file_system.makeQualified(location).toString(), "parquet", schema)
+    spark.catalog.createTable(f"{database}.{name}", files.qualify(spark, path), "parquet", schema)
 
 
 def write_warehouse(spark: SparkSession, tables: Tables, database: str) -> dict[str, DataFrame]:

@@ -16,6 +16,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path in full, so that it means the same whatever the working folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, path = resolve(spark, folder)

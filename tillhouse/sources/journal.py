@@ -19,15 +19,22 @@ class Journal:
     A folder takes one writer at a time.
 
     Attributes:
+        number: How many records have been committed.
         state: The latest record; empty if nothing has been committed.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folder = files.qualify(spark, folder)
         records = [name for name in files.list_names(spark, f"{folder}/journal") if name.endswith(".json")]
-        self._number = int(records[-1].removesuffix(".json")) if records else 0
-        self.state: dict[str, Any] = json.loads(files.read_text(spark, self._record(self._number))) if records else {}
+        self.number = int(records[-1].removesuffix(".json")) if records else 0
+        self.state = self.record(self.number) if records else {}
+
+    def record(self, number: int) -> dict[str, Any]:
+        """The state as the commit with the given number left it."""
+        if not 1 <= number <= self.number:
+            raise ValueError(f"{self.folder} has {self.number} records, and none numbered {number}")
+        return json.loads(files.read_text(self.spark, self._record_path(number)))
 
     def write(self, df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new path and return it. They count once a commit names that path."""
@@ -44,9 +51,9 @@ class Journal:
     def commit(self, **changes: Any) -> None:
         """Record the state with the given entries replaced."""
         state = {**self.state, **changes}
-        files.create_text(self.spark, self._record(self._number + 1), json.dumps(state, indent=1))
-        self._number += 1
+        files.create_text(self.spark, self._record_path(self.number + 1), json.dumps(state, indent=1))
+        self.number += 1
         self.state = state
 
-    def _record(self, number: int) -> str:
+    def _record_path(self, number: int) -> str:
         return f"{self.folder}/journal/{number:012d}.json"

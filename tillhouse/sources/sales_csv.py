@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.errors import DataQualityError
 from tillhouse.functions import csv_fields
 from tillhouse.functions.lines import first_that_holds
 from tillhouse.functions.text import lower_case, strip
+from tillhouse.operators.frames import row_in_task
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import Ordered, running_sum
+from tillhouse.operators.ordered import Ordered, running_sum, with_surrogate_key
 from tillhouse.schemas import LINE_FIELDS
 from tillhouse.scratch import stage
 
@@ -33,15 +35,43 @@ HEADERS = {
 
 ENCODING = "ISO-8859-1"
 
+_VERDICT = ("header_ok", "reason", "line_text")
+
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed lines of a sales file, or of a folder of them. ``src_order`` follows file name and line."""
     return accepted_lines(check_files(spark, path)).select("src_order", *LINE_FIELDS)
 
 
+def read_multi_line_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_sales_csv``, for files with line breaks in quoted fields, or with further columns.
+
+    Such a file can't be split, so one task reads it. All files must have the same header. Further columns are
+    kept as text, and a malformed record or number is an error.
+    """
+    options = {"header": True, "multiLine": True, "encoding": ENCODING, "escape": '"', "enforceSchema": False}
+    records = spark.read.csv(path, mode="FAILFAST", recursiveFileLookup=True, **options)
+    standard = {header: name for name, header in HEADERS.items()}
+    headers = {standard.get(header.strip().lower(), header): header for header in records.columns}
+    if missing := [header for name, header in HEADERS.items() if name not in headers]:
+        raise DataQualityError(f"{path} lacks the columns {', '.join(missing)}")
+
+    def typed(name: str) -> Column:
+        text = csv_fields.null_if_missing(F.col(f"`{headers[name]}`"))
+        value = text.try_cast(LINE_FIELDS.get(name, "string"))
+        complaint = F.raise_error(F.concat(F.lit(f"bad {name}: "), text))
+        return F.when(text.isNotNull(), F.coalesce(value, complaint)).alias(name)
+
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    lines = records.select("_metadata.file_path", row_in_task().alias("serial"), *map(typed, headers))
+    numbered = lookup(lines, with_surrogate_key(listing, "file_no", ["file_path"]), ["file_path"])
+    src_order = F.shiftleft("file_no", 33) + F.col("serial")
+    return numbered.select(src_order.alias("src_order"), *(f"`{name}`" for name in headers))
+
+
 def check_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read, number and check all lines of the files under ``path``."""
-    return check_lines(number_lines(scan_files(spark.read, path)))
+    """Read, check and number all lines of the files under ``path``."""
+    return check_scan(scan_files(spark.read, path))
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -53,98 +83,56 @@ def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their ``file_name``, ``line_no`` and overall ``src_order``.
+def check_scan(scanned: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
+    """Parse and number freshly scanned lines.
 
-    The lines of a block get consecutive serial numbers as they are read. Only the blocks are sorted to find
-    where each begins, so the lines need no shuffle.
+    Every line keeps its row, with ``file_name``, ``line_no``, ``is_header`` and its file's ``header_ok``. An
+    accepted line has the eight typed fields and a ``src_order`` that runs from 1 without gaps; any other has
+    its ``line_text`` and the first ``reason`` why it can't be loaded.
+
+    Lines get serial numbers within their block as they are read, so only the blocks need sorting. The lines
+    are shuffled only if there are too many files to send all their headers to every executor.
     """
-    lines = stage(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
-        .withColumns(_file_identity(F.col("path")))
-    )
-    in_order = Ordered.of(blocks, [], ["file_name", "file", "part", "block"])
-    offsets = (
-        in_order.with_columns(lines_so_far=running_sum("lines"))
-        .rows.withColumn("before_block", F.col("lines_so_far") - F.col("lines"))
-        .withColumn("before_file", F.min("before_block").over(Window.partitionBy("file")))
-    )
-    src_order = F.col("before_block") + F.col("serial") - F.col("first_serial") + 1
-    return lookup(lines, offsets, ["path", "block"]).select(
-        src_order.alias("src_order"),
-        F.col("before_file").alias("file_id"),
+    numbered = scanned.withColumn("serial", F.monotonically_increasing_id())
+    layouts = _layouts(_file_headers(scanned))
+    if layouts.count() <= max_broadcast_files:
+        parsed = _parse(numbered, F.broadcast(layouts), "path")
+    else:
+        parsed = _parse(numbered, layouts, "path").repartition("path", "block").sortWithinPartitions("serial")
+    # This second counter advances only on the rows for which it is evaluated.
+    lines = stage(parsed.withColumn("accepted_serial", F.when(F.isnull("reason"), F.monotonically_increasing_id())))
+    line_no = F.col("serial") + F.col("to_line_no")
+    return lookup(lines, stage(_block_offsets(lines)), ["path", "block"]).select(
+        (F.col("accepted_serial") + F.col("to_src_order")).alias("src_order"),
         "file_name",
-        (src_order - F.col("before_file")).alias("line_no"),
-        "line_bytes",
+        line_no.alias("line_no"),
+        (line_no == 1).alias("is_header"),
+        *_VERDICT,
+        *LINE_FIELDS,
     )
 
 
 def check_archive(archive: DataFrame) -> DataFrame:
-    """Check the lines of an archive table where they are, under their stored line numbers."""
-    return check_lines(archive.withColumn("file_id", F.col("file_name")))
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines by their file's header, which is the line with the file's lowest ``line_no``.
-
-    Every line keeps its row, with ``is_header``, its file's ``header_ok``, the eight typed fields, and, if it
-    is a data line that can't be loaded, the first ``reason`` why and its ``line_text``.
-    """
-    split = lines.withColumn("line_text", F.decode("line_bytes", ENCODING)).withColumn(
-        "fields", csv_fields.split_fields(F.col("line_text"))
-    )
-    bound = lookup(split, _headers(lines), ["file_id"]).withColumns(
-        {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(HEADERS)}
-    )
-    texts = bound.withColumns({name: csv_fields.unquote(F.col(name)) for name in HEADERS}).withColumns(
-        {name: csv_fields.null_if_missing(F.col(name)) for name in HEADERS}
-    )
-    typed = texts.withColumnsRenamed({"quantity": "quantity_text", "unit_price": "price_text"}).withColumns(
-        {
-            "quantity": csv_fields.parse_integer(F.col("quantity_text")),
-            "unit_price": csv_fields.parse_decimal(F.col("price_text")),
-            "is_header": F.col("line_no") == F.col("header_no"),
-        }
-    )
-    faults = {
-        "bad_header": ~F.col("header_ok"),
-        "empty_line": F.col("line_text") == "",
-        "open_quote": F.isnull("fields"),
-        "field_count": F.size("fields") != len(HEADERS),
-        "bad_quantity": F.isnotnull("quantity_text") & F.isnull("quantity"),
-        "bad_price": F.isnotnull("price_text") & F.isnull("unit_price"),
-    }
-    judged = typed.withColumn("reason", F.when(~F.col("is_header"), first_that_holds(faults)))
-    return stage(
-        judged.select(
-            *(name for name in lines.columns if name not in ("file_id", "line_bytes")),
-            "is_header",
-            "header_ok",
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-            *LINE_FIELDS,
-        )
-    )
+    """Like ``check_scan``, for the lines of an archive table, under their stored numbers and without ``src_order``."""
+    headers = _first_lines(archive, "file_name", "line_no").withColumnRenamed("line_no", "header_no")
+    parsed = _parse(archive, _layouts(headers), "file_name")
+    return parsed.withColumn("is_header", F.col("line_no") == F.col("header_no")).drop("header_no")
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The place and typed fields of the checked data lines that can be loaded."""
-    accepted = checked.filter(~F.col("is_header") & F.isnull("reason"))
-    return accepted.drop("is_header", "header_ok", "reason", "line_text")
+    return checked.filter(F.isnull("reason")).drop("is_header", *_VERDICT)
 
 
 def failed_lines(checked: DataFrame) -> DataFrame:
     """The place, reason and text of the checked data lines that can't be loaded."""
-    return checked.filter(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line_text")
+    return checked.filter(_is_failed()).select("file_name", "line_no", "reason", "line_text")
 
 
 def file_report(checked: DataFrame) -> DataFrame:
     """One row per file: whether its header was accepted, and how many data lines loaded and failed."""
     return checked.groupBy("file_name", "header_ok").agg(
-        F.count_if(~F.col("is_header") & F.isnull("reason")).alias("loaded_lines"),
-        F.count("reason").alias("failed_lines"),
+        F.count_if(F.isnull("reason")).alias("loaded_lines"), F.count_if(_is_failed()).alias("failed_lines")
     )
 
 
@@ -166,6 +154,87 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     )
 
 
+def _is_failed() -> Column:
+    return F.isnotnull("reason") & ~F.col("is_header")
+
+
+def _parse(lines: DataFrame, layouts: DataFrame, file: str) -> DataFrame:
+    """Replace ``line_bytes`` with the typed fields and the verdict. A header fails like any line of words."""
+    split = lines.withColumn("line_text", F.decode("line_bytes", ENCODING)).withColumn(
+        "fields", csv_fields.split_fields(F.col("line_text"))
+    )
+    bound = lookup(split.drop("line_bytes"), layouts, [file]).withColumns(
+        {name: F.get("fields", name) for name in HEADERS}
+    )
+    texts = bound.withColumns({name: csv_fields.null_if_missing(F.col(name)) for name in HEADERS})
+    typed = texts.withColumnsRenamed({"quantity": "quantity_text", "unit_price": "price_text"}).withColumns(
+        {
+            "quantity": csv_fields.parse_integer(F.col("quantity_text")),
+            "unit_price": csv_fields.parse_decimal(F.col("price_text")),
+        }
+    )
+    faults = {
+        "bad_header": ~F.col("header_ok"),
+        "empty_line": F.col("line_text") == "",
+        "open_quote": F.isnull("fields"),
+        "field_count": F.size("fields") != len(HEADERS),
+        "bad_quantity": F.isnotnull("quantity_text") & F.isnull("quantity"),
+        "bad_price": F.isnotnull("price_text") & F.isnull("unit_price"),
+    }
+    return (
+        typed.withColumn("reason", first_that_holds(faults))
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        .drop("fields", "quantity_text", "price_text")
+    )
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Replace each ``header`` with ``header_ok`` and, under each field's name, its place on a line."""
+    names = F.transform(csv_fields.split_fields(F.col("header")), lambda name: lower_case(strip(name)))
+    places = {name: F.array_position("names", header).cast("int") - 1 for name, header in HEADERS.items()}
+    header_ok = F.array_sort("names").eqNullSafe(F.lit(sorted(HEADERS.values())))
+    layouts = headers.withColumn("names", names).withColumns({"header_ok": header_ok, **places})
+    return stage(layouts.drop("header", "names"))
+
+
+def _first_lines(lines: DataFrame, file: str, order: str) -> DataFrame:
+    """Each file's lowest ``order``, and that line's text as ``header``, or null if it plainly isn't one.
+
+    Picking a text by its order takes a sort, so all lines that can't be a header are first merged into one row.
+    """
+    text = F.decode("line_bytes", ENCODING)
+    header = F.when(lower_case(text).contains(HEADERS["invoice_date"]), text).alias("header")
+    candidates = lines.groupBy(file, header).agg(F.min(order).alias(order))
+    return candidates.groupBy(file).agg(F.min_by("header", order).alias("header"), F.min(order).alias(order))
+
+
+def _file_headers(scanned: DataFrame) -> DataFrame:
+    """The ``header`` that applies to each ``path``. All parts of a restored file have that of its first."""
+    first_blocks = scanned.filter(F.col("block") == 0).withColumn("serial", F.monotonically_increasing_id())
+    parts = _first_lines(first_blocks, "path", "serial").withColumns(_file_identity(F.col("path")))
+    return parts.select("path", F.first("header").over(Window.partitionBy("file").orderBy("part")).alias("header"))
+
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """What to add to the serial numbers of each block to get ``line_no`` and ``src_order``."""
+    blocks = lines.groupBy("path", "block").agg(
+        F.count("serial").alias("lines"),
+        F.max("serial").alias("last_serial"),
+        F.count("accepted_serial").alias("accepted"),
+        F.max("accepted_serial").alias("last_accepted"),
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("part", "block"))
+    placed = blocks.withColumns(_file_identity(F.col("path"))).withColumn("lines_so_far", lines_so_far)
+    in_order = Ordered.of(placed, [], ["file_name", "file", "part", "block"])
+    return in_order.with_columns(accepted_so_far=running_sum("accepted")).rows.select(
+        "path",
+        "block",
+        "file_name",
+        (F.col("lines_so_far") - F.col("last_serial")).alias("to_line_no"),
+        (F.col("accepted_so_far") - F.col("last_accepted")).alias("to_src_order"),
+    )
+
+
 def _file_identity(path: Column) -> dict[str, Column]:
     part_pattern = r"\A(.*/file_name=([^/]*))/part-(\d+)[^/]*\z"
     is_part = path.rlike(part_pattern)
@@ -177,18 +246,3 @@ def _file_identity(path: Column) -> dict[str, Column]:
         "file_name": F.when(is_part, restored_name).otherwise(plain_name),
         "part": F.when(is_part, F.regexp_extract(path, part_pattern, 3).cast("int")).otherwise(0),
     }
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    fields = csv_fields.split_fields(F.decode("line_bytes", ENCODING))
-    named = lookup(lines, firsts, ["file_id", "line_no"], "semi").withColumn(
-        "names", F.transform(fields, lambda field: lower_case(strip(csv_fields.unquote(field))))
-    )
-    is_complete = F.array_sort("names") == F.lit(sorted(HEADERS.values()))
-    return named.select(
-        "file_id",
-        F.col("line_no").alias("header_no"),
-        F.coalesce(is_complete, F.lit(False)).alias("header_ok"),
-        F.array(*(F.array_position("names", header).cast("int") - 1 for header in HEADERS.values())).alias("places"),
-    )

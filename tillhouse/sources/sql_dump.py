@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import row_in_task, union_all
 from tillhouse.schemas import Tables
 from tillhouse.sources import files
 
@@ -64,9 +64,8 @@ def write_sql_dump(spark: SparkSession, tables: Tables, folder: str) -> None:
         raise ValueError("there are no tables to dump")
     schema = "\n\n".join(create_statement(name, table.schema) for name, table in tables.items())
     files.require_replaceable(spark, folder, SCHEMA_FILE)
-    # Each task writes one file, and the low 33 bits of this id count the rows within a task.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    text = F.concat(F.when(opens_file, BANNER).otherwise(""), "statement")
+    # Each task writes one file, so its first statement carries the banner.
+    text = F.concat(F.when(row_in_task() == 0, BANNER).otherwise(""), "statement")
     insert_statements(tables).select(text).write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
     files.create_text(spark, f"{folder}/{SCHEMA_FILE}", f"{BANNER}\n{schema}\n")
 

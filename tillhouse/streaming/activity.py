@@ -88,7 +88,9 @@ def return_checks(feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) ->
 
 def _sessions(pieces: DataFrame, max_pause_seconds: int) -> DataFrame:
     """Join pieces into sessions. The window sees one row per slot, however many lines a customer has."""
-    slots = pieces.groupBy("customer_id", "slot").agg(F.min("first_time").alias("start"), F.max("last_time").alias("end"))
+    slots = pieces.groupBy("customer_id", "slot").agg(
+        F.min("first_time").alias("start"), F.max("last_time").alias("end")
+    )
     in_turn = Window.partitionBy("customer_id").orderBy("slot")
     continues = seconds_between(F.lag("end").over(in_turn), F.col("start")) <= max_pause_seconds
     starts = slots.withColumn("new_start", F.when(continues, None).otherwise(F.col("start"))).select(

@@ -26,7 +26,7 @@ _SEED_BATCH = -1
 def ingest_csv(scanned: DataFrame, folder: str) -> DataStreamWriter:
     """Load each arriving sales file once, into the tables ``raw``, ``quarantine`` and ``files``.
 
-    ``scanned`` is a stream from ``sales_csv.scan_files``. Files must arrive whole.
+    ``scanned`` is a stream from ``read_sales_files``. Files must arrive whole.
     """
     spark = scanned.sparkSession
     place = "file_name string, line_no bigint"
@@ -35,7 +35,7 @@ def ingest_csv(scanned: DataFrame, folder: str) -> DataStreamWriter:
     seen_files = StreamTable.create(spark, f"{folder}/files", "file_name string, header_ok boolean")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked = sales_csv.check_lines(sales_csv.number_lines(batch))
+        checked = sales_csv.check_scan(batch)
         raw.write(sales_csv.accepted_lines(checked), batch_id)
         quarantine.write(sales_csv.failed_lines(checked), batch_id)
         seen_files.write(checked.filter("is_header"), batch_id)
@@ -83,7 +83,8 @@ def clean_lines(feed: DataFrame, folder: str, fact: DataFrame, rules: Rules = DE
     def route(batch: DataFrame, batch_id: int) -> None:
         judged = stage(batch.withColumn("reason", first_that_holds(faults)), spark)
         passed = cleaning.normalize_text(judged.filter(F.isnull("reason")), rules)
-        clean.write(passed.withColumns({"invoice_date": parse_invoice_date(rules=rules), "revenue": line_amount()}), batch_id)
+        derived = {"invoice_date": parse_invoice_date(rules=rules), "revenue": line_amount()}
+        clean.write(passed.withColumns(derived), batch_id)
         quarantine.write(judged.filter(F.isnotnull("reason")), batch_id)
 
     return for_each_batch(distinct_lines(feed), folder, route)
@@ -95,12 +96,13 @@ def look_up_keys(feed: DataFrame, folder: str, dimensions: Tables, rules: Rules
     keys = [surrogate_key(name) for name in dimensions]
     schema = ddl({**TABLES["invoice_feed"], **dict.fromkeys(keys, "bigint"), "is_resolved": "boolean"})
     staging, waiting = (StreamTable.create(spark, f"{folder}/{name}", schema) for name in ("staging", "waiting"))
+    key_maps = {name: star.key_map(stored, name) for name, stored in dimensions.items()}
 
     def route(batch: DataFrame, batch_id: int) -> None:
         # The joins run in the caller's session, where adaptive execution can split a hot key.
         lines = stage(cleaning.normalize_text(batch, rules), spark)
         is_resolved = ~F.exists(F.array(*keys), F.isnull)
-        keyed = stage(star.with_keys(lines, dimensions).withColumn("is_resolved", is_resolved))
+        keyed = stage(star.with_keys(lines, key_maps).withColumn("is_resolved", is_resolved))
         staging.write(keyed.filter("is_resolved"), batch_id)
         waiting.write(keyed.filter(~F.col("is_resolved")), batch_id)
 

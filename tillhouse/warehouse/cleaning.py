@@ -4,7 +4,8 @@ Lines carry ``src_order``, their unique position in the source. It decides which
 stays, and later which description, country and key each dimension member gets.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import stage
 from tillhouse.warehouse.outliers import successive_fences
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Export headers that differ from the standard column names, once lower-cased.
 HEADER_NAMES = {
     "invoice": "invoice_id",
@@ -39,6 +42,8 @@ REASONS = (
     "internal_code",
 )
 
+TEXT_FIELDS = ("invoice_id", "stock_code", "description", "customer_id", "country")
+
 # These say where and when a line arrived, so copies of a line may differ in them.
 _ARRIVAL_COLUMNS = ("src_order", "received_at")
 _SCREENING_COLUMNS = ("copies", "invoice_time", "reason")
@@ -109,15 +114,8 @@ def product_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def normalize_text(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Normalize the stock code, description, customer id and country."""
-    return lines.withColumns(
-        {
-            "stock_code": text.normalize_stock_code(),
-            "description": text.normalize_description(rules=rules),
-            "customer_id": text.normalize_customer_id(),
-            "country": text.normalize_country(),
-        }
-    )
+    """Normalize the stock code, description, customer id and country, as far as the lines have them."""
+    return lines.withColumns(_normalized_columns(lines, rules))
 
 
 def normalize(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -125,22 +123,23 @@ def normalize(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return exclude_internal_codes(normalize_text(lines, rules), rules)
 
 
-def screen(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def screen(raw: DataFrame, rules: Rules = DEFAULT_RULES, prepare: Transform = lambda lines: lines) -> DataFrame:
     """Judge every distinct raw line, at the cost of one shuffle and two single-column scans.
 
     Adds ``copies``, the number of raw lines it stands for; ``invoice_time``, the parsed date; and ``reason``,
     the first rule that discards it, or null. Lines with a bad date or an internal code still count towards
     the quartiles, because those rules come later.
+
+    The lines are stored once. ``prepare`` may change or drop their text columns just before that.
     """
-    distinct = stage(
-        drop_exact_duplicates(raw, F.count("*").alias("copies")).withColumns(
-            {
-                "invoice_time": parse_invoice_date(rules=rules),
-                "reason": first_that_holds(sale_faults(rules)),
-                "_is_internal": is_internal_code(text.normalize_stock_code(), rules),
-            }
-        )
+    judged = drop_exact_duplicates(raw, F.count("*").alias("copies")).withColumns(
+        {
+            "invoice_time": parse_invoice_date(rules=rules),
+            "reason": first_that_holds(sale_faults(rules)),
+            "_is_internal": is_internal_code(text.normalize_stock_code(), rules),
+        }
     )
+    distinct = stage(prepare(judged))
     quantity, price = successive_fences(distinct.filter(F.isnull("reason")), rules=rules)
     later_faults = {
         "quantity_outlier": quantity.is_exceeded(),
@@ -151,14 +150,30 @@ def screen(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return distinct.withColumn("reason", F.coalesce("reason", first_that_holds(later_faults))).drop("_is_internal")
 
 
+def verdicts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The screened lines without their text, which is enough for counting them and adding them up."""
+    return screen(raw, rules, lambda lines: lines.drop("invoice_date", *TEXT_FIELDS))
+
+
+def screen_for_load(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Screen the lines and normalize them. Those without a valid date keep their raw text, for the quarantine."""
+
+    def normalize_dated(lines: DataFrame) -> DataFrame:
+        changes = {**_normalized_columns(lines, rules), "invoice_date": F.lit(None)}
+        is_dated = F.isnotnull("invoice_time")
+        return lines.withColumns({name: F.when(is_dated, new).otherwise(F.col(name)) for name, new in changes.items()})
+
+    return screen(raw, rules, normalize_dated)
+
+
 def cleaned_lines(screened: DataFrame) -> DataFrame:
     """The screened lines that pass cleaning, with ``invoice_date`` parsed. Internal codes are still there."""
     return _with_parsed_date(screened.filter(F.isnull("reason") | (F.col("reason") == "internal_code")))
 
 
-def kept_lines(screened: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The screened lines that reach the warehouse, cleaned and normalized."""
-    return normalize_text(_with_parsed_date(screened.filter(F.isnull("reason"))), rules)
+def kept_lines(screened: DataFrame) -> DataFrame:
+    """The screened lines that reach the warehouse, with ``invoice_date`` parsed."""
+    return _with_parsed_date(screened.filter(F.isnull("reason")))
 
 
 def bad_date_lines(screened: DataFrame) -> DataFrame:
@@ -185,9 +200,13 @@ def clean(raw: DataFrame, rules: Rules = DEFAULT_RULES, strict: bool = False) ->
     return cleaned_lines(screened)
 
 
-def sale_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Clean and normalize in one step, for jobs that don't report on the discarded lines."""
-    return kept_lines(screen(plain_sales(raw, rules), rules), rules)
+def sale_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES, texts: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Clean and normalize in one step, for jobs that don't report on the discarded lines.
+
+    A job that needs only some of the text fields names them in ``texts``, which saves storing the others.
+    """
+    unused = ["invoice_date", *(name for name in TEXT_FIELDS if name not in texts)]
+    return kept_lines(screen(plain_sales(raw, rules), rules, lambda lines: normalize_text(lines.drop(*unused), rules)))
 
 
 def cleaning_audit(screened: DataFrame) -> DataFrame:
@@ -232,5 +251,15 @@ def _fields(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in _ARRIVAL_COLUMNS]
 
 
+def _normalized_columns(lines: DataFrame, rules: Rules) -> dict[str, Column]:
+    normalizers = {
+        "stock_code": text.normalize_stock_code,
+        "description": partial(text.normalize_description, rules=rules),
+        "customer_id": text.normalize_customer_id,
+        "country": text.normalize_country,
+    }
+    return {name: normalizers[name](name) for name in lines.columns if name in normalizers}
+
+
 def _with_parsed_date(screened: DataFrame) -> DataFrame:
     return screened.withColumn("invoice_date", F.col("invoice_time")).drop(*_SCREENING_COLUMNS)

@@ -1,14 +1,13 @@
 """The full load: sales CSV files or raw lines in, a star schema in the catalog and as CSV out."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import FACT, LINE_FIELDS
-from tillhouse.scratch import stage
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, side_by_side
 from tillhouse.sources import catalog, sales_csv
 from tillhouse.sources.csv_export import write_csv
 from tillhouse.warehouse import cleaning, quality, star
@@ -36,17 +35,20 @@ def load_warehouse(raw: DataFrame, database: str, rules: Rules = DEFAULT_RULES,
     Otherwise clean lines with a bad date are quarantined or, with ``strict``, stop the load before it has
     changed any table.
     """
-    screened = cleaning.screen(raw, rules)
+    spark = raw.sparkSession
+    screened = cleaning.screen_for_load(raw, rules)
     if strict:
         cleaning.require_good_dates(screened)
-    save = partial(catalog.save_table, catalog.open_database(raw.sparkSession, database))
-    lines = stage(cleaning.kept_lines(screened, rules))
-    dimensions = star.build_dimensions(lines, save)
+    save = partial(catalog.save_table, catalog.open_database(spark, database))
+    lines = cleaning.kept_lines(screened)
+    reports = {"bad_dates": cleaning.bad_date_lines(screened), "cleaning_audit": cleaning.cleaning_audit(screened)}
+    dimensions, saved_reports = side_by_side(
+        spark, partial(star.build_dimensions, lines, save), partial(_save_reports, spark, reports, database)
+    )
     traced_fact = star.fact_table(lines, dimensions, rules)
     tables = {**dimensions, FACT: save(FACT, traced_fact.drop("src_order"))}
     quality.require_no_orphans(tables)
-    reports = {"bad_dates": cleaning.bad_date_lines(screened), "cleaning_audit": cleaning.cleaning_audit(screened)}
-    return Load(tables, _save_reports(raw.sparkSession, reports, database), traced_fact)
+    return Load(tables, saved_reports, traced_fact)
 
 
 def run_etl(
@@ -56,19 +58,26 @@ def run_etl(
     csv_dir: str,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    multi_line: bool = False,
 ) -> Load:
-    """Load the sales files under ``input_path`` into ``database``, and export the tables to ``csv_dir``."""
-    checked = sales_csv.check_files(spark, input_path)
-    raw = sales_csv.accepted_lines(checked).select("src_order", *LINE_FIELDS)
+    """Load the sales files under ``input_path`` into ``database``, and export the tables to ``csv_dir``.
+
+    Unreadable files and lines are quarantined. ``multi_line`` admits quoted line breaks and further columns,
+    and makes anything unreadable an error instead.
+    """
+    if multi_line:
+        raw, reports = sales_csv.read_multi_line_csv(spark, input_path), {}
+    else:
+        checked = sales_csv.check_files(spark, input_path)
+        raw = sales_csv.accepted_lines(checked).select("src_order", *LINE_FIELDS)
+        reports = {"failed_lines": sales_csv.failed_lines(checked), "files": sales_csv.file_report(checked)}
     load = load_warehouse(raw, database, rules, strict)
-    write_csv(spark, load.tables, csv_dir)
-    reports = {
-        "failed_lines": sales_csv.failed_lines(checked),
-        "files": sales_csv.file_report(checked),
-        "row_counts": quality.table_row_counts(load.tables),
-        "quality_report": quality.quality_report(load.tables[FACT]),
-    }
-    return Load(load.tables, load.reports | _save_reports(spark, reports, database), load.traced_fact)
+    reports["row_counts"] = quality.table_row_counts(load.tables)
+    reports["quality_report"] = quality.quality_report(load.tables[FACT])
+    _, saved_reports = side_by_side(
+        spark, partial(write_csv, spark, load.tables, csv_dir), partial(_save_reports, spark, reports, database)
+    )
+    return replace(load, reports=load.reports | saved_reports)
 
 
 def _save_reports(spark: SparkSession, reports: dict[str, DataFrame], database: str) -> dict[str, DataFrame]:

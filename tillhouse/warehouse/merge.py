@@ -37,8 +37,8 @@ def merge_feed(feed: DataFrame, warehouse_dir: str, rules: Rules = DEFAULT_RULES
         return [*warehouse.state["tables"][name], warehouse.write(star.new_members(lines, stored[name], name), name)]
 
     paths = in_parallel(feed.sparkSession, extend, DIMENSIONS)
-    dimensions = {name: warehouse.read(paths[name], ddl(columns)) for name, columns in DIMENSIONS.items()}
-    new_facts = warehouse.write(star.fact_table(lines, dimensions, rules).drop("src_order"), FACT)
+    keys = {name: star.key_map(warehouse.read(paths[name], ddl(WAREHOUSE[name])), name) for name in DIMENSIONS}
+    new_facts = warehouse.write(star.fact_table(lines, keys, rules).drop("src_order"), FACT)
     paths[FACT] = [*_without_invoices(warehouse, stored[FACT], lines.select("invoice_id").distinct()), new_facts]
     quarantined = screened.filter(F.isnotnull("reason"))
     quarantine_path = warehouse.write(quarantined, "quarantine")

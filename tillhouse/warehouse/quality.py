@@ -19,6 +19,7 @@ from tillhouse.schemas import (
     natural_key,
     surrogate_key,
 )
+from tillhouse.scratch import stage
 from tillhouse.warehouse.enrichment import invoice_totals
 
 # Stored amounts that are further apart than this disagree.
@@ -112,14 +113,32 @@ def require_unique_keys(dimensions: Tables, without_gaps: bool = False) -> None:
             raise DataQualityError(f"the {rows} keys of {name} run from {lowest} to {highest}")
 
 
+def with_invoice_total(fact: DataFrame) -> DataFrame:
+    """Add ``invoice_total``, which is what the line's ``ticket_value`` should be."""
+    return lookup(fact, stage(invoice_totals(fact).withColumnRenamed("ticket_value", "invoice_total")), ["invoice_id"])
+
+
+def line_checks() -> dict[str, Column]:
+    """The faults that a fact line with its ``invoice_total`` can have, by name."""
+
+    def differs(stored: str, expected: Column) -> Column:
+        return F.isnull(stored) | (F.abs(F.col(stored) - expected) > AMOUNT_TOLERANCE)
+
+    return {
+        "missing_invoice": F.isnull("invoice_id"),
+        "revenue_mismatch": differs("revenue", line_amount()),
+        "profit_mismatch": differs("gross_profit", F.col("revenue") - F.col("cogs")),
+        "ticket_mismatch": F.isnotnull("invoice_id") & differs("ticket_value", F.col("invoice_total")),
+    }
+
+
 def integrity_findings(tables: Tables) -> DataFrame:
     """One row per failed check and failing row, which is given as JSON. A row may fail several checks."""
     fact = tables[FACT]
-    marked, orphans = _mark_orphans(tables)
-    totals = invoice_totals(fact).withColumnRenamed("ticket_value", "invoice_total")
-    checks = {**orphans, **_line_checks()}
+    marked, orphans = _mark_orphans({**tables, FACT: with_invoice_total(fact)})
+    checks = {**orphans, **line_checks()}
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    faulty = lookup(marked, totals, ["invoice_id"]).filter(F.greatest(*checks.values()))
+    faulty = marked.filter(F.greatest(*checks.values()))
     findings = [_findings(faulty, F.explode(failed), FACT, fact.columns)]
     for name in DIMENSIONS:
         key = surrogate_key(name)
@@ -131,7 +150,7 @@ def integrity_findings(tables: Tables) -> DataFrame:
 def integrity_report(tables: Tables, findings: DataFrame) -> DataFrame:
     """One row per check, with the number of rows that it examined and the number of its findings."""
     all_rows = F.count("*")
-    fact_checks = [f"orphan_{member}" for member in _MEMBER_NAMES.values()] + list(_line_checks())
+    fact_checks = [f"orphan_{member}" for member in _MEMBER_NAMES.values()] + list(line_checks())
     examined = {FACT: {**dict.fromkeys(fact_checks, all_rows), "ticket_mismatch": F.count("invoice_id")}}
     examined |= {name: {f"unused_{member}": all_rows} for name, member in _MEMBER_NAMES.items()}
     checked = [
@@ -157,18 +176,6 @@ def _mark_orphans(tables: Tables) -> tuple[DataFrame, dict[str, Column]]:
     return marked, orphans
 
 
-def _line_checks() -> dict[str, Column]:
-    def differs(stored: str, expected: Column) -> Column:
-        return F.isnull(stored) | (F.abs(F.col(stored) - expected) > AMOUNT_TOLERANCE)
-
-    return {
-        "missing_invoice": F.isnull("invoice_id"),
-        "revenue_mismatch": differs("revenue", line_amount()),
-        "profit_mismatch": differs("gross_profit", F.col("revenue") - F.col("cogs")),
-        "ticket_mismatch": F.isnotnull("invoice_id") & differs("ticket_value", F.col("invoice_total")),
-    }
-
-
 def _findings(rows: DataFrame, check_name: Column, table: str, columns: list[str]) -> DataFrame:
     as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     return rows.select(check_name.alias("check_name"), F.lit(table).alias("table_name"), as_json.alias("row"))

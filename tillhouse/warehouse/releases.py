@@ -1,25 +1,41 @@
 """A warehouse folder whose five tables are always replaced together.
 
-A release is one record in the folder's journal, listing the Parquet paths of each table.
+A release is one record in the folder's journal, listing the Parquet paths of each table. Releases are numbered
+from 1, and earlier ones stay readable.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import WAREHOUSE, ddl
+from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.tables import table_path
 
 
+def tables_at(warehouse: Journal, paths: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """The warehouse tables that lie at the given paths."""
+    return {name: warehouse.read(paths[name], ddl(WAREHOUSE[name])) for name in paths}
+
+
 def released_tables(warehouse: Journal) -> dict[str, DataFrame]:
     """The five tables of the journal's latest release."""
     if "tables" not in warehouse.state:
         raise FileNotFoundError(f"no warehouse has been published in {warehouse.folder}")
-    return {name: warehouse.read(paths, ddl(WAREHOUSE[name])) for name, paths in warehouse.state["tables"].items()}
+    return tables_at(warehouse, warehouse.state["tables"])
 
 
-def read_published(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """The five tables as they were last published."""
-    return released_tables(Journal(spark, warehouse_dir))
+def read_published(spark: SparkSession, warehouse_dir: str, release: int | None = None) -> dict[str, DataFrame]:
+    """The five tables as they were last published, or as they were in an earlier release."""
+    warehouse = Journal(spark, warehouse_dir)
+    return released_tables(warehouse) if release is None else tables_at(warehouse, warehouse.record(release)["tables"])
+
+
+def roll_back(spark: SparkSession, warehouse_dir: str, release: int) -> None:
+    """Publish the tables of an earlier release again, for instance after a bad feed. No data is moved."""
+    warehouse = Journal(spark, warehouse_dir)
+    warehouse.commit(tables=warehouse.record(release)["tables"])
 
 
 def clone_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
@@ -30,4 +46,5 @@ def clone_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     """
     warehouse = Journal(spark, warehouse_dir)
     if "tables" not in warehouse.state:
+        source_dir = files.qualify(spark, source_dir)
         warehouse.commit(tables={name: [table_path(source_dir, name)] for name in WAREHOUSE})

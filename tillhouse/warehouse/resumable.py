@@ -1,10 +1,13 @@
 """A warehouse load in stages, which picks up where it stopped and publishes all five tables at once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import DataQualityError
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import DIMENSIONS, FACT, TABLES, WAREHOUSE, ddl
+from tillhouse.session import in_parallel, side_by_side
 from tillhouse.sources.journal import Journal
 from tillhouse.warehouse import cleaning, quality, star
 
@@ -32,12 +35,12 @@ def run_staged_load(
 
     run = Journal(raw.sparkSession, f"{warehouse_dir}/runs/{run_id}")
     pending = [name for name in STAGES[: STAGES.index(stop_after) + 1] if name not in run.state]
-    for name in pending:
-        if name == PUBLISH:
-            _validate(run)
-            warehouse.commit(tables={table: [run.state[table]] for table in WAREHOUSE}, runs=[*published_runs, run_id])
-        else:
-            run.commit(**{name: run.write(_build(name, raw, run, rules), name)})
+    for independent in ([CLEAN], DIMENSIONS, [FACT]):
+        if due := [name for name in independent if name in pending]:
+            run.commit(**in_parallel(run.spark, lambda name: run.write(_build(name, raw, run, rules), name), due))
+    if PUBLISH in pending:
+        _validate(run)
+        warehouse.commit(tables={table: [run.state[table]] for table in WAREHOUSE}, runs=[*published_runs, run_id])
     return pending
 
 
@@ -52,9 +55,13 @@ def _build(name: str, raw: DataFrame, run: Journal, rules: Rules) -> DataFrame:
 
 def _validate(run: Journal) -> None:
     tables = {name: _output(run, name) for name in WAREHOUSE}
-    quality.require_unique_keys({name: tables[name] for name in DIMENSIONS}, without_gaps=True)
-    quality.require_no_orphans(tables)
-    cleaned, facts = _output(run, CLEAN).count(), tables[FACT].count()
+    cleaned, facts, *_ = side_by_side(
+        run.spark,
+        _output(run, CLEAN).count,
+        tables[FACT].count,
+        partial(quality.require_unique_keys, {name: tables[name] for name in DIMENSIONS}, without_gaps=True),
+        partial(quality.require_no_orphans, tables),
+    )
     if cleaned != facts:
         raise DataQualityError(f"{cleaned} cleaned lines gave {facts} fact rows")
 

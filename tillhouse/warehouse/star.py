@@ -13,21 +13,10 @@ from tillhouse.functions.calendar import calendar_attributes, month_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_surrogate_key
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.schemas import (
-    CUSTOMERS,
-    DATES,
-    DIMENSIONS,
-    FACT,
-    PRODUCTS,
-    REGIONS,
-    WAREHOUSE,
-    Tables,
-    natural_key,
-    surrogate_key,
-)
+from tillhouse.schemas import CUSTOMERS, DATES, DIMENSIONS, FACT, WAREHOUSE, Tables, natural_key, surrogate_key
 from tillhouse.scratch import stage
 from tillhouse.session import in_parallel
-from tillhouse.warehouse.enrichment import enrich, with_calendar
+from tillhouse.warehouse.enrichment import invoice_totals, with_calendar, with_money, with_ticket_value
 
 Store = Callable[[str, DataFrame], DataFrame]
 
@@ -73,20 +62,27 @@ def new_members(lines: DataFrame, stored: DataFrame, dimension: str) -> DataFram
     return number_members(unknown, dimension, highest_key(stored, dimension)).select(*DIMENSIONS[dimension])
 
 
-def with_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
-    """Add the line's key in each of the given dimensions; null where it has no such member.
+def key_map(stored: DataFrame, dimension: str) -> DataFrame:
+    """A stored dimension's key per member. Where hand edits left a member twice, the lowest key counts."""
+    key = surrogate_key(dimension)
+    return stored.groupBy(natural_key(dimension)).agg(F.min(key).alias(key))
 
-    Hand edits can leave a stored dimension with a member twice. Its lowest key counts, so no line is doubled.
-    """
+
+def with_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
+    """Add the line's key in each of the given dimensions or key maps; null where it has no such member."""
     for name, dimension in dimensions.items():
-        key, member = surrogate_key(name), natural_key(name)
-        lines = lookup(lines, dimension.groupBy(member).agg(F.min(key).alias(key)), [member])
+        lines = lookup(lines, dimension.select(natural_key(name), surrogate_key(name)), [natural_key(name)])
     return lines
 
 
 def fact_table(lines: DataFrame, dimensions: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The twelve fact columns of every line, after its ``src_order``."""
-    return with_keys(enrich(lines, rules), dimensions).select("src_order", *WAREHOUSE[FACT])
+    """The twelve fact columns of every line, after its ``src_order``.
+
+    Keys replace the texts before the invoice totals are joined, and money follows, so a shuffle moves narrow rows.
+    """
+    keyed = with_keys(with_calendar(lines), dimensions)
+    facts = with_money(with_ticket_value(keyed, invoice_totals(with_money(lines, rules))), rules)
+    return facts.select("src_order", *WAREHOUSE[FACT])
 
 
 def build_dimensions(lines: DataFrame, store: Store | None = None) -> dict[str, DataFrame]:
