@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.samples import SALES_FILE, feed_row, line, write_tables
+from tests.samples import SALES_FILE, feed_row, write_tables
 from tillhouse.cli import main
 from tillhouse.plans.registry import JOBS
 from tillhouse.schemas import FACT
@@ -20,11 +20,15 @@ def run(spark, capsys):
     return run_command
 
 
-def test_load_dump_and_push(spark, run, tmp_path):
+def test_load_analyse_dump_and_push(spark, run, tmp_path):
     (tmp_path / "sales.csv").write_text(SALES_FILE.replace("mug, red", "mug,\nred"))
     report = run("etl", tmp_path / "sales.csv", "shop", tmp_path / "csv", "--margin", "0.5", "--multi-line")
     assert "$27.00" in report and "50.0%" in report
 
+    assert "Guinea-Bissau" in run("run", "kpis_by_region", "catalog:shop")
+    run("clone", "catalog:shop", tmp_path / "copy")
+    assert "$27.00" in run("run", "quality_report", tmp_path / "copy")
+
     run("dump", "shop", tmp_path / "sql")
     script = "".join(file.read_text() for file in tmp_path.glob("sql/part-*"))
     assert script.count("INSERT INTO") == 14 and "MUG,\nRED" in script
@@ -35,16 +39,20 @@ def test_load_dump_and_push(spark, run, tmp_path):
 
 
 def test_publish_merge_tidy_and_roll_back(spark, run, tmp_path):
-    data_dir = write_tables(tmp_path / "data", invoice_lines=[line(1)], invoice_feed=[feed_row(1, invoice_id="2")])
+    data_dir = write_tables(tmp_path / "data", invoice_feed=[feed_row(1)])
+    (tmp_path / "sales.csv").write_text(SALES_FILE)
+    assert "invoice_lines: 13 lines" in run("ingest", tmp_path / "sales.csv", data_dir)
     folder = str(tmp_path / "warehouse")
     assert "Latest release: none" in run("staged-load", data_dir, folder, "first", "--stop-after", "clean")
     assert "Latest release: 1" in run("staged-load", data_dir, folder, "first")
     run("merge", data_dir, folder)
+    run("run", "warehouse_sql_dump", folder, "--output-dir", tmp_path / "dump")
+    assert spark.read.parquet(f"{tmp_path}/dump/warehouse_sql_dump_result.parquet").count() == 19
     run("repair", folder)
     run("compact", folder)
-    assert read_published(spark, folder)[FACT].count() == 2
+    assert read_published(spark, folder)[FACT].count() == 5
     assert "Latest release: 5" in run("roll-back", folder, 1)
-    assert read_published(spark, folder)[FACT].count() == 1
+    assert read_published(spark, folder)[FACT].count() == 4
 
 
 def test_stream_picks_up_only_new_files(spark, run, tmp_path):

@@ -100,4 +100,4 @@ def test_credentials_stay_out_of_logs():
 def test_a_table_with_the_wrong_schema_is_refused(spark, tmp_path):
     write_table(frame(spark, [("1",)], "region_key string"), str(tmp_path), REGIONS)
     with pytest.raises(DataQualityError, match="region_key should be bigint but is string; country .* missing"):
-        read_validated(spark, str(tmp_path), REGIONS)
+        read_validated(spark, str(tmp_path), [REGIONS])

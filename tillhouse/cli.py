@@ -21,7 +21,7 @@ from tillhouse.sources.sql_dump import write_sql_dump
 from tillhouse.sources.tables import read_tables, write_table
 from tillhouse.streaming import live, runner
 from tillhouse.warehouse import releases, resumable, upkeep
-from tillhouse.warehouse.load import run_etl
+from tillhouse.warehouse.load import ingest_files, run_etl
 from tillhouse.warehouse.merge import merge_feed
 
 
@@ -46,6 +46,12 @@ def _etl(arguments: argparse.Namespace) -> None:
         print(f"{reports['failed_lines'].count()} unreadable lines are in {arguments.database}._failed_lines")
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Read sales CSV files into a folder's table of raw lines, for the staged load and the jobs on raw lines."""
+    for name, table in ingest_files(_spark(), arguments.input, arguments.data_dir).items():
+        print(f"{name}: {table.count()} lines")
+
+
 def _dump(arguments: argparse.Namespace) -> None:
     """Dump a catalog database as a MySQL script."""
     spark = _spark()
@@ -71,6 +77,12 @@ def _staged_load(arguments: argparse.Namespace) -> None:
     _print_release(arguments)
 
 
+def _clone(arguments: argparse.Namespace) -> None:
+    """Publish a writable copy of a stored warehouse, without moving its data."""
+    releases.clone_warehouse(_spark(), arguments.data_dir, arguments.warehouse_dir)
+    _print_release(arguments)
+
+
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge a feed of new and corrected invoices into a published warehouse."""
     rules = _rules(arguments)
@@ -109,7 +121,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run one job on a folder of tables and show the start of its result."""
+    """Run one job and show the start of its result."""
     result = run_job(_spark(), arguments.job, arguments.data_dir, arguments.output_dir)
     if arguments.output_dir:
         result = write_table(result, arguments.output_dir, f"{arguments.job}_result")
@@ -136,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     etl = command("etl", _etl, "input", "database", "csv_dir")
     etl.add_argument("--strict", action="store_true", help="stop, before any write, if a kept line has a bad date")
     etl.add_argument("--multi-line", action="store_true", help="admit quoted line breaks and further columns")
+    command("ingest", _ingest, "input", "data_dir")
     command("dump", _dump, "database", "output_dir")
     push = command("push", _push, "database", "url")
     push.add_argument("--properties", help="a JSON file of JDBC properties, such as user and password")
@@ -145,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (etl, staged, merge):
         loader.add_argument("--margin", type=float, default=DEFAULT_RULES.margin, help="the assumed gross margin")
         loader.add_argument("--timestamp-format", help="a Spark pattern for sale times, such as 'M/d/yyyy H:mm'")
+    command("clone", _clone, "data_dir", "warehouse_dir")
     command("repair", _repair, "warehouse_dir")
     command("compact", _compact, "warehouse_dir")
     command("roll-back", _roll_back, "warehouse_dir").add_argument("release", type=int)
@@ -152,11 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=live.STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("output_dir")
-    stream.add_argument("--warehouse", help="the folder of the stored warehouse, for the jobs that consult it")
+    stream.add_argument("--warehouse", help="the stored warehouse, for the jobs that consult it")
     stream.add_argument("--every", help="keep running, and look for new files this often, such as '1 minute'")
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", help="a folder of Parquet tables, a published warehouse, or catalog:DATABASE")
     run.add_argument("--output-dir", help="where to keep the result and the tables that the job writes")
     command("jobs", _jobs)
     return parser

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, sum_or_zero
 from tillhouse.models.evaluation import report
+from tillhouse.operators.frames import small_table
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
 
@@ -56,8 +57,8 @@ def _backtest(sales: DataFrame, key: str, amount: Column, step_days: int) -> Dat
     cutoff = max(overall, default=datetime.date(1970, 1, 1)) - datetime.timedelta(days=HORIZON_DAYS)
     past, future = _calendar_pattern({date: total for date, total in overall.items() if date <= cutoff}, cutoff)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    ages = np.arange(len(past))
-    exposure = pd.DataFrame({"age": ages, "exposure": np.cumsum(past[::-1] * decay**ages)})
+    exposure_by_age = np.cumsum(past[::-1] * decay ** np.arange(len(past)))
+    exposures = small_table(sales.sparkSession, enumerate(exposure_by_age), "age int, exposure double")
 
     day = F.datediff("date", F.lit(cutoff))
     # A series counts as on offer from four weeks before its first sale, so a single sale gives a modest level.
@@ -73,7 +74,7 @@ def _backtest(sales: DataFrame, key: str, amount: Column, step_days: int) -> Dat
     )
     steps = F.posexplode(F.lit(future.reshape(-1, step_days).sum(axis=1).tolist())).alias("index", "pattern")
     forecasts = (
-        lookup(histories, sales.sparkSession.createDataFrame(exposure, "age int, exposure double"), ["age"])
+        lookup(histories, exposures, ["age"])
         .select(key, "baseline", (F.col("recent") / F.col("exposure")).alias("level"), steps)
         .select(
             key,

@@ -9,7 +9,7 @@ from tillhouse.sources import sales_csv
 from tillhouse.sources.catalog import open_database
 from tillhouse.sources.tables import output_folder, read_table, write_table
 from tillhouse.warehouse import cleaning, enrichment, quality, resumable, star
-from tillhouse.warehouse.load import load_warehouse, run_etl
+from tillhouse.warehouse.load import ingest_files, load_warehouse, run_etl
 from tillhouse.warehouse.releases import read_published
 
 
@@ -18,7 +18,8 @@ def etl_csv_to_warehouse(
 ) -> DataFrame:
     """Run the whole load on the archived sales files, and return the written fact lines with their attributes."""
     csv_dir = f"{output_folder(spark, output_dir)}/csv"
-    load = run_etl(spark, _restored_files(spark, data_dir), open_database(spark, database), csv_dir, strict=strict)
+    database = open_database(spark, database, output_dir)
+    load = run_etl(spark, _restored_files(spark, data_dir), database, csv_dir, strict=strict)
     return star.with_attributes(load.tables[FACT], load.tables, DIMENSIONS).select(
         *WAREHOUSE[FACT], "stock_code", "description", "customer_id", "customer_country", "date", "country"
     )
@@ -26,9 +27,7 @@ def etl_csv_to_warehouse(
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the archived sales files into a raw table, numbered in file order, and quarantine the other lines."""
-    checked = sales_csv.check_files(spark, _restored_files(spark, data_dir))
-    write_table(sales_csv.failed_lines(checked), output_dir, "csv_quarantine")
-    return write_table(sales_csv.accepted_lines(checked).drop("line_no"), output_dir, "raw_lines")
+    return ingest_files(spark, _restored_files(spark, data_dir), output_folder(spark, output_dir))["invoice_lines"]
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,9 +37,11 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(sales_csv.failed_lines(checked), output_dir, "csv_quarantine")
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Replace the five warehouse tables from raw lines, and return the fact lines with their source position."""
-    return load_warehouse(inputs.raw_lines(spark, data_dir), open_database(spark, database)).traced_fact
+    return load_warehouse(inputs.raw_lines(spark, data_dir), open_database(spark, database, output_dir)).traced_fact
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

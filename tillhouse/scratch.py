@@ -44,7 +44,7 @@ def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread stages within a block when the block ends, as a job that runs for weeks must."""
+    """Remove what is staged within a block when the block ends, as a job that runs for weeks must."""
     folder = scratch_folder(spark, "block")
     token = _short_lived_folder.set(folder)
     try:
@@ -84,7 +84,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()

@@ -5,19 +5,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import Tables
-from tillhouse.scratch import scratch_folder
+from tillhouse.schemas import WAREHOUSE, Tables, ddl
 from tillhouse.session import in_parallel
 from tillhouse.sources import files
+from tillhouse.sources.tables import CATALOG, output_folder, table_paths
 
 
-def open_database(spark: SparkSession, database: str | None = None) -> str:
-    """Create the database if need be and return its name. Without one, make a new one in scratch space."""
+def open_database(spark: SparkSession, database: str | None = None, folder: str | None = None) -> str:
+    """Create the database if need be and return its name. Without a name, make a new one in the ``output_folder``."""
     if database:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         return database
     database = f"tillhouse_{uuid.uuid4().hex[:16]}"
-    location = scratch_folder(spark, "database")
+    location = files.qualify(spark, f"{output_folder(spark, folder)}/{database}.db")
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", {"name": database, "location": location})
     return database
 
@@ -28,9 +28,21 @@ def save_table(database: str, name: str, df: DataFrame) -> DataFrame:
     return df.sparkSession.table(f"{database}.{name}")
 
 
-def attach_table(spark: SparkSession, database: str, name: str, path: str, schema: StructType) -> None:
-    """Enter existing Parquet data in the catalog as an external table, without copying it."""
-    spark.catalog.createTable(f"{database}.{name}", files.qualify(spark, path), "parquet", schema)
+def as_database(spark: SparkSession, data_dir: str) -> str:
+    """The name of a database that holds the warehouse. A folder's tables are entered in a new one.
+
+    A table that lies at one path becomes an external table. One that merges have spread over several is copied.
+    """
+    if data_dir.startswith(CATALOG):
+        return data_dir.removeprefix(CATALOG)
+    database = open_database(spark)
+    for name, paths in table_paths(spark, data_dir).items():
+        schema = StructType.fromDDL(ddl(WAREHOUSE[name]))
+        if len(paths) == 1:
+            spark.catalog.createTable(f"{database}.{name}", files.qualify(spark, paths[0]), "parquet", schema)
+        else:
+            save_table(database, name, spark.read.schema(schema).parquet(*paths))
+    return database
 
 
 def write_warehouse(spark: SparkSession, tables: Tables, database: str) -> dict[str, DataFrame]:

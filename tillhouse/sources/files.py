@@ -75,9 +75,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, folder: str, *own_names: str) -> None:
-    """Refuse to let an export overwrite a folder that holds anything but an earlier export."""
+    """Refuse to let a write replace a folder that holds anything but the files of an earlier write."""
     foreign = [
         name for name in list_names(spark, folder) if name not in own_names and not _SPARK_OUTPUT.fullmatch(name)
     ]
     if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an earlier export")
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not the output of an earlier run")

@@ -1,41 +1,66 @@
-"""Folders of Parquet tables, in which table ``name`` is the file or folder ``name.parquet``."""
+"""The tables that jobs read and write.
+
+A job's ``data_dir`` is one of:
+
+* a folder in which table ``name`` is the Parquet file or folder ``name.parquet``;
+* the folder of a published warehouse, which is read as of its latest release;
+* ``catalog:`` and the name of a database, such as the one that the load has written.
+"""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import DataQualityError
 from tillhouse.schemas import TABLES, WAREHOUSE, ddl
 from tillhouse.scratch import scratch_folder
+from tillhouse.sources import files
+from tillhouse.sources.journal import Journal
+
+CATALOG = "catalog:"
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a folder."""
+    """Where a table lies in a plain folder."""
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+def table_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE) -> dict[str, list[str]]:
+    """The Parquet paths that make up each of the named tables."""
+    if data_dir.startswith(CATALOG):
+        tables = read_tables(spark, data_dir, names)
+        return {name: [unquote(uri) for uri in table.inputFiles()] for name, table in tables.items()}
+    released = Journal(spark, data_dir).state.get("tables", {})
+    return {name: released.get(name, [table_path(data_dir, name)]) for name in names}
+
+
+def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE) -> dict[str, DataFrame]:
+    """Read tables with their declared schemas; the five of the warehouse unless told otherwise."""
+    if data_dir.startswith(CATALOG):
+        return {name: spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}") for name in names}
+    paths = table_paths(spark, data_dir, names)
+    return {name: spark.read.schema(ddl(TABLES[name])).parquet(*paths[name]) for name in paths}
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = WAREHOUSE) -> dict[str, DataFrame]:
-    """Read several tables by name; the five of the warehouse unless told otherwise."""
-    return {name: read_table(spark, folder, name) for name in names}
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table with its declared schema."""
+    return read_tables(spark, data_dir, [name])[name]
 
 
-def read_validated(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table, failing if its files lack a declared column or store it with another type."""
-    table = spark.read.parquet(table_path(folder, name))
-    stored = dict(table.dtypes)
-    wrong = [
-        f"{column} should be {data_type} but is {stored.get(column, 'missing')}"
-        for column, data_type in TABLES[name].items()
-        if stored.get(column) != data_type
-    ]
-    if wrong:
-        raise DataQualityError(f"{name} has the wrong schema: {'; '.join(wrong)}")
-    return table.select(*TABLES[name])
+def read_validated(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read tables, failing if the files of one lack a declared column or store it with another type."""
+    tables = {name: spark.read.parquet(*paths) for name, paths in table_paths(spark, data_dir, names).items()}
+    for name, table in tables.items():
+        stored = dict(table.dtypes)
+        wrong = [
+            f"{column} should be {data_type} but is {stored.get(column, 'missing')}"
+            for column, data_type in TABLES[name].items()
+            if stored.get(column) != data_type
+        ]
+        if wrong:
+            raise DataQualityError(f"{name} has the wrong schema: {'; '.join(wrong)}")
+    return {name: table.select(*TABLES[name]) for name, table in tables.items()}
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> str:
@@ -46,5 +71,6 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
 def write_table(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     """Replace a table in the ``output_folder``, and return it as written."""
     path = table_path(output_folder(df.sparkSession, folder), name)
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

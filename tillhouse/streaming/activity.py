@@ -4,6 +4,8 @@ A late line may change a result of any age, so Spark's watermarked session windo
 lines. These jobs keep the history in a table instead, and work out again just the part that a batch touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,18 +17,30 @@ from tillhouse.functions.text import normalize_customer_id
 from tillhouse.operators.joins import lookup
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import stage
+from tillhouse.session import side_by_side
 from tillhouse.streaming.runner import distinct_lines, for_each_batch, without_redeliveries
 from tillhouse.streaming.tables import StreamTable
 from tillhouse.warehouse import cleaning
 
+_SESSION_SCHEMA = (
+    "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
+    " line_count bigint, invoice_count bigint, revenue double, first_slot bigint, last_slot bigint"
+)
+
+_CHECK_SCHEMA = (
+    "return_order bigint, returned_units bigint, sale_count bigint, sold_units bigint,"
+    " last_sale_time timestamp_ntz, is_covered boolean"
+)
+
 
 def customer_sessions(
     feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, max_pause_seconds: int = 1800
 ) -> DataStreamWriter:
     """Keep the table ``sessions``. A longer pause starts a new session, and a late line may join two.
 
-    Time is cut into slots as long as the pause, so a customer's lines within one slot always share a session.
-    The stream sums them up per slot and invoice, and sessions are built from those pieces.
+    Time is cut into slots as long as the pause, so a customer's lines within one slot always share a session,
+    and a line can reach back only into the slot before its own. The stream sums lines up per slot and invoice,
+    and sessions are built from those pieces.
     """
     spark = feed.sparkSession
     sales = cleaning.require_invoice_time(distinct_lines(cleaning.plain_sales(feed, rules)), rules)
@@ -37,26 +51,17 @@ def customer_sessions(
         F.count("*").alias("line_count"),
         money_sum(line_amount()).alias("revenue"),
     )
-    schema = (
-        "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
-        " line_count bigint, invoice_count bigint, revenue double"
-    )
     pieces = StreamTable.create(spark, f"{folder}/pieces", totals.schema, ["customer_id", "slot", "invoice_id"])
-    sessions = StreamTable.create(spark, f"{folder}/sessions", schema, ["customer_id", "session_start"])
+    sessions = StreamTable.create(spark, f"{folder}/sessions", _SESSION_SCHEMA, ["customer_id", "session_start"])
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         changed = stage(batch, spark)
-        pieces.write(changed, batch_id)
-        customers = changed.select("customer_id")
-        earliest = changed.groupBy("customer_id").agg(F.min("first_time").alias("since"))
-        outdated = stage(
-            lookup(sessions.read(customers), earliest, ["customer_id"])
-            .filter(seconds_between(F.col("session_end"), F.col("since")) <= max_pause_seconds)
-            .select("customer_id", "session_start")
+        touched = changed.select("customer_id", (F.col("slot") - 1).alias("since"))
+        outdated, _ = side_by_side(
+            spark, partial(_rows_since, sessions, "last_slot", touched), partial(pieces.write, changed, batch_id)
         )
-        since = earliest.union(outdated).groupBy("customer_id").agg(F.min("since").alias("since"))
-        affected = lookup(pieces.read(customers), since, ["customer_id"]).filter(F.col("first_time") >= F.col("since"))
-        sessions.write(_sessions(stage(affected), max_pause_seconds), batch_id, deleted=outdated)
+        affected = _rows_since(pieces, "slot", touched.union(outdated.select("customer_id", "first_slot")))
+        sessions.write(_sessions(affected, max_pause_seconds), batch_id, deleted=outdated)
 
     return for_each_batch(totals, folder, rebuild)
 
@@ -64,26 +69,30 @@ def customer_sessions(
 def return_checks(feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
     """Keep the table ``checked_returns``, which sets each return against the sales of the 30 days before it."""
     spark = feed.sparkSession
+    second, window = F.col("second"), RETURN_WINDOW_HOURS * 3600
     moves = without_redeliveries(stock_movements(feed, rules).drop("invoice_id", "unit_price"))
-    schema = (
-        "return_order bigint, returned_units bigint, sale_count bigint, sold_units bigint,"
-        " last_sale_time timestamp_ntz, is_covered boolean"
-    )
-    history = StreamTable.create(spark, f"{folder}/movements", moves.schema)
-    checked = StreamTable.create(spark, f"{folder}/checked_returns", schema, ["return_order"])
-    time, window = F.col("invoice_time"), F.make_dt_interval(hours=F.lit(RETURN_WINDOW_HOURS))
+    timed = moves.withColumn("second", epoch_seconds(F.col("invoice_time")))
+    history = StreamTable.create(spark, f"{folder}/movements", timed.schema)
+    checked = StreamTable.create(spark, f"{folder}/checked_returns", _CHECK_SCHEMA, ["return_order"])
 
     def check(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch, spark)
-        history.write(arrived.sortWithinPartitions(time), batch_id)
-        spans = arrived.groupBy(*PURCHASE).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        history.write(arrived.sortWithinPartitions(second), batch_id)
+        spans = arrived.groupBy(*PURCHASE).agg(F.min(second).alias("first"), F.max(second).alias("last"))
         # Returns from a span's start to a window past its end may change, and they look one window back.
         start = F.when(F.col("is_return"), F.col("first")).otherwise(F.col("first") - window)
-        recent = history.read().filter(time >= arrived.agg(F.min(time) - window).scalar())
-        nearby = lookup(recent, spans, PURCHASE, "inner").filter(time.between(start, F.col("last") + window))
+        recent = history.read(second=arrived.agg(F.min(second) - window).first()[0])
+        nearby = lookup(recent, spans, PURCHASE, "inner").filter(second.between(start, F.col("last") + window))
         checked.write(check_returns(nearby), batch_id)
 
-    return for_each_batch(moves, folder, check)
+    return for_each_batch(timed, folder, check)
+
+
+def _rows_since(table: StreamTable, slot: str, starts: DataFrame) -> DataFrame:
+    """The table's rows for the customers in ``starts``, from the lowest slot ``since`` of each onwards."""
+    since = starts.groupBy("customer_id").agg(F.min("since").alias("since"))
+    recent = table.read(since.select("customer_id"), **{slot: starts.agg(F.min("since")).first()[0]})
+    return stage(lookup(recent, since, ["customer_id"]).filter(F.col(slot) >= F.col("since")))
 
 
 def _sessions(pieces: DataFrame, max_pause_seconds: int) -> DataFrame:
@@ -104,5 +113,7 @@ def _sessions(pieces: DataFrame, max_pause_seconds: int) -> DataFrame:
             F.sum("line_count").alias("line_count"),
             F.count_distinct("invoice_id").alias("invoice_count"),
             F.sum("revenue").cast("double").alias("revenue"),
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
         )
     )

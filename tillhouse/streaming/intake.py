@@ -12,10 +12,11 @@ from tillhouse.operators.frames import union_all
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import CUSTOMERS, LINE_FIELDS, TABLES, Tables, ddl, surrogate_key
 from tillhouse.scratch import stage
+from tillhouse.session import in_parallel
 from tillhouse.sources import sales_csv
 from tillhouse.sources.journal import Journal
 from tillhouse.streaming.runner import distinct_lines, for_each_batch, without_redeliveries
-from tillhouse.streaming.tables import StreamTable
+from tillhouse.streaming.tables import StreamTable, write_all
 from tillhouse.warehouse import cleaning, star
 from tillhouse.warehouse.outliers import MEASURES, Fence, iqr_fence
 
@@ -36,9 +37,8 @@ def ingest_csv(scanned: DataFrame, folder: str) -> DataStreamWriter:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         checked = sales_csv.check_scan(batch)
-        raw.write(sales_csv.accepted_lines(checked), batch_id)
-        quarantine.write(sales_csv.failed_lines(checked), batch_id)
-        seen_files.write(checked.filter("is_header"), batch_id)
+        accepted, failed = sales_csv.accepted_lines(checked), sales_csv.failed_lines(checked)
+        write_all(batch_id, {raw: accepted, quarantine: failed, seen_files: checked.filter("is_header")})
 
     return for_each_batch(scanned, folder, load)
 
@@ -84,8 +84,7 @@ def clean_lines(feed: DataFrame, folder: str, fact: DataFrame, rules: Rules = DE
         judged = stage(batch.withColumn("reason", first_that_holds(faults)), spark)
         passed = cleaning.normalize_text(judged.filter(F.isnull("reason")), rules)
         derived = {"invoice_date": parse_invoice_date(rules=rules), "revenue": line_amount()}
-        clean.write(passed.withColumns(derived), batch_id)
-        quarantine.write(judged.filter(F.isnotnull("reason")), batch_id)
+        write_all(batch_id, {clean: passed.withColumns(derived), quarantine: judged.filter(F.isnotnull("reason"))})
 
     return for_each_batch(distinct_lines(feed), folder, route)
 
@@ -96,15 +95,14 @@ def look_up_keys(feed: DataFrame, folder: str, dimensions: Tables, rules: Rules
     keys = [surrogate_key(name) for name in dimensions]
     schema = ddl({**TABLES["invoice_feed"], **dict.fromkeys(keys, "bigint"), "is_resolved": "boolean"})
     staging, waiting = (StreamTable.create(spark, f"{folder}/{name}", schema) for name in ("staging", "waiting"))
-    key_maps = {name: star.key_map(stored, name) for name, stored in dimensions.items()}
+    key_maps = in_parallel(spark, lambda name: stage(star.key_map(dimensions[name], name)), dimensions)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         # The joins run in the caller's session, where adaptive execution can split a hot key.
         lines = stage(cleaning.normalize_text(batch, rules), spark)
         is_resolved = ~F.exists(F.array(*keys), F.isnull)
         keyed = stage(star.with_keys(lines, key_maps).withColumn("is_resolved", is_resolved))
-        staging.write(keyed.filter("is_resolved"), batch_id)
-        waiting.write(keyed.filter(~F.col("is_resolved")), batch_id)
+        write_all(batch_id, {staging: keyed.filter("is_resolved"), waiting: keyed.filter(~F.col("is_resolved"))})
 
     return for_each_batch(without_redeliveries(feed), folder, route)
 

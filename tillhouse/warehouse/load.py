@@ -10,6 +10,7 @@ from tillhouse.schemas import FACT, LINE_FIELDS
 from tillhouse.session import in_parallel, side_by_side
 from tillhouse.sources import catalog, sales_csv
 from tillhouse.sources.csv_export import write_csv
+from tillhouse.sources.tables import write_table
 from tillhouse.warehouse import cleaning, quality, star
 
 
@@ -29,6 +30,16 @@ class Load:
     traced_fact: DataFrame
 
 
+def ingest_files(spark: SparkSession, input_path: str, data_dir: str) -> dict[str, DataFrame]:
+    """Replace the tables ``invoice_lines`` and ``csv_quarantine`` in a folder with the lines of sales files."""
+    checked = sales_csv.check_files(spark, input_path)
+    tables = {
+        "invoice_lines": sales_csv.accepted_lines(checked).drop("line_no"),
+        "csv_quarantine": sales_csv.failed_lines(checked),
+    }
+    return in_parallel(spark, lambda name: write_table(tables[name], data_dir, name), tables)
+
+
 def load_warehouse(raw: DataFrame, database: str, rules: Rules = DEFAULT_RULES, strict: bool = False) -> Load:
     """Build the star schema from raw lines, replace it in the catalog, and verify its keys.
 

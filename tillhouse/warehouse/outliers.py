@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.frames import small_table
 from tillhouse.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import stage
@@ -23,6 +24,11 @@ FENCE_TOLERANCE = 0.000001
 
 QuantileMethod = Callable[[DataFrame, str, Sequence[float]], Quantiles]
 
+_PASS_SCHEMA = (
+    "round_no int, lines_in bigint, quantity_fence double, quantity_dropped bigint,"
+    " price_fence double, price_dropped bigint"
+)
+
 _weighted_quantiles = partial(exact_quantiles, weight="lines")
 
 
@@ -113,11 +119,7 @@ def trim_until_stable(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
             (len(passes) + 1, quantity.line_count, quantity.upper_fence, by_quantity, price.upper_fence, by_price)
         )
         if not by_quantity and not by_price:
-            return lines.sparkSession.createDataFrame(
-                passes,
-                "round_no int, lines_in bigint, quantity_fence double, quantity_dropped bigint,"
-                " price_fence double, price_dropped bigint",
-            )
+            return small_table(lines.sparkSession, passes, _PASS_SCHEMA)
         quantity = after
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import WAREHOUSE, ddl
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.tables import table_paths
 
 
 def tables_at(warehouse: Journal, paths: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
@@ -38,13 +38,13 @@ def roll_back(spark: SparkSession, warehouse_dir: str, release: int) -> None:
     warehouse.commit(tables=warehouse.record(release)["tables"])
 
 
-def clone_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
-    """Make a writable copy of a folder of tables, unless ``warehouse_dir`` holds a warehouse already.
+def clone_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Publish a writable copy of a stored warehouse, unless ``warehouse_dir`` holds one already.
 
     The copy shares the source's files until a change replaces them, so no data is moved. The source is never
-    written to, and must stay in place.
+    written to, and must stay as it is until the copy has been compacted.
     """
     warehouse = Journal(spark, warehouse_dir)
     if "tables" not in warehouse.state:
-        source_dir = files.qualify(spark, source_dir)
-        warehouse.commit(tables={name: [table_path(source_dir, name)] for name in WAREHOUSE})
+        paths = table_paths(spark, data_dir)
+        warehouse.commit(tables={name: [files.qualify(spark, path) for path in paths[name]] for name in paths})
