@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.samples import frame
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 from tillhouse.errors import DataQualityError
 from tillhouse.operators import cooccurrence, ordered, quantiles
 from tillhouse.operators.components import component_roots
@@ -57,6 +57,15 @@ def test_surrogate_keys_have_no_gaps(spark, size):
     assert_same_rows(keyed, enumerate(sorted(values), start=11))
 
 
+def test_source_order_follows_files_and_their_blocks(spark, tmp_path):
+    texts = [f"{number:04d}" for number in range(900)]
+    (tmp_path / "a.txt").write_text("\n".join(texts[:200]))
+    (tmp_path / "b.txt").write_text("\n".join(texts[200:]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "800", "spark.sql.files.openCostInBytes": "0"}):
+        numbered = ordered.with_source_order(spark.read.text(str(tmp_path)))
+    assert [text for _, text in sorted(dict(rows(numbered)).items())] == texts
+
+
 @pytest.mark.parametrize(
     "values",
     [

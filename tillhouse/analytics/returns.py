@@ -38,6 +38,18 @@ def stock_movements(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def returned_purchases(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct ``stock_movements`` of just those products that their customer has ever returned.
+
+    They are few, so picking them first spares most lines the comparison with their copies.
+    """
+    purchase = {"_customer": normalize_customer_id(), "_product": normalize_stock_code()}
+    keyed = lines.dropna(subset=PURCHASE).withColumns(purchase)
+    returned = stage(keyed.filter(is_return(rules)).select(*purchase).distinct())
+    relevant = lookup(keyed, returned, list(purchase), "semi").drop(*purchase)
+    return stock_movements(cleaning.drop_exact_duplicates(relevant), rules)
+
+
 def customer_ledger(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every customer's sales and returns in time order, numbered, with a running net balance."""
     is_entry = F.isnotnull("quantity") & is_positive("unit_price") & (is_return(rules) | is_positive("quantity"))
@@ -173,7 +185,7 @@ def _of_returned_purchases(movements: DataFrame) -> DataFrame:
 
 
 def _histories(movements: DataFrame) -> Ordered:
-    return Ordered.of(_of_returned_purchases(movements), PURCHASE, ["invoice_time", "is_return", "src_order"])
+    return Ordered.of(movements, PURCHASE, ["invoice_time", "is_return", "src_order"])
 
 
 def _stretches(histories: Ordered) -> DataFrame:

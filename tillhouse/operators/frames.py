@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+# Spark's increasing ids count the rows of a task in their low 33 bits.
+MAX_ROWS_IN_TASK = 1 << 33
+
+
+def quoted(name: str) -> str:
+    """A name in backticks, so that Spark or MySQL takes it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they have a known size and need no Python worker."""
@@ -41,8 +49,8 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def row_in_task() -> Column:
-    """The row's number, from 0, among those of its task. The id's bits above the 33rd name the task."""
-    return F.monotonically_increasing_id() % (1 << 33)
+    """The row's number, from 0, among those of its task."""
+    return F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
 
 
 def decimals_as_doubles(df: DataFrame) -> DataFrame:

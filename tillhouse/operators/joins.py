@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import quoted
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. A null key matches a null key.
@@ -15,5 +17,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     never does, so use this function wherever one key may hold many of the rows, even if no key is null.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.col(f"`{key}`").eqNullSafe(F.col(f"`{twin}`")) for key, twin in renamed.items()]
+    condition = [F.col(quoted(key)).eqNullSafe(F.col(quoted(twin))) for key, twin in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

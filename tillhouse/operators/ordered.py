@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import row_in_task
+from tillhouse.operators.frames import MAX_ROWS_IN_TASK, quoted, row_in_task
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
 
@@ -161,6 +161,18 @@ def with_surrogate_key(df: DataFrame, name: str, order: Sequence[str], after: Co
     return numbered.select(key.alias(name), *df.columns)
 
 
+def with_source_order(scan: DataFrame) -> DataFrame:
+    """Put ``src_order`` first, which rises, with gaps, by file path and position within the file.
+
+    ``scan`` must come straight from a reader of files, in any format.
+    """
+    block = {"_path": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    rows = stage(scan.withColumns({**block, "_row": row_in_task()}))
+    blocks = with_surrogate_key(rows.select(*block).distinct(), "_block", list(block))
+    src_order = F.col("_block") * MAX_ROWS_IN_TASK + F.col("_row")
+    return lookup(rows, blocks, list(block)).select(src_order.alias("src_order"), *map(quoted, scan.columns))
+
+
 def _is_split(staged: DataFrame) -> bool:
     # The first task always writes a file, and any other does if it has rows.
     return len(staged.inputFiles()) > 1

@@ -43,9 +43,9 @@ def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each return to the latest earlier sale of that product to that customer."""
-    return returns.match_returns_to_sales(inputs.movements(spark, data_dir))
+    return returns.match_returns_to_sales(returns.returned_purchases(inputs.raw_lines(spark, data_dir)))
 
 
 def allocate_returns_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net returned units against the oldest open purchases, so that no unit is credited twice."""
-    return returns.allocate_returns_fifo(inputs.movements(spark, data_dir))
+    return returns.allocate_returns_fifo(returns.returned_purchases(inputs.raw_lines(spark, data_dir)))

@@ -15,9 +15,9 @@ from tillhouse.errors import DataQualityError
 from tillhouse.functions import csv_fields
 from tillhouse.functions.lines import first_that_holds
 from tillhouse.functions.text import lower_case, strip
-from tillhouse.operators.frames import row_in_task
+from tillhouse.operators.frames import quoted
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import Ordered, running_sum, with_surrogate_key
+from tillhouse.operators.ordered import Ordered, running_sum, with_source_order
 from tillhouse.schemas import LINE_FIELDS
 from tillhouse.scratch import stage
 
@@ -57,16 +57,12 @@ def read_multi_line_csv(spark: SparkSession, path: str) -> DataFrame:
         raise DataQualityError(f"{path} lacks the columns {', '.join(missing)}")
 
     def typed(name: str) -> Column:
-        text = csv_fields.null_if_missing(F.col(f"`{headers[name]}`"))
+        text = csv_fields.null_if_missing(F.col(quoted(headers[name])))
         value = text.try_cast(LINE_FIELDS.get(name, "string"))
         complaint = F.raise_error(F.concat(F.lit(f"bad {name}: "), text))
         return F.when(text.isNotNull(), F.coalesce(value, complaint)).alias(name)
 
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    lines = records.select("_metadata.file_path", row_in_task().alias("serial"), *map(typed, headers))
-    numbered = lookup(lines, with_surrogate_key(listing, "file_no", ["file_path"]), ["file_path"])
-    src_order = F.shiftleft("file_no", 33) + F.col("serial")
-    return numbered.select(src_order.alias("src_order"), *(f"`{name}`" for name in headers))
+    return with_source_order(records.select(*map(typed, headers)))
 
 
 def check_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.operators.frames import row_in_task, union_all
+from tillhouse.operators.frames import quoted, row_in_task, union_all
 from tillhouse.schemas import Tables
 from tillhouse.sources import files
 
@@ -49,8 +49,8 @@ def sql_literal(value: Column, data_type: T.DataType) -> Column:
 
 def create_statement(name: str, schema: T.StructType) -> str:
     """The CREATE TABLE statement of a table, without keys or constraints."""
-    columns = ",\n".join(f"  {_identifier(field.name)} {_mysql_type(field)}" for field in schema)
-    return f"CREATE TABLE {_identifier(name)} (\n{columns}\n) ENGINE=InnoDB;"
+    columns = ",\n".join(f"  {quoted(field.name)} {_mysql_type(field)}" for field in schema)
+    return f"CREATE TABLE {quoted(name)} (\n{columns}\n) ENGINE=InnoDB;"
 
 
 def insert_statements(tables: Tables) -> DataFrame:
@@ -71,8 +71,8 @@ def write_sql_dump(spark: SparkSession, tables: Tables, folder: str) -> None:
 
 
 def _inserts(name: str, table: DataFrame) -> DataFrame:
-    head = f"INSERT INTO {_identifier(name)} ({', '.join(map(_identifier, table.columns))}) VALUES ("
-    values = (sql_literal(F.col(_identifier(field.name)), field.dataType) for field in table.schema)
+    head = f"INSERT INTO {quoted(name)} ({', '.join(map(quoted, table.columns))}) VALUES ("
+    values = (sql_literal(F.col(quoted(field.name)), field.dataType) for field in table.schema)
     statement = F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(");"))
     return table.select(F.lit(name).alias("table_name"), statement.alias("statement"))
 
@@ -86,9 +86,5 @@ def _mysql_type(field: T.StructField) -> str:
     return _MYSQL_TYPES[name]
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _in_quotes(text: Column) -> Column:
     return F.concat(F.lit("'"), text, F.lit("'"))
