@@ -33,7 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session whose time zone has daylight saving and whose locale has odd case rules; neither may matter."""
     folder = tmp_path_factory.mktemp("spark")
     # Thousands of tiny Spark jobs finish sooner without the JVM's optimizing compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    java_options = f"{quick_start} -Duser.language=tr -Dderby.system.home={folder}"
     session = (
         session_builder("tillhouse-tests")
         .master("local[*]")
@@ -43,7 +44,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.buffer.pageSize", "2m")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"{java_options} -Duser.language=tr -Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", java_options)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,8 +1,11 @@
 """The commands, run as a user would chain them."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from tests.samples import SALES_FILE, feed_row, write_tables
+from tests.samples import SALES_FILE, fact_row, feed_row, write_tables
 from tillhouse.cli import main
 from tillhouse.plans.registry import JOBS
 from tillhouse.schemas import FACT
@@ -39,13 +42,13 @@ def test_load_analyse_dump_and_push(spark, run, tmp_path):
 
 
 def test_publish_merge_tidy_and_roll_back(spark, run, tmp_path):
-    data_dir = write_tables(tmp_path / "data", invoice_feed=[feed_row(1)])
+    data_dir = tmp_path / "data"
     (tmp_path / "sales.csv").write_text(SALES_FILE)
     assert "invoice_lines: 13 lines" in run("ingest", tmp_path / "sales.csv", data_dir)
     folder = str(tmp_path / "warehouse")
     assert "Latest release: none" in run("staged-load", data_dir, folder, "first", "--stop-after", "clean")
     assert "Latest release: 1" in run("staged-load", data_dir, folder, "first")
-    run("merge", data_dir, folder)
+    run("merge", write_tables(tmp_path / "feed", invoice_feed=[feed_row(1)]), folder)
     run("run", "warehouse_sql_dump", folder, "--output-dir", tmp_path / "dump")
     assert spark.read.parquet(f"{tmp_path}/dump/warehouse_sql_dump_result.parquet").count() == 19
     run("repair", folder)
@@ -64,10 +67,16 @@ def test_stream_picks_up_only_new_files(spark, run, tmp_path):
     assert dict(raw.groupBy("file_name").count().collect()) == {"may.csv": 13, "june.csv": 13}
 
 
-def test_any_listed_job_can_be_run_and_kept(spark, run, awkward_dir, tmp_path):
+def test_a_job_takes_options_and_keeps_its_result(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path / "data", fact_ventas=[fact_row("1", 1, price=10.0)])
+    assert "new_gross_profit" in run("run", "restate_margin", data_dir, "--set", "margin=0.2", "--output-dir", tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/restate_margin_result.parquet").first().new_gross_profit == 2.0
+
+
+def test_every_job_is_listed_and_documented(run):
     assert [text.split()[0] for text in run("jobs").splitlines()] == list(JOBS)
-    assert "fact_ventas" in run("run", "table_row_counts", awkward_dir, "--output-dir", tmp_path)
-    assert spark.read.parquet(f"{tmp_path}/table_row_counts_result.parquet").count() == 5
+    manual = Path(__file__).parent.parent / "docs" / "jobs.md"
+    assert re.findall(r"^\| `(\w+)` \|", manual.read_text(), re.MULTILINE) == list(JOBS)
 
 
 @pytest.mark.parametrize(
@@ -75,6 +84,7 @@ def test_any_listed_job_can_be_run_and_kept(spark, run, awkward_dir, tmp_path):
     [
         ("etl {0}/none.csv shop {0}/csv", "does not exist"),
         ("etl {0} shop {0}/csv --margin 40", "margin must lie between 0 and 1"),
+        ("run star_join {0} --set margin=1", "has no option margin"),
         ("compact {0}", "no warehouse has been published"),
         ("roll-back {0} 3", "none numbered 3"),
         ("stream clean_lines {0} {0}/out", "needs the stored warehouse"),

@@ -5,6 +5,7 @@ import csv
 import datetime as dt
 import io
 import re
+from unittest import mock
 
 import pytest
 
@@ -92,6 +93,18 @@ def test_a_database_load_replaces_a_table_and_keeps_its_text(spark):
         assert_same_rows(jdbc.read_jdbc(spark, database, REGIONS, "region_key"), values)
 
 
+def test_rows_repeated_by_a_retried_task_cause_a_fresh_load(spark):
+    table = frame(spark, [(1, "Eskar")], REGIONS)
+    write, written = jdbc.write_jdbc, iter([table.union(table), table.union(table), table])
+    with (
+        jdbc.embedded_database(spark) as database,
+        mock.patch.object(jdbc, "write_jdbc", lambda *_: write({REGIONS: next(written)}, database)),
+    ):
+        with pytest.raises(DataQualityError, match="its copy has 2"):
+            jdbc.write_verified(spark, {REGIONS: table}, database, attempts=1)
+        assert_same_rows(jdbc.write_verified(spark, {REGIONS: table}, database)[REGIONS], table)
+
+
 def test_credentials_stay_out_of_logs():
     # The address and the password are made up for the test.
     assert "hunter2" not in repr(jdbc.Database("jdbc:mysql://db.invalid/sales", {"password": "hunter2"}))

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tillhouse.plans.registry import JOBS, run_job
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import session_builder
 from tillhouse.sources.catalog import read_warehouse
-from tillhouse.sources.jdbc import Database, write_jdbc
+from tillhouse.sources.jdbc import Database, write_verified
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.sql_dump import write_sql_dump
 from tillhouse.sources.tables import read_tables, write_table
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Faulty data or settings end it with a message and exit status 1."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
     except (AnalysisException, DataQualityError, OSError, ValueError) as error:
@@ -63,9 +66,9 @@ def _dump(arguments: argparse.Namespace) -> None:
 def _push(arguments: argparse.Namespace) -> None:
     """Copy a catalog database into a relational database, replacing its tables."""
     properties = json.loads(Path(arguments.properties).read_text()) if arguments.properties else {}
-    tables = read_warehouse(_spark(), arguments.database)
-    write_jdbc(tables, Database(arguments.url, properties))
-    print(f"Loaded {', '.join(tables)}")
+    spark = _spark()
+    tables = write_verified(spark, read_warehouse(spark, arguments.database), Database(arguments.url, properties))
+    print(f"Loaded and verified {', '.join(tables)}")
 
 
 def _staged_load(arguments: argparse.Namespace) -> None:
@@ -122,7 +125,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job and show the start of its result."""
-    result = run_job(_spark(), arguments.job, arguments.data_dir, arguments.output_dir)
+    result = run_job(_spark(), arguments.job, arguments.data_dir, arguments.output_dir, **dict(arguments.set))
     if arguments.output_dir:
         result = write_table(result, arguments.output_dir, f"{arguments.job}_result")
     result.show(truncate=40)
@@ -172,10 +175,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="a folder of Parquet tables, a published warehouse, or catalog:DATABASE")
     run.add_argument("--output-dir", help="where to keep the result and the tables that the job writes")
+    run.add_argument("--set", type=_option, action="append", default=[], help="a job's option, such as margin=0.3")
     command("jobs", _jobs)
     return parser
 
 
+def _option(text: str) -> tuple[str, object]:
+    """Split ``name=value``. The value is JSON if it reads as such, and text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _print_release(arguments: argparse.Namespace) -> None:
     print(f"Latest release: {Journal(_spark(), arguments.warehouse_dir).number or 'none'}")
 

@@ -18,22 +18,23 @@ _OWNER = ["cliente_key", "producto_key"]
 
 # Visits added to each product's own, so that a coincidence around a rare product counts for little.
 _SHRINKAGE = 5
+_MIN_SHARED_VISITS = 3
 
 _RANKS_PER_ROW = 1000
 
 
-def recommend(sales: DataFrame, limit: int = 10, related: int = 15) -> tuple[DataFrame, DataFrame]:
+def recommend(sales: DataFrame, limit: int = 10, min_confidence: float = 0.1) -> tuple[DataFrame, DataFrame]:
     """Each customer's ``limit`` recommendations, and a report of their hits against those of the best sellers.
 
     A returning customer's last day of purchases is held out; ``is_hit`` tells whether it holds the product.
-    A product scores by how often it accompanies each of the customer's own, among that one's ``related`` most
-    frequent companions. Best sellers fill the remaining places, with scores below zero.
+    A product scores by the share of visits on which it accompanies each of the customer's own, wherever that
+    share reaches ``min_confidence``. Best sellers fill the remaining places, with scores below zero.
     """
     training, held_out = _hold_out_last_visit(sales)
     owned = stage(training.groupBy(*_OWNER).agg(F.sqrt(F.count("*")).alias("liking")))
     popular = stage(_best_sellers_not_owned(owned, limit))
     voters = spread(owned, *_OWNER).withColumnRenamed("producto_key", "a")
-    votes = lookup(voters, _companions(training, related), ["a"], "inner")
+    votes = lookup(voters, _companions(training, min_confidence), ["a"], "inner")
     scored = votes.groupBy("cliente_key", F.col("b").alias("producto_key")).agg(
         F.round(F.sum(F.col("liking") * F.col("confidence")), 9).alias("score")
     )
@@ -53,12 +54,12 @@ def _hold_out_last_visit(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.filter(~F.col("is_held_out")), marked.filter("is_held_out").select(*_OWNER)
 
 
-def _companions(training: DataFrame, related: int) -> DataFrame:
+def _companions(training: DataFrame, min_confidence: float) -> DataFrame:
     visits = training.select(F.xxhash64("cliente_key", "date").alias("group"), F.col("producto_key").alias("item"))
-    strongest = top_per_group(both_ways(pair_counts(visits, 2)), ["a"], [F.desc("shared"), "b"], related)
-    visit_counts = visits.groupBy(F.col("item").alias("a")).count()
+    visit_counts = stage(visits.groupBy(F.col("item").alias("a")).count())
     confidence = F.col("shared") / (F.col("count") + _SHRINKAGE)
-    return stage(strongest.join(visit_counts, "a").select("a", "b", confidence.alias("confidence")))
+    rules = lookup(both_ways(pair_counts(visits, _MIN_SHARED_VISITS)), visit_counts, ["a"])
+    return stage(rules.filter(confidence >= min_confidence).select("a", "b", confidence.alias("confidence")))
 
 
 def _best_sellers_not_owned(owned: DataFrame, limit: int) -> DataFrame:

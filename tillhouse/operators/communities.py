@@ -7,21 +7,26 @@ with all nodes deciding at once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.cooccurrence import both_ways
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Relay, stage
 
+# Gains are compared in steps of this size, so that the order of a sum doesn't break a tie.
+_NOISE = 1e-9
+
 
 def find_communities(edges: DataFrame, max_sweeps: int = 12, settled_share: float = 0.02) -> DataFrame:
     """The ``community`` of each ``node``, given each undirected edge once as ``a``, ``b`` and ``weight``.
 
     The search ends when no more than ``settled_share`` of the nodes would still gain by moving.
     """
-    links = stage(both_ways(edges))
-    total_weight = links.agg(F.sum("weight")).first()[0]
-    relay = Relay()
-    strengths = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = relay.stage(strengths.withColumn("community", F.col("node")))
+    arcs = both_ways(stage(edges)).withColumnRenamed("a", "node")
+    strengths = stage(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
+    links = stage(lookup(arcs, strengths, ["node"]))
+    total_weight = strengths.agg(F.sum("strength")).first()[0]
+    nodes, relay = strengths.withColumn("community", F.col("node")), Relay()
     for sweep in range(max_sweeps if total_weight else 0):
         # Moves go down the numbering and up it in turns, so two nodes never just trade places.
         may_move = (F.col("best") < F.col("community")) == (sweep % 2 == 0)
@@ -39,20 +44,21 @@ def find_communities(edges: DataFrame, max_sweeps: int = 12, settled_share: floa
 
 
 def _with_best_community(nodes: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
-    homes = nodes.select("node", F.col("community").alias("option"))
+    homes = nodes.select("node", "strength", F.col("community").alias("option"), F.lit(True).alias("is_home"))
+    neighbours = lookup(links, homes.select(F.col("node").alias("b"), "option"), ["b"])
     pulls = (
-        lookup(links, homes.withColumnRenamed("node", "b"), ["b"])
-        .select(F.col("a").alias("node"), "option", "weight")
-        .unionByName(homes.withColumn("weight", F.lit(0.0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
+        union_all([neighbours, homes])
+        .groupBy("node", "strength", "option")
+        .agg(sum_or_zero("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
     )
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-    is_home = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-    gain = F.round(F.col("weight") - F.col("strength") * others / total_weight, 9)
+    volumes = homes.groupBy("option").agg(F.sum("strength").alias("volume"))
+    others = F.col("volume") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
+    gain = F.rint((F.col("weight") - F.col("strength") * others / total_weight) / _NOISE)
     return (
-        lookup(lookup(pulls, nodes, ["node"]), volumes, ["option"])
-        .groupBy("node", "strength", "community")
-        .agg(F.max_by("option", F.struct(gain, is_home, -F.col("option"))).alias("best"))
+        lookup(pulls, volumes, ["option"])
+        .groupBy("node", "strength")
+        .agg(
+            F.max_by("option", "is_home").alias("community"),
+            F.max_by("option", F.struct(gain, "is_home", -F.col("option"))).alias("best"),
+        )
     )

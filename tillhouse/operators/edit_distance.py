@@ -12,6 +12,7 @@ The number of forks on a text grows with the logarithm of the number of texts, n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cooccurrence import with_both_ends
 from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
@@ -33,16 +34,15 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     numbered = stage(spread(texts).withColumn("id", F.monotonically_increasing_id()))
     forked = stage(spread(numbered.join(_forks(numbered), "id")))
     signatures = _signatures(forked)
-    pairs = (
-        signatures.toDF("id_a", "signature")
-        .join(signatures.toDF("id_b", "signature").hint("merge"), "signature")
-        .filter(F.col("id_a") != F.col("id_b"))
-        .select("id_a", "id_b")
+    ids = (
+        signatures.toDF("a", "signature")
+        .join(signatures.toDF("b", "signature").hint("merge"), "signature")
+        .filter(F.col("a") != F.col("b"))
+        .select("a", "b")
         .distinct()
     )
-    for side in "ab":
-        pairs = lookup(pairs, forked.toDF(*(f"{name}_{side}" for name in forked.columns)), [f"id_{side}"], "inner")
-    measured = _with_distance(pairs.filter(F.col("text_a") < F.col("text_b"))).filter(F.isnotnull("distance"))
+    pairs = with_both_ends(ids, forked).filter(F.col("text_a") < F.col("text_b"))
+    measured = _with_distance(pairs).filter(F.isnotnull("distance"))
     return measured.select(*(f"{name}_{side}" for side in "ab" for name in texts.columns), "distance")
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run a job by name. If it writes tables, they go to ``output_dir``."""
+def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
+    """Run a job by name, with any of its own options. If it writes tables, they go to ``output_dir``."""
     job = JOBS[name]
-    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+    parameters = inspect.signature(job).parameters
+    if unknown := [option for option in options if option not in parameters]:
+        raise ValueError(f"{name} has no option {unknown[0]}")
+    if "output_dir" in parameters:
+        options["output_dir"] = output_dir
     return job(spark, data_dir, **options)

@@ -1,5 +1,6 @@
 """Warehouse tables in a database of Spark's catalog."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.tables import CATALOG, output_folder, table_paths
 
+logger = logging.getLogger(__name__)
+
 
 def open_database(spark: SparkSession, database: str | None = None, folder: str | None = None) -> str:
     """Create the database if need be and return its name. Without a name, make a new one in the ``output_folder``."""
@@ -25,6 +28,7 @@ def open_database(spark: SparkSession, database: str | None = None, folder: str
 def save_table(database: str, name: str, df: DataFrame) -> DataFrame:
     """Replace a catalog table, and return it as written."""
     df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+    logger.info("Replaced %s.%s", database, name)
     return df.sparkSession.table(f"{database}.{name}")
 
 

@@ -80,4 +80,4 @@ def require_replaceable(spark: SparkSession, folder: str, *own_names: str) -> No
         name for name in list_names(spark, folder) if name not in own_names and not _SPARK_OUTPUT.fullmatch(name)
     ]
     if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not the output of an earlier run")
+        raise FileExistsError(f"won't replace {folder}, because {foreign[0]} is not the output of an earlier run")

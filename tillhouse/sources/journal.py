@@ -1,6 +1,7 @@
 """Changing several Parquet tables at once, on a file system that has no transactions."""
 
 import json
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from tillhouse.scratch import fresh_path
 from tillhouse.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 class Journal:
     """A folder of data that is never changed, and of numbered JSON records that say which data counts.
@@ -54,6 +57,7 @@ class Journal:
         files.create_text(self.spark, self._record_path(self.number + 1), json.dumps(state, indent=1))
         self.number += 1
         self.state = state
+        logger.info("Committed record %d in %s, changing %s", self.number, self.folder, ", ".join(changes))
 
     def _record_path(self, number: int) -> str:
         return f"{self.folder}/journal/{number:012d}.json"

@@ -4,6 +4,7 @@ There is no lower fence. Columns are fenced one after the other, each on the lin
 leave.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from tillhouse.operators.quantiles import Quantiles, approximate_quantiles, exac
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 MEASURES = ("quantity", "unit_price")
 
 # Keeps rounding in the fence from deciding about a value that lies exactly on it.
@@ -66,6 +69,7 @@ def successive_fences(
     fences = []
     for measure in measures:
         fences.append(iqr_fence(lines, measure, rules, method))
+        logger.info("Measured %s", fences[-1])
         lines = lines.filter(~fences[-1].is_exceeded())
     return fences
 

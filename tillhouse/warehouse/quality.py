@@ -38,11 +38,13 @@ def null_cell_count(table: DataFrame) -> Column:
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """The six closing metrics of a fact table. The ticket is averaged over lines, so long invoices weigh more."""
+    # Summed exactly in millionths, a constant margin comes out as itself; a plain average of doubles drifts.
+    mean_margin = ratio(money_sum(F.col("gross_margin_pct") * 1e6), F.count("gross_margin_pct") * 1e6)
     return fact.agg(
         F.count("*").alias("line_count"),
         money_sum("revenue").cast("double").alias("revenue"),
         money_sum("gross_profit").cast("double").alias("gross_profit"),
-        F.avg("gross_margin_pct").alias("mean_margin"),
+        mean_margin.alias("mean_margin"),
         ratio(money_sum("ticket_value"), F.count("ticket_value")).alias("line_weighted_ticket"),
         null_cell_count(fact).alias("null_cells"),
     )
