@@ -28,14 +28,16 @@ def find_communities(edges: DataFrame, max_sweeps: int = 12, settled_share: floa
     total_weight = strengths.agg(F.sum("strength")).first()[0]
     nodes, relay = strengths.withColumn("community", F.col("node")), Relay()
     for sweep in range(max_sweeps if total_weight else 0):
-        # Moves go down the numbering and up it in turns, so two nodes never just trade places.
-        may_move = (F.col("best") < F.col("community")) == (sweep % 2 == 0)
+        # A node may always join a larger community. Other moves go down the numbering and up it in turns,
+        # so that two lone nodes don't just trade places.
+        best, home = F.col("best.option"), F.col("home.option")
+        may_move = (F.col("best.size") > F.col("home.size")) | ((best < home) == (sweep % 2 == 0))
         nodes = relay.stage(
             _with_best_community(nodes, links, total_weight).select(
                 "node",
                 "strength",
-                F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"),
-                (F.col("best") != F.col("community")).cast("int").alias("is_restless"),
+                F.when(may_move, best).otherwise(home).alias("community"),
+                (best != home).cast("int").alias("is_restless"),
             )
         )
         if nodes.agg(F.avg("is_restless")).first()[0] <= settled_share:
@@ -51,14 +53,14 @@ def _with_best_community(nodes: DataFrame, links: DataFrame, total_weight: float
         .groupBy("node", "strength", "option")
         .agg(sum_or_zero("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
     )
-    volumes = homes.groupBy("option").agg(F.sum("strength").alias("volume"))
+    volumes = homes.groupBy("option").agg(F.sum("strength").alias("volume"), F.count("*").alias("size"))
     others = F.col("volume") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
     gain = F.rint((F.col("weight") - F.col("strength") * others / total_weight) / _NOISE)
     return (
         lookup(pulls, volumes, ["option"])
         .groupBy("node", "strength")
         .agg(
-            F.max_by("option", "is_home").alias("community"),
-            F.max_by("option", F.struct(gain, "is_home", -F.col("option"))).alias("best"),
+            F.max_by(F.struct("option", "size"), "is_home").alias("home"),
+            F.max_by(F.struct("option", "size"), F.struct(gain, "is_home", -F.col("option"))).alias("best"),
         )
     )

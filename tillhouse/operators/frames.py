@@ -41,11 +41,13 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle rows over all shuffle partitions ahead of a step that multiplies them.
+    """Shuffle rows over all shuffle partitions, or else all cores, ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by their bytes, and would leave such work to very few tasks.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = df.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return df.repartition(int(partitions), *keys)
 
 
 def row_in_task() -> Column:

@@ -213,11 +213,14 @@ def _file_headers(scanned: DataFrame) -> DataFrame:
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
     """What to add to the serial numbers of each block to get ``line_no`` and ``src_order``."""
+    accepted = F.col("accepted_serial")
+    has_gaps = F.max(accepted) - F.min(accepted) >= F.count(accepted)
+    last_accepted = F.when(has_gaps, F.raise_error("a block's lines were not read in turn")).otherwise(F.max(accepted))
     blocks = lines.groupBy("path", "block").agg(
         F.count("serial").alias("lines"),
         F.max("serial").alias("last_serial"),
-        F.count("accepted_serial").alias("accepted"),
-        F.max("accepted_serial").alias("last_accepted"),
+        F.count(accepted).alias("accepted"),
+        last_accepted.alias("last_accepted"),
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("part", "block"))
     placed = blocks.withColumns(_file_identity(F.col("path"))).withColumn("lines_so_far", lines_so_far)
