@@ -44,7 +44,7 @@ def test_load_analyse_dump_and_push(spark, run, tmp_path):
 def test_publish_merge_tidy_and_roll_back(spark, run, tmp_path):
     data_dir = tmp_path / "data"
     (tmp_path / "sales.csv").write_text(SALES_FILE)
-    assert "invoice_lines: 13 lines" in run("ingest", tmp_path / "sales.csv", data_dir)
+    assert "invoice_lines: 13 rows" in run("ingest", tmp_path / "sales.csv", data_dir)
     folder = str(tmp_path / "warehouse")
     assert "Latest release: none" in run("staged-load", data_dir, folder, "first", "--stop-after", "clean")
     assert "Latest release: 1" in run("staged-load", data_dir, folder, "first")

@@ -1,5 +1,6 @@
 """What matters on a cluster: pruned scans, few shuffles, split hot keys and shared scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -58,8 +59,8 @@ def test_the_join_of_a_hot_invoice_with_its_total_is_split(spark, many_partition
 
 def test_no_task_sorts_all_of_a_hot_group(spark, many_partitions):
     summed = Ordered.of(_with_a_hot_invoice(spark), ["invoice_id"], ["id"]).with_columns(total=running_sum("revenue"))
-    placed = rows(summed.rows.select("invoice_id", F.spark_partition_id(), "total"))
-    assert len({task for invoice_id, task, _ in placed if invoice_id == "hot"}) >= 3
+    rows_per_task = Counter(task for task, _ in rows(summed.rows.select(F.spark_partition_id(), "total")))
+    assert max(rows_per_task.values()) < rows_per_task.total() / 5
 
 
 def test_staged_tables_lie_in_the_shared_folder_and_old_states_are_removed(spark, tmp_path):

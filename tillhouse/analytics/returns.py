@@ -115,9 +115,9 @@ def check_returns(movements: DataFrame, hours: int = RETURN_WINDOW_HOURS) -> Dat
     """
     opening, sale, closing = 0, 1, 2
     event = F.col("event")
+    own_events = F.when(F.col("is_return"), F.lit([opening, closing])).otherwise(F.lit([sale]))
     events = (
-        _of_returned_purchases(movements)
-        .withColumn("event", F.explode(F.when(F.col("is_return"), F.lit([opening, closing])).otherwise(F.lit([sale]))))
+        movements.withColumn("event", F.explode(own_events))
         .withColumn("lead_time", F.when(event == opening, hours * 3600).otherwise(0))
         .withColumn("second", epoch_seconds(F.col("invoice_time")) - F.col("lead_time"))
         .select(*PURCHASE, "second", "event", "src_order", "units", "invoice_time")
@@ -181,7 +181,7 @@ def _moving_lines(lines: DataFrame, rules: Rules) -> DataFrame:
 
 def _of_returned_purchases(movements: DataFrame) -> DataFrame:
     """Leave out the sales of products that their customer never returned, which are most of them."""
-    return lookup(movements, movements.filter("is_return").select(*PURCHASE).distinct(), PURCHASE, "semi")
+    return lookup(movements, stage(movements.filter("is_return").select(*PURCHASE).distinct()), PURCHASE, "semi")
 
 
 def _histories(movements: DataFrame) -> Ordered:

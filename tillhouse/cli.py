@@ -52,7 +52,7 @@ def _etl(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     """Read sales CSV files into a folder's table of raw lines, for the staged load and the jobs on raw lines."""
     for name, table in ingest_files(_spark(), arguments.input, arguments.data_dir).items():
-        print(f"{name}: {table.count()} lines")
+        print(f"{name}: {table.count()} rows")
 
 
 def _dump(arguments: argparse.Namespace) -> None:

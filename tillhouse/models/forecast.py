@@ -53,6 +53,7 @@ def forecast_report(forecasts: DataFrame, measure: str) -> DataFrame:
 def _backtest(sales: DataFrame, key: str, amount: Column, step_days: int) -> DataFrame:
     """Forecast the latest 28 days from those before, in steps of ``step_days``. Day 0 is the cutoff."""
     totals = stage(sales.groupBy(key, "date").agg(amount.alias("amount")))
+    # One total per calendar day.
     overall = dict(totals.groupBy("date").agg(F.sum("amount")).collect())
     cutoff = max(overall, default=datetime.date(1970, 1, 1)) - datetime.timedelta(days=HORIZON_DAYS)
     past, future = _calendar_pattern({date: total for date, total in overall.items() if date <= cutoff}, cutoff)

@@ -15,6 +15,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     execution splits the partition of a hot key over many tasks. It can do that only for a join with shuffles
     of its own, and a join on ``=`` gives those up next to an aggregation on the same keys. A join on ``<=>``
     never does, so use this function wherever one key may hold many of the rows, even if no key is null.
+    Two lookups in a row on the same keys do share a shuffle, so stage the rows between them.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(quoted(key)).eqNullSafe(F.col(quoted(twin))) for key, twin in renamed.items()]

@@ -50,18 +50,18 @@ class Ordered:
     _keys: Sequence[str]
     _order: Sequence[str]
     _first_keys: DataFrame | None
-    _is_split: bool
+    _slice_count: int
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Slice ``df``. The ``order`` columns ascend, and must tell apart the rows of a group."""
         # Range bounds come from a sample, so the slices are staged: all later steps must see the same ones.
         sliced = stage(df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        is_split = _is_split(sliced)
+        slice_count = _slice_count(sliced)
         first_keys = None
-        if keys and is_split:
+        if keys and slice_count > 1:
             first_keys = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
-        return cls(sliced, keys, order, first_keys, is_split)
+        return cls(sliced, keys, order, first_keys, slice_count)
 
     @property
     def rows(self) -> DataFrame:
@@ -71,9 +71,11 @@ class Ordered:
     def with_columns(self, **analytics: Analytic) -> Self:
         """Add one column per window function."""
         own_slice = Window.partitionBy(_SLICE, *self._keys).orderBy(*self._order)
-        rows = self._sliced.withColumns({name: each.within(own_slice) for name, each in analytics.items()})
+        # Hashing the slices to tasks would give some tasks several.
+        one_per_task = self._sliced.repartitionById(self._slice_count, _SLICE)
+        rows = one_per_task.withColumns({name: each.within(own_slice) for name, each in analytics.items()})
         carried = {name: f"_carried_{name}" for name in analytics}
-        if self._is_split:
+        if self._slice_count > 1:
             inherited = self._inherited(analytics).withColumnsRenamed(carried)
             rows = lookup(rows, F.broadcast(inherited), [_SLICE, *self._keys])
         else:
@@ -155,7 +157,7 @@ def with_surrogate_key(df: DataFrame, name: str, order: Sequence[str], after: Co
     Each slice numbers its own rows as it is sorted, and is then shifted by the sizes of the slices before it.
     """
     numbered = stage(df.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: row_in_task()}))
-    sizes = dict(numbered.groupBy(_SLICE).count().collect()) if _is_split(numbered) else {}
+    sizes = dict(numbered.groupBy(_SLICE).count().collect()) if _slice_count(numbered) > 1 else {}
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     key = F.get(F.lit(np.fromiter(starts, np.int64)), _SLICE) + F.col(name) + after
     return numbered.select(key.alias(name), *df.columns)
@@ -173,9 +175,9 @@ def with_source_order(scan: DataFrame) -> DataFrame:
     return lookup(rows, blocks, list(block)).select(src_order.alias("src_order"), *map(quoted, scan.columns))
 
 
-def _is_split(staged: DataFrame) -> bool:
+def _slice_count(staged: DataFrame) -> int:
     # The first task always writes a file, and any other does if it has rows.
-    return len(staged.inputFiles()) > 1
+    return len(staged.inputFiles())
 
 
 def _neighbour(value: str, shift: Callable[..., Column], edge: Callable[..., Column]) -> Analytic:

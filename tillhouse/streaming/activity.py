@@ -77,11 +77,13 @@ def return_checks(feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) ->
 
     def check(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch, spark)
-        history.write(arrived.sortWithinPartitions(second), batch_id)
-        spans = arrived.groupBy(*PURCHASE).agg(F.min(second).alias("first"), F.max(second).alias("last"))
+        extremes = arrived.groupBy(*PURCHASE).agg(F.min(second).alias("first"), F.max(second).alias("last"))
+        spans, _ = side_by_side(
+            spark, partial(stage, extremes), partial(history.write, arrived.sortWithinPartitions(second), batch_id)
+        )
         # Returns from a span's start to a window past its end may change, and they look one window back.
         start = F.when(F.col("is_return"), F.col("first")).otherwise(F.col("first") - window)
-        recent = history.read(second=arrived.agg(F.min(second) - window).first()[0])
+        recent = history.read(second=spans.agg(F.min("first") - window).first()[0])
         nearby = lookup(recent, spans, PURCHASE, "inner").filter(second.between(start, F.col("last") + window))
         checked.write(check_returns(nearby), batch_id)
 
@@ -90,8 +92,8 @@ def return_checks(feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) ->
 
 def _rows_since(table: StreamTable, slot: str, starts: DataFrame) -> DataFrame:
     """The table's rows for the customers in ``starts``, from the lowest slot ``since`` of each onwards."""
-    since = starts.groupBy("customer_id").agg(F.min("since").alias("since"))
-    recent = table.read(since.select("customer_id"), **{slot: starts.agg(F.min("since")).first()[0]})
+    since = stage(starts.groupBy("customer_id").agg(F.min("since").alias("since")))
+    recent = table.read(since.select("customer_id"), **{slot: since.agg(F.min("since")).first()[0]})
     return stage(lookup(recent, since, ["customer_id"]).filter(F.col(slot) >= F.col("since")))
 
 

@@ -31,11 +31,12 @@ class Load:
 
 
 def ingest_files(spark: SparkSession, input_path: str, data_dir: str) -> dict[str, DataFrame]:
-    """Replace the tables ``invoice_lines`` and ``csv_quarantine`` in a folder with the lines of sales files."""
+    """Replace a folder's raw lines with those of sales files, beside a quarantine table and a report on each file."""
     checked = sales_csv.check_files(spark, input_path)
     tables = {
         "invoice_lines": sales_csv.accepted_lines(checked).drop("line_no"),
         "csv_quarantine": sales_csv.failed_lines(checked),
+        "csv_file_report": sales_csv.file_report(checked),
     }
     return in_parallel(spark, lambda name: write_table(tables[name], data_dir, name), tables)
 

@@ -120,7 +120,10 @@ def _screen_feed(feed: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _without_invoices(warehouse: Journal, fact: DataFrame, invoices: DataFrame) -> list[str]:
-    """Paths that together hold the fact table without the lines of the given invoices."""
+    """Paths that together hold the fact table without the lines of the given invoices.
+
+    Only the invoice column is scanned to find the files that hold them, and one row per file comes back.
+    """
     placed = fact.select("invoice_id", F.col("_metadata.file_path").alias("uri"))
     marked = lookup(placed, invoices.withColumn("is_resent", F.lit(True)), ["invoice_id"])
     fact_files = marked.groupBy("uri").agg(F.count("is_resent").alias("resent_lines")).collect()
