@@ -45,9 +45,12 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would leave such work to very few tasks.
     """
-    spark = df.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return df.repartition(int(partitions), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session has been given, or else its number of cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def row_in_task() -> Column:

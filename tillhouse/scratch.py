@@ -6,7 +6,7 @@ size, which lets Spark choose join strategies safely. Only paths that this modul
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,6 +21,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -38,8 +40,14 @@ def fresh_path(folder: str, label: str) -> str:
 def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, now, and return a scan of the result, in its own session or in ``reader``."""
     spark = reader or df.sparkSession
-    folder = _short_lived_folder.get()
-    return _write_and_read(df, fresh_path(folder, "stage") if folder else scratch_folder(spark, "stage"), spark)
+    return _write_and_read(df, _stage_path(spark, "stage"), spark)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove everything that it has staged on the way."""
+    path = _stage_path(spark, "result")
+    with short_lived_stages(spark):
+        return _write_and_read(compute(), path, spark)
 
 
 @contextmanager
@@ -54,21 +62,55 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark drop an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+class WorkFolder:
+    """A new folder that lasts as long as a staged table does, unless its owner releases it sooner."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._path = _stage_path(spark, label)
+
+    @property
+    def path(self) -> str:
+        """Where the folder is."""
+        return self._path
+
+    def release(self) -> None:
+        """Remove the folder."""
+        _remove(self._spark, self._path)
+
+
 class Relay:
     """Stages the successive states of an iterative job, keeping only the newest on disk."""
 
     def __init__(self) -> None:
-        self._path: str | None = None
+        self._folder: WorkFolder | None = None
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Stage the next state. The DataFrame that the previous call returned can no longer be read."""
-        previous, self._path = self._path, scratch_folder(df.sparkSession, "state")
-        staged = _write_and_read(df, self._path, df.sparkSession)
+        previous, self._folder = self._folder, WorkFolder(df.sparkSession, "state")
+        staged = _write_and_read(df, self._folder.path, df.sparkSession)
         if previous:
-            _remove(df.sparkSession, previous)
+            previous.release()
         return staged
 
 
+def _stage_path(spark: SparkSession, label: str) -> str:
+    folder = _short_lived_folder.get()
+    return fresh_path(folder, label) if folder else scratch_folder(spark, label)
+
+
 def _write_and_read(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     df.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -54,11 +54,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, hadoop_path = resolve(spark, draft)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
