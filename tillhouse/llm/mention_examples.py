@@ -26,6 +26,7 @@ _INTRODUCTIONS = (
     "|<NAME>| |<COPULA>| |[full_name]|",
     "|[mailbox]|@example.org",
 )
+_LATER_MENTIONS = ("|[name_again]|", "|[word]|, |[name_again]|", "|[word]|. |[opener]| |[name_again]|")
 _ACCOUNT_INTRODUCTIONS = (
     "|<ACCOUNT>| |[account]|",
     "|<ACCOUNT>|: |[account]|",
@@ -70,7 +71,8 @@ class _Writer:
         self._random = source
         self._names = [self._word().title() for _ in range(source.randint(1, 3))]
         self._account = [str(source.randint(1000, 999999)) for _ in range(source.randint(1, 3))]
-        self._places = [self._word().title() for _ in range(6)]
+        self._places = [self._word().title() for _ in range(20)]
+        self._openers = [self._word().title() for _ in range(5)]
         self._numbers = [str(source.randint(1000, 999999)) for _ in range(4)]
 
     def document(self) -> Example:
@@ -78,14 +80,14 @@ class _Writer:
         choose, number = self._random.choice, self._random.randint
         phrases = self._random.choices(_DECOYS, k=number(4, 12))
         if self._random.random() < 0.7:
-            phrases += [choose(_INTRODUCTIONS), *["|[name_again]|"] * number(0, 5)]
+            phrases += [choose(_INTRODUCTIONS), *self._random.choices(_LATER_MENTIONS, k=number(0, 5))]
         if self._random.random() < 0.4:
             phrases += [choose(_ACCOUNT_INTRODUCTIONS), *["|[account]|"] * number(0, 2)]
         self._random.shuffle(phrases)
 
         text, spans = "", []
         for phrase in phrases:
-            opening, closing = choose(["", "|[place]| |[word]| ", "|[place]| |[word]| "]), choose([". ", ". ", ".\n"])
+            opening, closing = choose(["", "|[opener]| |[word]| "]), choose([". ", ". ", ".\n"])
             for part, kind in self._filled(f"{opening}{phrase} |[word]|{closing}"):
                 if kind:
                     spans.append((kind, len(text), len(text) + len(part)))
@@ -120,10 +122,12 @@ class _Writer:
                 return " ".join(self._account), "account"
             case "place":
                 return choose(self._places), None
+            case "opener":
+                return choose(self._openers), None
             case "number":
                 return choose(self._numbers), None
             case "shouting":
-                return " ".join(choose(self._places) for _ in range(self._random.randint(1, 3))).upper(), None
+                return " ".join(self._word() for _ in range(self._random.randint(1, 3))).upper(), None
             case "letter":
                 return choose("AI"), None
         return self._word(), None

@@ -5,6 +5,7 @@ serves as context. Chain edges join neighbouring nodes. Skip edges join each nod
 that is spelled the same apart from case, accents and hyphens, however far away that is.
 """
 
+import math
 import sys
 import unicodedata
 from dataclasses import dataclass
@@ -45,9 +46,9 @@ _GAPS = {
     ", ": Gap.COMMA,
 }
 
-_PRIOR_FEATURES = (len(Shape), len(Gap))
+# A node's features are its shape together with the gap and the two cues before it, and its shape alone.
 _CUE_FEATURES = (len(Shape), len(Gap), len(Cue), len(Cue))
-FEATURE_COUNT = int(np.prod(_PRIOR_FEATURES) + np.prod(_CUE_FEATURES))
+FEATURE_COUNT = len(Shape) + math.prod(_CUE_FEATURES)
 
 _LEAST_DIGITS = 4
 
@@ -71,19 +72,20 @@ class Mentions:
         is_plain = _cues(forms) == Cue.NONE
         nodes, shapes, forms = nodes[is_plain], shapes[is_plain], forms[is_plain]
         rows, gaps = tokens.rows(nodes), tokens.gaps_before(nodes)
+        near, far = tokens.cues_before(nodes)
 
-        continues, chain_kinds = _chain(nodes, shapes, gaps)
+        continues, chain_kinds = _chain(nodes, shapes, gaps, near)
         first, repeats = _first_mentions(rows, forms)
         chained, repeated = np.flatnonzero(continues), np.flatnonzero(first != np.arange(len(nodes)))
         skip_kinds = np.where(shapes[repeated] == shapes[first[repeated]], Edge.REPEATED, Edge.SIMILAR)
 
-        near, far = tokens.cues_before(nodes)
-        priors = np.ravel_multi_index((shapes, gaps), _PRIOR_FEATURES)
-        cued = np.prod(_PRIOR_FEATURES) + np.ravel_multi_index((shapes, gaps, near, far), _CUE_FEATURES)
-        # Repeats share one prior, so that one telling mention outweighs any number that tell nothing.
-        strengths = np.array([1 / repeats, (near != Cue.NONE) | (shapes == Shape.MAILBOX)])
+        cued = len(Shape) + np.ravel_multi_index((shapes, gaps, near, far), _CUE_FEATURES)
+        # The words and repeats of a phrase share one prior, so one telling mention outweighs any that tell nothing.
+        phrase = np.cumsum(~continues)
+        sharers = repeats * np.bincount(phrase)[phrase]
+        strengths = np.array([(near != Cue.NONE) | (shapes == Shape.MAILBOX), 1 / sharers])
         edges = np.hstack([[chained - 1, chained], [first[repeated], repeated]])
-        graph = Graph(np.array([priors, cued]), strengths, edges, np.append(chain_kinds[chained], skip_kinds))
+        graph = Graph(np.array([cued, shapes]), strengths, edges, np.append(chain_kinds[chained], skip_kinds))
         origins = tokens.text_offsets[rows]
         return cls(rows, tokens.starts[nodes] - origins, tokens.ends[nodes] - origins, continues, graph)
 
@@ -154,15 +156,16 @@ class _Tokens:
         return np.where(self.gaps_before(tokens) == Gap.OTHER, Cue.NONE, _cues(self.forms(tokens - 1)))
 
 
-def _chain(nodes: np.ndarray, shapes: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _chain(nodes: np.ndarray, shapes: np.ndarray, gaps: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each node may belong to one entity with the node before it, and the kind of edge between them."""
     shape_before, is_number = np.roll(shapes, 1), shapes == Shape.NUMBER
     is_close = np.isin(gaps, [Gap.SPACE, Gap.APOSTROPHE]) | (gaps == Gap.STOP) & (shape_before == Shape.INITIAL)
     continues = (nodes == np.roll(nodes, 1) + 1) & is_close & (is_number == np.roll(is_number, 1))
+    opens_sentence = np.isin(gaps, [Gap.OTHER, Gap.STOP]) & (cues == Cue.NONE) & ~continues
     kinds = {
         Edge.NUMBERS: is_number,
+        Edge.AFTER_OPENING: np.roll(opens_sentence, 1),
         Edge.CAPITALS: (shapes == Shape.CAPITALS) | (shape_before == Shape.CAPITALS),
-        Edge.AFTER_OPENING: np.roll(gaps, 1) == Gap.OTHER,
     }
     return continues, np.select(list(kinds.values()), list(kinds), Edge.WORDS)
 

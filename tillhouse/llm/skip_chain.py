@@ -69,33 +69,38 @@ class SkipChainCrf:
                 ascent = np.array(gradient) - penalty * values
                 history += ascent**2
                 values += learning_rate * ascent / np.sqrt(history)
+            # An edge that punished agreement would push the neighbours of ordinary tokens into some entity.
+            np.maximum(model.couplings, 0, out=model.couplings)
         return model
 
     def infer(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """Each label's probability at each node, and the probability that the ends of each edge agree.
 
+        Loops amplify whichever evidence enters them first, so the templates enter in turn, the most telling one first.
         A message stops changing once it has settled, so no document's result depends on the others in the graph.
         """
-        nodes, edges = graph.features.shape[1], len(graph.edge_kinds)
-        beliefs = np.array([(weights[graph.features] * graph.strengths).sum(axis=0) for weights in self.weights])
+        (labels, _), nodes, edges = self.weights.shape, graph.features.shape[1], len(graph.edge_kinds)
         senders, receivers = graph.edges.ravel(), graph.edges[::-1].ravel()
         opposite = np.roll(np.arange(2 * edges), edges)
         gains = np.tile(np.expm1(self.couplings)[graph.edge_kinds], 2)
-        messages = np.zeros((len(beliefs), 2 * edges))
+        beliefs, messages = np.zeros((labels, nodes)), np.tile(np.log1p(gains / labels), (labels, 1))
 
         def without_receiver(directed: np.ndarray) -> np.ndarray:
             return _softmax(beliefs[:, senders[directed]] - messages[:, opposite[directed]])
 
-        due = np.arange(2 * edges)
-        for _ in range(_MAX_SWEEPS):
-            changes = np.log1p(gains[due] * without_receiver(due)) - messages[:, due]
-            moved = np.abs(changes).max(axis=0) > _SETTLED
-            if not moved.any():
-                break
-            due, changes = due[moved], changes[:, moved]
-            messages[:, due] += changes
-            beliefs += np.array([np.bincount(receivers[due], change, nodes) for change in changes])
-            due = np.flatnonzero(np.bincount(receivers[due], minlength=nodes)[senders])
+        for features, strengths in zip(graph.features, graph.strengths):
+            beliefs += self.weights[:, features] * strengths
+            has_news = strengths != 0
+            for _ in range(_MAX_SWEEPS):
+                due = np.flatnonzero(has_news[senders])
+                changes = np.log1p(gains[due] * without_receiver(due)) - messages[:, due]
+                moved = np.abs(changes).max(axis=0) > _SETTLED
+                if not moved.any():
+                    break
+                due, changes = due[moved], changes[:, moved]
+                messages[:, due] += changes
+                beliefs += np.array([np.bincount(receivers[due], change, nodes) for change in changes])
+                has_news = np.bincount(receivers[due], minlength=nodes) > 0
 
         ends = without_receiver(np.arange(2 * edges))
         overlap = (ends[:, :edges] * ends[:, edges:]).sum(axis=0)
