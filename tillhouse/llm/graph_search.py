@@ -5,6 +5,7 @@ and pruning keeps an edge only if no nearer neighbour already leads much closer
 edges point in different directions. Queries walk every shard's graph with a beam.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -69,12 +70,9 @@ def build_graph(ids: np.ndarray, vectors: np.ndarray, settings: GraphSettings) -
     points, node_of_row, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
     edges = np.full((len(points), settings.degree * 3 // 2), _NONE, np.int32)
     centre = _squared_lengths(points - points.mean(axis=0)).argmin(keepdims=True)
-    order = np.random.default_rng(0).permutation(len(points))
-    # Nodes that are linked at once can't see each other, so the first batches are small.
-    doubling = 2 ** np.arange(_NODES_AT_ONCE.bit_length() - 1)
-    cuts = [*doubling[doubling < len(order)], *range(_NODES_AT_ONCE, len(order), _NODES_AT_ONCE)]
+    shuffler = np.random.default_rng(0)
     for relaxation in (1.0, settings.relaxation):
-        for nodes in np.split(order, cuts):
+        for nodes in _growing_batches(shuffler.permutation(len(points))):
             _, visited = _beam_search(points, edges, centre, points[nodes], settings.build_width)
             _prune(points, edges, nodes, np.hstack([visited, edges[nodes]]), settings.degree, relaxation)
             _link_back(points, edges, nodes, settings.degree, relaxation)
@@ -108,6 +106,15 @@ def _non_zero(embeddings: DataFrame) -> DataFrame:
     return usable_vectors(embeddings.filter(F.exists("embedding", lambda component: component != 0)))
 
 
+def _growing_batches(nodes: np.ndarray) -> Iterator[np.ndarray]:
+    """Nodes that are linked at once can't see each other, so a batch is small against those before it."""
+    done = 0
+    while done < len(nodes):
+        size = min(done // 8 + 1, _NODES_AT_ONCE)
+        yield nodes[done : done + size]
+        done += size
+
+
 def _beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, targets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
