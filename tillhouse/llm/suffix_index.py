@@ -70,8 +70,7 @@ class SuffixIndex:
                 self.levels[number] = Level(path, level.batches)
                 level.own_folder.release()
         levels = [(level.path, level.batches) for level in self.levels]
-        state = {"shards": self.shards, "min_length": self.sampling.window, "levels": levels}
-        Journal(self._spark, folder).commit(state)
+        Journal(self._spark, folder).commit(shards=self.shards, min_length=self.sampling.window, levels=levels)
 
     def add(self, batch: DataFrame) -> DataFrame:
         """Index the ``text`` of every row that has a ``doc_id``, and return both ends of the matches that this makes.
