@@ -14,8 +14,9 @@ from tests.samples import frame
 from tests.support import assert_same_rows, rows, settings
 from tillhouse.errors import DataQualityError
 from tillhouse.operators import cooccurrence, ordered, quantiles
+from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.edit_distance import near_pairs
+from tillhouse.operators.edit_distance import near_pairs, signatures, with_forks
 from tillhouse.operators.profile import require_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -129,6 +130,35 @@ def test_a_giant_group_is_never_expanded(spark):
     assert rows(cooccurrence.pair_counts(giant.union(_members(spark, [[1, 2], [1, 2, 3]])), 3)) == [(1, 2, 3)]
 
 
+def test_the_tiles_of_giant_groups_are_made_by_many_tasks_and_hold_each_pair_once(spark):
+    size = 50_000
+    members = spark.range(3 * size).selectExpr("id % 3 AS group", "id DIV 3 AS item", "true is_left", "true is_right")
+    tiles, _ = cooccurrence.expansion_tiles(members, 2, cooccurrence.CHUNK_SIZE, ascending=True)
+    pairs = F.expr("if(lefts = rights, size(lefts) * (size(lefts) - 1) DIV 2, size(lefts) * size(rights))")
+    per_task = tiles.select(F.spark_partition_id().alias("task"), pairs.alias("pairs"))
+    totals = [total for _, total in rows(per_task.groupBy("task").sum("pairs"))]
+    assert sum(totals) == size * (size - 1) // 2 and max(totals) < sum(totals) / 6
+
+
+def test_communities_settle_where_no_node_gains_by_moving(spark):
+    rng = random.Random(9)
+    edges = {tuple(sorted(rng.sample(range(60), 2))): rng.choice([1.0, 1.0, 2.5]) for _ in range(150)}
+    table = frame(spark, [(*pair, weight) for pair, weight in edges.items()], "a int, b int, weight double")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = dict(rows(find_communities(table)))
+
+    def modularity(community):
+        volumes, total = Counter(), sum(edges.values())
+        for pair, weight in edges.items():
+            for node in pair:
+                volumes[community[node]] += weight
+        inside = sum(weight for (a, b), weight in edges.items() if community[a] == community[b])
+        return inside / total - sum((volume / total / 2) ** 2 for volume in volumes.values())
+
+    moves = (found | {node: found[other]} for pair in edges for node, other in (pair, pair[::-1]))
+    assert max(map(modularity, moves)) <= modularity(found) + 1e-9
+
+
 def test_near_pairs_equal_brute_force(spark):
     rng = random.Random(6)
     long = "".join(rng.choices("AB ", k=150)) + "AB" * 100
@@ -138,6 +168,25 @@ def test_near_pairs_equal_brute_force(spark):
     assert_same_rows(found, brute_force.near_pairs(texts))
 
 
+def test_typos_of_one_text_cost_no_more_than_their_pairs(spark):
+    rng = random.Random(10)
+    text = "".join(rng.choices("ABCDEFGH ", k=600))
+    signatures_per_pair = []
+    for variants in (100, 400):
+        texts = [text, *(f"{text[:place]}?{text[place + 1 :]}" for place in rng.sample(range(len(text)), variants))]
+        table, pairs = frame(spark, list(zip(texts)), "text string"), variants * (variants + 1) // 2
+        assert near_pairs(table).count() == pairs
+        signatures_per_pair.append(signatures(with_forks(table)).count() / pairs)
+    assert signatures_per_pair[1] <= 1.05 * signatures_per_pair[0] < 25
+
+
+def test_a_long_shared_prefix_brings_no_texts_together(spark):
+    rng = random.Random(11)
+    texts = [("THE SAME OPENING " * 6 + "".join(rng.choices("ABCDEFGHIJ", k=20)),) for _ in range(500)]
+    signed = signatures(with_forks(frame(spark, texts, "text string"))).toDF("id", "signature").distinct()
+    assert signed.groupBy("signature").count().filter("count > 1").isEmpty()
+
+
 def test_near_pairs_of_very_long_texts(spark):
     text = "".join(random.Random(7).choices("ABCÉ ", k=200_000))
     texts = frame(spark, [(1, text), (2, f"{text[:-1]}!"), (3, f"?{text[:-3]}???")], "n int, text string")

@@ -4,6 +4,10 @@ This is the local moving phase of Blondel et al., "Fast unfolding of communities
 with all nodes deciding at once.
 """
 
+import logging
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,36 +17,59 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Relay, stage
 
+logger = logging.getLogger(__name__)
+
 # Gains are compared in steps of this size, so that the order of a sum doesn't break a tie.
 _NOISE = 1e-9
 
 
-def find_communities(edges: DataFrame, max_sweeps: int = 12, settled_share: float = 0.02) -> DataFrame:
+class _Division(NamedTuple):
+    """Every node's ``home`` and ``best`` community, and how good that division is."""
+
+    nodes: DataFrame
+    modularity: float
+    restless: int
+    first_restless: object
+
+
+def find_communities(edges: DataFrame) -> DataFrame:
     """The ``community`` of each ``node``, given each undirected edge once as ``a``, ``b`` and ``weight``.
 
-    The search ends when no more than ``settled_share`` of the nodes would still gain by moving.
+    The search ends when no node would gain by moving. Moves that are each a gain can be a loss together; such a
+    sweep is taken back and tried with fewer movers. So modularity rises with every sweep that counts.
     """
     arcs = both_ways(stage(edges)).withColumnRenamed("a", "node")
     strengths = stage(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
     links = stage(lookup(arcs, strengths, ["node"]))
-    total_weight = strengths.agg(F.sum("strength")).first()[0]
-    nodes, relay = strengths.withColumn("community", F.col("node")), Relay()
-    for sweep in range(max_sweeps if total_weight else 0):
+    total_weight = strengths.agg(F.sum("strength")).first()[0] or 1
+    best, home = F.col("best.option"), F.col("home.option")
+
+    def assess(nodes: DataFrame, relay: Relay) -> _Division:
+        judged = relay.stage(_with_best_community(nodes, links, total_weight))
+        restless = F.when(best != home, F.col("node"))
+        figures = judged.agg(sum_or_zero("home.gain") / total_weight, F.count(restless), F.min(restless))
+        return _Division(judged, *figures.first())
+
+    in_use, spare = Relay(), Relay()
+    division, movers = assess(strengths.withColumn("community", F.col("node")), in_use), 1.0
+    for sweep in count():
+        if not division.restless:
+            break
         # A node may always join a larger community. Other moves go down the numbering and up it in turns,
         # so that two lone nodes don't just trade places.
-        best, home = F.col("best.option"), F.col("home.option")
         may_move = (F.col("best.size") > F.col("home.size")) | ((best < home) == (sweep % 2 == 0))
-        nodes = relay.stage(
-            _with_best_community(nodes, links, total_weight).select(
-                "node",
-                "strength",
-                F.when(may_move, best).otherwise(home).alias("community"),
-                (best != home).cast("int").alias("is_restless"),
-            )
-        )
-        if nodes.agg(F.avg("is_restless")).first()[0] <= settled_share:
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 40)) < movers * (1 << 40)
+        moves = may_move & is_drawn | (F.col("node") == division.first_restless) & F.lit(movers < 1)
+        trial = assess(division.nodes.withColumn("community", F.when(moves, best).otherwise(home)), spare)
+        if trial.modularity > division.modularity:
+            division, movers, in_use, spare = trial, min(1.0, 2 * movers or 1.0), spare, in_use
+        elif movers:
+            movers = movers / 2 if movers * division.restless > 1 else 0.0
+        else:
+            # Even a single move gains less than rounding loses.
             break
-    return nodes.select("node", "community")
+    logger.info("Communities settled after %d sweeps, at a modularity of %.4f", sweep, division.modularity)
+    return division.nodes.select("node", home.alias("community"))
 
 
 def _with_best_community(nodes: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
@@ -55,12 +82,13 @@ def _with_best_community(nodes: DataFrame, links: DataFrame, total_weight: float
     )
     volumes = homes.groupBy("option").agg(F.sum("strength").alias("volume"), F.count("*").alias("size"))
     others = F.col("volume") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
-    gain = F.rint((F.col("weight") - F.col("strength") * others / total_weight) / _NOISE)
+    gain = F.col("weight") - F.col("strength") * others / total_weight
+    preference = F.struct(F.rint(gain / _NOISE), "is_home", -F.col("option"))
     return (
         lookup(pulls, volumes, ["option"])
         .groupBy("node", "strength")
         .agg(
-            F.max_by(F.struct("option", "size"), "is_home").alias("home"),
-            F.max_by(F.struct("option", "size"), F.struct(gain, "is_home", -F.col("option"))).alias("best"),
+            F.max_by(F.struct("option", "size", gain.alias("gain")), "is_home").alias("home"),
+            F.max_by(F.struct("option", "size"), preference).alias("best"),
         )
     )

@@ -6,13 +6,16 @@ signature are a true pair, so a crowded signature means a large result, never wa
 
 A text has signatures for every two positions, but few of them are needed. The head can be taken to end at a
 fork, where another text with the same start goes on differently, and the tail likewise from the other end.
-The number of forks on a text grows with the logarithm of the number of texts, not with its length.
+At a fork, at most one of the two texts takes the usual way, that of the most texts. Every other way at least halves
+the company that a text is in, so a text turns off at few of its forks, however many it passes. Signatures are made
+only where it turns off at one of the two ends. If a text takes the usual way at both, then its partner turns off
+at both, and finds it by spelling out what it would itself be with the usual characters there.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import with_both_ends
+from tillhouse.operators.cooccurrence import both_ways, with_both_ends
 from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
@@ -31,80 +34,114 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     ``texts`` has a column ``text`` of distinct, non-null values. Its other columns come along for both texts,
     with the same suffixes.
     """
-    numbered = stage(spread(texts).withColumn("id", F.monotonically_increasing_id()))
-    forked = stage(spread(numbered.join(_forks(numbered), "id")))
-    signatures = _signatures(forked)
-    ids = (
-        signatures.toDF("a", "signature")
-        .join(signatures.toDF("b", "signature").hint("merge"), "signature")
-        .filter(F.col("a") != F.col("b"))
-        .select("a", "b")
-        .distinct()
-    )
-    pairs = with_both_ends(ids, forked).filter(F.col("text_a") < F.col("text_b"))
+    forked = with_forks(texts)
+    signed = signatures(forked)
+    alike = signed.toDF("a", "signature").join(signed.toDF("b", "signature").hint("merge"), "signature")
+    whole = forked.select(F.col("id").alias("b"), F.xxhash64(_fixed_width(F.col("text"))).alias("signature"))
+    corrected = lookup(_usual_spellings(forked).toDF("a", "signature"), whole, ["signature"], "inner")
+    ids = alike.select("a", "b").union(both_ways(corrected.select("a", "b"))).filter("a != b").distinct()
+    turns = forked.withColumns({end: _turns(end)["length"] for end in ("heads", "tails")})
+    pairs = with_both_ends(ids, turns).filter(F.col("text_a") < F.col("text_b"))
     measured = _with_distance(pairs).filter(F.isnotnull("distance"))
     return measured.select(*(f"{name}_{side}" for side in "ab" for name in texts.columns), "distance")
 
 
-def _forks(texts: DataFrame) -> DataFrame:
-    """Per text, the lengths of the ``heads`` and ``tails`` after which another text differs from it."""
+def with_forks(texts: DataFrame) -> DataFrame:
+    """Add an ``id``, and the ``heads`` and ``tails`` after which another text differs from this one.
+
+    Each has its ``length``, the ``usual`` next character, and whether this text ``turns`` off there.
+    """
+    numbered = stage(spread(texts).withColumn("id", F.monotonically_increasing_id()))
     length = F.col("length")
-    both_ways = F.array(_fixed_width(F.col("text")), _fixed_width(F.reverse("text")))
+    readings = F.array(_fixed_width(F.col("text")), _fixed_width(F.reverse("text")))
     places = (
-        texts.select("id", F.length("text").alias("size"), F.posexplode(both_ways).alias("backwards", "characters"))
+        numbered.select("id", F.length("text").alias("size"), F.posexplode(readings).alias("backwards", "characters"))
         .withColumn("length", F.explode(F.sequence(F.lit(0), "size")))
         .select(
             "id",
             "backwards",
             "length",
             F.xxhash64("backwards", length, _between(F.greatest(length - _CONTEXT, F.lit(0)), length)).alias("place"),
-            F.xxhash64(_between(length, length + 1)).alias("next"),
+            _between(length, length + 1).alias("next"),
         )
     )
-    forks = places.groupBy("place").agg((F.min("next") != F.max("next")).alias("is_fork")).filter("is_fork")
-    return (
-        lookup(places, stage(forks), ["place"], "semi")
-        .groupBy("id")
-        .agg(
-            F.collect_list(F.when(F.col("backwards") == 0, length)).alias("heads"),
-            F.collect_list(F.when(F.col("backwards") == 1, length)).alias("tails"),
-        )
+    is_fork = F.min(F.xxhash64("next")) != F.max(F.xxhash64("next"))
+    forks = stage(places.groupBy("place").agg(is_fork.alias("is_fork")).filter("is_fork"))
+    passages = stage(lookup(places, forks, ["place"], "semi"))
+    ways = passages.groupBy("place", "next").count()
+    usual = ways.groupBy("place").agg(F.max(F.struct("count", "next"))["next"].alias("usual"))
+    fork = F.struct("length", "usual", (F.col("next") != F.col("usual")).alias("turns"))
+    per_text = lookup(passages, usual, ["place"]).groupBy("id").agg(
+        F.collect_list(F.when(F.col("backwards") == 0, fork)).alias("heads"),
+        F.collect_list(F.when(F.col("backwards") == 1, fork)).alias("tails"),
     )
+    return stage(spread(numbered.join(per_text, "id")))
+
+
+def signatures(forked: DataFrame) -> DataFrame:
+    """The ``id`` and each signature of texts ``with_forks``."""
+    heads = _heads(forked, F.col("heads"))
+    middles = _middles(heads, F.when(F.col("head.turns"), F.col("tails")).otherwise(F.col("turning_tails")))
+    two_places = middles.select("id", F.xxhash64("head_hash", "middle", "tail_hash"))
+    # A text that only lacks characters of the other, as in AB and AAB, may have no fork where its tail begins.
+    one_place = heads.withColumn("gap", F.explode(F.lit([0, 1, 2]))).select(
+        "id", F.xxhash64("head_hash", _between(F.col("head.length") + F.col("gap"), F.col("size")))
+    )
+    return two_places.union(one_place)
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    size, head_end, tail_start = F.col("size"), F.col("head_end"), F.col("tail_start")
-    heads = (
-        texts.withColumns({"size": F.length("text"), "characters": _fixed_width(F.col("text"))})
-        .withColumn("head_end", F.explode("heads"))
-        .withColumn("head", F.xxhash64(_between(F.lit(0), head_end)))
+def _usual_spellings(forked: DataFrame) -> DataFrame:
+    """The ``id``, and a hash of each text that has the usual character or none where this one turns off twice."""
+    spelling = F.concat(
+        _between(F.lit(0), F.col("head.length")),
+        "first",
+        "middle",
+        "last",
+        _between(F.col("tail_start"), F.col("size")),
     )
-    middle_start, middle_end = head_end + F.col("x"), tail_start - F.col("y")
-    two_places = (
-        heads.withColumn("tail_length", F.explode("tails"))
-        .withColumn("tail_start", size - F.col("tail_length"))
-        .withColumn("tail", F.xxhash64(_between(tail_start, size)))
+    return (
+        _middles(_heads(forked, _turns("heads")), F.col("turning_tails"))
+        .withColumn("first", F.explode(F.array(F.lit(b""), "head.usual")))
+        .withColumn("last", F.explode(F.array(F.lit(b""), "tail.usual")))
+        .select("id", F.xxhash64(spelling))
+    )
+
+
+def _turns(forks: str) -> Column:
+    return F.filter(forks, lambda fork: fork["turns"])
+
+
+def _heads(forked: DataFrame, heads: Column) -> DataFrame:
+    derived = {"size": F.length("text"), "characters": _fixed_width(F.col("text")), "turning_tails": _turns("tails")}
+    exploded = forked.withColumns(derived).withColumn("head", F.explode(heads))
+    return exploded.withColumn("head_hash", F.xxhash64(_between(F.lit(0), F.col("head.length"))))
+
+
+def _middles(heads: DataFrame, tails: Column) -> DataFrame:
+    """What lies between each head and each of the tails, without at most one character on either side."""
+    size, tail_start = F.col("size"), F.col("tail_start")
+    middle_start, middle_end = F.col("head.length") + F.col("x"), tail_start - F.col("y")
+    return (
+        heads.withColumn("tail", F.explode(tails))
+        .withColumn("tail_start", size - F.col("tail.length"))
+        .withColumn("tail_hash", F.xxhash64(_between(tail_start, size)))
         .withColumn("x", F.explode(F.lit([0, 1])))
         .withColumn("y", F.explode(F.lit([0, 1])))
         .filter(middle_start <= middle_end)
-        .select("id", F.xxhash64("head", _between(middle_start, middle_end), "tail"))
-    )
-    # A text that only lacks characters of the other, as in AB and AAB, may have no fork where its tail begins.
-    one_place = heads.withColumn("gap", F.explode(F.lit([0, 1, 2]))).select(
-        "id", F.xxhash64("head", _between(head_end + F.col("gap"), size))
+        .withColumn("middle", _between(middle_start, middle_end))
     )
-    return two_places.union(one_place)
 
 
 def _with_distance(pairs: DataFrame) -> DataFrame:
     """Add the exact ``distance``, or null if it is above 2, which only a clash of hashes can cause.
 
-    Spark's ``levenshtein`` takes quadratic time even with a limit. Here the common head and tail, which end at
-    forks, are cut off. What is left must be the same middle with at most one character on either side.
+    Spark's ``levenshtein`` takes quadratic time even with a limit. Here the common head and tail, which end where
+    one text turns off, are cut off. What is left must be the same middle with at most one character on either side.
     """
     a, b, head, tail = map(F.col, ("text_a", "text_b", "head", "tail"))
-    common_head = F.array_max(F.filter("heads_a", lambda length: F.left(a, length) == F.left(b, length)))
-    common_tail = F.array_max(F.filter("tails_a", lambda length: F.right(a, length) == F.right(b, length)))
+    heads, tails = F.concat("heads_a", "heads_b"), F.concat("tails_a", "tails_b")
+    common_head = F.array_max(F.filter(heads, lambda length: F.left(a, length) == F.left(b, length)))
+    common_tail = F.array_max(F.filter(tails, lambda length: F.right(a, length) == F.right(b, length)))
     middles = (
         F.array(*(F.substring(text, head + x + 1, F.length(text) - head - tail - x - y) for x, y in _ENDS))
         for text in (a, b)
