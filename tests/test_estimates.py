@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,16 @@ def test_lookalikes_are_measured_exactly_and_nearly_the_best(outcome, data_dir):
     assert sum(shares) >= 0.9 * len(shares)
 
 
+@pytest.mark.parametrize("customers", [4_000, 40_000])
+def test_lookalikes_stay_good_as_products_gain_buyers(spark, customers):
+    ranges = np.random.default_rng(0).random((customers, 100)).argsort(axis=1) < 5
+    fact = frame(spark, np.argwhere(ranges).tolist(), "cliente_key bigint, producto_key bigint")
+    found = dict(rows(network.lookalike_customers(fact).groupBy("cliente_key").sum("similarity")))
+    shared = ranges[::40].astype(np.float32) @ ranges.T.astype(np.float32)
+    best = np.sort(shared / (10 - shared), axis=1)[:, -6:-1].sum(axis=1)
+    assert np.mean([found[customer] for customer in range(0, customers, 40)] / best) >= 0.9
+
+
 @pytest.mark.job("product_communities")
 def test_every_product_gets_one_community(outcome, data_dir):
     result = outcome.rows
