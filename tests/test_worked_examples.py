@@ -1,6 +1,7 @@
 """Analyses on a few lines whose answers were worked out by hand, with values right on each boundary."""
 
 import datetime as dt
+import math
 
 from tests.samples import frame, line
 from tests.support import assert_same_rows, rows
@@ -8,6 +9,7 @@ from tillhouse.analytics import audits, invoices, products, returns
 from tillhouse.warehouse import cleaning
 
 MARCH, APRIL = dt.date(2023, 3, 1), dt.date(2023, 4, 1)
+OFFER_DAYS = dt.date(2023, 3, 3), dt.date(2023, 3, 5)
 
 
 def _lines(spark, *changes):
@@ -28,19 +30,42 @@ def test_prices_that_switch_to_cents_raise_a_drift_alert(spark):
     assert rows(drift.filter("alert").select("month_start", "trait")) == [(APRIL, "unit_price")]
 
 
+def test_a_month_in_another_date_format_and_the_month_after_it_raise_alerts(spark):
+    april, may = {"invoice_date": "4/1/2023 10:00"}, {"invoice_date": "2023-05-01 10:00:00", "unit_price": 150.0}
+    drift = audits.monthly_drift(_lines(spark, *[{}, april, may] * 20)).filter("trait = 'unit_price'").drop("trait")
+    # Two bands, whose shares go from 20.5 to 0.5 in 21, and back.
+    index = 2 * 20 / 21 * math.log(41)
+    assert_same_rows(
+        drift,
+        [
+            (MARCH, 20, None, None, None, False),
+            (APRIL, 0, MARCH, 20, None, True),
+            (dt.date(2023, 5, 1), 20, MARCH, 20, index, True),
+            (None, 20, None, None, None, True),
+        ],
+    )
+
+
 def test_the_first_spelling_of_a_customer_number_survives(spark):
     lines = _lines(spark, *({"customer_id": text} for text in ("12.0", "012", "12.0", "12.5", "120", "", "x")))
     assert_same_rows(audits.split_customer_ids(lines), [("12.0", "12.0", 2, 6.0), ("012", "12.0", 1, 3.0)])
 
 
-def test_a_promotion_must_double_sales_to_pay_for_half_the_margin(spark):
-    days = [(10.0, 5), (10.0, 5), (8.0, 10), (8.0, 10), (10.0, 5), (7.0, 9), (7.0, 9)]
+def _promotions(spark, days):
     sales = [(1, MARCH + dt.timedelta(day), price, units) for day, (price, units) in enumerate(days)]
     schema = "producto_key bigint, date date, unit_price double, quantity bigint"
-    assert_same_rows(
-        products.promotion_effects(frame(spark, sales, schema)),
-        [(1, dt.date(2023, 3, 3), dt.date(2023, 3, 5), 10.0, 8.0, 20, 10.0, 2.0, 0.0)],
-    )
+    return products.promotion_effects(frame(spark, sales, schema))
+
+
+def test_a_promotion_must_double_sales_to_pay_for_half_the_margin(spark):
+    days = [(10.0, 5), (10.0, 5), (8.0, 10), (8.0, 10), (10.0, 5), (7.0, 5), (7.0, 5)]
+    assert_same_rows(_promotions(spark, days), [(1, *OFFER_DAYS, 10.0, 8.0, 20, 10.0, 2.0, 0.0)])
+
+
+def test_the_last_price_period_counts_towards_the_baseline(spark):
+    days = [(10.0, 2)] * 2 + [(8.0, 10)] * 2 + [(10.0, 20)] * 100
+    usual = 2 * (4 + 2000) / 102
+    assert_same_rows(_promotions(spark, days), [(1, *OFFER_DAYS, 10.0, 8.0, 20, usual, 20 / usual, 20 * 2 - usual * 4)])
 
 
 def test_a_later_sale_never_covers_an_earlier_return(spark):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_date, month_start
+from tillhouse.functions.calendar import calendar_date, month_start, parse_invoice_date
 from tillhouse.functions.lines import is_positive, is_return
 from tillhouse.functions.money import line_amount, money_sum, sum_or_zero
 from tillhouse.functions.text import normalize_country
@@ -11,7 +11,6 @@ from tillhouse.operators.frames import decimals_as_doubles, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import stage
-from tillhouse.warehouse import cleaning
 
 # By convention, a population stability index above this marks a major shift.
 DRIFT_ALERT = 0.25
@@ -39,22 +38,27 @@ def revenue_reconciliation(screened: DataFrame) -> DataFrame:
 
 
 def monthly_drift(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How far each month's mix of quantities, prices, countries and kinds of line is from the month before.
+    """How far each month's mix of quantities, prices, countries and kinds of line is from the last month with lines.
 
     The measure is the population stability index. Numbers are put in bands that double in width, and each band
     is given half a line more, so that one that is empty in either month doesn't make the index infinite.
+
+    Every month from the first to the last is listed, and one without lines raises an alert. Lines without a valid
+    date are listed under a null month, and raise an alert once they would fill half an average month.
     """
     kind = F.when(is_return(rules), "return").when(F.isnull("customer_id"), "anonymous").otherwise("sale")
     traits = {"quantity": _band("quantity"), "unit_price": _band("unit_price"), "kind": kind}
-    month = month_start(calendar_date(F.col("invoice_time"))).alias("month_start")
+    month = month_start(calendar_date(parse_invoice_date(rules=rules))).alias("month_start")
     counts = stage(
-        cleaning.require_invoice_time(lines, rules)
-        .groupBy(month, "country", *(value.alias(name) for name, value in traits.items()))
+        lines.groupBy(month, "country", *(value.alias(name) for name, value in traits.items()))
         .count()
         .withColumns({"country": normalize_country(), **{name: F.col(name).cast("string") for name in traits}})
         .unpivot(["month_start", "count"], None, "trait", "band")
     )
-    carried = counts.withColumn("month_start", F.add_months("month_start", 1)).withColumnRenamed("count", "before")
+    months = stage(_calendar_of(counts.filter(F.col("trait") == "kind")))
+    compared = months.filter(F.col("line_count") > 0).select("month_start", "previous_month")
+    earlier = counts.withColumnsRenamed({"month_start": "previous_month", "count": "before"})
+    carried = earlier.join(compared, "previous_month")
     bands = (
         union_all([counts, carried])
         .groupBy("month_start", "trait", "band")
@@ -63,16 +67,18 @@ def monthly_drift(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     # This window sees one row per band or country.
     all_bands = Window.partitionBy("month_start", "trait")
     now, before = ((F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(all_bands) for name in ("now", "before"))
-    return (
-        bands.withColumn("shift", (now - before) * F.log(now / before))
-        .groupBy("month_start", "trait")
-        .agg(
-            F.sum("now").alias("line_count"),
-            F.sum("before").alias("previous_line_count"),
-            F.sum("shift").alias("stability_index"),
-        )
-        .filter(F.least("line_count", "previous_line_count") > 0)
-        .withColumn("alert", F.col("stability_index") > DRIFT_ALERT)
+    shifts = bands.withColumn("shift", (now - before) * F.log(now / before))
+    indexes = shifts.groupBy("month_start", "trait").agg(F.sum("shift").alias("stability_index"))
+    every_row = months.withColumn("trait", F.explode(F.lit([*traits, "country"])))
+    index = F.when(F.isnotnull("previous_month"), F.col("stability_index"))
+    return lookup(every_row, indexes, ["month_start", "trait"]).select(
+        "month_start",
+        "trait",
+        "line_count",
+        "previous_month",
+        "previous_line_count",
+        index.alias("stability_index"),
+        F.coalesce(index > DRIFT_ALERT, "lacks_dates").alias("alert"),
     )
 
 
@@ -99,6 +105,25 @@ def split_customer_ids(sale_lines: DataFrame) -> DataFrame:
     return lookup(ids, survivors, ["number"], "inner").select("customer_id", "surviving_id", "line_count", "revenue")
 
 
+def _calendar_of(counts: DataFrame) -> DataFrame:
+    """The lines of every month and of the last one before it that has any. The windows see one row per month."""
+    month, lines = F.col("month_start"), F.col("line_count")
+    span = counts.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")).alias("months"))
+    every_month = union_all([counts, span.select(F.explode("months").alias("month_start"))])
+    in_turn = Window.orderBy(month)
+    filled = F.when(month.isNotNull() & (lines > 0), F.struct(month, lines))
+    previous = F.last(filled, ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    all_months = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    average = F.avg(filled["line_count"]).over(all_months)
+    return every_month.groupBy(month).agg(sum_or_zero("count").alias("line_count")).withColumns(
+        {
+            "previous_month": previous["month_start"],
+            "previous_line_count": previous["line_count"],
+            "lacks_dates": F.when(month.isNull(), 2 * lines >= F.coalesce(average, F.lit(0))).otherwise(lines == 0),
+        }
+    )
+
+
 def _band(column: str) -> Column:
     """The exponent of the largest power of two within the value; null unless the value is positive."""
     # The nudge keeps rounding in the logarithm from putting an exact power of two in the band below.

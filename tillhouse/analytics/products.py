@@ -91,29 +91,7 @@ def price_volume_bridge(sales: DataFrame) -> DataFrame:
 
 def price_history(sales: DataFrame) -> DataFrame:
     """Each product's periods of unchanged price. A day's price is the one at which the most units sold."""
-    daily = (
-        sales.groupBy("producto_key", "date", "unit_price")
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy("producto_key", "date")
-        .agg(F.max_by("unit_price", F.struct("units", "unit_price")).alias("unit_price"), F.sum("units").alias("units"))
-    )
-    days = Window.partitionBy("producto_key").orderBy("date")
-    periods = (
-        daily.withColumn("is_change", ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(days)))
-        .withColumn("period", F.count_if("is_change").over(days))
-        .groupBy("producto_key", "period", "unit_price")
-        .agg(F.min("date").alias("valid_from"), F.count("*").alias("selling_days"), F.sum("units").alias("units"))
-    )
-    in_turn = Window.partitionBy("producto_key").orderBy("valid_from")
-    return periods.select(
-        "producto_key",
-        "valid_from",
-        F.lead("valid_from").over(in_turn).alias("valid_to"),
-        "unit_price",
-        F.lag("unit_price").over(in_turn).alias("previous_price"),
-        "selling_days",
-        "units",
-    )
+    return _price_periods(sales).drop("last_sale")
 
 
 def promotion_effects(
@@ -122,8 +100,9 @@ def promotion_effects(
     """Each temporary price cut, with the extra units that it sold and what it did to gross profit.
 
     A promotion is a price period at least ``min_discount`` below the one before, after which the price rises
-    again. It is set against the product's units per day outside promotions. The warehouse takes cost as a share
-    of revenue, as if a discount made goods cheaper to buy; here a unit costs what it does at the regular price.
+    again. It is set against the product's units per day outside promotions, from its first sale to its last. The
+    warehouse takes cost as a share of revenue, as if a discount made goods cheaper to buy; here a unit costs what
+    it does at the regular price.
     """
     price, regular, units, days = map(F.col, ("unit_price", "previous_price", "units", "days"))
     product = Window.partitionBy("producto_key")
@@ -132,10 +111,10 @@ def promotion_effects(
     is_ordinary = ~F.col("is_promotion")
     ordinary_units, ordinary_days = (F.sum(F.when(is_ordinary, each)).over(product) for each in (units, days))
     expected, unit_cost = F.col("expected_units"), regular * (1 - rules.margin)
+    end = F.coalesce("valid_to", F.date_add("last_sale", 1))
     return (
-        price_history(sales)
-        .withColumns({"is_promotion": is_promotion, "days": F.datediff("valid_to", "valid_from")})
-        .filter(F.isnotnull("valid_to"))
+        _price_periods(sales)
+        .withColumns({"is_promotion": is_promotion, "days": F.datediff(end, "valid_from")})
         .withColumn("expected_units", ratio(ordinary_units * days, ordinary_days))
         .filter("is_promotion")
         .select(
@@ -239,3 +218,35 @@ def price_elasticity(fact: DataFrame, min_lines: int = 10) -> DataFrame:
 
 def _without_noise(figure: Column) -> Column:
     return F.when(F.abs(figure) < _NOISE, 0.0).otherwise(figure)
+
+
+def _price_periods(sales: DataFrame) -> DataFrame:
+    daily = (
+        sales.groupBy("producto_key", "date", "unit_price")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("producto_key", "date")
+        .agg(F.max_by("unit_price", F.struct("units", "unit_price")).alias("unit_price"), F.sum("units").alias("units"))
+    )
+    days = Window.partitionBy("producto_key").orderBy("date")
+    periods = (
+        daily.withColumn("is_change", ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(days)))
+        .withColumn("period", F.count_if("is_change").over(days))
+        .groupBy("producto_key", "period", "unit_price")
+        .agg(
+            F.min("date").alias("valid_from"),
+            F.max("date").alias("last_sale"),
+            F.count("*").alias("selling_days"),
+            F.sum("units").alias("units"),
+        )
+    )
+    in_turn = Window.partitionBy("producto_key").orderBy("valid_from")
+    return periods.select(
+        "producto_key",
+        "valid_from",
+        F.lead("valid_from").over(in_turn).alias("valid_to"),
+        "unit_price",
+        F.lag("unit_price").over(in_turn).alias("previous_price"),
+        "selling_days",
+        "units",
+        "last_sale",
+    )

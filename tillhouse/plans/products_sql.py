@@ -157,12 +157,15 @@ NEXT_PURCHASE_PRODUCTS = f"""
 
 PROMOTION_EFFECTS = f"""
     WITH periods AS ({PRODUCT_PRICE_HISTORY}),
+    ends AS (
+        SELECT producto_key, max(date) + 1 AS sold_until
+        FROM fact_ventas JOIN dim_fecha USING (fecha_key) GROUP BY ALL),
     ended AS (
-        SELECT own.*, own.valid_to - own.valid_from AS days,
-               coalesce(own.unit_price <= own.previous_price * 0.9::DOUBLE, false)
-                   AND later.unit_price > own.unit_price AND own.selling_days >= 2 AS is_promotion
-        FROM periods own
-        JOIN periods later ON own.producto_key = later.producto_key AND own.valid_to = later.valid_from),
+        SELECT own.*, coalesce(own.valid_to, sold_until) - own.valid_from AS days,
+               coalesce(own.unit_price <= own.previous_price * 0.9::DOUBLE AND later.unit_price > own.unit_price
+                        AND own.selling_days >= 2, false) AS is_promotion
+        FROM periods own JOIN ends USING (producto_key)
+        LEFT JOIN periods later ON own.producto_key = later.producto_key AND own.valid_to = later.valid_from),
     rates AS (SELECT producto_key, sum(units) / sum(days) AS per_day FROM ended WHERE NOT is_promotion GROUP BY ALL)
     SELECT producto_key, valid_from, valid_to, previous_price AS regular_price, unit_price AS offer_price, units,
            per_day * days AS expected_units, units / expected_units AS uplift,

@@ -148,16 +148,27 @@ RAW_MONTHLY_DRIFT = f"""
                        if(is_return, 'return', if(customer_id IS NULL, 'anonymous', 'sale')),
                        land]) AS band
         FROM lines WHERE sold_at IS NOT NULL),
+    filled AS (SELECT month, count(*) AS n FROM banded WHERE trait = 'kind' GROUP BY ALL),
+    calendar AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS start FROM filled),
+    months AS (
+        SELECT start AS month_start, coalesce(max(n) FILTER (month = start), 0) AS line_count,
+               max(month) FILTER (month < start) AS previous_month,
+               arg_max(n, month) FILTER (month < start) AS previous_line_count
+        FROM calendar JOIN filled ON month <= start GROUP BY start
+        UNION ALL
+        SELECT NULL, count(*), NULL, NULL FROM lines WHERE sold_at IS NULL HAVING count(*) > 0),
     counts AS (
         SELECT month_start, trait, band, count_if(month = month_start) AS n, count_if(month < month_start) AS m
-        FROM (SELECT DISTINCT month AS month_start FROM banded)
-        JOIN banded ON month BETWEEN month_start - INTERVAL 1 MONTH AND month_start GROUP BY ALL),
+        FROM months JOIN banded ON month BETWEEN previous_month AND month_start WHERE line_count > 0 GROUP BY ALL),
     shares AS (
         SELECT *, (n + 0.5) / sum(n + 0.5) OVER bands AS p, (m + 0.5) / sum(m + 0.5) OVER bands AS q
-        FROM counts WINDOW bands AS (PARTITION BY month_start, trait))
-    SELECT month_start, trait, sum(n)::BIGINT AS line_count, sum(m)::BIGINT AS previous_line_count,
-           sum((p - q) * ln(p / q)) AS stability_index, stability_index > 0.25 AS alert
-    FROM shares GROUP BY month_start, trait HAVING sum(m) > 0"""
+        FROM counts WINDOW bands AS (PARTITION BY month_start, trait)),
+    indexes AS (SELECT month_start, trait, sum((p - q) * ln(p / q)) AS stability_index FROM shares GROUP BY ALL)
+    SELECT month_start, trait, line_count, previous_month, previous_line_count, stability_index,
+           CASE WHEN month_start IS NULL THEN 2 * line_count >= (SELECT coalesce(avg(n), 0) FROM filled)
+                ELSE coalesce(stability_index > 0.25, line_count = 0) END AS alert
+    FROM (SELECT *, unnest(['quantity', 'unit_price', 'kind', 'country']) AS trait FROM months)
+    LEFT JOIN indexes USING (month_start, trait)"""
 
 SPLIT_CUSTOMER_IDS = rf"""
     WITH {KEPT_LINES},
