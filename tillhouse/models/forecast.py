@@ -5,6 +5,7 @@ fitted to their daily total. A series then needs only its level: its recent sale
 """
 
 import datetime
+import logging
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from tillhouse.operators.frames import small_table
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 HORIZON_DAYS = 28
 
 # Sales this many days before the cutoff count half as much towards the level.
@@ -110,5 +113,7 @@ def _calendar_pattern(totals: dict[datetime.date, float], cutoff: datetime.date)
         weights += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-10:
             break
+    else:
+        logger.warning("The calendar pattern was still changing by %g when its fit was stopped", np.abs(step).max())
     pattern = np.exp(design @ weights)
     return pattern[:known], pattern[known:]

@@ -1,5 +1,7 @@
 """Customer segments, learned by k-means from recency, frequency and spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,10 +12,12 @@ from tillhouse.operators.frames import decimals_as_doubles
 from tillhouse.scratch import stage
 from tillhouse.session import in_parallel
 
+logger = logging.getLogger(__name__)
+
 MEASURES = ("recency_days", "frequency", "monetary")
 
 
-def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3, max_steps: int = 1000) -> DataFrame:
     """Each customer's three measures and ``segment``. Segments are numbered from 0 by rising spend.
 
     The measures are put on a log scale and standardized. The tightest result of several starts is kept.
@@ -29,10 +33,12 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> D
     points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=max_steps, tol=0.01).fit(points)
 
     models = in_parallel(sales.sparkSession, fit, range(starts))
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        logger.warning("The segments' centres were still moving after %d steps", max_steps)
     centres = [tuple(reversed(centre)) for centre in best.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]
     return best.transform(points).select(*customers.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
