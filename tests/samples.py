@@ -154,6 +154,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (8, None, None, [None]),
         ],
         **_warehouse(rng),
+        "product_costs": _costs(rng),
+        "erasure_requests": [
+            (number, customer_id, _SKIPPED_TIME)
+            for number, customer_id in enumerate([" 1.0\xa0", "1.0", "3", "50.0", "", None, "ERASED", "nobody"])
+        ],
     }
 
 
@@ -182,6 +187,13 @@ def _lines(rng: random.Random, invoices: int) -> list[tuple]:
     return [(src_order, *row) for src_order, row in zip(rng.sample(range(-50, 5000), len(rows)), rows)]
 
 
+def _costs(rng: random.Random) -> list[tuple]:
+    codes = ["P1", " p1\t", "P2", "P3", "P4", "P99", "", " ", None]
+    days = [None, *(dt.date(2020, 12, 26) + dt.timedelta(day) for day in (2, 5, 5, 200, 500))]
+    amounts = [0.5, 0.9, 1.7, 30.0, 0.0, -1.0, float("nan"), float("inf"), None]
+    return [(cost_id, *map(rng.choice, (codes, days, amounts))) for cost_id in rng.sample(range(900), 90)]
+
+
 def _csv_lines(rng: random.Random) -> list[tuple]:
     def render(fields: Sequence, quote_all: bool = False) -> str:
         texts = ("" if value is None else str(value).replace("\n", " ") for value in fields)
@@ -196,6 +208,8 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         "extra column.csv": [f"{HEADER},Note", render(line(1)[1:]) + ",note", ""],
         "twice.csv": [HEADER.replace("Price", "Quantity"), render(line(1)[1:])],
         "no header.csv": ["", HEADER],
+        "marked [utf-8].csv": [f"\xef\xbb\xbf{HEADER}", *(render(line(1, invoice_id=name)[1:]) for name in "ab")],
+        "returns.csv": [HEADER, render(line(1, invoice_id="C1")[1:])],
     }
     rows = [
         (name, 5 + 3 * index, text.encode("latin-1", "replace"))
@@ -228,5 +242,5 @@ def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
             (40, "", "TEA POT"),
         ],
         "dim_cliente": [(1, "1.0", "Eskar"), (2, "", None), (3, "3.0", "U.R.T."), (50, "50.0", "")],
-        "dim_region": [(1, "Eskar"), (2, "U.R.T."), (3, None), (4, ""), (9, "Île Dorvan")],
+        "dim_region": [(1, "Eskar"), (2, "U.R.T."), (3, None), (4, ""), (5, "Veldoria"), (9, "Île Dorvan")],
     }

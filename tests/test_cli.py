@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import SALES_FILE, fact_row, feed_row, write_tables
+from tests.samples import SALES_FILE, fact_row, feed_row, line, write_tables
 from tillhouse.cli import main
 from tillhouse.plans.registry import JOBS
 from tillhouse.schemas import FACT
@@ -36,6 +36,10 @@ def test_load_analyse_dump_and_push(spark, run, tmp_path):
     script = "".join(file.read_text() for file in tmp_path.glob("sql/part-*"))
     assert script.count("INSERT INTO") == 14 and "MUG,\nRED" in script
 
+    run("restore", tmp_path / "sql", "restored_shop")
+    page = run("kpis", "restored_shop", "--countries", "Eire", "France", "--years", 2010, "--months", 1)
+    assert "2010-01-04" in page and "11.0" in page and "France" not in page
+
     with jdbc.embedded_database(spark) as database:
         run("push", "shop", database.url)
         assert jdbc.read_jdbc(spark, database, FACT, "producto_key").count() == 4
@@ -73,6 +77,16 @@ def test_a_job_takes_options_and_keeps_its_result(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/restate_margin_result.parquet").first().new_gross_profit == 2.0
 
 
+def test_jobs_and_streams_take_another_date_format_and_margin(spark, run, tmp_path):
+    sold = {"invoice_date": "3/1/2023 9:05", "unit_price": 5.0}
+    data_dir = write_tables(tmp_path / "data", invoice_lines=[line(1, **sold)], invoice_feed=[feed_row(1, **sold)])
+    rules = ("--timestamp-format", "M/d/yyyy H:mm", "--margin", 0.25)
+    run("run", "country_kpis_from_raw", data_dir, "--output-dir", tmp_path, *rules)
+    assert spark.read.parquet(f"{tmp_path}/country_kpis_from_raw_result.parquet").first().gross_profit == 2.5
+    run("stream", "daily_country_kpis", f"{data_dir}/invoice_feed*", tmp_path / "out", *rules)
+    assert StreamTable(spark, f"{tmp_path}/out/daily_kpis").read().first().gross_profit == 2.5
+
+
 def test_every_job_is_listed_and_documented(run):
     assert [text.split()[0] for text in run("jobs").splitlines()] == list(JOBS)
     manual = Path(__file__).parent.parent / "docs" / "jobs.md"

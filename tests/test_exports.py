@@ -10,10 +10,10 @@ from unittest import mock
 import pytest
 
 from tests.samples import frame
-from tests.support import assert_same_rows, query, rows
+from tests.support import assert_same_rows, query, rows, settings
 from tillhouse.errors import DataQualityError
 from tillhouse.schemas import REGIONS, WAREHOUSE
-from tillhouse.sources import catalog, csv_export, jdbc, sql_dump
+from tillhouse.sources import catalog, csv_export, jdbc, sql_dump, sql_restore
 from tillhouse.sources.tables import read_tables, read_validated, write_table
 
 _PARSERS = {"string": str, "int": int, "bigint": int, "double": float, "date": dt.date.fromisoformat}
@@ -60,6 +60,31 @@ def test_parsing_a_second_dump_restores_every_table(spark, awkward_dir, tmp_path
         assert sorted(map(repr, map(tuple, restored))) == sorted(map(repr, query(awkward_dir, f"FROM {name}")))
 
 
+def test_text_that_looks_like_sql_is_restored_unchanged(spark, tmp_path, many_partitions):
+    texts = ["NULL", "", None, "'", "\\", "a\n-- it's no comment\n\nb\n--');", "\r\n"]
+    texts.append(f");\n{sql_dump.insert_head('t', 'abcd')}")
+    values = [(text, number / 7e6, b"\xff'", number % 2 == 0) for number, text in enumerate(texts * 40)]
+    tables = {"t": frame(spark, values, "a string, b double, c binary, d boolean"), "empty": spark.range(0)}
+    sql_dump.write_sql_dump(spark, tables, str(tmp_path))
+    (tmp_path / "part-notes").write_text("-- the shop's own remark\n\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        restored = sql_restore.read_sql_dump(spark, str(tmp_path))
+    assert sorted(map(repr, rows(restored["t"]))) == sorted(map(repr, values))
+    assert (restored["empty"].dtypes, restored["empty"].count()) == ([("id", "bigint")], 0)
+
+
+def test_a_damaged_dump_replaces_no_table(spark, tmp_path):
+    database, head = catalog.open_database(spark), sql_dump.insert_head(REGIONS, WAREHOUSE[REGIONS])
+    sql_dump.write_sql_dump(spark, {REGIONS: frame(spark, [(1, "Eskar")], REGIONS)}, str(tmp_path))
+    sql_restore.restore_dump(spark, str(tmp_path), database)
+    # These statements are broken on purpose.
+    for statement in (f"{head}2, 'cut\noff", f"{head}2);", f"{head}2.5, 'x');", f"{head}2, 3);", "DROP TABLE `a`;"):
+        (tmp_path / "part-more").write_text(f"{head}3, 'Veldoria');\n{statement}")
+        with pytest.raises(DataQualityError, match="cut off or doesn't fit"):
+            sql_restore.restore_dump(spark, str(tmp_path), database)
+    assert rows(spark.table(f"{database}.{REGIONS}")) == [(1, "Eskar")]
+
+
 def test_values_are_written_as_mysql_reads_them(spark):
     row = ("a'b\\", None, dt.date(2010, 1, 3), float("nan"), b"\x00\xff")
     table = frame(spark, [row], "a string, b int, c date, d double, e binary")

@@ -2,18 +2,21 @@
 
 import datetime as dt
 import uuid
+from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.samples import HEADER, SALES_FILE, date_row, frame, line
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, query, rows
 from tillhouse import Rules
 from tillhouse.errors import DataQualityError
+from tillhouse.plans.inputs_sql import FIELDS, KEPT_LINES
 from tillhouse.schemas import CUSTOMERS, DATES, FACT, PRODUCTS, REGIONS, WAREHOUSE
 from tillhouse.sources import catalog, csv_export, sales_csv
 from tillhouse.warehouse import cleaning, outliers, quality, resumable, star
-from tillhouse.warehouse.load import load_warehouse, run_etl
+from tillhouse.warehouse.load import Delivery, load_warehouse, run_etl
 from tillhouse.warehouse.releases import read_published
 
 EXPECTED = {
@@ -66,6 +69,67 @@ def test_the_load_replaces_tables_and_exports_and_reports(spark, sales_file, dat
     assert_same_rows(reports["quality_report"], [(4, 27.0, 10.8, 0.4, 9.5, 0, *texts)])
 
 
+def test_a_load_that_fails_leaves_the_warehouse_and_its_export_intact(spark, sales_file, database, tmp_path):
+    csv_dir, delivery = f"{tmp_path}/csv", tmp_path / "next.csv"
+    run_etl(spark, sales_file, database, csv_dir)
+
+    delivery.write_text(SALES_FILE.replace("Invoice,", "InvoiceNo,"))
+    with pytest.raises(DataQualityError, match="none could be read"):
+        run_etl(spark, str(delivery), database, csv_dir)
+    with pytest.raises(DataQualityError, match="no delivered file is usable"):
+        run_etl(spark, str(delivery), database, csv_dir, delivery=Delivery(gated=True))
+    delivery.write_text(SALES_FILE.replace("2010-", "2010/"))
+    with pytest.raises(DataQualityError, match="5 for bad_date"):
+        run_etl(spark, str(delivery), database, csv_dir)
+
+    delivery.write_text(SALES_FILE.replace("EIRE", "Eskar"))
+    crashing = spark.range(1).select(F.raise_error("crash").cast("long").alias("quantity"))
+    with mock.patch.object(star, "fact_table", return_value=crashing), pytest.raises(PySparkException, match="crash"):
+        run_etl(spark, str(delivery), database, csv_dir)
+
+    tables = catalog.read_warehouse(spark, database)
+    _assert_is_the_expected_warehouse(tables)
+    _assert_is_the_expected_warehouse(
+        {name: csv_export.read_csv(spark, csv_dir, name, table.schema) for name, table in tables.items()}
+    )
+
+
+def test_a_gated_load_takes_the_usable_files_and_keeps_what_it_cannot_read(spark, sales_file, database, tmp_path):
+    # Loaded with the others, these lines would lift the quantity fence above the outlier in the usable file.
+    undated = "".join(f"{number},10A,lamp,600,soon,60.0,12.0,EIRE\n" for number in range(9))
+    (tmp_path / "undated.csv").write_text(f"{HEADER}\n{undated}cut off\n")
+    with pytest.raises(DataQualityError, match="undated.csv has the verdict nothing_kept"):
+        run_etl(spark, str(tmp_path), database, delivery=Delivery(gated=True), strict=True)
+    assert not catalog.read_warehouse(spark, database)
+    load = run_etl(spark, str(tmp_path), database, delivery=Delivery(gated=True))
+    _assert_is_the_expected_warehouse(load.tables)
+    assert rows(spark.table(f"{database}._failed_lines")) == [("undated.csv", 11, "field_count", "cut off")]
+
+
+def test_files_may_differ_in_their_columns_and_date_formats(spark, database, tmp_path):
+    sale = "{},P1,mug,1,{},2.0,1.0,Eskar".format
+    iso, local = "2023-03-01 10:00:00", "3/2/2023 9:30"
+    files = {
+        "a.csv": [HEADER, sale("twice", iso), sale("tie", local)],
+        "b.csv": [f"Till,{HEADER}", *(f"{till},{sale('tills', local)}" for till in "121"), f"1,{sale('odd', iso)}"],
+        "c.csv": [f"{HEADER}, TILL,Note", f"{sale('tills', local)},2,NA", f"{sale('tie', local)},,"],
+        "d.csv": [f"{HEADER},Note", f"{sale('twice', iso)},", f"{sale('twice', iso)},again", sale("short", iso)],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    delivery = Delivery(extra_columns=True, timestamp_formats=["yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm"])
+    load = run_etl(spark, str(tmp_path), database, rules=Rules(margin=0.35), delivery=delivery)
+    kept = [("twice", dt.date(2023, 3, 1), 1.3), ("tills", dt.date(2023, 3, 2), 1.3)] * 2
+    assert_same_rows(star.star_join(load.tables).select("invoice_id", "date", "cogs"), kept)
+    assert_same_rows(load.reports["bad_dates"].select("invoice_id"), [("tie",), ("odd",)])
+
+
+@pytest.mark.job("clean_lines")
+def test_cleaning_quarantines_the_lines_that_only_their_date_spoils(outcome, data_dir):
+    sql = f"WITH {KEPT_LINES} SELECT src_order, {FIELDS} FROM judged WHERE reason = 'bad_date'"
+    assert_same_rows(outcome.written("bad_dates"), query(data_dir, sql))
+
+
 def test_the_stages_compose_to_the_same_warehouse(spark, sales_file, many_partitions):
     with_export_headers = sales_csv.read_sales_csv(spark, sales_file).toDF("src_order", *HEADER.split(","))
     lines = with_export_headers.repartition(5).transform(cleaning.clean).transform(cleaning.normalize)

@@ -1,18 +1,21 @@
 """Changes to a stored warehouse keep its keys, survive a stop, and can be repeated or undone."""
 
 import datetime as dt
+from math import inf
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import date_row, fact_row, feed_row, frame, write_tables
 from tests.support import assert_same_rows, query, rows
 from tillhouse.analytics.kpis import filtered_kpis
-from tillhouse.plans import dashboard_sql
+from tillhouse.plans import dashboard_sql, maintenance_sql
+from tillhouse.plans.inputs_sql import money
 from tillhouse.schemas import CUSTOMERS, DATES, DIMENSIONS, FACT, PRODUCTS, REGIONS
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.tables import read_tables
-from tillhouse.warehouse import history, merge, quality, upkeep
+from tillhouse.sources.tables import read_tables, write_table
+from tillhouse.warehouse import costs, erasure, history, merge, quality, upkeep
 from tillhouse.warehouse.releases import clone_warehouse, read_published, roll_back
 
 STORED = {
@@ -71,6 +74,23 @@ def test_a_merge_rewrites_no_file_without_a_resent_invoice(spark, tmp_path):
     assert before < set(read_published(spark, folder)[FACT].inputFiles())
 
 
+def test_a_merge_records_only_the_files_that_it_rewrites(spark, tmp_path):
+    source, folder = tmp_path / "source", str(tmp_path / "warehouse")
+    for name in DIMENSIONS:
+        write_table(frame(spark, STORED[name], name), str(source), name)
+    facts = frame(spark, [fact_row(str(number), 7, 3, 5, 2) for number in range(20)], FACT)
+    facts.write.option("maxRecordsPerFile", 1).parquet(f"{source}/{FACT}.parquet")
+    clone_warehouse(spark, str(source), folder)
+    merge.merge_feed(frame(spark, FEED[:1], "invoice_feed"), folder)
+    assert str(Journal(spark, folder).state["tables"]).count("part-") == 1
+    assert_same_rows(read_tables(spark, folder)[FACT].groupBy("quantity").count(), [(1, 19), (4, 1)])
+
+
+@pytest.mark.job("product_dimension_upsert")
+def test_the_upserted_products_are_written(outcome):
+    assert_same_rows(outcome.written(PRODUCTS), [row[:-1] for row in outcome.rows])
+
+
 def test_a_second_product_upsert_changes_nothing(spark):
     feed = frame(spark, FEED, "invoice_feed")
     first = merge.upsert_products(feed, frame(spark, STORED[PRODUCTS], PRODUCTS))
@@ -99,6 +119,65 @@ def test_compacted_files_hold_separate_ranges_of_dates(spark, awkward_dir, tmp_p
     assert len(ranges) > 1 and all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
 
 
+def test_a_period_filter_skips_compacted_files(spark, awkward_dir, tmp_path, many_partitions):
+    clone_warehouse(spark, awkward_dir, str(tmp_path))
+    upkeep.compact_warehouse(spark, str(tmp_path))
+    expected = rows(filtered_kpis(read_tables(spark, awkward_dir), years=[2022]))
+    # A copy of the first file, of earlier days, has its pages wiped for the test. Only its footer can still be read.
+    first = min(tmp_path.glob(f"data/{FACT}-*/part-*.parquet"))
+    content = first.read_bytes()
+    footer = pq.read_metadata(first).serialized_size + 8
+    first.with_name("wiped.parquet").write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+    assert_same_rows(filtered_kpis(read_published(spark, str(tmp_path)), years=[2022]), expected)
+    with pytest.raises(Exception, match="wiped.parquet"):
+        filtered_kpis(read_published(spark, str(tmp_path))).collect()
+
+
+@pytest.mark.job("actual_cost_margins")
+def test_real_costs_are_reported_per_month_and_unusable_ones_quarantined(outcome, data_dir):
+    sql = f"""
+        WITH restated AS ({maintenance_sql.ACTUAL_COST_MARGINS})
+        SELECT year, month, {money("assumed")}, {money("gross_profit")},
+               {money("if(cost_id IS NULL, 0, revenue)")} / {money("revenue")}
+        FROM (FROM restated UNION ALL BY NAME SELECT fecha_key, gross_profit AS assumed FROM fact_ventas)
+        LEFT JOIN dim_fecha USING (fecha_key) GROUP BY ALL"""
+    report = outcome.written("cost_report", "year, month, assumed_profit, restated_profit, costed_share")
+    assert_same_rows(report, query(data_dir, sql))
+    entries = query(data_dir, "FROM product_costs")
+    unusable = {key for key, code, day, cost in entries if not (day and (code or "").strip() and 0 < (cost or 0) < inf)}
+    assert {key for key, reason in outcome.written("cost_quarantine", "cost_id, reason") if reason} == unusable
+
+
+def test_applying_real_costs_again_changes_nothing(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, [FACT, PRODUCTS, DATES, "product_costs"])
+    once = costs.with_actual_costs(tables, tables["product_costs"])
+    assert_same_rows(costs.with_actual_costs(tables | {FACT: once}, tables["product_costs"]), once)
+
+
+def test_an_erasure_can_be_stopped_and_repeated_and_leaves_no_trace(spark, tmp_path):
+    # The customers are made up for the test.
+    members = [(3, "forget-me", "Eskar"), (4, "stays", "Eskar"), (8, "ERASED", None), (6, "ERASED", "Nowhere")]
+    facts = [fact_row("1", 7, customer, 5, 2) for customer in (3, 3, 4, 99)]
+    source = write_tables(tmp_path / "source", **STORED | {CUSTOMERS: members, FACT: facts})
+    tables, folder = read_tables(spark, source), tmp_path / "erased"
+
+    def erase(*ids):
+        requests = [(number, customer_id, dt.datetime(2024, 1, 1)) for number, customer_id in enumerate(ids)]
+        return erasure.erase_customers(tables, frame(spark, requests, "erasure_requests"), str(folder))
+
+    with mock.patch.object(Journal, "commit", side_effect=OSError("stopped")), pytest.raises(OSError):
+        erase(" forget-me", "ERASED")
+    for _ in range(2):
+        assert_same_rows(erase(" forget-me", "ERASED"), [(0, 1, 2), (1, 0, 0)])
+    moved = [fact_row("1", 7, customer, 5, 2) for customer in (6, 6, 4, 99)]
+    _assert_tables_are(read_published(spark, str(folder)), STORED | {CUSTOMERS: members[1:], FACT: moved})
+    exported = b"".join(file.read_bytes() for file in folder.rglob("*") if file.suffix in (".csv", ".txt"))
+    stored = [name for file in folder.glob(f"data/{CUSTOMERS}*") for name in pq.read_table(file)[1].to_pylist()]
+    assert exported.count(b"stays") == 2 and b"forget-me" not in exported and set(stored) == {"stays", "ERASED"}
+    with pytest.raises(FileExistsError, match="new folder"):
+        erase("stays")
+
+
 def test_one_filter_setting_gives_the_same_figures_as_all_at_once(spark, awkward_dir):
     expected = {choice_id: figures for choice_id, *figures in query(awkward_dir, dashboard_sql.SLICED_KPIS)}
     for choice_id, *chosen in query(awkward_dir, "FROM slicer_choices"):
@@ -120,6 +199,15 @@ def test_a_monthly_load_rewrites_only_the_months_it_touches_and_only_once(spark,
     assert_same_rows(table.select("version", "line_count", "revenue"), [(1, 1, 3.0), (1, 1, 3.0), (2, 2, 6.0)])
 
 
+def test_a_monthly_load_that_has_changed_is_done_again(spark, tmp_path):
+    first, second = feed_row(1, "2023-03-02 08:00:00"), feed_row(2, "2023-03-20 08:00:00", invoice_id="2")
+    withdrawn = feed_row(3, "2023-03-03 08:00:00", invoice_date="2023-01-05 10:00:00")
+    april = feed_row(4, "2023-04-01 08:00:00", invoice_id="4")
+    for arrived in ([first, withdrawn, april], [first, second, april]):
+        table = history.restate_daily_revenue(frame(spark, arrived, "invoice_feed"), str(tmp_path))
+    assert_same_rows(table.select("version", "line_count", "revenue"), [(1, 2, 6.0), (2, 3, 9.0)])
+
+
 def test_restating_the_margin_twice_is_restating_it_once(spark):
     fact = frame(spark, [fact_row("1", 1, price=10.0)], FACT)
     twice = history.restate_margin(history.restate_margin(fact, 0.35), 0.35)

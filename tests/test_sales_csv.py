@@ -1,5 +1,6 @@
 """Reading, checking and loading sales CSV files. The broken lines here are made up for the tests."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote, unquote_plus
@@ -12,6 +13,7 @@ from tests.samples import HEADER, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, query, rows, settings
 from tillhouse.errors import DataQualityError
 from tillhouse.plans import load_sql
+from tillhouse.plans.inputs_sql import KEPT_LINES, money
 from tillhouse.sources import sales_csv
 from tillhouse.sources.tables import read_table
 
@@ -61,6 +63,37 @@ def test_streamed_files_are_each_loaded_once(outcome, data_dir):
     assert_same_rows(outcome.rows, expected)
 
 
+@pytest.mark.job("csv_delivery_gate")
+def test_each_file_is_judged_as_if_it_were_the_whole_load(outcome, data_dir, tmp_path):
+    accepted, failed, headers = _parsed(data_dir)
+    sql = f"""WITH {KEPT_LINES}
+        SELECT (SELECT count(*) FROM judged WHERE reason = 'bad_date'),
+               count(*), {money("amount")}, min(date), max(date)
+        FROM kept"""
+    expected = []
+    for name, is_ok in headers.items():
+        lines = [(src_order, *fields) for src_order, file_name, *fields in accepted if file_name == name]
+        ((bad_dates, kept, *figures),) = query(write_tables(tmp_path, invoice_lines=lines), sql)
+        verdict = "usable" if kept else "nothing_kept" if lines else "no_lines" if is_ok else "bad_header"
+        data_lines = len(lines) + sum(row[0] == name for row in failed)
+        expected.append((name, verdict, kept > 0 == bad_dates, data_lines, len(lines), bad_dates, kept, *figures))
+    assert_same_rows(outcome.rows, expected)
+    assert_same_rows(outcome.written("csv_verdicts"), expected)
+
+
+def test_files_with_a_byte_order_mark_or_a_hidden_name_are_reported(spark, tmp_path):
+    content = f"{HEADER}\n1,P1,mug \ufeff,1,2023-03-01 10:00:00,1.5,1.0,Eskar\n"
+    (tmp_path / "shop").mkdir()
+    for name in ("a.csv", "shop/_b.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    (tmp_path / "c.csv").write_text(content, encoding="utf-8-sig")
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(content.encode("utf-8-sig")))
+    checked = sales_csv.check_files(spark, str(tmp_path))
+    assert rows(sales_csv.accepted_lines(checked).select("file_name")) == [("a.csv",)]
+    reasons = dict(rows(sales_csv.failed_lines(checked).select("file_name", "reason")))
+    assert reasons == {"_b.csv": "hidden_name", "c.csv": "bad_header", "d.csv.gz": "bad_header"}
+
+
 def test_restored_files_have_the_archived_bytes(spark, awkward_dir, tmp_path, many_partitions):
     sales_csv.restore_files(read_table(spark, awkward_dir, "invoice_csv"), str(tmp_path))
     restored = {

@@ -72,6 +72,21 @@ def test_staged_tables_lie_in_the_shared_folder_and_old_states_are_removed(spark
     assert new.is_relative_to(tmp_path) and new.exists() and not old.exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "most_jobs", "kept"), [(load.build_star_schema, 48, 1), (load.etl_csv_to_warehouse, 84, 0)]
+)
+def test_a_load_joins_its_facts_once_and_releases_what_it_staged(spark, awkward_dir, tmp_path, job, most_jobs, kept):
+    scratch_dir = Path(urlparse(scratch.scratch_folder(spark, "any")).path).parent
+    before, tag = set(scratch_dir.iterdir()), job.__name__
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        job(spark, awkward_dir, str(tmp_path)).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(tag)) <= most_jobs
+    assert len(set(scratch_dir.iterdir()) - before) == kept
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

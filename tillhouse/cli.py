@@ -10,19 +10,22 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from tillhouse.analytics.kpis import dashboard_page
 from tillhouse.errors import DataQualityError
 from tillhouse.plans import inputs
 from tillhouse.plans.registry import JOBS, run_job
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.scratch import short_lived_stages, stage
 from tillhouse.session import session_builder
 from tillhouse.sources.catalog import read_warehouse
 from tillhouse.sources.jdbc import Database, write_verified
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.sql_dump import write_sql_dump
-from tillhouse.sources.tables import read_tables, write_table
+from tillhouse.sources.sql_restore import restore_dump
+from tillhouse.sources.tables import CATALOG, read_tables, write_table
 from tillhouse.streaming import live, runner
 from tillhouse.warehouse import releases, resumable, upkeep
-from tillhouse.warehouse.load import ingest_files, run_etl
+from tillhouse.warehouse.load import Delivery, ingest_files, run_etl
 from tillhouse.warehouse.merge import merge_feed
 
 
@@ -39,9 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _etl(arguments: argparse.Namespace) -> None:
-    """Load sales CSV files into a catalog database and a folder of CSV exports."""
-    options = {"rules": _rules(arguments), "strict": arguments.strict, "multi_line": arguments.multi_line}
-    reports = run_etl(_spark(), arguments.input, arguments.database, arguments.csv_dir, **options).reports
+    """Load sales CSV files into a catalog database and, if one is named, a folder of CSV exports."""
+    formats = arguments.file_formats or ()
+    delivery = Delivery(arguments.extra_columns, formats, arguments.gate, arguments.multi_line)
+    settings = (arguments.input, arguments.database, arguments.csv_dir, _rules(arguments), delivery)
+    reports = run_etl(_spark(), *settings, strict=arguments.strict, allow_empty=arguments.allow_empty).reports
     reports["cleaning_audit"].orderBy("step").show(truncate=False)
     reports["row_counts"].orderBy("table_name").show(truncate=False)
     reports["quality_report"].show(truncate=False, vertical=True)
@@ -63,6 +68,21 @@ def _dump(arguments: argparse.Namespace) -> None:
     print(f"Dumped {', '.join(tables)} to {arguments.output_dir}")
 
 
+def _restore(arguments: argparse.Namespace) -> None:
+    """Restore a catalog database from a MySQL script that the dump command has written."""
+    print(f"Restored {', '.join(restore_dump(_spark(), arguments.dump_dir, arguments.database))}")
+
+
+def _kpis(arguments: argparse.Namespace) -> None:
+    """Show the dashboard's measures under one filter setting: in total, and by country, day and product."""
+    spark = _spark()
+    tables = read_tables(spark, CATALOG + arguments.database)
+    with short_lived_stages(spark):
+        page = stage(dashboard_page(tables, arguments.countries, arguments.years, arguments.months))
+        for panel in ("total", "country", "date", "product"):
+            page.filter(page.panel == panel).orderBy(page.revenue.desc(), "label").show(arguments.rows, truncate=False)
+
+
 def _push(arguments: argparse.Namespace) -> None:
     """Copy a catalog database into a relational database, replacing its tables."""
     properties = json.loads(Path(arguments.properties).read_text()) if arguments.properties else {}
@@ -116,7 +136,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder, resuming from its saved progress."""
     spark = _spark()
     warehouse = read_tables(spark, arguments.warehouse) if arguments.warehouse else None
-    writer = live.open_stream(spark, arguments.job, arguments.inbox, arguments.output_dir, warehouse)
+    writer = live.open_stream(spark, arguments.job, arguments.inbox, arguments.output_dir, warehouse, _rules(arguments))
     if arguments.every:
         runner.start(spark, writer.trigger(processingTime=arguments.every)).awaitTermination()
     else:
@@ -125,10 +145,14 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job and show the start of its result."""
-    result = run_job(_spark(), arguments.job, arguments.data_dir, arguments.output_dir, **dict(arguments.set))
-    if arguments.output_dir:
-        result = write_table(result, arguments.output_dir, f"{arguments.job}_result")
-    result.show(truncate=40)
+    spark, options, rules = _spark(), dict(arguments.set), _rules(arguments)
+    if rules != DEFAULT_RULES:
+        options["rules"] = rules
+    with short_lived_stages(spark):
+        result = run_job(spark, arguments.job, arguments.data_dir, arguments.output_dir, **options)
+        if arguments.output_dir:
+            result = write_table(result, arguments.output_dir, f"{arguments.job}_result")
+        result.show(truncate=40)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -148,19 +172,27 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    etl = command("etl", _etl, "input", "database", "csv_dir")
+    etl = command("etl", _etl, "input", "database")
+    etl.add_argument("csv_dir", nargs="?")
+    etl.add_argument("--allow-empty", action="store_true", help="replace the warehouse even if no line is kept")
+    etl.add_argument("--gate", action="store_true", help="try each file by itself, and load only the usable ones")
+    etl.add_argument("--extra-columns", action="store_true", help="admit further columns, which may differ by file")
+    etl.add_argument("--file-formats", nargs="+", help="Spark patterns for sale times; each file gets its best fit")
     etl.add_argument("--strict", action="store_true", help="stop, before any write, if a kept line has a bad date")
     etl.add_argument("--multi-line", action="store_true", help="admit quoted line breaks and further columns")
     command("ingest", _ingest, "input", "data_dir")
     command("dump", _dump, "database", "output_dir")
+    command("restore", _restore, "dump_dir", "database")
+    kpis = command("kpis", _kpis, "database")
+    kpis.add_argument("--countries", nargs="+", default=())
+    kpis.add_argument("--years", nargs="+", type=int, default=())
+    kpis.add_argument("--months", nargs="+", type=int, default=())
+    kpis.add_argument("--rows", type=int, default=20, help="how many rows of each panel to show")
     push = command("push", _push, "database", "url")
     push.add_argument("--properties", help="a JSON file of JDBC properties, such as user and password")
     staged = command("staged-load", _staged_load, "data_dir", "warehouse_dir", "run_id")
     staged.add_argument("--stop-after", choices=resumable.STAGES, default=resumable.PUBLISH)
     merge = command("merge", _merge, "data_dir", "warehouse_dir")
-    for loader in (etl, staged, merge):
-        loader.add_argument("--margin", type=float, default=DEFAULT_RULES.margin, help="the assumed gross margin")
-        loader.add_argument("--timestamp-format", help="a Spark pattern for sale times, such as 'M/d/yyyy H:mm'")
     command("clone", _clone, "data_dir", "warehouse_dir")
     command("repair", _repair, "warehouse_dir")
     command("compact", _compact, "warehouse_dir")
@@ -177,6 +209,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where to keep the result and the tables that the job writes")
     run.add_argument("--set", type=_option, action="append", default=[], help="a job's option, such as margin=0.3")
     command("jobs", _jobs)
+    for ruled in (etl, staged, merge, stream, run):
+        ruled.add_argument("--margin", type=float, default=DEFAULT_RULES.margin, help="the assumed gross margin")
+        ruled.add_argument("--timestamp-format", help="a Spark pattern for sale times, such as 'M/d/yyyy H:mm'")
     return parser
 
 

@@ -21,12 +21,14 @@ MONTHS = (
     "December",
 )
 
+STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 _STANDARD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_invoice_date(text: Column | str = "invoice_date", rules: Rules = DEFAULT_RULES) -> Column:
     """Parse a sale time. Text in another form, or naming a time that doesn't exist, gives null."""
-    if rules.timestamp_format:
+    if rules.timestamp_format not in (None, STANDARD_FORMAT):
         pattern = F.lit(rules.timestamp_format)
         return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
     text = F.col(text) if isinstance(text, str) else text

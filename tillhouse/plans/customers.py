@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers, returns
 from tillhouse.plans import inputs
+from tillhouse.rules import DEFAULT_RULES, Rules
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +37,16 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.revenue_concentration(inputs.dated_sales(spark, data_dir))
 
 
-def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List every customer's sales and returns in time order, with a running balance."""
-    return returns.customer_ledger(inputs.raw_lines(spark, data_dir))
+    return returns.customer_ledger(inputs.raw_lines(spark, data_dir), rules)
 
 
-def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_returns_to_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Link each return to the latest earlier sale of that product to that customer."""
-    return returns.match_returns_to_sales(returns.returned_purchases(inputs.raw_lines(spark, data_dir)))
+    return returns.match_returns_to_sales(returns.returned_purchases(inputs.raw_lines(spark, data_dir), rules))
 
 
-def allocate_returns_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_returns_fifo(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Net returned units against the oldest open purchases, so that no unit is credited twice."""
-    return returns.allocate_returns_fifo(returns.returned_purchases(inputs.raw_lines(spark, data_dir)))
+    return returns.allocate_returns_fifo(returns.returned_purchases(inputs.raw_lines(spark, data_dir), rules))

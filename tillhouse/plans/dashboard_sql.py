@@ -37,6 +37,14 @@ SLICED_KPIS = f"""
      AND (coalesce(len(months), 0) = 0 OR list_contains(months, month))
     GROUP BY choice_id"""
 
+FILTERED_KPIS = f"""
+    WITH chosen AS (
+        FROM {_PLACED_SALES} WHERE country IN ('Norvane Isles', 'Veldoria') AND year = 2022 AND month >= 10)
+    SELECT 'total' AS panel, 'all' AS label, {_MEASURES} FROM chosen
+    UNION ALL SELECT 'country', country, {_MEASURES} FROM chosen GROUP BY country
+    UNION ALL SELECT 'date', date::VARCHAR, {_MEASURES} FROM chosen GROUP BY date
+    UNION ALL SELECT 'product', producto_key::VARCHAR, {_MEASURES} FROM chosen GROUP BY producto_key"""
+
 KPIS_BY_REGION = f"""
     WITH countries AS (
         SELECT country, {_MEASURES}, count(DISTINCT cliente_key) AS customer_count

@@ -1,6 +1,6 @@
 """The results of the export jobs, stated in DuckDB SQL over the tables that they export."""
 
-from tillhouse.schemas import WAREHOUSE
+from tillhouse.schemas import DIMENSIONS, FACT, WAREHOUSE
 
 
 def _control_totals(missing_name: str, empty_is_missing: bool) -> str:
@@ -37,3 +37,6 @@ def _inserts(table: str) -> str:
 WAREHOUSE_CSV_EXPORT = _control_totals("empty_count", empty_is_missing=True)
 WAREHOUSE_DATABASE_LOAD = _control_totals("null_count", empty_is_missing=False)
 WAREHOUSE_SQL_DUMP = " UNION ALL ".join(map(_inserts, WAREHOUSE))
+WAREHOUSE_RESTORE_FROM_DUMP = " UNION ALL BY NAME ".join(
+    f"SELECT '{table}' AS table_name, * FROM {table}" for table in (FACT, *DIMENSIONS)
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.returns import stock_movements
+from tillhouse.rules import Rules
 from tillhouse.schemas import DATES, FACT
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.warehouse import cleaning, star
@@ -18,14 +19,14 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_feed")
 
 
-def cleaned_sales(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
+def cleaned_sales(spark: SparkSession, data_dir: str, rules: Rules, *texts: str) -> DataFrame:
     """The raw lines that the load keeps, cleaned and normalized, with only the named ones of their text fields."""
-    return cleaning.sale_lines(raw_lines(spark, data_dir), texts=texts)
+    return cleaning.sale_lines(raw_lines(spark, data_dir), rules, texts)
 
 
-def movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def movements(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The distinct sales and returns of the raw export."""
-    return stock_movements(cleaning.drop_exact_duplicates(raw_lines(spark, data_dir)))
+    return stock_movements(cleaning.drop_exact_duplicates(raw_lines(spark, data_dir)), rules)
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,35 @@
 """Jobs that take sales files and raw lines to a star schema, whole or one stage at a time."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import inputs
+from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import CUSTOMERS, DATES, DIMENSIONS, FACT, LINE_FIELDS, PRODUCTS, REGIONS, WAREHOUSE
-from tillhouse.scratch import scratch_folder, stage
+from tillhouse.scratch import WorkFolder, short_lived_stages, stage
 from tillhouse.sources import sales_csv
 from tillhouse.sources.catalog import open_database
 from tillhouse.sources.tables import output_folder, read_table, write_table
-from tillhouse.warehouse import cleaning, enrichment, quality, resumable, star
+from tillhouse.warehouse import cleaning, enrichment, gate, quality, resumable, star
 from tillhouse.warehouse.load import ingest_files, load_warehouse, run_etl
 from tillhouse.warehouse.releases import read_published
 
 
 def etl_csv_to_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the whole load on the archived sales files, and return the written fact lines with their attributes."""
     csv_dir = f"{output_folder(spark, output_dir)}/csv"
-    database = open_database(spark, database, output_dir)
-    load = run_etl(spark, _restored_files(spark, data_dir), database, csv_dir, strict=strict)
+    target = open_database(spark, database, output_dir)
+    with _restored_files(spark, data_dir) as folder:
+        load = run_etl(spark, folder, target, csv_dir, rules, strict=strict, allow_empty=not database)
     return star.with_attributes(load.tables[FACT], load.tables, DIMENSIONS).select(
         *WAREHOUSE[FACT], "stock_code", "description", "customer_id", "customer_country", "date", "country"
     )
@@ -27,7 +37,8 @@ def etl_csv_to_warehouse(
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the archived sales files into a raw table, numbered in file order, and quarantine the other lines."""
-    return ingest_files(spark, _restored_files(spark, data_dir), output_folder(spark, output_dir))["invoice_lines"]
+    with _restored_files(spark, data_dir) as folder:
+        return ingest_files(spark, folder, output_folder(spark, output_dir))["invoice_lines"]
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,24 +48,47 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(sales_csv.failed_lines(checked), output_dir, "csv_quarantine")
 
 
+def csv_delivery_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Try each archived sales file against the whole load, and write what would become of it."""
+    with _restored_files(spark, data_dir) as folder:
+        checked = sales_csv.check_files(spark, folder)
+        lines, files = sales_csv.accepted_lines(checked).drop("line_no"), sales_csv.file_report(checked)
+        return write_table(gate.file_verdicts(lines, files, rules), output_dir, "csv_verdicts")
+
+
 def build_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replace the five warehouse tables from raw lines, and return the fact lines with their source position."""
-    return load_warehouse(inputs.raw_lines(spark, data_dir), open_database(spark, database, output_dir)).traced_fact
+    raw, target = inputs.raw_lines(spark, data_dir), open_database(spark, database, output_dir)
+    return load_warehouse(raw, target, rules, allow_empty=not database, trace=True).traced_fact
 
 
-def etl_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def etl_resume_after_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the staged load with a stop after cleaning and one between tables, and measure what it publishes."""
     warehouse_dir = f"{output_folder(spark, output_dir)}/warehouse"
     for stop_after in (resumable.CLEAN, CUSTOMERS, resumable.PUBLISH):
-        resumable.run_staged_load(inputs.raw_lines(spark, data_dir), warehouse_dir, "initial", stop_after=stop_after)
+        resumable.run_staged_load(inputs.raw_lines(spark, data_dir), warehouse_dir, "initial", rules, stop_after)
     return quality.table_summaries(read_published(spark, warehouse_dir))
 
 
-def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def clean_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """Clean the raw lines. Those with a bad date are quarantined or, with ``strict``, fail the job."""
-    screened = cleaning.screen(cleaning.plain_sales(inputs.raw_lines(spark, data_dir)))
+    screened = cleaning.screen(cleaning.plain_sales(inputs.raw_lines(spark, data_dir), rules), rules)
     if strict:
         cleaning.require_good_dates(screened)
     write_table(cleaning.bad_date_lines(screened), output_dir, "bad_dates")
@@ -66,45 +100,48 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_exact_duplicates(inputs.raw_lines(spark, data_dir))
 
 
-def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_lines(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Normalize the text of all raw lines, and drop those with an internal stock code."""
-    return cleaning.normalize(inputs.raw_lines(spark, data_dir))
+    return cleaning.normalize(inputs.raw_lines(spark, data_dir), rules)
 
 
-def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_lines(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every cleaned sale line its money columns, its invoice's total and its calendar attributes."""
     money = ("revenue", "cogs", "gross_profit", "gross_margin_pct", "ticket_value")
     calendar = ("date", "year", "month", "quarter", "week", "day_of_week")
-    enriched = enrichment.enrich(inputs.cleaned_sales(spark, data_dir, "invoice_id"))
+    enriched = enrichment.enrich(inputs.cleaned_sales(spark, data_dir, rules, "invoice_id"), rules)
     return enriched.select("src_order", "invoice_id", *money, *calendar)
 
 
-def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_totals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Total the cleaned sale lines of each invoice."""
-    return enrichment.invoice_totals(enrichment.with_money(inputs.cleaned_sales(spark, data_dir, "invoice_id")))
+    return enrichment.invoice_totals(enrichment.with_money(inputs.cleaned_sales(spark, data_dir, rules, "invoice_id")))
 
 
-def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dimension(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List each stock code with its first description, keyed in order of first sale."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, "stock_code", "description"), PRODUCTS)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, rules, "stock_code", "description"), PRODUCTS)
 
 
-def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_dimension(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List each customer with their first country, keyed in order of first sale."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, "customer_id", "country"), CUSTOMERS)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, rules, "customer_id", "country"), CUSTOMERS)
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dimension(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List each day that has a sale with its calendar attributes, keyed in date order."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir), DATES)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, rules), DATES)
 
 
-def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_dimension(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List each country of sale, keyed in order of first sale."""
-    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, "country"), REGIONS)
+    return star.build_dimension(inputs.cleaned_sales(spark, data_dir, rules, "country"), REGIONS)
 
 
-def _restored_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "sales-files")
-    sales_csv.restore_files(read_table(spark, data_dir, "invoice_csv"), folder)
-    return folder
+@contextmanager
+def _restored_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder of the archived files. It goes when the block ends, with all that was staged in the block."""
+    with short_lived_stages(spark):
+        folder = WorkFolder(spark, "sales-files").path
+        sales_csv.restore_files(read_table(spark, data_dir, "invoice_csv"), folder)
+        yield folder

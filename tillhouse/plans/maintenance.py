@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.profile import require_same_rows
 from tillhouse.plans import inputs
-from tillhouse.schemas import DATES, FACT, PRODUCTS
+from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.schemas import CUSTOMERS, DATES, FACT, PRODUCTS
+from tillhouse.scratch import short_lived_stages
 from tillhouse.sources.tables import output_folder, read_table, read_tables, write_table
-from tillhouse.warehouse import history, merge, star, upkeep
+from tillhouse.warehouse import costs, erasure, history, merge, star, upkeep
 from tillhouse.warehouse.quality import require_unique_keys
 from tillhouse.warehouse.releases import clone_warehouse, read_published
 
 
-def warehouse_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_incremental_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Merge the feed's new and corrected invoices into a copy of the warehouse, and return its fact table."""
     warehouse_dir = _writable_copy(spark, data_dir, output_dir)
-    merge.merge_feed(inputs.feed(spark, data_dir), warehouse_dir)
+    merge.merge_feed(inputs.feed(spark, data_dir), warehouse_dir, rules)
     return read_published(spark, warehouse_dir)[FACT]
 
 
@@ -31,28 +36,38 @@ def warehouse_compaction(spark: SparkSession, data_dir: str, output_dir: str | N
     return read_published(spark, warehouse_dir)[FACT]
 
 
-def resent_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_invoice_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List what a merge would change in the invoices that the feed sends again."""
-    return merge.resent_invoice_changes(inputs.feed(spark, data_dir), read_tables(spark, data_dir, [FACT, PRODUCTS]))
+    tables = read_tables(spark, data_dir, [FACT, PRODUCTS])
+    return merge.resent_invoice_changes(inputs.feed(spark, data_dir), tables, rules)
 
 
-def product_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_dimension_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add the feed's new products to a copy of the product dimension, and fill in placeholder descriptions."""
-    upserted = merge.upsert_products(inputs.feed(spark, data_dir), read_table(spark, data_dir, PRODUCTS))
-    require_unique_keys({PRODUCTS: write_table(upserted.drop("action"), output_dir, PRODUCTS)})
+    stored = read_table(spark, data_dir, PRODUCTS)
+    upserted = merge.upsert_products(inputs.feed(spark, data_dir), stored, rules)
+    written = write_table(upserted.drop("action"), output_dir, PRODUCTS)
+    require_unique_keys({PRODUCTS: written})
+    require_same_rows(*({PRODUCTS: table.filter("stock_code IS NULL")} for table in (stored, written)))
     return upserted
 
 
-def customer_country_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_country_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write each customer's country as a history of dated versions."""
-    versions = history.customer_country_history(inputs.raw_lines(spark, data_dir))
+    versions = history.customer_country_history(inputs.raw_lines(spark, data_dir), rules)
     return write_table(versions, output_dir, "customer_country_history")
 
 
-def restate_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restate_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Load the feed month by month into a daily revenue table that records how late lines restate days."""
     folder = f"{output_folder(spark, output_dir)}/daily_revenue"
-    return history.restate_daily_revenue(inputs.feed(spark, data_dir), folder)
+    return history.restate_daily_revenue(inputs.feed(spark, data_dir), folder, rules)
 
 
 def restate_margin(
@@ -64,6 +79,26 @@ def restate_margin(
     return history.margin_effect(fact, restated, read_table(spark, data_dir, DATES))
 
 
+def actual_cost_margins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a fact table whose cost and profit follow the unit cost valid on each sale's date."""
+    tables = read_tables(spark, data_dir, [FACT, PRODUCTS, DATES])
+    entries = read_table(spark, data_dir, "product_costs")
+    write_table(costs.screen_costs(entries).filter("reason IS NOT NULL"), output_dir, "cost_quarantine")
+    with short_lived_stages(spark):
+        restated = write_table(costs.with_actual_costs(tables, entries), output_dir, f"{FACT}_restated")
+    write_table(costs.cost_effect(tables[FACT], restated, tables[DATES]), output_dir, "cost_report")
+    return restated
+
+
+def erase_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish and export a copy of the warehouse without the customers who asked, and return its fact lines."""
+    folder = output_folder(spark, output_dir)
+    warehouse_dir, requests = f"{folder}/erased_warehouse", read_table(spark, data_dir, "erasure_requests")
+    write_table(erasure.erase_customers(read_tables(spark, data_dir), requests, warehouse_dir), folder, "receipts")
+    tables = read_published(spark, warehouse_dir)
+    return star.with_attributes(tables[FACT], tables, [CUSTOMERS])
+
+
 def _writable_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     warehouse_dir = f"{output_folder(spark, output_dir)}/maintained_warehouse"
     clone_warehouse(spark, data_dir, warehouse_dir)

@@ -1,6 +1,6 @@
 """The results of the maintenance jobs, stated in DuckDB SQL."""
 
-from tillhouse.plans.inputs_sql import ALL_LINES, DELIVERED_FEED, DISTINCT_FEED, MONEY_COLUMNS, exact, money
+from tillhouse.plans.inputs_sql import ALL_LINES, DELIVERED_FEED, DISTINCT_FEED, MONEY_COLUMNS, exact, money, strip
 
 
 def _extended(dimension: str, key: str, stored_member: str, member: str, order: str) -> str:
@@ -107,3 +107,33 @@ WAREHOUSE_REPAIR = f"""
     LEFT JOIN dim_region region USING (region_key)"""
 
 WAREHOUSE_COMPACTION = "SELECT * FROM fact_ventas"
+
+ACTUAL_COST_MARGINS = f"""
+    WITH usable AS (
+        SELECT cost_id, upper({strip("stock_code")}) AS code, valid_from, unit_cost FROM product_costs
+        WHERE valid_from IS NOT NULL AND isfinite(unit_cost) AND unit_cost > 0 AND code <> ''
+        QUALIFY cost_id = max(cost_id) OVER (PARTITION BY code, valid_from)),
+    sales AS (FROM fact_ventas LEFT JOIN dim_producto USING (producto_key) LEFT JOIN dim_fecha USING (fecha_key)),
+    costed AS (
+        SELECT *, revenue - quantity * unit_cost AS profit
+        FROM sales ASOF LEFT JOIN usable ON stock_code = code AND date >= valid_from)
+    SELECT invoice_id, producto_key, cliente_key, fecha_key, region_key, quantity, unit_price, revenue,
+           coalesce(quantity * unit_cost, cogs) AS cogs, coalesce(profit, gross_profit) AS gross_profit,
+           if(cost_id IS NULL, gross_margin_pct, profit / nullif(revenue, 0)) AS gross_margin_pct,
+           ticket_value, cost_id, unit_cost
+    FROM costed"""
+
+ERASE_CUSTOMERS = f"""
+    WITH members AS (
+        SELECT *, customer_id NOT IN ('', 'ERASED')
+                  AND customer_id IN (SELECT {strip("customer_id")} FROM erasure_requests) AS is_named
+        FROM dim_cliente),
+    shared AS (
+        SELECT coalesce(min(cliente_key) FILTER (customer_id = 'ERASED'),
+                        greatest(max(cliente_key), (SELECT max(cliente_key) FROM fact_ventas)) + 1)
+        FROM dim_cliente)
+    SELECT fact_ventas.* REPLACE (if(is_named, (FROM shared), cliente_key) AS cliente_key),
+           if(is_named, 'ERASED', customer_id) AS customer_id,
+           if(is_named, (SELECT country FROM dim_cliente WHERE cliente_key = (FROM shared)), country)
+               AS customer_country
+    FROM fact_ventas LEFT JOIN members USING (cliente_key)"""

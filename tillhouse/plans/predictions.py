@@ -7,6 +7,7 @@ from tillhouse.functions.calendar import calendar_date, parse_invoice_date
 from tillhouse.models import anomalies, categories, customer_outlook, forecast, recommendations, segments
 from tillhouse.models.return_risk import predict_returns, return_report
 from tillhouse.plans import inputs
+from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.tables import read_table, write_table
 
@@ -25,9 +26,11 @@ def churn_prediction(spark: SparkSession, data_dir: str, output_dir: str | None
     return predictions
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Predict each customer's revenue and profit over the next 180 days, and test it on the latest period."""
-    predictions = customer_outlook.predict_value(inputs.dated_sales(spark, data_dir))
+    predictions = customer_outlook.predict_value(inputs.dated_sales(spark, data_dir), rules=rules)
     write_table(customer_outlook.value_report(predictions), output_dir, "customer_value_report")
     return predictions
 
@@ -55,18 +58,21 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str
     return forecasts
 
 
-def return_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def return_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Predict which sale lines will be followed by a return within 30 days, and test it on a later period."""
     known = inputs.raw_lines(spark, data_dir).dropna(subset=["customer_id", "stock_code"]).filter("quantity != 0")
-    last_date = known.agg(calendar_date(F.max(parse_invoice_date()))).scalar()
-    predictions = write_table(predict_returns(inputs.movements(spark, data_dir), last_date), output_dir, "return_risk")
+    last_date = known.agg(calendar_date(F.max(parse_invoice_date(rules=rules)))).scalar()
+    movements = inputs.movements(spark, data_dir, rules)
+    predictions = write_table(predict_returns(movements, last_date), output_dir, "return_risk")
     write_table(return_report(predictions), output_dir, "return_risk_report")
     return predictions
 
 
-def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_anomaly_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score invoices by how unusual their size, prices and products are for their customer."""
-    return anomalies.score_invoices(inputs.raw_lines(spark, data_dir))
+    return anomalies.score_invoices(inputs.raw_lines(spark, data_dir), rules)
 
 
 def product_categories_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

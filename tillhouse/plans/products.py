@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, products, returns
 from tillhouse.plans import inputs
+from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.tables import read_table
 
 
-def net_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_by_product(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each product's revenue after returns, and its return rate."""
-    return returns.net_revenue_by_product(inputs.raw_lines(spark, data_dir))
+    return returns.net_revenue_by_product(inputs.raw_lines(spark, data_dir), rules)
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_history(inputs.dated_sales(spark, data_dir))
 
 
-def promotion_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_effects(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find each product's temporary price cuts, and tell whether the extra units paid for the discount."""
-    return products.promotion_effects(inputs.dated_sales(spark, data_dir))
+    return products.promotion_effects(inputs.dated_sales(spark, data_dir), rules)
 
 
 def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,9 @@ def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_gaps(inputs.dated_sales(spark, data_dir))
 
 
-def product_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_outliers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Apply the outlier rule per product, to find mistyped prices without dropping expensive products."""
-    return products.price_outliers(inputs.raw_lines(spark, data_dir))
+    return products.price_outliers(inputs.raw_lines(spark, data_dir), rules)
 
 
 def product_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import audits, catalogue, invoices
 from tillhouse.operators.profile import column_profile
 from tillhouse.plans import inputs
+from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.tables import read_tables, write_table
 from tillhouse.warehouse import cleaning, outliers, quality
 
@@ -14,56 +15,60 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(inputs.raw_lines(spark, data_dir).drop("src_order"))
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cleaning_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Account for every raw line with an audit table of what each cleaning rule drops and leaves."""
-    verdicts = cleaning.verdicts(inputs.raw_lines(spark, data_dir))
+    verdicts = cleaning.verdicts(inputs.raw_lines(spark, data_dir), rules)
     return write_table(cleaning.cleaning_audit(verdicts), output_dir, "cleaning_audit")
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Reconcile each month's raw amounts with the warehouse's revenue, cleaning rule by cleaning rule."""
-    return audits.revenue_reconciliation(cleaning.verdicts(inputs.raw_lines(spark, data_dir)))
+    return audits.revenue_reconciliation(cleaning.verdicts(inputs.raw_lines(spark, data_dir), rules))
 
 
-def raw_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_monthly_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measure how the raw lines' mix shifts from month to month, to catch a change in the source early."""
-    return audits.monthly_drift(inputs.raw_lines(spark, data_dir))
+    return audits.monthly_drift(inputs.raw_lines(spark, data_dir), rules)
 
 
-def split_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_customer_ids(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find customers whom the warehouse counts twice, because their number is written in several ways."""
-    return audits.split_customer_ids(inputs.cleaned_sales(spark, data_dir, "customer_id"))
+    return audits.split_customer_ids(inputs.cleaned_sales(spark, data_dir, rules, "customer_id"))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Quarantine every raw line that the load discards, with the first rule that it fails."""
     raw = inputs.raw_lines(spark, data_dir)
-    return write_table(cleaning.rejected_lines(raw, cleaning.screen(raw)), output_dir, "rejected_lines")
+    return write_table(cleaning.rejected_lines(raw, cleaning.screen(raw, rules)), output_dir, "rejected_lines")
 
 
-def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_fences(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the exact quartiles and fences of quantity and then price, with the lines above each."""
-    return outliers.fence_report(_distinct_sales(spark, data_dir))
+    return outliers.fence_report(_distinct_sales(spark, data_dir, rules), rules)
 
 
-def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_fences(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate the outlier fences from summaries of bounded size."""
-    return outliers.approximate_fence_report(_distinct_sales(spark, data_dir))
+    return outliers.approximate_fence_report(_distinct_sales(spark, data_dir, rules), rules)
 
 
-def repeated_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_outlier_trimming(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Repeat the outlier rule until it drops nothing, to show how far one pass is from a stable result."""
-    return outliers.trim_until_stable(_distinct_sales(spark, data_dir))
+    return outliers.trim_until_stable(_distinct_sales(spark, data_dir, rules), rules)
 
 
-def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_headers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Roll raw lines up to invoices, and flag those whose lines disagree."""
-    return invoices.invoice_headers(inputs.raw_lines(spark, data_dir))
+    return invoices.invoice_headers(inputs.raw_lines(spark, data_dir), rules)
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_invoices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find invoices that were submitted again under another number within half an hour."""
-    return invoices.duplicate_invoices(inputs.raw_lines(spark, data_dir))
+    return invoices.duplicate_invoices(inputs.raw_lines(spark, data_dir), rules)
 
 
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +76,9 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     return catalogue.near_duplicate_descriptions(inputs.raw_lines(spark, data_dir))
 
 
-def recoded_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def recoded_product_groups(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group stock codes that shared descriptions link, to find products sold under several codes."""
-    return catalogue.recoded_product_groups(inputs.raw_lines(spark, data_dir))
+    return catalogue.recoded_product_groups(inputs.raw_lines(spark, data_dir), rules)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +98,5 @@ def warehouse_integrity_check(spark: SparkSession, data_dir: str, output_dir: st
     return quality.integrity_report(tables, findings)
 
 
-def _distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.drop_exact_duplicates(cleaning.plain_sales(inputs.raw_lines(spark, data_dir)))
+def _distinct_sales(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return cleaning.drop_exact_duplicates(cleaning.plain_sales(inputs.raw_lines(spark, data_dir), rules))

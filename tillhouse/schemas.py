@@ -71,6 +71,8 @@ TABLES = {
         "years": "array<int>",
         "months": "array<int>",
     },
+    "product_costs": {"cost_id": "bigint", "stock_code": "string", "valid_from": "date", "unit_cost": "double"},
+    "erasure_requests": {"request_id": "bigint", "customer_id": "string", "requested_at": "timestamp_ntz"},
     **WAREHOUSE,
 }
 

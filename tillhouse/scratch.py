@@ -45,14 +45,14 @@ def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and remove everything that it has staged on the way."""
-    path = _stage_path(spark, "result")
+    folder = WorkFolder(spark, "result")
     with short_lived_stages(spark):
-        return _write_and_read(compute(), path, spark)
+        return folder.store(compute())
 
 
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged within a block when the block ends, as a job that runs for weeks must."""
+    """Remove what is staged within a block when the block ends, so that finished work leaves nothing."""
     folder = scratch_folder(spark, "block")
     token = _short_lived_folder.set(folder)
     try:
@@ -86,6 +86,10 @@ class WorkFolder:
         """Where the folder is."""
         return self._path
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Stage ``df`` in the folder."""
+        return _write_and_read(df, self._path, self._spark)
+
     def release(self) -> None:
         """Remove the folder."""
         _remove(self._spark, self._path)
@@ -100,7 +104,7 @@ class Relay:
     def stage(self, df: DataFrame) -> DataFrame:
         """Stage the next state. The DataFrame that the previous call returned can no longer be read."""
         previous, self._folder = self._folder, WorkFolder(df.sparkSession, "state")
-        staged = _write_and_read(df, self._folder.path, df.sparkSession)
+        staged = self._folder.store(df)
         if previous:
             previous.release()
         return staged

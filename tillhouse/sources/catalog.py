@@ -6,10 +6,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import WAREHOUSE, Tables, ddl
+from tillhouse.operators.frames import quoted
+from tillhouse.schemas import FACT, WAREHOUSE, Tables, ddl
 from tillhouse.session import in_parallel
 from tillhouse.sources import files
-from tillhouse.sources.tables import CATALOG, output_folder, table_paths
+from tillhouse.sources.tables import CATALOG, output_folder, read_parts, table_paths
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +28,36 @@ def open_database(spark: SparkSession, database: str | None = None, folder: str
 
 def save_table(database: str, name: str, df: DataFrame) -> DataFrame:
     """Replace a catalog table, and return it as written."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-    logger.info("Replaced %s.%s", database, name)
-    return df.sparkSession.table(f"{database}.{name}")
+    table = f"{database}.{quoted(name)}"
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+class Replacement:
+    """New versions of several tables. They are written beside the old ones, which stay as they are until ``swap``."""
+
+    def __init__(self, spark: SparkSession, database: str) -> None:
+        self._spark = spark
+        self._database = open_database(spark, database)
+        self._names: list[str] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table's next version, and return it as written."""
+        self._names.append(name)
+        return save_table(self._database, f"_next_{name}", df)
+
+    def swap(self) -> dict[str, DataFrame]:
+        """Put the new versions in place, by renaming alone, and return them.
+
+        The fact table is the first to go and the last to come, so it never stands beside other dimensions than its own.
+        """
+        tables = {name: f"{self._database}.{quoted(name)}" for name in sorted(self._names, key=FACT.__eq__)}
+        for table in reversed(tables.values()):
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        for name, table in tables.items():
+            self._spark.sql(f"ALTER TABLE {self._database}.{quoted(f'_next_{name}')} RENAME TO {table}")
+        logger.info("Replaced %s in %s", ", ".join(tables), self._database)
+        return {name: self._spark.table(table) for name, table in tables.items()}
 
 
 def as_database(spark: SparkSession, data_dir: str) -> str:
@@ -45,14 +73,15 @@ def as_database(spark: SparkSession, data_dir: str) -> str:
         if len(paths) == 1:
             spark.catalog.createTable(f"{database}.{name}", files.qualify(spark, paths[0]), "parquet", schema)
         else:
-            save_table(database, name, spark.read.schema(schema).parquet(*paths))
+            save_table(database, name, read_parts(spark.read.schema(schema), paths))
     return database
 
 
 def write_warehouse(spark: SparkSession, tables: Tables, database: str) -> dict[str, DataFrame]:
-    """Replace one catalog table per DataFrame, and return them as written."""
-    open_database(spark, database)
-    return in_parallel(spark, lambda name: save_table(database, name, tables[name]), tables)
+    """Replace one catalog table per DataFrame, once all have been written, and return them."""
+    replacement = Replacement(spark, database)
+    in_parallel(spark, lambda name: replacement.write(name, tables[name]), tables)
+    return replacement.swap()
 
 
 def read_warehouse(spark: SparkSession, database: str) -> dict[str, DataFrame]:

@@ -1,5 +1,7 @@
 """CSV copies of tables for dashboard and spreadsheet tools, one folder of files per table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,11 +31,16 @@ def write_csv(spark: SparkSession, tables: Tables, csv_dir: str) -> None:
         marked = tables[name].toDF(BYTE_ORDER_MARK + first, *others)
         marked.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(f"{csv_dir}/{name}")
 
-    for name in tables:
-        files.require_replaceable(spark, f"{csv_dir}/{name}")
+    require_replaceable(spark, tables, csv_dir)
     in_parallel(spark, export, tables)
 
 
+def require_replaceable(spark: SparkSession, names: Iterable[str], csv_dir: str) -> None:
+    """Fail if the subfolder of one of the tables holds anything but an earlier export."""
+    for name in names:
+        files.require_replaceable(spark, f"{csv_dir}/{name}")
+
+
 def read_csv(spark: SparkSession, csv_dir: str, name: str, schema: StructType | str) -> DataFrame:
     """Read an exported table back. A record that doesn't fit the schema is an error."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(f"{csv_dir}/{name}")

@@ -8,6 +8,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc")
+# Names with a leading underscore that writers make for themselves, and those of partitions, which are read.
+_NOT_DATA_OR_READ = re.compile(r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(started|committed)_.*|.*=.*")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,6 +32,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def skipped_by_readers(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at or below ``path`` that Spark passes over because their names start with an underscore.
+
+    Writers' own markers aren't listed. The JVM goes through the listing, and hands over only the matches.
+    """
+    file_system, level = resolve(spark, path)
+    skipped = [path] if level.getName().startswith("_") and file_system.isFile(level) else []
+    while len(file_system.globStatus(level.suffix("/*")) or []):
+        skipped += [status.getPath().toString() for status in file_system.globStatus(level.suffix("/_*")) or []]
+        level = level.suffix("/[^_.]*")
+    return [found for found in skipped if not _NOT_DATA_OR_READ.fullmatch(posixpath.basename(found))]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, hadoop_path = resolve(spark, path)

@@ -7,19 +7,26 @@ The same lines may be kept in an archive table of ``file_name``, ``line_no`` and
 ``restore_files`` turns back into files.
 """
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.errors import DataQualityError
 from tillhouse.functions import csv_fields
+from tillhouse.functions.calendar import parse_invoice_date
 from tillhouse.functions.lines import first_that_holds
 from tillhouse.functions.text import lower_case, strip
-from tillhouse.operators.frames import quoted
+from tillhouse.operators.frames import quoted, small_table, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Ordered, running_sum, with_source_order
+from tillhouse.rules import Rules
 from tillhouse.schemas import LINE_FIELDS
 from tillhouse.scratch import stage
+from tillhouse.sources import files
+from tillhouse.sources.csv_export import BYTE_ORDER_MARK
 
 # The header of each field, trimmed and lower-cased. A sales file has exactly these, in any order.
 HEADERS = {
@@ -65,12 +72,19 @@ def read_multi_line_csv(spark: SparkSession, path: str) -> DataFrame:
     return with_source_order(records.select(*map(typed, headers)))
 
 
-def check_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read, check and number all lines of the files under ``path``."""
-    return check_scan(scan_files(spark.read, path))
+def check_files(spark: SparkSession, path: str, extra_columns: bool = False) -> DataFrame:
+    """Read, check and number all lines of the files under ``path``.
+
+    Spark reads no file whose name starts with an underscore. Such a file gets one failed line, for ``hidden_name``.
+    """
+    checked = check_scan(scan_files(spark.read, path), paths=[path], extra_columns=extra_columns)
+    skipped = files.skipped_by_readers(spark, path)
+    hidden = [(found.rpartition("/")[2], False, False, "hidden_name", found) for found in skipped]
+    schema = "file_name string, is_header boolean, header_ok boolean, reason string, line_text string"
+    return union_all([checked, small_table(spark, hidden, schema)]) if hidden else checked
 
 
-def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """The undecoded lines of all files under ``path``, with the file and block that each comes from."""
     return reader.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
@@ -79,18 +93,26 @@ def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def check_scan(scanned: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
+def check_scan(
+    scanned: DataFrame, max_broadcast_files: int = 200_000, paths: list[str] | None = None, extra_columns: bool = False
+) -> DataFrame:
     """Parse and number freshly scanned lines.
 
     Every line keeps its row, with ``file_name``, ``line_no``, ``is_header`` and its file's ``header_ok``. An
     accepted line has the eight typed fields and a ``src_order`` that runs from 1 without gaps; any other has
     its ``line_text`` and the first ``reason`` why it can't be loaded.
 
+    With ``extra_columns``, a header may name further columns. A line's values in them, other than missing ones, are
+    kept by name in the one text ``extras``. Without the ``paths`` that were scanned, as in a stream's bounded batch,
+    the files are listed from the scan.
+
     Lines get serial numbers within their block as they are read, so only the blocks need sorting. The lines
     are shuffled only if there are too many files to send all their headers to every executor.
     """
     numbered = scanned.withColumn("serial", F.monotonically_increasing_id())
-    layouts = _layouts(_file_headers(scanned))
+    if paths is None:
+        paths = [files.literal_path(unquote(row.path)) for row in scanned.select("path").distinct().collect()]
+    layouts = _layouts(_file_headers(scanned, paths), extra_columns)
     if layouts.count() <= max_broadcast_files:
         parsed = _parse(numbered, F.broadcast(layouts), "path")
     else:
@@ -105,6 +127,7 @@ def check_scan(scanned: DataFrame, max_broadcast_files: int = 200_000) -> DataFr
         (line_no == 1).alias("is_header"),
         *_VERDICT,
         *LINE_FIELDS,
+        *["extras"] * extra_columns,
     )
 
 
@@ -132,19 +155,29 @@ def file_report(checked: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
+def with_file_times(lines: DataFrame, timestamp_formats: Sequence[str]) -> DataFrame:
+    """Add ``invoice_time``, read in whichever format reads most lines of the line's file; the first, on a tie."""
+    times = [parse_invoice_date(rules=Rules(timestamp_format=pattern)) for pattern in timestamp_formats]
+    readable = F.array(*map(F.count, times))
+    choices = lines.groupBy("file_name").agg(F.array_position(readable, F.array_max(readable)).alias("format_no"))
+    time = F.coalesce(*(F.when(F.col("format_no") == number, time) for number, time in enumerate(times, start=1)))
+    return lookup(lines, stage(choices), ["file_name"]).withColumn("invoice_time", time).drop("format_no")
+
+
+def restore_files(archive: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
     """Write archived lines back to files, byte for byte, adding them to ``folder``.
 
     Each file becomes a subfolder ``file_name=...`` of numbered parts, so that many tasks can write a large
-    one. The readers in this module take such a subfolder for one file.
+    one. The readers in this module take such a subfolder for one file. ``subfolders`` may name further columns
+    by which to group the files.
     """
     (
-        archive.select(F.url_encode("file_name").alias("file_name"), "line_no", "line_bytes")
-        .repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.col("line_bytes").cast("string"))
+        archive.select(F.url_encode("file_name").alias("file_name"), "line_no", "line_bytes", *subfolders)
+        .repartitionByRange(*subfolders, "file_name", "line_no")
+        .sortWithinPartitions(*subfolders, "file_name", "line_no")
+        .select(*subfolders, "file_name", F.col("line_bytes").cast("string"))
         .write.mode("append")
-        .partitionBy("file_name")
+        .partitionBy(*subfolders, "file_name")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
@@ -173,42 +206,70 @@ def _parse(lines: DataFrame, layouts: DataFrame, file: str) -> DataFrame:
         "bad_header": ~F.col("header_ok"),
         "empty_line": F.col("line_text") == "",
         "open_quote": F.isnull("fields"),
-        "field_count": F.size("fields") != len(HEADERS),
+        "field_count": F.size("fields") != F.col("width"),
         "bad_quantity": F.isnotnull("quantity_text") & F.isnull("quantity"),
         "bad_price": F.isnotnull("price_text") & F.isnull("unit_price"),
     }
+    if "extra_places" in layouts.columns:
+        values = F.transform_values("extra_places", lambda _, place: csv_fields.null_if_missing(F.get("fields", place)))
+        typed = typed.withColumn("extras", F.to_json(F.map_filter(values, lambda _, value: value.isNotNull())))
     return (
         typed.withColumn("reason", first_that_holds(faults))
         .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        .drop("fields", "quantity_text", "price_text")
+        .drop("fields", "quantity_text", "price_text", "width", "extra_places")
     )
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """Replace each ``header`` with ``header_ok`` and, under each field's name, its place on a line."""
+def _layouts(headers: DataFrame, extra_columns: bool = False) -> DataFrame:
+    """Replace each ``header`` with ``header_ok``, its ``width`` and, under each field's name, that field's place."""
+
+    def place(header: Column | str) -> Column:
+        return F.array_position("names", header).cast("int") - 1
+
     names = F.transform(csv_fields.split_fields(F.col("header")), lambda name: lower_case(strip(name)))
-    places = {name: F.array_position("names", header).cast("int") - 1 for name, header in HEADERS.items()}
-    header_ok = F.array_sort("names").eqNullSafe(F.lit(sorted(HEADERS.values())))
-    layouts = headers.withColumn("names", names).withColumns({"header_ok": header_ok, **places})
-    return stage(layouts.drop("header", "names"))
+    known = F.lit(list(HEADERS.values()))
+    extras = F.array_sort(F.array_except("names", known)) if extra_columns else F.array()
+    columns = {
+        "header_ok": F.coalesce(F.array_sort("names") == F.array_sort(F.concat(known, extras)), F.lit(False)),
+        "width": F.size("names"),
+        **{name: place(header) for name, header in HEADERS.items()},
+    }
+    if extra_columns:
+        columns["extra_places"] = F.map_from_arrays(extras, F.transform(extras, place))
+    return stage(headers.withColumn("names", names).withColumns(columns).drop("header", "names"))
 
 
 def _first_lines(lines: DataFrame, file: str, order: str) -> DataFrame:
     """Each file's lowest ``order``, and that line's text as ``header``, or null if it plainly isn't one.
 
     Picking a text by its order takes a sort, so all lines that can't be a header are first merged into one row.
+    They aren't even decoded.
     """
-    text = F.decode("line_bytes", ENCODING)
-    header = F.when(lower_case(text).contains(HEADERS["invoice_date"]), text).alias("header")
+    may_be_header = F.lower(F.col("line_bytes").cast("string")).contains(HEADERS["stock_code"])
+    header = F.when(may_be_header, F.decode("line_bytes", ENCODING)).alias("header")
     candidates = lines.groupBy(file, header).agg(F.min(order).alias(order))
     return candidates.groupBy(file).agg(F.min_by("header", order).alias("header"), F.min(order).alias(order))
 
 
-def _file_headers(scanned: DataFrame) -> DataFrame:
+def _file_headers(scanned: DataFrame, paths: list[str]) -> DataFrame:
     """The ``header`` that applies to each ``path``. All parts of a restored file have that of its first."""
     first_blocks = scanned.filter(F.col("block") == 0).withColumn("serial", F.monotonically_increasing_id())
-    parts = _first_lines(first_blocks, "path", "serial").withColumns(_file_identity(F.col("path")))
-    return parts.select("path", F.first("header").over(Window.partitionBy("file").orderBy("part")).alias("header"))
+    location = F.replace("path", F.lit(":///"), F.lit(":/"))
+    marked = _marked_files(scanned.sparkSession, paths).select(location.alias("marked_path"))
+    firsts = _first_lines(first_blocks, "path", "serial").join(marked, location == F.col("marked_path"), "left")
+    parts = firsts.withColumns(_file_identity(F.col("path")))
+    header = F.first(F.when(F.isnull("marked_path"), F.col("header"))).over(Window.partitionBy("file").orderBy("part"))
+    return parts.select("path", header.alias("header"))
+
+
+def _marked_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path`` of the files that start with a UTF-8 byte order mark, and so aren't Latin-1.
+
+    Hadoop's line reader drops the mark silently. Told that the mark ends lines, it finds an empty first line in just
+    these files. It skips the long lines of all others without keeping them.
+    """
+    reader = spark.read.options(lineSep=BYTE_ORDER_MARK, **{"mapreduce.input.linerecordreader.line.maxlength": 4})
+    return scan_files(reader, paths).filter("block = 0 AND length(line_bytes) = 0").select("path").distinct()
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:

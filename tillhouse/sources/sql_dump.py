@@ -4,6 +4,8 @@ The script is a folder of UTF-8 files to be run in name order. The schema file c
 inserts are written by the executors, and may also be run side by side.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from tillhouse.sources import files
 SCHEMA_FILE = "00-schema.sql"
 BANNER = "-- Sales warehouse dump for MySQL\n-- Run the schema file first, then the other files.\nSET NAMES utf8mb4;\n"
 
-_MYSQL_TYPES = {
+MYSQL_TYPES = {
     "string": "LONGTEXT",
     "binary": "LONGBLOB",
     "boolean": "BOOLEAN",
@@ -70,10 +72,14 @@ def write_sql_dump(spark: SparkSession, tables: Tables, folder: str) -> None:
     files.create_text(spark, f"{folder}/{SCHEMA_FILE}", f"{BANNER}\n{schema}\n")
 
 
+def insert_head(name: str, columns: Iterable[str]) -> str:
+    """What an INSERT statement says before its values."""
+    return f"INSERT INTO {quoted(name)} ({', '.join(map(quoted, columns))}) VALUES ("
+
+
 def _inserts(name: str, table: DataFrame) -> DataFrame:
-    head = f"INSERT INTO {quoted(name)} ({', '.join(map(quoted, table.columns))}) VALUES ("
     values = (sql_literal(F.col(quoted(field.name)), field.dataType) for field in table.schema)
-    statement = F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(");"))
+    statement = F.concat(F.lit(insert_head(name, table.columns)), F.concat_ws(", ", *values), F.lit(");"))
     return table.select(F.lit(name).alias("table_name"), statement.alias("statement"))
 
 
@@ -81,9 +87,9 @@ def _mysql_type(field: T.StructField) -> str:
     name = field.dataType.simpleString()
     if isinstance(field.dataType, T.DecimalType):
         return name.upper()
-    if name not in _MYSQL_TYPES:
+    if name not in MYSQL_TYPES:
         raise TypeError(f"column {field.name} has the type {name}, which MySQL lacks")
-    return _MYSQL_TYPES[name]
+    return MYSQL_TYPES[name]
 
 
 def _in_quotes(text: Column) -> Column:

@@ -7,10 +7,11 @@ A job's ``data_dir`` is one of:
 * ``catalog:`` and the name of a database, such as the one that the load has written.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import DataQualityError
 from tillhouse.schemas import TABLES, WAREHOUSE, ddl
@@ -20,14 +21,17 @@ from tillhouse.sources.journal import Journal
 
 CATALOG = "catalog:"
 
+# A part of a table: a Parquet path, or under "without" the URIs of files in those paths that no longer count.
+Part = str | dict[str, list[str]]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a plain folder."""
     return f"{folder}/{name}.parquet"
 
 
-def table_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE) -> dict[str, list[str]]:
-    """The Parquet paths that make up each of the named tables."""
+def table_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE) -> dict[str, list[Part]]:
+    """The parts that make up each of the named tables."""
     if data_dir.startswith(CATALOG):
         tables = read_tables(spark, data_dir, names)
         return {name: [unquote(uri) for uri in table.inputFiles()] for name, table in tables.items()}
@@ -35,12 +39,19 @@ def table_paths(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREH
     return {name: released.get(name, [table_path(data_dir, name)]) for name in names}
 
 
+def read_parts(reader: DataFrameReader, parts: Sequence[Part]) -> DataFrame:
+    """Read the parts of a table. Files that no longer count are dropped from the listing, and never opened."""
+    scan = reader.parquet(*(part for part in parts if isinstance(part, str)))
+    removed = [uri for part in parts if not isinstance(part, str) for uri in part["without"]]
+    return scan.filter(~F.col("_metadata.file_path").isin(removed)) if removed else scan
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE) -> dict[str, DataFrame]:
     """Read tables with their declared schemas; the five of the warehouse unless told otherwise."""
     if data_dir.startswith(CATALOG):
         return {name: spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}") for name in names}
     paths = table_paths(spark, data_dir, names)
-    return {name: spark.read.schema(ddl(TABLES[name])).parquet(*paths[name]) for name in paths}
+    return {name: read_parts(spark.read.schema(ddl(TABLES[name])), paths[name]) for name in paths}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_validated(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read tables, failing if the files of one lack a declared column or store it with another type."""
-    tables = {name: spark.read.parquet(*paths) for name, paths in table_paths(spark, data_dir, names).items()}
+    tables = {name: read_parts(spark.read, paths) for name, paths in table_paths(spark, data_dir, names).items()}
     for name, table in tables.items():
         stored = dict(table.dtypes)
         wrong = [

@@ -2,8 +2,10 @@
 
 A late line may change a result of any age, so Spark's watermarked session windows and stream joins would lose
 lines. These jobs keep the history in a table instead, and work out again just the part that a batch touches.
+The history is partitioned by ``partition_days`` of sale, so a line, however late, reopens only the days around it.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +24,9 @@ from tillhouse.streaming.runner import distinct_lines, for_each_batch, without_r
 from tillhouse.streaming.tables import StreamTable
 from tillhouse.warehouse import cleaning
 
+_DAY = 24 * 3600
+_CUSTOMER_SLOT = ["customer_id", "slot"]
+
 _SESSION_SCHEMA = (
     "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
     " line_count bigint, invoice_count bigint, revenue double, first_slot bigint, last_slot bigint"
@@ -34,7 +39,7 @@ _CHECK_SCHEMA = (
 
 
 def customer_sessions(
-    feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, max_pause_seconds: int = 1800
+    feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, max_pause_seconds: int = 1800, partition_days: int = 7
 ) -> DataStreamWriter:
     """Keep the table ``sessions``. A longer pause starts a new session, and a late line may join two.
 
@@ -51,50 +56,68 @@ def customer_sessions(
         F.count("*").alias("line_count"),
         money_sum(line_amount()).alias("revenue"),
     )
-    pieces = StreamTable.create(spark, f"{folder}/pieces", totals.schema, ["customer_id", "slot", "invoice_id"])
-    sessions = StreamTable.create(spark, f"{folder}/sessions", _SESSION_SCHEMA, ["customer_id", "session_start"])
+    slots = math.ceil(partition_days * _DAY / max_pause_seconds)
+    pieces = StreamTable.create(
+        spark, f"{folder}/pieces", totals.schema, [*_CUSTOMER_SLOT, "invoice_id"], f"floor(slot / {slots})"
+    )
+    sessions = StreamTable.create(
+        spark,
+        f"{folder}/sessions",
+        _SESSION_SCHEMA,
+        ["customer_id", "session_start"],
+        partition=f"floor(first_slot / {slots})",
+        track="last_slot - first_slot",
+    )
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         changed = stage(batch, spark)
-        touched = changed.select("customer_id", (F.col("slot") - 1).alias("since"))
+        touched = changed.select(*_CUSTOMER_SLOT)
         outdated, _ = side_by_side(
-            spark, partial(_rows_since, sessions, "last_slot", touched), partial(pieces.write, changed, batch_id)
+            spark, partial(_sessions_beside, sessions, touched), partial(pieces.write, changed, batch_id)
         )
-        affected = _rows_since(pieces, "slot", touched.union(outdated.select("customer_id", "first_slot")))
+        reopened = touched.union(_with_slots(outdated).select(*_CUSTOMER_SLOT))
+        affected = stage(pieces.read(reopened, near=reopened))
         sessions.write(_sessions(affected, max_pause_seconds), batch_id, deleted=outdated)
 
     return for_each_batch(totals, folder, rebuild)
 
 
-def return_checks(feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+def return_checks(
+    feed: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, partition_days: int = 7
+) -> DataStreamWriter:
     """Keep the table ``checked_returns``, which sets each return against the sales of the 30 days before it."""
     spark = feed.sparkSession
-    second, window = F.col("second"), RETURN_WINDOW_HOURS * 3600
+    period, reach = F.col("period"), math.ceil(RETURN_WINDOW_HOURS / 24 / partition_days)
     moves = without_redeliveries(stock_movements(feed, rules).drop("invoice_id", "unit_price"))
-    timed = moves.withColumn("second", epoch_seconds(F.col("invoice_time")))
-    history = StreamTable.create(spark, f"{folder}/movements", timed.schema)
+    timed = moves.withColumn("period", F.floor(epoch_seconds(F.col("invoice_time")) / (partition_days * _DAY)))
+    history = StreamTable.create(spark, f"{folder}/movements", timed.schema, partition="period")
     checked = StreamTable.create(spark, f"{folder}/checked_returns", _CHECK_SCHEMA, ["return_order"])
 
     def check(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch, spark)
-        extremes = arrived.groupBy(*PURCHASE).agg(F.min(second).alias("first"), F.max(second).alias("last"))
-        spans, _ = side_by_side(
-            spark, partial(stage, extremes), partial(history.write, arrived.sortWithinPartitions(second), batch_id)
-        )
-        # Returns from a span's start to a window past its end may change, and they look one window back.
-        start = F.when(F.col("is_return"), F.col("first")).otherwise(F.col("first") - window)
-        recent = history.read(second=spans.agg(F.min("first") - window).first()[0])
-        nearby = lookup(recent, spans, PURCHASE, "inner").filter(second.between(start, F.col("last") + window))
-        checked.write(check_returns(nearby), batch_id)
+        # A sale may change the returns of a window after it, and each of those looks one window back.
+        last_due = F.when(F.col("is_return"), period).otherwise(period + reach)
+        around = F.posexplode(F.sequence(period - reach, last_due)).alias("step", "period")
+        periods = arrived.select(*PURCHASE, "period", "is_return").distinct().select(*PURCHASE, around)
+        needs = periods.groupBy(*PURCHASE, "period").agg((F.max("step") >= reach).alias("is_due"))
+        needed, _ = side_by_side(spark, partial(stage, needs), partial(history.write, arrived, batch_id))
+        nearby = lookup(history.read(near=needed), needed, [*PURCHASE, "period"], "inner")
+        checked.write(check_returns(nearby.filter("is_due OR NOT is_return")), batch_id)
 
     return for_each_batch(timed, folder, check)
 
 
-def _rows_since(table: StreamTable, slot: str, starts: DataFrame) -> DataFrame:
-    """The table's rows for the customers in ``starts``, from the lowest slot ``since`` of each onwards."""
-    since = stage(starts.groupBy("customer_id").agg(F.min("since").alias("since")))
-    recent = table.read(since.select("customer_id"), **{slot: since.agg(F.min("since")).first()[0]})
-    return stage(lookup(recent, since, ["customer_id"]).filter(F.col(slot) >= F.col("since")))
+def _with_slots(sessions: DataFrame, margin: int = 0) -> DataFrame:
+    """One row for each ``slot`` of a session, and for those within ``margin`` of it."""
+    return sessions.withColumn("slot", F.explode(F.sequence(F.col("first_slot") - margin, F.col("last_slot") + margin)))
+
+
+def _sessions_beside(sessions: StreamTable, touched: DataFrame) -> DataFrame:
+    """The stored sessions that cover or adjoin a touched slot. None begins longer before it than the longest lasts."""
+    slot, longest = F.col("slot"), sessions.highest or 0
+    starts = touched.select("slot").distinct().select(F.explode(F.sequence(slot - longest - 1, slot + 1)))
+    stored = sessions.read(touched.select("customer_id"), near=starts.toDF("first_slot"))
+    return stage(lookup(_with_slots(stored, 1), touched.distinct(), _CUSTOMER_SLOT, "semi").drop("slot").distinct())
 
 
 def _sessions(pieces: DataFrame, max_pause_seconds: int) -> DataFrame:

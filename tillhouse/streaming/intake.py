@@ -8,7 +8,7 @@ from tillhouse.functions.calendar import parse_invoice_date
 from tillhouse.functions.lines import first_that_holds, is_internal_code, sale_faults
 from tillhouse.functions.money import line_amount, sum_or_zero
 from tillhouse.functions.text import normalize_country, normalize_customer_id, normalize_stock_code
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import shuffle_partitions, union_all
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import CUSTOMERS, LINE_FIELDS, TABLES, Tables, ddl, surrogate_key
 from tillhouse.scratch import stage
@@ -111,14 +111,19 @@ def upsert_customers(feed: DataFrame, folder: str, stored: DataFrame) -> DataStr
     """Keep the table ``customers``: the ``stored`` dimension, new customers, and everyone's latest country.
 
     A new customer's key is fixed when they first arrive. Their country is that of their lowest ``src_order``,
-    so a late line may still correct it.
+    so a late line may still correct it. The table is hashed into partitions, of which a batch reads only those of
+    its own customers, once.
     """
     spark = feed.sparkSession
     schema = (
         "customer_id string, cliente_key bigint, country string, is_new boolean,"
         " last_country string, last_received_at timestamp_ntz"
     )
-    customers = StreamTable.create(spark, f"{folder}/customers", schema, ["customer_id"])
+    bucket = f"pmod(xxhash64(customer_id), {shuffle_partitions(spark)})"
+    customers = StreamTable.create(spark, f"{folder}/customers", schema, ["customer_id"], bucket, track="cliente_key")
+    stored_keys = Journal(spark, f"{folder}/stored_keys")
+    if not stored_keys.state:
+        stored_keys.commit(highest=stored.agg(F.max("cliente_key")).first()[0] or 0)
     if not customers.has_batch(_SEED_BATCH):
         seed = stored.groupBy("customer_id").agg(
             F.min("cliente_key").alias("cliente_key"), F.min_by("country", "cliente_key").alias("country")
@@ -137,9 +142,9 @@ def upsert_customers(feed: DataFrame, folder: str, stored: DataFrame) -> DataStr
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = stage(batch, spark)
-        known = customers.read(changed.select("customer_id")).drop("last_country", "last_received_at")
+        known = customers.read(changed.select("customer_id"), near=changed).drop("last_country", "last_received_at")
         matched = stage(changed.join(known, "customer_id", "left").fillna({"is_new": True}))
-        highest = star.highest_key(union_all([stored, customers.all_versions()]), CUSTOMERS)
+        highest = max(stored_keys.state["highest"], customers.highest or 0)
         added = star.number_members(matched.filter(F.isnull("cliente_key")).drop("cliente_key"), CUSTOMERS, highest)
         country = F.when(F.col("is_new"), F.col("first_country")).otherwise(F.col("country"))
         rows = union_all([matched.filter(F.isnotnull("cliente_key")), added])

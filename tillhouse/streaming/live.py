@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import CUSTOMERS, FACT, PRODUCTS, REGIONS, Tables
 from tillhouse.streaming import activity, figures, intake
 from tillhouse.streaming.runner import Job, read_feed, read_sales_files
 
-_FEED_JOBS: dict[str, Job] = {
+_FEED_JOBS: dict[str, Callable[..., DataStreamWriter]] = {
     "daily_country_kpis": figures.daily_country_kpis,
     "invoice_tickets": figures.invoice_tickets,
     "trending_products": figures.trending_products,
@@ -20,11 +21,11 @@ _FEED_JOBS: dict[str, Job] = {
     "return_checks": activity.return_checks,
 }
 
-_WAREHOUSE_JOBS: dict[str, Callable[[Tables], Job]] = {
-    "clean_lines": lambda tables: partial(intake.clean_lines, fact=tables[FACT]),
-    "upsert_customers": lambda tables: partial(intake.upsert_customers, stored=tables[CUSTOMERS]),
-    "look_up_keys": lambda tables: partial(
-        intake.look_up_keys, dimensions={name: tables[name] for name in (PRODUCTS, CUSTOMERS, REGIONS)}
+_WAREHOUSE_JOBS: dict[str, Callable[[Tables, Rules], Job]] = {
+    "clean_lines": lambda tables, rules: partial(intake.clean_lines, fact=tables[FACT], rules=rules),
+    "upsert_customers": lambda tables, _: partial(intake.upsert_customers, stored=tables[CUSTOMERS]),
+    "look_up_keys": lambda tables, rules: partial(
+        intake.look_up_keys, dimensions={name: tables[name] for name in (PRODUCTS, CUSTOMERS, REGIONS)}, rules=rules
     ),
 }
 
@@ -32,13 +33,18 @@ STREAMS = ("ingest_csv", *_WAREHOUSE_JOBS, *_FEED_JOBS)
 
 
 def open_stream(
-    spark: SparkSession, name: str, inbox: str, folder: str, warehouse: Tables | None = None
+    spark: SparkSession,
+    name: str,
+    inbox: str,
+    folder: str,
+    warehouse: Tables | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """The named job, ready to start. ``ingest_csv`` watches for sales CSV files, the others for Parquet feed files."""
     if name == "ingest_csv":
         return intake.ingest_csv(read_sales_files(spark, inbox), folder)
     if name in _FEED_JOBS:
-        return _FEED_JOBS[name](read_feed(spark, inbox), folder)
+        return _FEED_JOBS[name](read_feed(spark, inbox), folder, rules)
     if warehouse is None:
         raise ValueError(f"{name} needs the stored warehouse")
-    return _WAREHOUSE_JOBS[name](warehouse)(read_feed(spark, inbox), folder)
+    return _WAREHOUSE_JOBS[name](warehouse, rules)(read_feed(spark, inbox), folder)

@@ -116,9 +116,15 @@ def product_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return exclude_internal_codes(coded, rules)
 
 
-def normalize_text(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Normalize the stock code, description, customer id and country, as far as the lines have them."""
-    return lines.withColumns(_normalized_columns(lines, rules))
+def normalize_text(lines: DataFrame, rules: Rules = DEFAULT_RULES, only: Column | None = None) -> DataFrame:
+    """Normalize the stock code, description, customer id and country, as far as the lines have them.
+
+    A line for which the condition ``only`` doesn't hold stays as it is.
+    """
+    changes = _normalized_columns(lines, rules)
+    if only is not None:
+        changes = {name: F.when(only, new).otherwise(F.col(name)) for name, new in changes.items()}
+    return lines.withColumns(changes)
 
 
 def normalize(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -135,22 +141,34 @@ def screen(raw: DataFrame, rules: Rules = DEFAULT_RULES, prepare: Transform = la
 
     The lines are stored once. ``prepare`` may change or drop their text columns just before that.
     """
-    judged = drop_exact_duplicates(raw, F.count("*").alias("copies")).withColumns(
-        {
-            "invoice_time": parse_invoice_date(rules=rules),
-            "reason": first_that_holds(sale_faults(rules)),
-            "_is_internal": is_internal_code(text.normalize_stock_code(), rules),
-        }
-    )
-    distinct = stage(prepare(judged))
+    distinct = stage(prepare(judge_alone(raw, rules)))
     quantity, price = successive_fences(distinct.filter(F.isnull("reason")), rules=rules)
+    return judge_by_fences(distinct, quantity.is_exceeded(), price.is_exceeded())
+
+
+def judge_alone(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The first half of ``screen``: the distinct lines, with the reasons that don't depend on other lines.
+
+    If the lines bring their own ``invoice_time``, that of a line's first copy counts.
+    """
+    copies = F.count("*").alias("copies")
+    if "invoice_time" in raw.columns:
+        timed = drop_exact_duplicates(raw, copies, F.min_by("invoice_time", "src_order").alias("invoice_time"))
+    else:
+        timed = drop_exact_duplicates(raw, copies).withColumn("invoice_time", parse_invoice_date(rules=rules))
+    is_internal = is_internal_code(text.normalize_stock_code(), rules)
+    return timed.withColumns({"reason": first_that_holds(sale_faults(rules)), "_is_internal": is_internal})
+
+
+def judge_by_fences(judged: DataFrame, quantity_outlier: Column, price_outlier: Column) -> DataFrame:
+    """The second half of ``screen``: the reasons from the outlier fences on."""
     later_faults = {
-        "quantity_outlier": quantity.is_exceeded(),
-        "price_outlier": price.is_exceeded(),
+        "quantity_outlier": quantity_outlier,
+        "price_outlier": price_outlier,
         "bad_date": F.isnull("invoice_time"),
         "internal_code": F.col("_is_internal"),
     }
-    return distinct.withColumn("reason", F.coalesce("reason", first_that_holds(later_faults))).drop("_is_internal")
+    return judged.withColumn("reason", F.coalesce("reason", first_that_holds(later_faults))).drop("_is_internal")
 
 
 def verdicts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -162,9 +180,9 @@ def screen_for_load(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Screen the lines and normalize them. Those without a valid date keep their raw text, for the quarantine."""
 
     def normalize_dated(lines: DataFrame) -> DataFrame:
-        changes = {**_normalized_columns(lines, rules), "invoice_date": F.lit(None)}
         is_dated = F.isnotnull("invoice_time")
-        return lines.withColumns({name: F.when(is_dated, new).otherwise(F.col(name)) for name, new in changes.items()})
+        normalized = normalize_text(lines, rules, only=is_dated)
+        return normalized.withColumn("invoice_date", F.when(~is_dated, F.col("invoice_date")))
 
     return screen(raw, rules, normalize_dated)
 
@@ -251,7 +269,7 @@ def rejected_lines(raw: DataFrame, screened: DataFrame) -> DataFrame:
 
 
 def _fields(lines: DataFrame) -> list[str]:
-    return [name for name in lines.columns if name not in _ARRIVAL_COLUMNS]
+    return [name for name in lines.columns if name not in (*_ARRIVAL_COLUMNS, "invoice_time")]
 
 
 def _normalized_columns(lines: DataFrame, rules: Rules) -> dict[str, Column]:

@@ -1,5 +1,7 @@
 """Keeping track of what changes after a load: customers' countries, reported days and the assumed margin."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillhouse.functions.text import normalize_country, normalize_customer_id
 from tillhouse.operators.frames import decimals_as_doubles
 from tillhouse.operators.ordered import Ordered, following, position, previous
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.scratch import stage
+from tillhouse.scratch import short_lived_stages, stage
 from tillhouse.sources.journal import Journal
 from tillhouse.warehouse import cleaning
 
@@ -51,23 +53,25 @@ def restate_daily_revenue(feed: DataFrame, folder: str, rules: Rules = DEFAULT_R
     """Apply the feed to a stored daily table, one month of arrivals at a time, and return that table.
 
     A day gets a new version from every load that brings lines of it. A load rewrites only the months of sale
-    that it touches, and is recorded together with them. Recorded loads are skipped, so the feed should hold
-    only months of arrivals that are over.
+    that it touches, and is recorded together with them and with a checksum of what it brought. It is skipped while
+    that stays the same, and else done again in place of the old one, so the feed must hold its months whole so far.
     """
     sales = cleaning.require_invoice_time(cleaning.drop_exact_duplicates(cleaning.plain_sales(feed, rules)), rules)
-    additions = stage(
-        sales.groupBy(
-            calendar_date(F.col("invoice_time")).alias("date"),
-            month_start(calendar_date(F.col("received_at"))).alias("load_month"),
-        ).agg(F.count("*").alias("added_lines"), money_sum(line_amount()).alias("added_revenue"))
-    )
-    loads = additions.groupBy(F.col("load_month").cast("string")).agg(
-        F.collect_set(month_start("date").cast("string"))
-    )
+    daily = sales.groupBy(
+        calendar_date(F.col("invoice_time")).alias("date"),
+        month_start(calendar_date(F.col("received_at"))).alias("load_month"),
+    ).agg(F.count("*").alias("added_lines"), money_sum(line_amount()).alias("added_revenue"))
     table = Journal(feed.sparkSession, folder)
-    for load_month, sale_months in sorted(loads.collect()):
-        if load_month not in table.state.get("loads", []):
-            _apply_load(table, load_month, sale_months, additions.filter(F.col("load_month") == load_month))
+    with short_lived_stages(feed.sparkSession):
+        additions = stage(daily)
+        content = F.struct(
+            F.sum("added_lines").alias("lines"),
+            F.bit_xor(F.xxhash64(*additions.columns)).alias("checksum"),
+            F.sort_array(F.collect_set(month_start("date").cast("string"))).alias("sale_months"),
+        )
+        for load_month, load in sorted(additions.groupBy(F.col("load_month").cast("string")).agg(content).collect()):
+            if table.state.get("loads", {}).get(load_month) != load.asDict():
+                _apply_load(table, load_month, load.asDict(), additions.filter(F.col("load_month") == load_month))
     return decimals_as_doubles(table.read(list(table.state.get("months", {}).values()), _DAILY_SCHEMA))
 
 
@@ -90,12 +94,14 @@ def margin_effect(fact: DataFrame, restated: DataFrame, dates: DataFrame) -> Dat
     return decimals_as_doubles(daily.groupBy("year", "month").agg(*(F.sum(name).alias(name) for name in measures)))
 
 
-def _apply_load(table: Journal, load_month: str, sale_months: list[str], additions: DataFrame) -> None:
-    months = table.state.get("months", {})
+def _apply_load(table: Journal, load_month: str, load: dict[str, Any], additions: DataFrame) -> None:
+    months, loads = table.state.get("months", {}), table.state.get("loads", {})
+    sale_months = {*load["sale_months"], *loads.get(load_month, load)["sale_months"]}
     stored = table.read([months[month] for month in sale_months if month in months], _DAILY_SCHEMA)
     so_far = Window.partitionBy("sale_month", "date").orderBy("load_month")
     versions = (
-        stored.select(*additions.columns)
+        stored.filter(F.col("load_month") != load_month)
+        .select(*additions.columns)
         .unionByName(additions)
         .withColumn("sale_month", month_start("date"))
         .repartition(len(sale_months), "sale_month")
@@ -108,7 +114,6 @@ def _apply_load(table: Journal, load_month: str, sale_months: list[str], additio
         )
     )
     path = table.write(versions, f"load-{load_month}", partition_by=["sale_month"])
-    table.commit(
-        loads=[*table.state.get("loads", []), load_month],
-        months=months | {month: f"{path}/sale_month={month}" for month in sale_months},
-    )
+    loads = loads | {load_month: load}
+    months = months | {month: f"{path}/sale_month={month}" for month in sale_months}
+    table.commit(loads=loads, months={month: months[month] for each in loads.values() for month in each["sale_months"]})

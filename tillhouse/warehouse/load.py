@@ -1,17 +1,41 @@
 """The full load: sales CSV files or raw lines in, a star schema in the catalog and as CSV out."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import DataQualityError
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.schemas import FACT, LINE_FIELDS
+from tillhouse.schemas import FACT, WAREHOUSE, Tables
+from tillhouse.scratch import WorkFolder, short_lived_stages
 from tillhouse.session import in_parallel, side_by_side
-from tillhouse.sources import catalog, sales_csv
-from tillhouse.sources.csv_export import write_csv
+from tillhouse.sources import catalog, csv_export, sales_csv
 from tillhouse.sources.tables import write_table
-from tillhouse.warehouse import cleaning, quality, star
+from tillhouse.warehouse import cleaning, gate, quality, star
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """What the sales files of a load may look like.
+
+    Attributes:
+        extra_columns: Admit further columns. They tell otherwise equal lines apart, and are then dropped.
+        timestamp_formats: If given, each file's sale times are read in whichever of these fits most of its lines.
+        gated: Try each file by itself first, and load only the usable ones.
+        multi_line: Admit quoted line breaks and further columns. One task then reads each file, anything unreadable
+            is an error, and the other settings don't apply.
+    """
+
+    extra_columns: bool = False
+    timestamp_formats: Sequence[str] = ()
+    gated: bool = False
+    multi_line: bool = False
+
+    def __post_init__(self) -> None:
+        if self.multi_line and (self.timestamp_formats or self.gated):
+            raise ValueError("files with line breaks in their fields can't be judged one by one")
 
 
 @dataclass(frozen=True)
@@ -22,75 +46,131 @@ class Load:
         tables: The five warehouse tables, read from the catalog.
         reports: Quarantined lines and figures about the load. Each is saved beside the warehouse as a system
             table, under its name with a leading underscore.
-        traced_fact: The fact table with each line's ``src_order``, to trace it back to its source.
+        traced_fact: On request, the fact table with each line's ``src_order``, to trace it back to its source.
     """
 
     tables: dict[str, DataFrame]
     reports: dict[str, DataFrame]
-    traced_fact: DataFrame
+    traced_fact: DataFrame | None
 
 
 def ingest_files(spark: SparkSession, input_path: str, data_dir: str) -> dict[str, DataFrame]:
     """Replace a folder's raw lines with those of sales files, beside a quarantine table and a report on each file."""
-    checked = sales_csv.check_files(spark, input_path)
-    tables = {
-        "invoice_lines": sales_csv.accepted_lines(checked).drop("line_no"),
-        "csv_quarantine": sales_csv.failed_lines(checked),
-        "csv_file_report": sales_csv.file_report(checked),
-    }
-    return in_parallel(spark, lambda name: write_table(tables[name], data_dir, name), tables)
+    with short_lived_stages(spark):
+        checked = sales_csv.check_files(spark, input_path)
+        tables = {
+            "invoice_lines": sales_csv.accepted_lines(checked).drop("line_no"),
+            "csv_quarantine": sales_csv.failed_lines(checked),
+            "csv_file_report": sales_csv.file_report(checked),
+        }
+        return in_parallel(spark, lambda name: write_table(tables[name], data_dir, name), tables)
 
 
-def load_warehouse(raw: DataFrame, database: str, rules: Rules = DEFAULT_RULES, strict: bool = False) -> Load:
-    """Build the star schema from raw lines, replace it in the catalog, and verify its keys.
+def load_warehouse(
+    raw: DataFrame,
+    database: str,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    strict: bool = False,
+    allow_empty: bool = False,
+    trace: bool = False,
+) -> Load:
+    """Build the star schema from raw lines beside the one in the catalog, verify its keys, and only then replace it.
 
-    Otherwise clean lines with a bad date are quarantined or, with ``strict``, stop the load before it has
-    changed any table.
+    A load that keeps no line fails, unless ``allow_empty``. Otherwise clean lines with a bad date are quarantined
+    or, with ``strict``, fail it too. A load that fails leaves every table as it was.
     """
     spark = raw.sparkSession
-    screened = cleaning.screen_for_load(raw, rules)
-    if strict:
-        cleaning.require_good_dates(screened)
-    save = partial(catalog.save_table, catalog.open_database(spark, database))
-    lines = cleaning.kept_lines(screened)
-    reports = {"bad_dates": cleaning.bad_date_lines(screened), "cleaning_audit": cleaning.cleaning_audit(screened)}
-    dimensions, saved_reports = side_by_side(
-        spark, partial(star.build_dimensions, lines, save), partial(_save_reports, spark, reports, database)
-    )
-    traced_fact = star.fact_table(lines, dimensions, rules)
-    tables = {**dimensions, FACT: save(FACT, traced_fact.drop("src_order"))}
-    quality.require_no_orphans(tables)
-    return Load(tables, saved_reports, traced_fact)
+    trace_folder = WorkFolder(spark, "trace") if trace else None
+    with short_lived_stages(spark):
+        screened = _screened(raw, rules, strict, allow_empty)
+        replacement = catalog.Replacement(spark, database)
+        _, traced_fact = _write_star(screened, replacement, rules, trace_folder)
+    return _swapped(replacement, traced_fact)
 
 
 def run_etl(
     spark: SparkSession,
     input_path: str,
     database: str,
-    csv_dir: str,
+    csv_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    delivery: Delivery = Delivery(),
+    *,
     strict: bool = False,
-    multi_line: bool = False,
+    allow_empty: bool = False,
 ) -> Load:
-    """Load the sales files under ``input_path`` into ``database``, and export the tables to ``csv_dir``.
+    """Load the sales files under ``input_path`` as ``load_warehouse`` does, and export the tables to ``csv_dir``.
 
-    Unreadable files and lines are quarantined. ``multi_line`` admits quoted line breaks and further columns,
-    and makes anything unreadable an error instead.
+    Unreadable files and lines are quarantined. The export isn't touched until the new tables are in place.
     """
-    if multi_line:
-        raw, reports = sales_csv.read_multi_line_csv(spark, input_path), {}
-    else:
-        checked = sales_csv.check_files(spark, input_path)
-        raw = sales_csv.accepted_lines(checked).select("src_order", *LINE_FIELDS)
-        reports = {"failed_lines": sales_csv.failed_lines(checked), "files": sales_csv.file_report(checked)}
-    load = load_warehouse(raw, database, rules, strict)
-    reports["row_counts"] = quality.table_row_counts(load.tables)
-    reports["quality_report"] = quality.quality_report(load.tables[FACT])
-    _, saved_reports = side_by_side(
-        spark, partial(write_csv, spark, load.tables, csv_dir), partial(_save_reports, spark, reports, database)
+    if csv_dir:
+        csv_export.require_replaceable(spark, WAREHOUSE, csv_dir)
+    with short_lived_stages(spark):
+        raw, reports = _read_delivery(spark, input_path, database, delivery, rules, strict)
+        screened = _screened(raw, rules, strict, allow_empty)
+        replacement = catalog.Replacement(spark, database)
+        tables, _ = _write_star(screened, replacement, rules)
+        reports["row_counts"] = quality.table_row_counts(tables)
+        reports["quality_report"] = quality.quality_report(tables[FACT])
+        _write_reports(spark, replacement, reports)
+    load = _swapped(replacement)
+    if csv_dir:
+        csv_export.write_csv(spark, load.tables, csv_dir)
+    return load
+
+
+def _read_delivery(
+    spark: SparkSession, path: str, database: str, delivery: Delivery, rules: Rules, strict: bool
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The raw lines to load, and reports on the others."""
+    if delivery.multi_line:
+        return sales_csv.read_multi_line_csv(spark, path), {}
+    checked = sales_csv.check_files(spark, path, delivery.extra_columns)
+    lines, files = sales_csv.accepted_lines(checked).drop("line_no"), sales_csv.file_report(checked)
+    if delivery.timestamp_formats:
+        lines = sales_csv.with_file_times(lines, delivery.timestamp_formats)
+    if delivery.gated:
+        # The verdicts are saved at once, since they matter most when they stop the load.
+        catalog.open_database(spark, database)
+        verdicts = catalog.save_table(database, "_verdicts", gate.file_verdicts(lines, files, rules))
+        lines = gate.admit(lines, verdicts, strict)
+    return lines.drop("file_name"), {"failed_lines": sales_csv.failed_lines(checked), "files": files}
+
+
+def _screened(raw: DataFrame, rules: Rules, strict: bool, allow_empty: bool) -> DataFrame:
+    screened = cleaning.screen_for_load(raw, rules)
+    if strict:
+        cleaning.require_good_dates(screened)
+    if not allow_empty and cleaning.kept_lines(screened).isEmpty():
+        dropped = ", ".join(f"{lines} for {reason}" for reason, lines in screened.groupBy("reason").count().collect())
+        raise DataQualityError(f"nothing was loaded, as no line would be kept: {dropped or 'none could be read'}")
+    return screened
+
+
+def _write_star(
+    screened: DataFrame, replacement: catalog.Replacement, rules: Rules, trace_folder: WorkFolder | None = None
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """Write and verify the five tables and the cleaning reports. The fact's joins run once, even if it is traced."""
+    spark, lines = screened.sparkSession, cleaning.kept_lines(screened)
+    reports = {"bad_dates": cleaning.bad_date_lines(screened), "cleaning_audit": cleaning.cleaning_audit(screened)}
+    dimensions, _ = side_by_side(
+        spark,
+        partial(star.build_dimensions, lines, replacement.write),
+        partial(_write_reports, spark, replacement, reports),
     )
-    return replace(load, reports=load.reports | saved_reports)
+    fact = star.fact_table(lines, dimensions, rules)
+    traced_fact = trace_folder.store(fact) if trace_folder else None
+    tables = {**dimensions, FACT: replacement.write(FACT, (traced_fact or fact).drop("src_order"))}
+    quality.require_no_orphans(tables)
+    return tables, traced_fact
+
+
+def _write_reports(spark: SparkSession, replacement: catalog.Replacement, reports: Tables) -> None:
+    in_parallel(spark, lambda name: replacement.write(f"_{name}", reports[name]), reports)
 
 
-def _save_reports(spark: SparkSession, reports: dict[str, DataFrame], database: str) -> dict[str, DataFrame]:
-    return in_parallel(spark, lambda name: catalog.save_table(database, f"_{name}", reports[name]), reports)
+def _swapped(replacement: catalog.Replacement, traced_fact: DataFrame | None = None) -> Load:
+    written = replacement.swap()
+    tables = {name: written.pop(name) for name in WAREHOUSE}
+    return Load(tables, {name.removeprefix("_"): report for name, report in written.items()}, traced_fact)

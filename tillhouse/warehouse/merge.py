@@ -13,11 +13,13 @@ from tillhouse.operators.frames import decimals_as_doubles
 from tillhouse.operators.joins import lookup
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import DIMENSIONS, FACT, PRODUCTS, WAREHOUSE, Tables, ddl
-from tillhouse.scratch import stage
+from tillhouse.scratch import short_lived_stages, stage
 from tillhouse.session import in_parallel
+from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.tables import Part
 from tillhouse.warehouse import cleaning, star
-from tillhouse.warehouse.releases import released_tables
+from tillhouse.warehouse.releases import released_tables, tables_at
 
 
 def merge_feed(feed: DataFrame, warehouse_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -28,22 +30,23 @@ def merge_feed(feed: DataFrame, warehouse_dir: str, rules: Rules = DEFAULT_RULES
     that stopped can simply be run again. No outlier fences apply, as a feed is too short to measure them.
     """
     warehouse = Journal(feed.sparkSession, warehouse_dir)
-    stored = released_tables(warehouse)
-    screened = _screen_feed(feed, rules)
-    accepted = screened.filter(F.isnull("reason")).withColumn("invoice_date", parse_invoice_date(rules=rules))
-    lines = stage(cleaning.normalize_text(accepted, rules))
+    stored, parts = released_tables(warehouse), warehouse.state["tables"]
+    with short_lived_stages(feed.sparkSession):
+        screened = _screen_feed(feed, rules)
+        lines = screened.filter(F.isnull("reason")).withColumn("invoice_date", F.col("invoice_time"))
+        quarantined = screened.filter(F.isnotnull("reason")).drop("invoice_time")
 
-    def extend(name: str) -> list[str]:
-        return [*warehouse.state["tables"][name], warehouse.write(star.new_members(lines, stored[name], name), name)]
+        def change(name: str) -> list[Part]:
+            if name == FACT:
+                return [*parts[FACT], *_removal_of_invoices(warehouse, stored[FACT], lines.select("invoice_id"))]
+            return [*parts[name], warehouse.write(star.new_members(lines, stored[name], name), name)]
 
-    paths = in_parallel(feed.sparkSession, extend, DIMENSIONS)
-    keys = {name: star.key_map(warehouse.read(paths[name], ddl(WAREHOUSE[name])), name) for name in DIMENSIONS}
-    new_facts = warehouse.write(star.fact_table(lines, keys, rules).drop("src_order"), FACT)
-    paths[FACT] = [*_without_invoices(warehouse, stored[FACT], lines.select("invoice_id").distinct()), new_facts]
-    quarantined = screened.filter(F.isnotnull("reason"))
-    quarantine_path = warehouse.write(quarantined, "quarantine")
-    warehouse.commit(tables=paths, quarantine=quarantine_path)
-    return warehouse.read([quarantine_path], quarantined.schema)
+        changed = in_parallel(feed.sparkSession, change, WAREHOUSE)
+        dimensions = tables_at(warehouse, {name: changed[name] for name in DIMENSIONS})
+        keys = {name: star.key_map(dimension, name) for name, dimension in dimensions.items()}
+        changed[FACT].append(warehouse.write(star.fact_table(lines, keys, rules).drop("src_order"), FACT))
+        warehouse.commit(tables=changed, quarantine=warehouse.write(quarantined, "quarantine"))
+    return warehouse.read([warehouse.state["quarantine"]], quarantined.schema)
 
 
 def resent_invoice_changes(feed: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -110,26 +113,27 @@ def upsert_products(feed: DataFrame, products: DataFrame, rules: Rules = DEFAULT
 
 
 def _screen_feed(feed: DataFrame, rules: Rules) -> DataFrame:
+    """The distinct lines with their ``reason``. Those without one are normalized, and the others stay as they came."""
     faults = {
         "no_invoice": F.isnull("invoice_id"),
-        "bad_date": parse_invoice_date(rules=rules).isNull(),
+        "bad_date": F.isnull("invoice_time"),
         **sale_faults(rules),
         "internal_code": is_internal_code(text.normalize_stock_code(), rules),
     }
-    return stage(cleaning.drop_exact_duplicates(feed).withColumn("reason", first_that_holds(faults)))
+    timed = cleaning.drop_exact_duplicates(feed).withColumn("invoice_time", parse_invoice_date(rules=rules))
+    judged = timed.withColumn("reason", first_that_holds(faults))
+    return stage(cleaning.normalize_text(judged, rules, only=F.isnull("reason")))
 
 
-def _without_invoices(warehouse: Journal, fact: DataFrame, invoices: DataFrame) -> list[str]:
-    """Paths that together hold the fact table without the lines of the given invoices.
+def _removal_of_invoices(warehouse: Journal, fact: DataFrame, invoices: DataFrame) -> list[Part]:
+    """The parts that take the given invoices out of the fact table: the files that hold them, and their other lines.
 
-    Only the invoice column is scanned to find the files that hold them, and one row per file comes back.
+    Only the invoice column is scanned to find those files, and no other file's name comes back or is recorded.
     """
+    invoices = invoices.distinct()
     placed = fact.select("invoice_id", F.col("_metadata.file_path").alias("uri"))
-    marked = lookup(placed, invoices.withColumn("is_resent", F.lit(True)), ["invoice_id"])
-    fact_files = marked.groupBy("uri").agg(F.count("is_resent").alias("resent_lines")).collect()
-    untouched = [unquote(file.uri) for file in fact_files if not file.resent_lines]
-    touched = [unquote(file.uri) for file in fact_files if file.resent_lines]
+    touched = [row.uri for row in lookup(placed, invoices, ["invoice_id"], "semi").select("uri").distinct().collect()]
     if not touched:
-        return untouched
-    remaining = lookup(warehouse.read(touched, ddl(WAREHOUSE[FACT])), invoices, ["invoice_id"], "anti")
-    return [*untouched, warehouse.write(remaining, FACT)]
+        return []
+    old = warehouse.read([files.literal_path(unquote(uri)) for uri in touched], ddl(WAREHOUSE[FACT]))
+    return [{"without": sorted(touched)}, warehouse.write(lookup(old, invoices, ["invoice_id"], "anti"), FACT)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DataQualityError
 from tillhouse.functions.display import format_count, format_money, format_percent
 from tillhouse.functions.money import line_amount, money_sum, ratio, sum_or_zero
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_table, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import (
     CUSTOMERS,
@@ -65,9 +65,9 @@ def quality_report(fact: DataFrame) -> DataFrame:
 
 def table_row_counts(tables: Tables) -> DataFrame:
     """The number of rows of each table."""
-    return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in tables.items()
-    )
+    ones = [table.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows")) for name, table in tables.items()]
+    zeros = small_table(ones[0].sparkSession, ((name, 0) for name in tables), "table_name string, rows int")
+    return union_all([*ones, zeros]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
 def table_summaries(tables: Tables) -> DataFrame:
@@ -84,11 +84,16 @@ def table_summaries(tables: Tables) -> DataFrame:
 
 
 def require_no_orphans(tables: Tables) -> None:
-    """Fail if a key of the fact table is null or has no dimension row."""
-    marked, orphans = _mark_orphans(tables)
-    counts = marked.agg(*(F.count_if(is_orphan).alias(name) for name, is_orphan in orphans.items())).first()
-    if any(counts):
-        raise DataQualityError(f"{FACT} has keys without a dimension row: {counts.asDict()}")
+    """Fail if a key of the fact table is null or has no dimension row. Only distinct keys are shuffled."""
+    names = list(DIMENSIONS)
+    used = tables[FACT].select(F.posexplode(F.array(*map(surrogate_key, names))).alias("dimension", "key"))
+    known = (
+        tables[name].select(F.lit(number), surrogate_key(name), F.lit(True)).toDF("dimension", "key", "is_known")
+        for number, name in enumerate(names)
+    )
+    keys = union_all([used, *known]).groupBy("dimension", "key").agg(F.count("is_known").alias("members"))
+    if orphan := keys.filter("members = 0 OR key IS NULL").first():
+        raise DataQualityError(f"{FACT} has keys without a dimension row, such as {orphan.key} in {names[orphan[0]]}")
 
 
 def require_unique_keys(dimensions: Tables, without_gaps: bool = False) -> None:

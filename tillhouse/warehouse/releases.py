@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import WAREHOUSE, ddl
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.tables import table_paths
+from tillhouse.sources.tables import Part, read_parts, table_paths
 
 
-def tables_at(warehouse: Journal, paths: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+def tables_at(warehouse: Journal, paths: Mapping[str, Sequence[Part]]) -> dict[str, DataFrame]:
     """The warehouse tables that lie at the given paths."""
-    return {name: warehouse.read(paths[name], ddl(WAREHOUSE[name])) for name in paths}
+    return {name: read_parts(warehouse.spark.read.schema(ddl(WAREHOUSE[name])), paths[name]) for name in paths}
 
 
 def released_tables(warehouse: Journal) -> dict[str, DataFrame]:
@@ -44,7 +44,10 @@ def clone_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> N
     The copy shares the source's files until a change replaces them, so no data is moved. The source is never
     written to, and must stay as it is until the copy has been compacted.
     """
+
+    def qualified(parts: Sequence[Part]) -> list[Part]:
+        return [files.qualify(spark, part) if isinstance(part, str) else part for part in parts]
+
     warehouse = Journal(spark, warehouse_dir)
     if "tables" not in warehouse.state:
-        paths = table_paths(spark, data_dir)
-        warehouse.commit(tables={name: [files.qualify(spark, path) for path in paths[name]] for name in paths})
+        warehouse.commit(tables={name: qualified(parts) for name, parts in table_paths(spark, data_dir).items()})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.errors import DataQualityError
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import DIMENSIONS, FACT, TABLES, WAREHOUSE, ddl
+from tillhouse.scratch import short_lived_stages
 from tillhouse.session import in_parallel, side_by_side
 from tillhouse.sources.journal import Journal
 from tillhouse.warehouse import cleaning, quality, star
@@ -37,7 +38,8 @@ def run_staged_load(
     pending = [name for name in STAGES[: STAGES.index(stop_after) + 1] if name not in run.state]
     for independent in ([CLEAN], DIMENSIONS, [FACT]):
         if due := [name for name in independent if name in pending]:
-            run.commit(**in_parallel(run.spark, lambda name: run.write(_build(name, raw, run, rules), name), due))
+            with short_lived_stages(run.spark):
+                run.commit(**in_parallel(run.spark, lambda name: run.write(_build(name, raw, run, rules), name), due))
     if PUBLISH in pending:
         _validate(run)
         warehouse.commit(tables={table: [run.state[table]] for table in WAREHOUSE}, runs=[*published_runs, run_id])

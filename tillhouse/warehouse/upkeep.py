@@ -7,8 +7,10 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import require_same_rows
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import CUSTOMERS, FACT, PRODUCTS, REGIONS, WAREHOUSE, Tables, natural_key, surrogate_key
+from tillhouse.scratch import short_lived_stages
 from tillhouse.session import in_parallel
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.tables import Part
 from tillhouse.warehouse import quality
 from tillhouse.warehouse.releases import released_tables, tables_at
 
@@ -22,12 +24,13 @@ def repair_warehouse(spark: SparkSession, warehouse_dir: str, rules: Rules = DEF
     warehouse = Journal(spark, warehouse_dir)
     tables, paths = released_tables(warehouse), warehouse.state["tables"]
 
-    def mend(name: str) -> list[str]:
+    def mend(name: str) -> list[Part]:
         if name == FACT:
             return [warehouse.write(with_consistent_amounts(tables[FACT]), FACT)]
         return [*paths[name], warehouse.write(placeholder_members(tables, name, rules), name)]
 
-    warehouse.commit(tables=paths | in_parallel(spark, mend, (FACT, PRODUCTS, CUSTOMERS, REGIONS)))
+    with short_lived_stages(spark):
+        warehouse.commit(tables=paths | in_parallel(spark, mend, (FACT, PRODUCTS, CUSTOMERS, REGIONS)))
 
 
 def with_consistent_amounts(fact: DataFrame) -> DataFrame:
