@@ -112,7 +112,8 @@ def test_a_tagger_fitted_on_annotated_rows_is_accurate_on_held_out_ones(spark):
 
     def letters(spans_per_text):
         spans = ((row, *span) for row, spans in enumerate(spans_per_text) for span in spans)
-        return {(row, kind, at) for row, kind, start, end in spans for at in range(start, end) if texts[row][at].isalnum()}
+        places = ((row, kind, at) for row, kind, start, end in spans for at in range(start, end))
+        return {(row, kind, at) for row, kind, at in places if texts[row][at].isalnum()}
 
     found, true = letters(tagger.tag(list(texts))), letters(truths)
     assert len(found & true) > 0.95 * max(len(found), len(true))
@@ -120,7 +121,7 @@ def test_a_tagger_fitted_on_annotated_rows_is_accurate_on_held_out_ones(spark):
 
 def test_odd_rows_and_very_long_runs(spark):
     runs = "😀" + "a" * 300_000 + " " + "7" * 300_000 + ".1.1.1 x@y.zz"
-    docs = documents(spark, [*zip(itertools.repeat(None), ODD_TEXTS), (1, runs), (1, runs)]).selectExpr("*", "1 AS spans")
+    docs = documents(spark, [(None, text) for text in ODD_TEXTS] + [(1, runs)] * 2).selectExpr("*", "1 AS spans")
     email = [{"kind": "email", "start": len(runs) - 6, "end": len(runs)}]
     assert_same_rows(find_personal_data(docs).drop("text"), [(None, [])] * len(ODD_TEXTS) + [(1, email)] * 2)
 

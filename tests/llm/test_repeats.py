@@ -29,7 +29,8 @@ def brute_force(docs, length=50):
             if first[text[start : start + length]] < doc_id:
                 removed[start : start + length] = True
         runs = int((np.diff(removed.astype(int), prepend=0) == 1).sum())
-        expected.append((doc_id, len(text), int(removed.sum()), runs, np.frombuffer(text, np.uint8)[~removed].tobytes()))
+        kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
+        expected.append((doc_id, len(text), int(removed.sum()), runs, kept))
     return expected
 
 

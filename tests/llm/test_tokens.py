@@ -58,12 +58,14 @@ def test_the_round_trip_job_matches_tiktoken(spark, encoding):
     expected = []
     for doc_id, text in shared_rows("documents", "doc_id", "text"):
         ids = encoding.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in (packed(ids), text.encode()))))
+        digests = (hashlib.sha256(each).hexdigest() for each in (packed(ids), text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(jobs.token_round_trip(spark, shared_dir()), expected)
 
 
 def test_odd_and_long_texts_encode_in_parts_and_decode_exactly(spark, encoding):
-    docs = with_odd_rows([prose(random.Random(0), 50_000), "a" * 9000, "a," * 9000, "x" + " " * 9000 + "y" + "\n" * 900])
+    runs = ["a" * 9000, "a," * 9000, "x" + " " * 9000 + "y" + "\n" * 900]
+    docs = with_odd_rows([prose(random.Random(0), 50_000), *runs])
     bpe = ByteBpe(RANKS.read_bytes(), part_length=100)
     coded = bpe.decode(bpe.encode(documents(spark, docs).selectExpr("*", "1 AS ids", "2 AS _computed")))
     expected = [(key, 2, packed(encoding.encode_ordinary(text or "")), (text or "").encode()) for key, text in docs]

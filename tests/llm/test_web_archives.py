@@ -43,7 +43,7 @@ def pages(spark):
 def expected_records(page_rows):
     for page_id, _, html in page_rows:
         payload = (html or "").encode()
-        first = min((key for key, _, other in page_rows if (other or "") == (html or "") and key is not None), default=None)
+        first = min({key for key, _, other in page_rows if (other or "") == (html or "")} - {None}, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, payload, digest, *(("response", None) if first == page_id else ("revisit", first))
 

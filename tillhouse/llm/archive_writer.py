@@ -50,9 +50,9 @@ def write_packages(
     spark = pages.sparkSession
     folder = files.qualify(spark, folder)
     files.make_folder(spark, folder)
-    rows = pages.select(
-        F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload")
-    ).withColumn("content_id", F.unhex(F.sha2("payload", 256)))
+    payload = whole_text("html").cast("binary").alias("payload")
+    contents = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), payload)
+    rows = contents.withColumn("content_id", F.unhex(F.sha2("payload", 256)))
     writer = _PackageWriter(folder, captured_at or datetime.now(UTC), package_records, gzip_level)
     with short_lived_stages(spark):
         planned = lookup(rows, _revisits(rows, min_revisit_bytes), ["page_id", "content_id"])

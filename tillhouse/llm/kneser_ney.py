@@ -52,7 +52,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """One language's model. For n-grams of each size, ``P(gram) = discounted(gram) + leftover(context) * P(suffix)``."""
+    """One language's model. At each size, ``P(gram) = discounted(gram) + leftover(context) * P(suffix)``."""
 
     discounted: list[HashArray]
     leftover: list[HashArray]
