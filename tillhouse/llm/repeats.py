@@ -64,7 +64,7 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, shards: int, min_length:
     ``matches`` is what a ``SuffixIndex`` has returned for all of ``docs``.
     """
     sampling = Sampling(min_length)
-    places = matches.groupBy("doc_id").agg(F.collect_list("offset").alias("offsets"))
+    places = matches.groupBy("doc_id").agg(F.collect_set("offset").alias("offsets"))
     texts = lookup(_named(docs, whole_text().alias("text")), places, ["doc_id"], "inner")
     deal = partial(_deal_fragments, sampling=sampling, shards=shards, hot_seeds=_hot_seeds(matches, shards))
     compare = partial(_compare_fragments, sampling=sampling)
@@ -78,7 +78,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     ``n_spans`` counts maximal removed runs. A run may end within a character, so ``kept_text`` is added too: the
     characters that have lost none of their bytes.
     """
-    bounds = F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("bounds")
+    bounds = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("bounds")
     per_text = spans.groupBy("doc_id", "text_hash").agg(bounds)
     joined = lookup(_named(docs, F.struct("*").alias("row")), per_text, ["doc_id", "text_hash"])
     added = "n_bytes long, n_removed long, n_spans long, kept binary, kept_text string"
@@ -106,7 +106,7 @@ def _fragment_type(sampling: Sampling) -> np.dtype:
 def _fragments(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[np.ndarray]:
     fragment_type = _fragment_type(sampling)
     width = fragment_type["text"].itemsize
-    for batch in batches:
+    for batch in map(_without_repeated_rows, batches):
         data, offsets = flat_bytes(batch["text"])
         doc_ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
         places = batch["offsets"]
@@ -125,6 +125,12 @@ def _fragments(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterato
             yield _padded(fragments)
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with the same id and text share their spans. They can't settle each other, so one of them is enough."""
+    is_first = run_starts(batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy())
+    return batch if is_first.all() else batch.filter(is_first)
+
+
 def _padded(fragments: np.ndarray) -> np.ndarray:
     width = fragments.dtype["text"].itemsize
     texts = fragments.view(np.uint8).reshape(len(fragments), fragments.itemsize)[:, :width]
