@@ -1,17 +1,19 @@
 """A byte-level ``tokenizers`` vocabulary applied word by word, so that a frequent word is merged only once."""
 
+import os
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillhouse.llm.arrays import binaries, flat_bytes, offsets_of
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1 << 14
+_WORDS_IN_A_ROW = 64
 
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -20,19 +22,23 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 class WordTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens.
 
-    The byte-level split never joins white space to what stands before it, so such a tokenizer's texts are cut
-    there. Any other tokenizer gets its texts whole.
+    The byte-level split never joins white space to what stands before it, nor punctuation to a letter, so such a
+    tokenizer's texts are cut there. Any other tokenizer gets its texts whole.
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, but the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_white_space(self._tokenizer)
+        self._by_word = _is_plain_byte_level(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' offsets in it."""
@@ -56,10 +62,18 @@ class WordTokenizer:
         return pa.array(ids, pa.binary())
 
     def _merged(self, words: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-        return binaries(flat, offsets_of(list(map(len, ids)))).to_pylist()
+        if not self._by_word:
+            return [np.array(ids, self.id_type).tobytes() for ids in self._encoded(words)]
+        # A call costs more than a word does, so words go in a row wherever the split would part them again.
+        data, offsets = flat_bytes(pa.array(words, pa.binary()))
+        is_safe = np.isin(offsets, _word_offsets(data, offsets[:0]))
+        rows = binaries(data, offsets[~is_safe | (np.arange(len(offsets)) % _WORDS_IN_A_ROW == 0)])
+        ids = np.fromiter(chain.from_iterable(self._encoded(rows.to_pylist())), self.id_type)
+        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)).to_pylist()
+
+    def _encoded(self, texts: list[bytes]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 @lru_cache(maxsize=1)
@@ -68,10 +82,14 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the usual pattern, and each character of a token stands for one byte."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
@@ -80,11 +98,13 @@ def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space or line feed that surely follows something other than white space."""
+    """Cut between texts, where white space surely begins, and between a small letter and a full stop or comma."""
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[gaps - 1]
     after_wide_space = (before >= 0x80) & np.isin(data[gaps - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[(before > ord(" ")) & ~after_wide_space]] = True
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
