@@ -45,7 +45,7 @@ def plain_spans(text):
 
 
 def tagged(text, tagger=None):
-    return [text[start:end] for _, start, end in (tagger or default_tagger()).tag([text])[0]]
+    return [text[start:end] for _, start, end in (tagger or default_tagger()).tag([text], [pattern_spans(text)])[0]]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -94,6 +94,10 @@ def test_skip_edges_carry_a_label_to_distant_and_similar_mentions():
         ("My name is Quill. " + "I saw Quill there. " * 200, ["Quill"] * 201),
         ("Write to ada.quill@example.org, since Quill is away in Oslo.", ["ada", "quill", "Quill"]),
         ("Dear Mrs O'Hara, The Times is in London. NASA has 17000 staff.", ["O'Hara"]),
+        ("Ring +1 (202) 555-0143, or 5550143 from inside, but not 555-0199.", ["555-0143", "5550143"]),
+        ("Card 4242 4242 4242 4242 was charged 4242 dollars.", []),
+        ("Contact Support about Quill. Kind regards,\nAda Quill", ["Quill", "Ada Quill"]),
+        ("Hello, Mr Quill! Please contact Dr Okafor.", ["Quill", "Okafor"]),
         ("It has no name. Paris is Paris, and page number 1234 is torn.", []),
     ],
 )
@@ -115,7 +119,7 @@ def test_a_tagger_fitted_on_annotated_rows_is_accurate_on_held_out_ones(spark):
         places = ((row, kind, at) for row, kind, start, end in spans for at in range(start, end))
         return {(row, kind, at) for row, kind, at in places if texts[row][at].isalnum()}
 
-    found, true = letters(tagger.tag(list(texts))), letters(truths)
+    found, true = letters(tagger.tag(list(texts), map(pattern_spans, texts))), letters(truths)
     assert len(found & true) > 0.95 * max(len(found), len(true))
 
 

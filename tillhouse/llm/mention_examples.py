@@ -19,8 +19,8 @@ _INTRODUCTIONS = (
     "|<TITLE>| |[full_name]|",
     "|<GREETING>| |[full_name]|,",
     "|<GREETING>| |<TITLE>|. |[full_name]|,",
-    "|<GREETING>| |<TITLE>| |[full_name]|,",
-    "|<COPULA>| |<TITLE>|. |[full_name]|",
+    "|<FAREWELL>|,\n|[full_name]|",
+    "|<ROLE>|: |[full_name]|",
     "|<NAME>|: |[full_name]|",
     "|<NAME>|: |[name_in_capitals]|",
     "|<NAME>| |<COPULA>| |[full_name]|",
@@ -54,11 +54,12 @@ _DECOYS = (
     "|<COPULA>| |[place]|",
     "|<NAME>|. |[place]|",
     "|<GREETING>|. |[place]|",
+    "|<ROLE>| |[place]|",
     "|<ACCOUNT>|. |[place]|",
 )
 
 
-def invented_examples(count: int = 400, seed: int = 0) -> list[Example]:
+def invented_examples(count: int = 500, seed: int = 0) -> list[Example]:
     """Documents that introduce a person or an account once and mention them again, among harmless lookalikes."""
     source = random.Random(seed)
     return [_Writer(source).document() for _ in range(count)]
@@ -71,6 +72,7 @@ class _Writer:
         self._random = source
         self._names = [self._word().title() for _ in range(source.randint(1, 3))]
         self._account = [str(source.randint(1000, 999999)) for _ in range(source.randint(1, 3))]
+        self._phone = f"555-{source.randint(100, 199):04}"
         self._places = [self._word().title() for _ in range(20)]
         self._openers = [self._word().title() for _ in range(5)]
         self._numbers = [str(source.randint(1000, 999999)) for _ in range(4)]
@@ -83,6 +85,8 @@ class _Writer:
             phrases += [choose(_INTRODUCTIONS), *self._random.choices(_LATER_MENTIONS, k=number(0, 5))]
         if self._random.random() < 0.4:
             phrases += [choose(_ACCOUNT_INTRODUCTIONS), *["|[account]|"] * number(0, 2)]
+        if self._random.random() < 0.2:
+            phrases += ["+1 (555) |[phone]|", *["|[phone]|"] * number(0, 2)]
         self._random.shuffle(phrases)
 
         text, spans = "", []
@@ -119,7 +123,9 @@ class _Writer:
             case "mailbox":
                 return f"{self._names[0] if self._names[1:] else self._word()}.{self._names[-1]}".lower(), "name"
             case "account":
-                return " ".join(self._account), "account"
+                return " ".join(self._account), "number"
+            case "phone":
+                return self._phone, "number"
             case "place":
                 return choose(self._places), None
             case "opener":

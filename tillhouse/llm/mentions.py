@@ -1,4 +1,4 @@
-"""The tokens of texts that may name a person or an account, as the graph of a skip-chain model.
+"""The tokens of texts that may be a name or a personal number, as the graph of a skip-chain model.
 
 The nodes are capitalized words and longer numbers; every other token is taken to be outside any entity, and only
 serves as context. Chain edges join neighbouring nodes. Skip edges join each node to the first one in its document
@@ -8,6 +8,7 @@ that is spelled the same apart from case, accents and hyphens, however far away
 import math
 import sys
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache
@@ -19,15 +20,17 @@ from tillhouse.llm.arrays import code_points, find_sorted, offsets_of, ranges, r
 from tillhouse.llm.skip_chain import Graph
 
 Character = IntEnum("Character", "OTHER LOWER UPPER DIGIT", start=0)
-Shape = IntEnum("Shape", "CAPITALIZED CAPITALS INITIAL NUMBER MAILBOX", start=0)
+Shape = IntEnum("Shape", "CAPITALIZED CAPITALS INITIAL NUMBER MAILBOX VERIFIED_NUMBER", start=0)
 Gap = IntEnum("Gap", "OTHER SPACE APOSTROPHE STOP COLON COMMA", start=0)
-Cue = IntEnum("Cue", "NONE TITLE GREETING NAME ACCOUNT NUMBER COPULA", start=0)
+Cue = IntEnum("Cue", "NONE TITLE GREETING FAREWELL ROLE NAME ACCOUNT NUMBER COPULA", start=0)
 Edge = IntEnum("Edge", "WORDS AFTER_OPENING CAPITALS NUMBERS REPEATED SIMILAR", start=0)
 
 # Words that announce a name or an account number, in English, German, French and Spanish.
 CUE_WORDS = {
     Cue.TITLE: "mr mrs ms dr prof herr frau monsieur madame mme señor señora sr sra".split(),
     Cue.GREETING: "dear hello hallo liebe lieber bonjour chère estimado estimada".split(),
+    Cue.FAREWELL: "regards sincerely faithfully grüße grüßen cordialement saludos atentamente".split(),
+    Cue.ROLE: "patient customer contact author attn kunde ansprechpartner auteur paciente".split(),
     Cue.NAME: "name surname firstname lastname vorname nachname nom prénom nombre apellido".split(),
     Cue.ACCOUNT: "account passport iban ssn konto reisepass compte passeport cuenta pasaporte".split(),
     Cue.NUMBER: "number no nr id nummer numéro".split(),
@@ -44,6 +47,7 @@ _GAPS = {
     ": ": Gap.COLON,
     " #": Gap.COLON,
     ", ": Gap.COMMA,
+    ",\n": Gap.COMMA,
 }
 
 # A node's features are its shape together with the gap and the two cues before it, and its shape alone.
@@ -51,6 +55,8 @@ _CUE_FEATURES = (len(Shape), len(Gap), len(Cue), len(Cue))
 FEATURE_COUNT = len(Shape) + math.prod(_CUE_FEATURES)
 
 _LEAST_DIGITS = 4
+# A shorter group of a card or phone number may well recur as a year or an amount.
+_LEAST_TELLING_DIGITS = 7
 
 
 @dataclass(frozen=True)
@@ -64,10 +70,10 @@ class Mentions:
     graph: Graph
 
     @classmethod
-    def of(cls, texts: list[str]) -> Self:
-        """Find the nodes of whole texts, and their features and edges."""
+    def of(cls, texts: list[str], verified: Iterable[tuple[int, int, int]] = ()) -> Self:
+        """Find the nodes of whole texts. ``verified`` has the row, start and end of numbers known to be personal."""
         tokens = _Tokens(texts)
-        nodes, shapes = tokens.candidates()
+        nodes, shapes = tokens.candidates(verified)
         forms = tokens.forms(nodes)
         is_plain = _cues(forms) == Cue.NONE
         nodes, shapes, forms = nodes[is_plain], shapes[is_plain], forms[is_plain]
@@ -79,11 +85,12 @@ class Mentions:
         chained, repeated = np.flatnonzero(continues), np.flatnonzero(first != np.arange(len(nodes)))
         skip_kinds = np.where(shapes[repeated] == shapes[first[repeated]], Edge.REPEATED, Edge.SIMILAR)
 
-        cued = len(Shape) + np.ravel_multi_index((shapes, gaps, near, far), _CUE_FEATURES)
+        needs_cue = ~np.isin(shapes, [Shape.MAILBOX, Shape.VERIFIED_NUMBER])
+        cued = len(Shape) + np.ravel_multi_index((shapes, *np.array([gaps, near, far]) * needs_cue), _CUE_FEATURES)
         # The words and repeats of a phrase share one prior, so one telling mention outweighs any that tell nothing.
         phrase = np.cumsum(~continues)
         sharers = repeats * np.bincount(phrase)[phrase]
-        strengths = np.array([(near != Cue.NONE) | (shapes == Shape.MAILBOX), 1 / sharers])
+        strengths = np.array([(near != Cue.NONE) | ~needs_cue, 1 / sharers])
         edges = np.hstack([[chained - 1, chained], [first[repeated], repeated]])
         graph = Graph(np.array([cued, shapes]), strengths, edges, np.append(chain_kinds[chained], skip_kinds))
         origins = tokens.text_offsets[rows]
@@ -104,7 +111,7 @@ class _Tokens:
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
 
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, verified: Iterable[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that are nodes unless they are cues, and their shapes."""
         lengths, first, after = self.ends - self.starts, self.classes[self.starts], self.points[self.ends]
         digit_positions = np.flatnonzero(self.classes == Character.DIGIT.value)
@@ -114,9 +121,13 @@ class _Tokens:
         is_surname &= self.starts == np.roll(self.ends, 1) + 1
         in_mailbox = is_surname | np.roll(is_surname, -1)
         is_number = digits >= _LEAST_DIGITS
+        is_verified = np.zeros(len(lengths), bool)
+        for row, start, end in verified:
+            is_verified[slice(*np.searchsorted(self.starts, self.text_offsets[row] + np.array([start, end])))] = True
         nodes = np.flatnonzero(in_mailbox | is_number | (first == Character.UPPER.value) & (digits == 0))
         shapes = {
             Shape.MAILBOX: in_mailbox[nodes],
+            Shape.VERIFIED_NUMBER: is_verified[nodes] & (digits[nodes] >= _LEAST_TELLING_DIGITS),
             Shape.NUMBER: is_number[nodes],
             Shape.INITIAL: lengths[nodes] == 1,
             Shape.CAPITALS: self.classes[self.ends[nodes] - 1] == Character.UPPER,
@@ -147,9 +158,10 @@ class _Tokens:
         return gaps
 
     def cues_before(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cue right before each token, and the one right before that cue, as in "name is"."""
+        """The cue right before each token, and the one before that if the first says little alone, as in "name is"."""
         near, far = self._cue_before(tokens), np.full(len(tokens), Cue.NONE.value)
-        far[near != Cue.NONE] = self._cue_before(tokens[near != Cue.NONE] - 1)
+        is_weak = np.isin(near, [Cue.NUMBER, Cue.COPULA])
+        far[is_weak] = self._cue_before(tokens[is_weak] - 1)
         return near, far
 
     def _cue_before(self, tokens: np.ndarray) -> np.ndarray:
@@ -158,7 +170,7 @@ class _Tokens:
 
 def _chain(nodes: np.ndarray, shapes: np.ndarray, gaps: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each node may belong to one entity with the node before it, and the kind of edge between them."""
-    shape_before, is_number = np.roll(shapes, 1), shapes == Shape.NUMBER
+    shape_before, is_number = np.roll(shapes, 1), np.isin(shapes, [Shape.NUMBER, Shape.VERIFIED_NUMBER])
     is_close = np.isin(gaps, [Gap.SPACE, Gap.APOSTROPHE]) | (gaps == Gap.STOP) & (shape_before == Shape.INITIAL)
     continues = (nodes == np.roll(nodes, 1) + 1) & is_close & (is_number == np.roll(is_number, 1))
     opens_sentence = np.isin(gaps, [Gap.OTHER, Gap.STOP]) & (cues == Cue.NONE) & ~continues

@@ -1,12 +1,13 @@
 """Finding and redacting personal data.
 
 Patterns find e-mail and IP addresses, card numbers and phone numbers. A skip-chain conditional random field adds
-names and account numbers: one mention in a telling context, as in "Dr. Okafor", marks every other in the document.
+names and other personal numbers: one telling mention, as in "Dr. Okafor" or within a phone number that the pattern
+has found, marks every other mention in the document.
 """
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate
@@ -23,7 +24,7 @@ from tillhouse.llm.skip_chain import SkipChainCrf
 from tillhouse.llm.tasks import Columns, whole_text, with_computed
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-TAGGED_KINDS = ("name", "account")
+TAGGED_KINDS = ("name", "number")
 _KINDS = PATTERN_KINDS + TAGGED_KINDS
 
 # The domain is optional only so that a run of characters without one is passed in one step, not from each character.
@@ -53,7 +54,8 @@ class EntityTagger:
     @classmethod
     def from_examples(cls, examples: Sequence[Example]) -> Self:
         """Learn from texts and the kind, start and end of their entities."""
-        mentions = Mentions.of([text for text, _ in examples])
+        texts = [text for text, _ in examples]
+        mentions = _mentions(texts, map(pattern_spans, texts))
         labels = np.zeros(len(mentions.row), np.int64)
         for row, (_, spans) in enumerate(examples):
             own = slice(*np.searchsorted(mentions.row, [row, row + 1]))
@@ -63,9 +65,9 @@ class EntityTagger:
                     labels[own][inside] = TAGGED_KINDS.index(kind) + 1
         return cls(SkipChainCrf.fit(mentions.graph, labels, (len(TAGGED_KINDS) + 1, FEATURE_COUNT, len(Edge))))
 
-    def tag(self, texts: list[str]) -> list[list[Span]]:
-        """The entities of each text: runs of neighbouring nodes whose likeliest label is the same."""
-        mentions = Mentions.of(texts)
+    def tag(self, texts: list[str], matches: Iterable[Iterable[Span]] = ()) -> list[list[Span]]:
+        """The entities of each text, given its pattern ``matches``: runs of nodes whose likeliest label is the same."""
+        mentions = _mentions(texts, matches)
         labels = self.model.infer(mentions.graph)[0].argmax(axis=0)
         continued = mentions.continues & (labels == np.roll(labels, 1))
         firsts, lasts = (np.flatnonzero((labels > 0) & ~np.roll(continued, shift)) for shift in (0, -1))
@@ -137,11 +139,17 @@ def _span_order(span: Span) -> tuple[int, int]:
     return span[1], _KINDS.index(span[0])
 
 
+def _mentions(texts: list[str], matches: Iterable[Iterable[Span]]) -> Mentions:
+    placed = ((row, *span) for row, spans in enumerate(matches) for span in spans)
+    return Mentions.of(texts, ((row, start, end) for row, kind, start, end in placed if kind in ("card", "phone")))
+
+
 def _all_spans(texts: list[str], tagger: EntityTagger) -> list[list[Span]]:
-    return list(map(_merged, map(pattern_spans, texts), tagger.tag(texts)))
+    matches = [list(pattern_spans(text)) for text in texts]
+    return list(map(_merged, matches, tagger.tag(texts, matches)))
 
 
-def _merged(matches: Iterator[Span], tagged: list[Span]) -> list[Span]:
+def _merged(matches: list[Span], tagged: list[Span]) -> list[Span]:
     certain = sorted(matches, key=_span_order)
     starts = [start for _, start, _ in certain]
     reach = list(accumulate((end for _, _, end in certain), max, initial=0))
