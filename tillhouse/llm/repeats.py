@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import parcels
-from tillhouse.llm.arrays import binaries, flat_bytes, offsets_of, ranges, run_offsets, segment_sums, slices_by_size
+from tillhouse.llm.arrays import (
+    binaries,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    run_offsets,
+    run_starts,
+    segment_sums,
+    slices_by_size,
+)
 from tillhouse.llm.suffix_index import SuffixIndex, seeds_of
 from tillhouse.llm.suffix_sampling import Sampling, string_hashes, substrings
 from tillhouse.llm.tasks import Columns, map_batches, map_shards, whole_text, with_computed
