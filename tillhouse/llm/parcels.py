@@ -13,7 +13,9 @@ from tillhouse.llm.tasks import Columns
 # ``undecided`` records must meet others in their shard. ``decided`` ones are results that only travel along.
 PARCELS = "shard int, undecided binary, decided binary"
 
-_GATHERED_BYTES = 24 << 20
+# A task gathers enough records for parcels of this size, within these bounds on its memory.
+_PARCEL_BYTES = 4 << 10
+_LEAST_GATHERED, _MOST_GATHERED = 24 << 20, 512 << 20
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -36,13 +38,13 @@ def joined(parts: list[np.ndarray], dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint8), *(part.view(np.uint8) for part in parts)]).view(dtype)
 
 
-def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join a stream of small arrays of records into larger ones of bounded size."""
-    held, size = [], 0
+def gathered(parts: Iterable[np.ndarray], shards: int) -> Iterator[np.ndarray]:
+    """Join a stream of small arrays of records into larger ones that are worth dealing to that many shards."""
+    held, size, enough = [], 0, min(max(shards * _PARCEL_BYTES, _LEAST_GATHERED), _MOST_GATHERED)
     for part in parts:
         held.append(part)
         size += part.nbytes
-        if size >= _GATHERED_BYTES:
+        if size >= enough:
             records, held, size = joined(held, part.dtype), [], 0
             yield records
     if size:

@@ -33,7 +33,6 @@ from tillhouse.operators.frames import shuffle_partitions, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import short_lived_shuffles, stage, stage_result
 
-_SHARD_BYTES = 24 << 20
 _WINDOWS_AT_ONCE = 1 << 18
 _LEAST_HOT_MATCHES = 1000
 # No UTF-8 text holds this byte, so fragments of different lengths stay different when padded with it.
@@ -43,11 +42,12 @@ _PADDING = 0xFF
 _SPAN = np.dtype([("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50, batches: int = 3) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 50, batches: int = 3, shard_bytes: int = 24 << 20) -> DataFrame:
     """Remove every byte that lies in ``min_length`` bytes which also occur in a document with a smaller ``doc_id``.
 
     Occurrences are judged on the input, within single texts. The documents enter a new ``SuffixIndex`` in that many
-    ``batches`` of rising ids, which doesn't affect the result. See ``cut_spans`` for the columns returned.
+    ``batches`` of rising ids, with a shard per ``shard_bytes`` of text. Neither affects the result; raise the latter
+    for terabytes of text, as far as memory allows. See ``cut_spans`` for the columns returned.
 
     A null text is empty. Rows with the same id don't remove from each other, and all of them are returned. A row
     with a null id keeps its text and removes from none.
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, batches: int = 3) -> D
     spark, doc_id = docs.sparkSession, F.col("doc_id")
     quantiles = F.percentile_approx(doc_id, [number / batches for number in range(1, batches + 1)])
     text_bytes, cuts = docs.agg(F.sum(F.octet_length("text")), quantiles).first()
-    shards = max(shuffle_partitions(spark), math.ceil((text_bytes or 0) / _SHARD_BYTES))
+    shards = max(shuffle_partitions(spark), math.ceil((text_bytes or 0) / shard_bytes))
     beyond = [F.lit(True), *(doc_id > cut for cut in sorted(set((cuts or [])[:-1]))), F.lit(False)]
 
     def all_matches() -> DataFrame:
@@ -197,7 +197,7 @@ def _deal_fragments(
     batches: Iterator[pa.RecordBatch], sampling: Sampling, shards: int, hot_seeds: np.ndarray
 ) -> Iterator[Columns]:
     """Send fragments to the shard of their suffix; or, if that is hot, each of their windows to a shard of its own."""
-    for gathered in parcels.gathered(_fragments(batches, sampling)):
+    for gathered in parcels.gathered(_fragments(batches, sampling), shards):
         fragments, spans = _settle(gathered)
         heads = _heads(fragments, sampling)
         is_hot = np.isin(seeds_of(heads), hot_seeds)

@@ -44,7 +44,7 @@ class SuffixIndex:
     """Finds, batch by batch, every place where a document may share ``min_length`` bytes with another.
 
     Of suffixes that begin alike the index keeps one, so a passage weighs no more on its shard for being frequent.
-    Choose ``shards`` for the corpus that the index will grow to, at some tens of megabytes of text each.
+    Choose ``shards`` for the corpus that the index will grow to; a task needs about five times its share of the text.
     """
 
     def __init__(self, spark: SparkSession, shards: int, min_length: int = 50) -> None:
@@ -151,7 +151,7 @@ def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], sampling: Sampling, shards: int) -> Iterator[Columns]:
-    for suffixes in parcels.gathered(_suffixes(batches, sampling)):
+    for suffixes in parcels.gathered(_suffixes(batches, sampling), shards):
         run, matched = _sort(suffixes)
         yield parcels.deal(run, string_hashes(run["head"]), matched, shards)
 
