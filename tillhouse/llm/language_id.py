@@ -18,6 +18,7 @@ UNDETERMINED = "und"
 _MAX_LANGUAGES = 1000
 # In a text of this many symbols, chance moves the cross-entropy about as much as its subject and style do.
 _NOISY_SYMBOLS = 100
+_WORD_SYMBOLS = 5
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class LanguageIdentifier:
         """Add these columns, from each row's whole ``text`` alone, replacing any of the same name.
 
         * ``lang_pred``: the language with the lowest cross-entropy; the first, in a tie.
-        * ``score``: its posterior probability among the learned languages.
+        * ``score``: its posterior probability by an average word of the text, which is low for a mixed text.
         * ``cross_entropy`` in bits per symbol, and the number of ``symbols``.
         * ``rejected``: whether the text is too unlike even that language.
 
@@ -89,7 +90,8 @@ class LanguageIdentifier:
             bits, symbols = _code_lengths(models.value, texts)
             decided = (symbols > 0) & (len(labels) > 1)
             least = np.where(decided, bits.min(axis=0), 0)
-            score = decided / np.maximum(np.exp2(least - bits).sum(axis=0), 1)
+            odds = np.exp2((least - bits) / np.maximum(symbols / _WORD_SYMBOLS, 1))
+            score = decided / np.maximum(odds.sum(axis=0), 1)
             language = pa.array(labels).take(np.where(decided, bits.argmin(axis=0), len(labels) - 1))
             return language, score, pa.array(least / np.maximum(symbols, 1), mask=~decided), symbols
 
