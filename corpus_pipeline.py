@@ -3,9 +3,11 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables. Its
 result is written as Parquet and read again, so no stage is computed twice, and a lost executor costs only its tasks.
 All stages but the last return the columns that they were given. The operators state what they do with odd rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, with ``TOKENIZER_DIR`` set.
 """
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,15 @@ from pyspark.sql import functions as F
 from tillhouse.llm.bpe import tokenizer_file
 from tillhouse.llm.jobs import PACKING_TOKENIZER, piece_report, read_corpus_table
 from tillhouse.llm.language_id import LanguageIdentifier
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.personal_data import redact_personal_data
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.scratch import stage_result
+from tillhouse.scratch import WorkFolder, short_lived_stages
+from tillhouse.session import session_builder
+from tillhouse.sources.tables import write_table
+
+SEQUENCE_LENGTH = 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +49,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces, with their ``ids``, of sequences of 1,024 tokens."""
-    return piece_report(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), sequence_length=1024), "ids")
+    """Cut the documents into the pieces, with their ``ids``, of full sequences."""
+    return piece_report(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH), "ids")
 
 
 STAGES = [
@@ -58,12 +64,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage_result(spark, partial(apply_stage, spark, docs, sf_dir))
+    docs, previous = read_corpus_table(spark, sf_dir), None
+    for name, apply_stage in STAGES:
+        folder = WorkFolder(spark, name)
+        with short_lived_stages(spark):
+            docs = folder.store(apply_stage(spark, docs, sf_dir))
+        if previous:
+            previous.release()
+        previous = folder
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    """Write the training sequences of a folder's documents, and a table of the pieces that they are made of."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet")
+    parser.add_argument("output_dir", help="where to write sequences.parquet and pieces.parquet")
+    arguments = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments.data_dir)
+    write_table(pieces.drop("ids"), arguments.output_dir, "pieces")
+    write_table(assemble_sequences(pieces, SEQUENCE_LENGTH), arguments.output_dir, "sequences")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole ``row``, in which the columns that they add can clash with none."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -76,3 +98,7 @@ def _unboxed(edited: DataFrame, docs: DataFrame, changed: str) -> DataFrame:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.expr(changed), length).otherwise(F.col("row.n_chars")))
     return edited.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

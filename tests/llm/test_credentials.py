@@ -5,9 +5,10 @@ import random
 import re
 
 from tests.llm.corpora import documents, shared_dir, shared_rows, with_odd_rows
-from tests.support import assert_same_rows, rows
-from tillhouse.llm import jobs
+from tests.support import assert_same_rows, final_plan, rows
+from tillhouse.llm import credentials, jobs
 from tillhouse.llm.credentials import find_secrets
+from tillhouse.scratch import stage
 
 ACCESS, OPAQUE = "AKIA" + "MADEUP0" * 2, "MadeUpForTest0123456789MadeUpForTest0123"
 PLAIN = {
@@ -65,3 +66,10 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
     found = dict(rows(find_secrets(documents(spark, enumerate(cases)))))
     named = {text: [span["kind"] + "+" * span["linked"] for span in found[key]] for key, text in enumerate(cases)}
     assert named == cases
+
+
+def test_no_step_runs_python_or_joins_without_a_key(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(credentials, "stage", lambda df: plans.append(final_plan(df)) or stage(df))
+    plans.append(final_plan(find_secrets(documents(spark, [(1, f"{ACCESS} {OPAQUE}")]))))
+    assert len(plans) == 3 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))

@@ -1,6 +1,7 @@
 """The pipeline's stages on planted cases, and every job on empty tables. The planted texts are made up."""
 
 import inspect
+import math
 import random
 
 import pytest
@@ -69,7 +70,10 @@ def test_each_stage_takes_effect_and_the_whole_run_packs_what_is_left(spark, tmp
 
     tokenizer = Tokenizer.from_file(str(tokenizer_file(jobs.PACKING_TOKENIZER)))
     lengths = [(doc.doc_id, len(tokenizer.encode(doc.text).ids) + 1) for doc in docs.collect()]
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length"), lengths)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path)])
+    pieces, sequences = (jobs.read_corpus_table(spark, str(tmp_path), name) for name in ("pieces", "sequences"))
+    assert_same_rows(pieces.groupBy("doc_id").sum("length"), lengths)
+    assert sequences.count() == math.ceil(sum(length for _, length in lengths) / 1024)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

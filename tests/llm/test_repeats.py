@@ -68,6 +68,12 @@ def test_a_line_in_every_document_with_different_surroundings(spark):
     assert_same_rows(remove_repeats(documents(spark, docs)).select(*RESULT), brute_force(docs))
 
 
+def test_a_third_of_the_rows_may_be_one_row_and_another_third_its_copies(spark):
+    texts = patchwork(3, 1500)
+    docs = [*enumerate(texts), *[(700, texts[900])] * 1500, *((doc_id, texts[900]) for doc_id in range(2000, 3500))]
+    assert_same_rows(remove_repeats(documents(spark, docs)).select(*RESULT), brute_force(docs))
+
+
 def test_other_columns_stay_and_broken_characters_go(spark):
     passage = "0123456789" * 3 + "abcdefghijklmnopqrstuvwxyz"
     table = documents(spark, [(1, f"é{passage}é"), (2, f"x©{passage}èy")]).selectExpr("*", "1 AS kept", "2 AS `a.b`")
