@@ -64,8 +64,8 @@ def test_publish_merge_tidy_and_roll_back(spark, run, tmp_path):
 
 def test_stream_picks_up_only_new_files(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for month in ("may", "june"):
-        (tmp_path / "inbox" / f"{month}.csv").write_text(SALES_FILE)
+    for month, content in {"april": "", "may": SALES_FILE, "june": SALES_FILE}.items():
+        (tmp_path / "inbox" / f"{month}.csv").write_text(content)
         run("stream", "ingest_csv", tmp_path / "inbox", tmp_path / "out")
     raw = StreamTable(spark, f"{tmp_path}/out/raw").read()
     assert dict(raw.groupBy("file_name").count().collect()) == {"may.csv": 13, "june.csv": 13}

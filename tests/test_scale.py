@@ -73,7 +73,7 @@ def test_staged_tables_lie_in_the_shared_folder_and_old_states_are_removed(spark
 
 
 @pytest.mark.parametrize(
-    ("job", "most_jobs", "kept"), [(load.build_star_schema, 48, 1), (load.etl_csv_to_warehouse, 84, 0)]
+    ("job", "most_jobs", "kept"), [(load.build_star_schema, 43, 1), (load.etl_csv_to_warehouse, 80, 0)]
 )
 def test_a_load_joins_its_facts_once_and_releases_what_it_staged(spark, awkward_dir, tmp_path, job, most_jobs, kept):
     scratch_dir = Path(urlparse(scratch.scratch_folder(spark, "any")).path).parent

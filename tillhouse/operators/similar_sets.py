@@ -7,6 +7,7 @@ against what they have found so far. Crowded buckets and popular items are cut i
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import directed_pair_counts, with_both_ends
 from tillhouse.operators.frames import spread, top_per_group, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import stage
+from tillhouse.scratch import stage, stage_result
 
 _BANDS = 32
 # Unrelated sets are taken to agree on about one MinHash in this many. That sets the first step, not the accuracy.
@@ -28,6 +29,10 @@ def most_similar_sets(sets: DataFrame, limit: int, accuracy: float = 0.85) -> Da
     ``sets`` has an ``id`` and an array of distinct ``items``. Each true neighbour is either found with a probability
     of at least ``accuracy``, or replaced by one with at least that share of its similarity, at any number of sets.
     """
+    return stage_result(sets.sparkSession, partial(_search, sets, limit, accuracy))
+
+
+def _search(sets: DataFrame, limit: int, accuracy: float) -> DataFrame:
     sets = stage(spread(sets).withColumn("size", F.size("items")))
     seekers = sets.filter("is_seeking").select("id", F.lit(0.0).alias("floor"))
     best = []
@@ -39,8 +44,11 @@ def most_similar_sets(sets: DataFrame, limit: int, accuracy: float = 0.85) -> Da
         floors = best[0].filter(F.col("place") == limit).select(F.col("a").alias("id"), _jaccard().alias("floor"))
         raised = seekers.drop("floor").join(floors, "id", "left").fillna({"floor": 0})
         seekers = stage(raised.filter(F.col("floor") < accuracy * surely_met))
-    found = _best([*best, *_exact_rest(sets, seekers)], limit)
-    return found.select("a", "b", "shared", _jaccard().alias("similarity"))
+        if seekers.isEmpty():
+            break
+    else:
+        best += _exact_rest(sets, seekers)
+    return _best(best, limit).select("a", "b", "shared", _jaccard().alias("similarity"))
 
 
 def _jaccard(shared: Column | None = None) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.returns import stock_movements
-from tillhouse.rules import Rules
+from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import DATES, FACT
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.warehouse import cleaning, star
@@ -24,7 +24,7 @@ def cleaned_sales(spark: SparkSession, data_dir: str, rules: Rules, *texts: str)
     return cleaning.sale_lines(raw_lines(spark, data_dir), rules, texts)
 
 
-def movements(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+def movements(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct sales and returns of the raw export."""
     return stock_movements(cleaning.drop_exact_duplicates(raw_lines(spark, data_dir)), rules)
 

@@ -1,6 +1,6 @@
 """The full load: sales CSV files or raw lines in, a star schema in the catalog and as CSV out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,9 +84,7 @@ def load_warehouse(
     trace_folder = WorkFolder(spark, "trace") if trace else None
     with short_lived_stages(spark):
         screened = _screened(raw, rules, strict, allow_empty)
-        replacement = catalog.Replacement(spark, database)
-        _, traced_fact = _write_star(screened, replacement, rules, trace_folder)
-    return _swapped(replacement, traced_fact)
+        return _replace_star(screened, database, rules, {}, lambda _: {}, trace_folder)
 
 
 def run_etl(
@@ -108,13 +106,7 @@ def run_etl(
         csv_export.require_replaceable(spark, WAREHOUSE, csv_dir)
     with short_lived_stages(spark):
         raw, reports = _read_delivery(spark, input_path, database, delivery, rules, strict)
-        screened = _screened(raw, rules, strict, allow_empty)
-        replacement = catalog.Replacement(spark, database)
-        tables, _ = _write_star(screened, replacement, rules)
-        reports["row_counts"] = quality.table_row_counts(tables)
-        reports["quality_report"] = quality.quality_report(tables[FACT])
-        _write_reports(spark, replacement, reports)
-    load = _swapped(replacement)
+        load = _replace_star(_screened(raw, rules, strict, allow_empty), database, rules, reports, _closing_reports)
     if csv_dir:
         csv_export.write_csv(spark, load.tables, csv_dir)
     return load
@@ -148,29 +140,36 @@ def _screened(raw: DataFrame, rules: Rules, strict: bool, allow_empty: bool) ->
     return screened
 
 
-def _write_star(
-    screened: DataFrame, replacement: catalog.Replacement, rules: Rules, trace_folder: WorkFolder | None = None
-) -> tuple[dict[str, DataFrame], DataFrame | None]:
-    """Write and verify the five tables and the cleaning reports. The fact's joins run once, even if it is traced."""
+def _closing_reports(tables: Tables) -> Tables:
+    return {"row_counts": quality.table_row_counts(tables), "quality_report": quality.quality_report(tables[FACT])}
+
+
+def _replace_star(
+    screened: DataFrame,
+    database: str,
+    rules: Rules,
+    input_reports: Tables,
+    closing_reports: Callable[[Tables], Tables],
+    trace_folder: WorkFolder | None = None,
+) -> Load:
+    """Write the five tables and all reports, verify them, and swap them in. The fact's joins run only once."""
     spark, lines = screened.sparkSession, cleaning.kept_lines(screened)
-    reports = {"bad_dates": cleaning.bad_date_lines(screened), "cleaning_audit": cleaning.cleaning_audit(screened)}
+    replacement = catalog.Replacement(spark, database)
+
+    def write_reports(**reports: DataFrame) -> None:
+        in_parallel(spark, lambda name: replacement.write(f"_{name}", reports[name]), reports)
+
+    bad_dates, audit = cleaning.bad_date_lines(screened), cleaning.cleaning_audit(screened)
     dimensions, _ = side_by_side(
         spark,
         partial(star.build_dimensions, lines, replacement.write),
-        partial(_write_reports, spark, replacement, reports),
+        partial(write_reports, bad_dates=bad_dates, cleaning_audit=audit, **input_reports),
     )
     fact = star.fact_table(lines, dimensions, rules)
     traced_fact = trace_folder.store(fact) if trace_folder else None
     tables = {**dimensions, FACT: replacement.write(FACT, (traced_fact or fact).drop("src_order"))}
-    quality.require_no_orphans(tables)
-    return tables, traced_fact
-
-
-def _write_reports(spark: SparkSession, replacement: catalog.Replacement, reports: Tables) -> None:
-    in_parallel(spark, lambda name: replacement.write(f"_{name}", reports[name]), reports)
-
+    side_by_side(spark, partial(quality.require_no_orphans, tables), partial(write_reports, **closing_reports(tables)))
 
-def _swapped(replacement: catalog.Replacement, traced_fact: DataFrame | None = None) -> Load:
     written = replacement.swap()
-    tables = {name: written.pop(name) for name in WAREHOUSE}
-    return Load(tables, {name.removeprefix("_"): report for name, report in written.items()}, traced_fact)
+    reports = {name.removeprefix("_"): table for name, table in written.items() if name not in WAREHOUSE}
+    return Load({name: written[name] for name in WAREHOUSE}, reports, traced_fact)

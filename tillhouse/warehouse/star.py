@@ -6,7 +6,7 @@ source, or the calendar for dates, so they don't depend on how the data is parti
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, month_name
@@ -42,7 +42,12 @@ def members(lines: DataFrame, dimension: str) -> DataFrame:
 
 def number_members(unkeyed: DataFrame, dimension: str, after: Column | int = 0) -> DataFrame:
     """Give members their keys in order of ``first_seen``, without gaps, starting at ``after + 1``."""
-    return with_surrogate_key(unkeyed, surrogate_key(dimension), ["first_seen"], after).drop("first_seen")
+    key = surrogate_key(dimension)
+    if dimension != DATES:
+        return with_surrogate_key(unkeyed, key, ["first_seen"], after).drop("first_seen")
+    # The calendar bounds the dates, so one task can number them.
+    number = F.row_number().over(Window.orderBy("first_seen")).cast("long") + after
+    return unkeyed.select(number.alias(key), "*").drop("first_seen")
 
 
 def highest_key(stored: DataFrame, dimension: str) -> Column:
