@@ -14,6 +14,9 @@ from tillhouse.sources.tables import CATALOG, output_folder, read_parts, table_p
 
 logger = logging.getLogger(__name__)
 
+# Ends the name of a table's next version until that is swapped in.
+_NEXT = "__next"
+
 
 def open_database(spark: SparkSession, database: str | None = None, folder: str | None = None) -> str:
     """Create the database if need be and return its name. Without a name, make a new one in the ``output_folder``."""
@@ -44,7 +47,7 @@ class Replacement:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table's next version, and return it as written."""
         self._names.append(name)
-        return save_table(self._database, f"_next_{name}", df)
+        return save_table(self._database, name + _NEXT, df)
 
     def swap(self) -> dict[str, DataFrame]:
         """Put the new versions in place, by renaming alone, and return them.
@@ -55,7 +58,7 @@ class Replacement:
         for table in reversed(tables.values()):
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
         for name, table in tables.items():
-            self._spark.sql(f"ALTER TABLE {self._database}.{quoted(f'_next_{name}')} RENAME TO {table}")
+            self._spark.sql(f"ALTER TABLE {self._database}.{quoted(name + _NEXT)} RENAME TO {table}")
         logger.info("Replaced %s in %s", ", ".join(tables), self._database)
         return {name: self._spark.table(table) for name, table in tables.items()}
 
@@ -87,10 +90,11 @@ def write_warehouse(spark: SparkSession, tables: Tables, database: str) -> dict[
 def read_warehouse(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """All user tables of a database by name.
 
-    Views, temporary views and system tables, whose names start with an underscore, are left out.
+    Views, temporary views, unfinished versions and system tables, whose names start with an underscore, are left out.
     """
     return {
         table.name: spark.table(f"{database}.`{table.name}`")
         for table in spark.catalog.listTables(database)
-        if not table.isTemporary and table.tableType != "VIEW" and not table.name.startswith("_")
+        if not table.isTemporary and table.tableType != "VIEW"
+        if not table.name.startswith("_") and not table.name.endswith(_NEXT)
     }
