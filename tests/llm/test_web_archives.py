@@ -6,9 +6,11 @@ import hashlib
 import io
 import json
 import zipfile
+import zlib
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from tests.llm.corpora import shared_dir, shared_rows
 from tests.support import assert_same_rows, rows
@@ -17,7 +19,7 @@ from tillhouse.llm import jobs
 from tillhouse.llm.archive_reader import list_packages, read_index, read_records, resolve_revisits
 from tillhouse.llm.archive_writer import write_packages
 from tillhouse.llm.warc import WarcRecord
-from tillhouse.llm.zip_directory import read_directory
+from tillhouse.llm.zip_directory import inflated, read_directory
 from tillhouse.operators.frames import small_table
 
 # Made-up pages; one looks like a record itself, and one URL tries to add a header.
@@ -108,3 +110,55 @@ def test_damage_is_an_error():
             WarcRecord.parse(damaged)
     with pytest.raises(DataQualityError, match="no ZIP directory"):
         read_directory(pa.BufferReader(b"PK\x03\x04 cut off"))
+
+
+@pytest.mark.parametrize("complaint", ["cut off", "checksum", "locates no record", "points outside"])
+def test_a_damaged_index_fails_with_the_name_of_its_package(spark, tmp_path, complaint):
+    # The damage is made up for the test. Unnoticed, it would lose records or repeat them.
+    line = b'x)/ 2020 {"filename": "a.warc", "offset": %d, "length": 1}\n'
+    name, index = {
+        "cut off": ("index.cdx.gz", gzip.compress(line % 0) + gzip.compress(line % 1)[:12]),
+        "checksum": ("index.cdxj", line % 0 + line % 1),
+        "locates no record": ("index.cdxj", line % 0 + b"x)/ 2020 {}\n"),
+        "points outside": ("index.cdxj", line % 2),
+    }[complaint]
+    path = tmp_path / "damaged.wacz"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr(name, index)
+        package.writestr("archive/a.warc", b"ab")
+    path.write_bytes(path.read_bytes().replace(line % 1, line % 0))
+    with pytest.raises(PythonException, match=f"damaged.wacz: .*{complaint}"):
+        read_index(list_packages(spark, str(tmp_path))).collect()
+
+
+@pytest.mark.parametrize("size", [0, 2**20, 2**20 + 100, 5 * 2**20])
+def test_content_that_compresses_well_is_inflated_in_small_pieces(size):
+    pieces = list(map(len, inflated([zlib.compress(bytes(size), wbits=-zlib.MAX_WBITS)], -zlib.MAX_WBITS)))
+    assert sum(pieces) == size and max(pieces) <= 2**20
+
+
+def test_index_rows_with_nulls_are_ignored_and_repeated_ones_read_again(spark, tmp_path):
+    stored, path = WarcRecord({"WARC-Type": "resource"}, b"hi").compressed(1), tmp_path / "one.warc.gz"
+    path.write_bytes(stored)
+    whole = (str(path), 0, len(stored))
+    index = [whole, whole, (None, 0, 1), (str(path), None, 1), (str(path), 0, None)]
+    records = read_records(small_table(spark, index, "path string, offset long, length long"))
+    assert rows(records.select("payload")) == [(b"hi",)] * 2
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark):
+    schema = "page_id long, record_id string, record_type string, refers_to_record string, payload_digest string"
+    table = [
+        (None, "a", "response", None, "SAME", b"hi"),
+        (1, "b", "response", None, "SAME", b"hi"),
+        (2, "c", "response", None, "SAME", b"hi"),
+        (3, None, "response", None, None, b"nameless"),
+        (4, "d", "revisit", None, "SAME", None),
+        (5, "e", "revisit", "c", "SAME", None),
+        (6, "f", "revisit", None, "ELSEWHERE", None),
+        (7, "g", "revisit", None, None, None),
+    ]
+    resolved = resolve_revisits(small_table(spark, table, f"{schema}, payload binary"))
+    revisits = [(4, 1, b"hi"), (5, 2, b"hi"), (6, None, None), (7, None, None)]
+    responses = [(row[0], None, row[-1]) for row in table[:4]]
+    assert_same_rows(resolved.select("page_id", "refers_to", "payload"), responses + revisits)

@@ -67,7 +67,8 @@ def read_records(captures: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``url``, ``date``, ``page_id``, ``refers_to_record``, ``payload_digest``
     and ``payload``; a field that a record lacks is null. The digest is computed from the payload. A revisit has no
-    payload, and the digest that it declares.
+    payload, and the digest that it declares. A row with a null path, offset or length is ignored, and a repeated
+    row is read again.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -79,23 +80,28 @@ def read_records(captures: DataFrame) -> DataFrame:
                     content = file.read_at(max(end for _, end in spans) - first, first)
                     yield list(zip(*(_record_row(content[start - first : end - first]) for start, end in spans)))
 
-    stretches = spread(captures.select("path", "offset", "length"), "path", F.floor(F.col("offset") / _READ_BYTES))
+    located = captures.select("path", "offset", "length").dropna()
+    stretches = spread(located, "path", F.floor(F.col("offset") / _READ_BYTES))
     return map_batches(stretches.sortWithinPartitions("path", "offset"), records, _RECORD)
 
 
 def resolve_revisits(records: DataFrame, shared: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``shared`` columns of the response that it refers to, and its page's id as ``refers_to``.
 
-    They are null where that response isn't among the records.
+    Many crawlers name no record in a revisit. It then refers to the response that has its payload's digest and the
+    smallest page id. The columns are null where the response isn't among the records.
     """
     records = stage(records)
-    original = F.first(F.struct("page_id", *shared)).alias("original")
-    responses = records.filter(F.col("record_type") == "response")
-    originals = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(original).dropna()
-    joined = lookup(records.filter(F.col("record_type") == "revisit"), originals, ["refers_to_record"])
-    taken = {"refers_to": F.col("original.page_id"), **{name: F.col("original")[name] for name in shared}}
-    others = records.filter(~F.col("record_type").eqNullSafe("revisit"))
-    return others.unionByName(joined.withColumns(taken).drop("original"), allowMissingColumns=True)
+    is_revisit, is_response = (F.col("record_type").eqNullSafe(kind) for kind in ("revisit", "response"))
+    revisits = records.filter(is_revisit).withColumn("_key", F.coalesce("refers_to_record", "payload_digest"))
+    all_named = revisits.filter(F.isnull("refers_to_record")).isEmpty()
+    names = ["record_id"] if all_named else ["record_id", "payload_digest"]
+    responses = records.filter(is_response).withColumn("_key", F.explode(F.array_compact(F.array(*names))))
+    original = F.min_by(F.struct("page_id", *shared), F.struct(F.isnull("page_id"), "page_id"))
+    joined = lookup(revisits, responses.groupBy("_key").agg(original.alias("_original")), ["_key"])
+    taken = {"refers_to": F.col("_original.page_id"), **{name: F.col("_original")[name] for name in shared}}
+    resolved = joined.withColumns(taken).drop("_key", "_original")
+    return records.filter(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
 @contextmanager
@@ -114,15 +120,18 @@ def _index_entries(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
     if not indexes:
         raise DataQualityError("the package has no index")
     archives = (member for member in members if ".warc" in member.name and member.method == STORED)
-    starts = {posixpath.basename(member.name): member.data_offset(file) for member in archives}
+    places = {posixpath.basename(member.name): (member.data_offset(file), member.stored_size) for member in archives}
     for index in indexes:
         content = index.content(file)
         lines = _lines(inflated(content, 16 + zlib.MAX_WBITS) if index.name.endswith(".gz") else content)
         for entry in filter(None, map(index_entry, lines)):
-            name = posixpath.basename(entry["filename"])
-            if name not in starts:
+            name = posixpath.basename(entry.filename)
+            if name not in places:
                 raise DataQualityError(f"{name} is missing from the package, or isn't stored as it is")
-            yield entry.get("url"), starts[name] + int(entry["offset"]), int(entry["length"])
+            start, size = places[name]
+            if not 0 <= entry.offset < entry.offset + entry.length <= size:
+                raise DataQualityError(f"the index points outside {name}")
+            yield entry.url, start + entry.offset, entry.length
 
 
 def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:

@@ -6,7 +6,7 @@ import json
 import string
 import zlib
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 from urllib.parse import quote
 
 from tillhouse.errors import DataQualityError
@@ -58,6 +58,15 @@ class WarcRecord:
         return zlib.compress(b"".join([head, _BLANK_LINE, self.block, _BLANK_LINE]), level, _GZIP_WINDOW)
 
 
+class IndexEntry(NamedTuple):
+    """The bytes of a WARC file that hold the record of a ``url``."""
+
+    url: str | None
+    filename: str
+    offset: int
+    length: int
+
+
 def sha1_base32(content: bytes) -> str:
     """A digest as WARC files write it, without the name of the algorithm."""
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -74,6 +83,13 @@ def index_line(uri: str, timestamp: str, entry: dict[str, Any]) -> str:
     return f"{','.join(reversed(host.split('.')))})/{path} {timestamp} {json.dumps({'url': uri, **entry})}\n"
 
 
-def index_entry(line: bytes) -> dict[str, Any] | None:
-    """The fields of a CDXJ line, or nothing for an empty line or one of metadata."""
-    return json.loads(line.split(b" ", 2)[2]) if line.strip() and not line.startswith(b"!") else None
+def index_entry(line: bytes) -> IndexEntry | None:
+    """What a CDXJ line says, or nothing for an empty line or one of metadata."""
+    if not line.strip() or line.startswith(b"!"):
+        return None
+    try:
+        fields = json.loads(line.split(b" ", 2)[2])
+        place = str(fields["filename"]), int(fields["offset"]), int(fields["length"])
+    except (LookupError, TypeError, ValueError) as error:
+        raise DataQualityError(f"the index line {line[:80]!r} locates no record") from error
+    return IndexEntry(fields.get("url"), *place)

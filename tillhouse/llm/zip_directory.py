@@ -15,7 +15,7 @@ STORED, DEFLATED = 0, 8
 _END = (b"PK\x05\x06", struct.Struct("<10xHIIH"))
 _ZIP64_LOCATOR = (b"PK\x06\x07", struct.Struct("<8xQ4x"))
 _ZIP64_END = (b"PK\x06\x06", struct.Struct("<32xQQQ"))
-_CENTRAL_HEADER = (b"PK\x01\x02", struct.Struct("<8xHH8xIIHHH8xI"))
+_CENTRAL_HEADER = (b"PK\x01\x02", struct.Struct("<8xHH4xIIIHHH8xI"))
 _LOCAL_HEADER = (b"PK\x03\x04", struct.Struct("<26xHH"))
 
 _LONGEST_COMMENT = 0xFFFF
@@ -27,10 +27,11 @@ _BYTES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Member:
-    """A file in the archive: its ``name``, its compression ``method``, and the bytes that it takes there."""
+    """A file in the archive: its ``name``, its compression ``method``, its content's ``crc``, and where it lies."""
 
     name: str
     method: int
+    crc: int
     stored_size: int
     header_offset: int
 
@@ -40,13 +41,18 @@ class Member:
         return self.header_offset + len(header) + sum(_fields(_LOCAL_HEADER, header, 0))
 
     def content(self, file: pa.NativeFile) -> Iterator[bytes]:
-        """Its content, a piece at a time."""
+        """Its content, a piece at a time. Content that doesn't match its checksum ends in an error."""
         start = self.data_offset(file)
         end = start + self.stored_size
         pieces = (file.read_at(min(_BYTES_AT_ONCE, end - at), at) for at in range(start, end, _BYTES_AT_ONCE))
         if self.method not in (STORED, DEFLATED):
             raise DataQualityError(f"{self.name} has the unknown compression method {self.method}")
-        return pieces if self.method == STORED else inflated(pieces, -zlib.MAX_WBITS)
+        crc = 0
+        for piece in pieces if self.method == STORED else inflated(pieces, -zlib.MAX_WBITS):
+            crc = zlib.crc32(piece, crc)
+            yield piece
+        if crc != self.crc:
+            raise DataQualityError(f"{self.name} doesn't match its checksum")
 
 
 def read_directory(file: pa.NativeFile) -> list[Member]:
@@ -54,27 +60,37 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
     count, size, offset = _locate_directory(file)
     directory, position, members = file.read_at(size, offset), 0, []
     for _ in range(count):
-        flags, method, stored_size, full_size, *lengths, header_offset = _fields(_CENTRAL_HEADER, directory, position)
+        header = _fields(_CENTRAL_HEADER, directory, position)
+        flags, method, crc, stored_size, full_size, *lengths, header_offset = header
         name_start = position + _CENTRAL_HEADER[1].size
         extra_start = name_start + lengths[0]
         name = directory[name_start:extra_start].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
         if flags & _ENCRYPTED_FLAG:
             raise DataQualityError(f"{name} is encrypted")
         extra = directory[extra_start : extra_start + lengths[1]]
-        members.append(Member(name, method, *_widened([full_size, stored_size, header_offset], extra)[1:]))
+        members.append(Member(name, method, crc, *_widened([full_size, stored_size, header_offset], extra)[1:]))
         position = name_start + sum(lengths)
     return members
 
 
 def inflated(pieces: Iterable[bytes], window: int) -> Iterator[bytes]:
-    """Decompress one stream, or several in a row, in the format that zlib's ``window`` argument selects."""
+    """Decompress one stream, or several in a row, in the format that zlib's ``window`` argument selects.
+
+    The pieces returned are small, however well the input compresses. A damaged or unfinished stream is an error.
+    """
     stream = zlib.decompressobj(window)
-    for piece in pieces:
-        while piece:
-            yield stream.decompress(piece)
-            piece = stream.unused_data
-            if stream.eof:
-                stream = zlib.decompressobj(window)
+    try:
+        for piece in pieces:
+            while piece:
+                if stream.eof:
+                    stream = zlib.decompressobj(window)
+                yield stream.decompress(piece, _BYTES_AT_ONCE)
+                piece = stream.unused_data if stream.eof else stream.unconsumed_tail
+        yield stream.flush()
+    except zlib.error as error:
+        raise DataQualityError(f"compressed content is damaged: {error}") from error
+    if not stream.eof:
+        raise DataQualityError("compressed content is cut off")
 
 
 def _fields(record: tuple[bytes, struct.Struct], data: bytes, position: int) -> tuple[int, ...]:
