@@ -9,7 +9,7 @@ import xxhash
 from tests.llm.corpora import documents, prose, shared_dir, shared_rows, with_odd_rows
 from tests.support import assert_same_rows, rows
 from tillhouse.llm import jobs
-from tillhouse.llm.hamming_trie import Trie
+from tillhouse.llm.hamming_trie import Trie, close_groups
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tillhouse.operators.frames import small_table
 
@@ -61,6 +61,29 @@ def test_the_trie_join_finds_each_close_pair_once(budget):
     assert sorted(found) == sorted(close_pairs(keys, budget))
 
 
+@pytest.mark.parametrize("budget", [0, 1, 4, 7])
+def test_skipping_linked_nodes_changes_no_group(budget):
+    keys = clustered_keys(budget)
+    groups = groups_of(range(len(keys)), close_pairs(keys, budget))
+    assert close_groups(keys, budget).tolist() == [min(groups[key]) for key in range(len(keys))]
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_visiting_its_pairs(monkeypatch):
+    flips = np.random.default_rng(0).random((200_000, 64)) < np.where(np.arange(64) % 3, 0, 0.2)
+    keys = np.unique(np.packbits(flips, axis=1).view(np.uint64))[:4096]
+    walk, visited = Trie.close_pairs, []
+
+    def counted(*arguments):
+        for one, other in walk(*arguments):
+            visited.append(len(one))
+            yield one, other
+
+    all_pairs = sum(len(one) for one, _ in Trie.of(keys).close_pairs(4))
+    monkeypatch.setattr(Trie, "close_pairs", counted)
+    assert not close_groups(keys, 4).any()
+    assert sum(visited) < all_pairs / 5
+
+
 @pytest.mark.parametrize(("distance", "tile_size"), [(4, 7), (2, 100), (13, 500), (0, 50)])
 def test_tiles_lose_no_link(spark, many_partitions, distance, tile_size):
     keys = clustered_keys(distance)

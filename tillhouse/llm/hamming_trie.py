@@ -1,14 +1,16 @@
 """The self-join of a binary trie of 64-bit keys under a Hamming budget, within one task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
+from tillhouse.llm.arrays import run_starts
+
 KEY_BITS = 64
 
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 13
 _PREFIX_MASKS = np.array([((1 << depth) - 1) << (KEY_BITS - depth) for depth in range(KEY_BITS + 1)], np.uint64)
 
 
@@ -17,14 +19,20 @@ class Trie:
     """A binary trie whose unbranched paths are contracted. Its first nodes are its leaves, in the keys' order.
 
     Attributes:
-        sample: Per node, a key below it.
         depth: Per node, how many leading bits all keys below it share.
         children: Per node, its two children, if it is no leaf.
+        first: Per node, the first leaf below it.
+        last: Per node, the last leaf below it.
+        ones: Per node, the bits that are set in all keys below it.
+        zeros: Per node, the bits that are set in none of them.
     """
 
-    sample: np.ndarray
     depth: np.ndarray
     children: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    ones: np.ndarray
+    zeros: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray) -> Self:
@@ -39,15 +47,21 @@ class Trie:
             return np.where(first == last, first, leaves + first_of_upper_half - 1)
 
         parting, masks = np.arange(leaves - 1), _PREFIX_MASKS[parting_depth]
-        children[leaves:, 0] = node_over(np.searchsorted(keys, keys[:-1] & masks), parting)
-        children[leaves:, 1] = node_over(parting + 1, np.searchsorted(keys, keys[:-1] | ~masks, "right") - 1)
-        return cls(np.append(keys, keys[:-1]), np.append(np.full(leaves, KEY_BITS), parting_depth), children)
+        starts, stops = np.searchsorted(keys, keys[:-1] & masks), np.searchsorted(keys, keys[:-1] | ~masks, "right")
+        children[leaves:, 0], children[leaves:, 1] = node_over(starts, parting), node_over(parting + 1, stops - 1)
+
+        first, last = np.append(np.arange(leaves), starts), np.append(np.arange(leaves), stops - 1)
+        bounds, padded = np.column_stack([first, last + 1]).ravel(), np.append(keys, keys[-1])
+        ones, zeros = (np.bitwise_and.reduceat(bits, bounds)[::2].copy() for bits in (padded, ~padded))
+        return cls(np.append(np.full(leaves, KEY_BITS), parting_depth), children, first, last, ones, zeros)
 
-    def close_pairs(self, budget: int, exact_bits: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def close_pairs(
+        self, budget: int, exact_bits: int = 0, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of leaves that differ in at most ``budget`` bits, none of them among the first ``exact_bits``.
 
         Two walkers part at each branch and descend together, the shallower one first. A pair of nodes is dropped,
-        with everything below it, as soon as their paths differ in too many bits.
+        with everything below it, as soon as their keys are sure to differ in too many bits, or it isn't ``wanted``.
         """
         pending = [tuple(self.children[(self.depth >= exact_bits) & (self.depth < KEY_BITS)].T)]
         while pending:
@@ -55,7 +69,9 @@ class Trie:
             swap = self.depth[one] > self.depth[other]
             shallow, deep = np.where(swap, other, one), np.where(swap, one, other)
             depth = self.depth[shallow]
-            close = np.bitwise_count((self.sample[shallow] ^ self.sample[deep]) & _PREFIX_MASKS[depth]) <= budget
+            close = np.bitwise_count(self.ones[one] & self.zeros[other] | self.zeros[one] & self.ones[other]) <= budget
+            if wanted:
+                close &= wanted(one, other)
             arrived, onward = close & (depth == KEY_BITS), close & (depth < KEY_BITS)
             if arrived.any():
                 yield shallow[arrived], deep[arrived]
@@ -65,12 +81,20 @@ class Trie:
 
 
 def close_groups(keys: np.ndarray, budget: int, exact_bits: int = 0) -> np.ndarray:
-    """For each of some sorted, distinct keys, the position of the first key that a chain of close pairs reaches."""
-    leaders = np.arange(len(keys))
-    for one, other in Trie.of(keys).close_pairs(budget, exact_bits):
+    """For each of some sorted, distinct keys, the position of the first key that a chain of close pairs reaches.
+
+    Two nodes whose leaves are all linked already aren't entered, so a crowd of near copies doesn't cost its pairs.
+    """
+    trie, leaders = Trie.of(keys), np.arange(len(keys))
+    # A node whose leaves are all linked has their leader here. Any other has its own number, which is no leaf's.
+    nodes = np.arange(len(trie.depth))
+    groups = nodes.copy()
+    for one, other in trie.close_pairs(budget, exact_bits, lambda one, other: groups[one] != groups[other]):
         while (apart := leaders[one] != leaders[other]).any():
             one, other = leaders[one[apart]], leaders[other[apart]]
             np.minimum.at(leaders, np.maximum(one, other), np.minimum(one, other))
             while ((shortened := leaders[leaders]) != leaders).any():
                 leaders = shortened
+        runs = np.cumsum(run_starts(leaders))
+        groups[:] = np.where(runs[trie.first] == runs[trie.last], leaders[trie.first], nodes)
     return leaders
