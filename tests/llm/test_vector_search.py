@@ -12,6 +12,7 @@ from tillhouse.llm import jobs, jobs_sql
 from tillhouse.llm.graph_search import GraphIndex, GraphSettings, build_graph, search_graph
 from tillhouse.llm.threshold_search import ThresholdIndex, descend_lists, sort_lists
 from tillhouse.operators.frames import small_table
+from tillhouse.scratch import short_lived_stages
 
 UNUSABLE = [
     (900, None),
@@ -99,6 +100,20 @@ def test_the_threshold_search_stops_early_where_the_bound_allows():
     assert depths.max() < 1000
 
 
+def test_saved_indexes_outlive_the_tables_that_they_were_built_in(spark, tmp_path):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(40, 3)).tolist()))
+    table, folder = embeddings(spark, vectors.items()), str(tmp_path)
+    with short_lived_stages(spark):
+        GraphIndex.build(table, GraphSettings(shard_rows=15)).save(folder)
+        with pytest.raises(FileNotFoundError, match="threshold_index"):
+            ThresholdIndex.load(spark, folder)
+        lists = ThresholdIndex.build(table, scale=5, shard_rows=25)
+        lists.save(folder)
+        highest = rows(lists.highest(table))
+    assert_same_rows(GraphIndex.load(spark, folder).nearest(table), brute_force(vectors, vectors, math.dist, 10, 1))
+    assert_same_rows(ThresholdIndex.load(spark, folder).highest(table), highest)
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, vectors):
     table = embeddings(spark, vectors)

@@ -11,13 +11,14 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, place_in_run, ranges
 from tillhouse.llm.tasks import Columns
 from tillhouse.llm.vector_shards import Arrays, Shards, usable_vectors
 
+_KIND = "graph_index"
 # Pads lists of nodes. As an index it names the last node, so it is safe to look up and mask afterwards.
 _NONE = -1
 _NODES_AT_ONCE = 256
@@ -55,6 +56,16 @@ class GraphIndex:
         """Index every vector."""
         return cls(Shards.build(_non_zero(embeddings), partial(build_graph, settings=settings), settings.shard_rows))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that was last saved in ``folder``."""
+        shards, _ = Shards.load(spark, folder, _KIND)
+        return cls(shards)
+
+    def save(self, folder: str) -> None:
+        """Keep the index, so that later applications can search it without building it again."""
+        self.shards.save(folder, _KIND)
+
     def nearest(self, queries: DataFrame, k: int = 10, width: int = 96) -> DataFrame:
         """The ``k`` nearest vectors found for each query, or all if there are fewer. A wider beam finds more.
 

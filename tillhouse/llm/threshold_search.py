@@ -10,13 +10,14 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import place_in_run
 from tillhouse.llm.tasks import Columns
 from tillhouse.llm.vector_shards import Arrays, Shards, usable_vectors
 
+_KIND = "threshold_index"
 _MAX_SQUARED_LENGTH = 2.0**62
 _NO_SCORE = -(2**63 - 1)
 
@@ -38,6 +39,16 @@ class ThresholdIndex:
         """Sort the lists of every shard."""
         return cls(Shards.build(_quantized(embeddings, scale), sort_lists, shard_rows), scale)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that was last saved in ``folder``."""
+        shards, settings = Shards.load(spark, folder, _KIND)
+        return cls(shards, settings["scale"])
+
+    def save(self, folder: str) -> None:
+        """Keep the index, so that later applications can search it without sorting it again."""
+        self.shards.save(folder, _KIND, scale=self.scale)
+
     def highest(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """The ``k`` highest scores of each query, or all if there are fewer.
 

@@ -7,20 +7,22 @@ import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import Columns, map_shards
 from tillhouse.operators.frames import shuffle_partitions, top_per_group, union_all
 from tillhouse.scratch import stage
+from tillhouse.sources.journal import Journal
 
 Arrays = dict[str, np.ndarray]
 
+_SHARD = "shard int, dimensions int, arrays binary"
 _BLOCK_QUERIES = 8192
 _QUERIES_AT_ONCE = 128
 _MAX_CELLS = 2**31 - 1
@@ -57,7 +59,21 @@ class Shards:
                 yield [rows["shard"][0].as_py()], [dimensions], [packed.getvalue()]
 
         dealt = vectors.withColumns({"shard": _hashed_id(count), "dimensions": F.size("embedding")})
-        return cls(stage(map_shards(dealt, count, build_shard, "shard int, dimensions int, arrays binary")), count)
+        return cls(stage(map_shards(dealt, count, build_shard, _SHARD)), count)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, kind: str) -> tuple[Self, dict[str, Any]]:
+        """The shards of that ``kind`` of index that were last saved in ``folder``, and their settings."""
+        journal = Journal(spark, folder)
+        if kind not in journal.state:
+            raise FileNotFoundError(f"no {kind} has been saved in {folder}")
+        saved = journal.state[kind]
+        return cls(journal.read([saved["path"]], _SHARD), saved["count"]), saved["settings"]
+
+    def save(self, folder: str, kind: str, **settings: Any) -> None:
+        """Keep the shards beyond this application. Readers get the earlier version until this one is whole."""
+        journal = Journal(self.table.sparkSession, folder)
+        journal.commit(**{kind: {"path": journal.write(self.table, kind), "count": self.count, "settings": settings}})
 
     def top_k(
         self,
