@@ -21,6 +21,11 @@ def corpus(spark):
     return jobs.read_corpus_table(spark, shared_dir())
 
 
+@pytest.fixture(scope="module")
+def without_german(corpus):
+    return LanguageIdentifier.fit(corpus.filter("lang != 'de'"), false_rejections=0.01)
+
+
 def fitted(spark, texts, max_ngrams):
     return fit_models(count_ngrams(documents(spark, enumerate(texts)), F.lit(0)), 1, max_ngrams)
 
@@ -65,12 +70,21 @@ def test_held_out_documents_get_their_language_and_are_kept(spark, corpus):
     assert held_out.score.between(0.25, 1).all()
 
 
-def test_an_unlearned_language_is_rejected(corpus):
-    identifier = LanguageIdentifier.fit(corpus.filter("lang != 'de'"), false_rejections=0.01)
-    rejected = dict(identifier.identify(corpus).groupBy("lang").agg(F.avg(F.col("rejected").cast("int"))).collect())
+def test_an_unlearned_language_is_rejected(corpus, without_german):
+    identified = without_german.identify(corpus)
+    rejected = dict(identified.groupBy("lang").agg(F.avg(F.col("rejected").cast("int"))).collect())
     assert rejected.pop("de") > 0.95 and max(rejected.values()) < 0.02
 
 
+def test_a_saved_identifier_judges_unlabelled_texts_as_before(spark, corpus, without_german, tmp_path):
+    folder, unlabelled = str(tmp_path), corpus.select("doc_id", "text")
+    with pytest.raises(FileNotFoundError):
+        LanguageIdentifier.load(spark, folder)
+    for identifier in (LanguageIdentifier.fit(corpus.limit(0)), without_german):
+        identifier.save(spark, folder)
+        assert_same_rows(LanguageIdentifier.load(spark, folder).identify(unlabelled), identifier.identify(unlabelled))
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     labelled = [("aa", "ab ab ba"), ("bb", "ab ab ba"), ("ru", "да нет"), ("ru", None), (None, "zzz"), (None, None)]
     identifier = LanguageIdentifier.fit(small_table(spark, labelled * 2, "lang string, text string"))

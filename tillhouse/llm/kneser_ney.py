@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import code_points, find_sorted, offsets_of, scramble
@@ -24,6 +24,7 @@ from tillhouse.scratch import stage
 
 ORDER = 4
 
+_STORED_ARRAYS = "array<struct<hashes binary, values binary>>"
 _SYMBOL_BITS = 16
 _START, _SPACE, _FIRST_LETTER = 0, 1, 2
 # A lone surrogate is in no valid text, so it can mark where texts begin.
@@ -124,6 +125,26 @@ def fit_models(counts: DataFrame, groups: int, max_ngrams: int) -> list[Characte
     return [_model(table.filter(pc.field("group") == group)) for group in range(groups)]
 
 
+def models_as_table(spark: SparkSession, models: list[CharacterModel]) -> DataFrame:
+    """One row per model, with its place in the list as ``group``, and its hash arrays as little-endian bytes."""
+
+    def stored(levels: list[HashArray]) -> list[tuple[bytes, bytes]]:
+        return [(level.hashes.astype("<u8").tobytes(), level.values.astype("<f4").tobytes()) for level in levels]
+
+    rows = ((group, stored(model.discounted), stored(model.leftover)) for group, model in enumerate(models))
+    return small_table(spark, rows, f"group int, discounted {_STORED_ARRAYS}, leftover {_STORED_ARRAYS}")
+
+
+def models_of_table(table: DataFrame) -> list[CharacterModel]:
+    """The reverse of ``models_as_table``."""
+
+    def restored(levels: list[tuple[bytes, bytes]]) -> list[HashArray]:
+        return [HashArray(np.frombuffer(hashes, "<u8"), np.frombuffer(values, "<f4")) for hashes, values in levels]
+
+    rows = sorted(table.collect(), key=lambda row: row.group)
+    return [CharacterModel(restored(row.discounted), restored(row.leftover)) for row in rows]
+
+
 def _suffix(size: int) -> Column:
     return F.col("gram") if size == ORDER else F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * size) - 1)
 

@@ -5,13 +5,22 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import segment_sums
-from tillhouse.llm.kneser_ney import CharacterModel, count_ngrams, fit_models, ngrams, probabilities
+from tillhouse.llm.kneser_ney import (
+    CharacterModel,
+    count_ngrams,
+    fit_models,
+    models_as_table,
+    models_of_table,
+    ngrams,
+    probabilities,
+)
 from tillhouse.llm.tasks import Columns, whole_text, with_computed
 from tillhouse.scratch import short_lived_stages, stage
+from tillhouse.sources.journal import Journal
 
 UNDETERMINED = "und"
 
@@ -73,6 +82,21 @@ class LanguageIdentifier:
             usual_bits, tolerance = _calibrate(trial.filter("lang_pred = lang"), false_rejections)
         return cls(languages, models[: len(languages)], usual_bits, max(tolerance, least_tolerance))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The identifier that was last saved in ``folder``."""
+        saved = Journal(spark, folder).state
+        if "languages" not in saved:
+            raise FileNotFoundError(f"no language identifier has been saved in {folder}")
+        models = models_of_table(spark.read.parquet(saved["models"]))
+        return cls(saved["languages"], models, saved["usual_bits"], saved["tolerance"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the models and their calibration, so that later crawls are judged alike, and need no labels."""
+        journal = Journal(spark, folder)
+        models = journal.write(models_as_table(spark, self.models), "models")
+        journal.commit(languages=self.languages, models=models, usual_bits=self.usual_bits, tolerance=self.tolerance)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add these columns, from each row's whole ``text`` alone, replacing any of the same name.
 
