@@ -16,8 +16,9 @@ from tests.llm.corpora import shared_dir, shared_rows
 from tests.support import assert_same_rows, rows
 from tillhouse.errors import DataQualityError
 from tillhouse.llm import jobs
-from tillhouse.llm.archive_reader import list_packages, read_index, read_records, resolve_revisits
+from tillhouse.llm.archive_reader import list_packages, read_index, read_records, read_responses, resolve_revisits
 from tillhouse.llm.archive_writer import write_packages
+from tillhouse.llm.http_body import http_content
 from tillhouse.llm.warc import WarcRecord
 from tillhouse.llm.zip_directory import inflated, read_directory
 from tillhouse.operators.frames import small_table
@@ -35,6 +36,7 @@ PAGES = [
     (5, "http://example.org/nested", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nPK\x05\x06"),
     (6, "http://example.org/long", "".join(map(str, range(1_000_000)))),
 ]
+HTML = b"<p>Made up for the test.</p>\r\n" * 5
 
 
 def pages(spark):
@@ -42,6 +44,14 @@ def pages(spark):
     return table.selectExpr("*", "1 AS payload", "2 AS original").repartition(2)
 
 
+def response(fields, body):
+    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n%s\r\n\r\n%s" % (fields, body)
+
+
+def chunked(body):
+    return b"3;note=x\r\n%s\r\n%X\r\n%s\r\n0\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+
 def expected_records(page_rows):
     for page_id, _, html in page_rows:
         payload = (html or "").encode()
@@ -162,3 +172,43 @@ def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark):
     revisits = [(4, 1, b"hi"), (5, 2, b"hi"), (6, None, None), (7, None, None)]
     responses = [(row[0], None, row[-1]) for row in table[:4]]
     assert_same_rows(resolved.select("page_id", "refers_to", "payload"), responses + revisits)
+
+
+@pytest.mark.parametrize(
+    ("fields", "sent", "body"),
+    [
+        (b"Server: plain", HTML, HTML),
+        (b"Transfer-Encoding: chunked", chunked(HTML), HTML),
+        (b"Transfer-Encoding: chunked", HTML, HTML),
+        (b"transfer-encoding: Chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(HTML)), HTML),
+        (b"Content-Encoding: deflate, gzip", gzip.compress(zlib.compress(HTML)), HTML),
+        (b"Content-Encoding: deflate", zlib.compress(HTML, wbits=-zlib.MAX_WBITS), HTML),
+        (b"Content-Encoding: br", pa.compress(HTML, "brotli", asbytes=True), HTML),
+        (b"Content-Encoding: zstd", pa.compress(HTML, "zstd", asbytes=True), HTML),
+        (b"Content-Encoding: gzip", b"", b""),
+        (b"Transfer-Encoding: chunked", chunked(HTML)[:-20], None),
+        (b"Transfer-Encoding: chunked", b"F" * 40 + b"\r\nshort", None),
+        (b"Content-Encoding: gzip", gzip.compress(HTML)[:-9], None),
+        (b"Content-Encoding: zstd", HTML, None),
+        (b"Content-Encoding: unheard-of", HTML, None),
+        (b"Content-Encoding: gzip", gzip.compress(bytes(1001)), None),
+    ],
+    ids=lambda value: "",
+)
+def test_http_codings_are_undone_or_give_no_body(fields, sent, body):
+    assert http_content(response(fields, sent), max_body_bytes=1000) == (200, "text/html", body)
+
+
+def test_responses_and_their_revisits_get_the_decoded_body(spark, tmp_path):
+    http = {"Content-Type": "application/http"}
+    message = response(b"Content-Encoding: gzip", gzip.compress(HTML))
+    records = [
+        WarcRecord({**http, "WARC-Type": "response", "WARC-Record-ID": "<a>"}, message),
+        WarcRecord({**http, "WARC-Type": "revisit", "WARC-Refers-To": "<a>"}, b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+        WarcRecord({**http, "WARC-Type": "request"}, b"GET / HTTP/1.1\r\n\r\n"),
+    ]
+    paths = [tmp_path / f"{number}.warc.gz" for number in range(len(records))]
+    index = [(str(path), 0, path.write_bytes(record.compressed(1))) for path, record in zip(paths, records)]
+    found = resolve_revisits(read_responses(small_table(spark, index, "path string, offset int, length int")), ["body"])
+    expected = [("response", 200, HTML), ("revisit", 304, HTML), ("request", None, None)]
+    assert_same_rows(found.select("record_type", "status", "body"), expected)

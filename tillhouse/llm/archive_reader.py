@@ -9,7 +9,7 @@ and tasks then read only the ranges that are left, so one large package is read
 
 import posixpath
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched, groupby
 from operator import itemgetter
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataQualityError
+from tillhouse.llm.http_body import http_content
 from tillhouse.llm.tasks import Columns, map_batches, shared_file_system
 from tillhouse.llm.warc import WarcRecord, index_entry, sha1_base32
 from tillhouse.llm.zip_directory import STORED, inflated, read_directory
@@ -36,6 +37,7 @@ _RECORD = (
 )
 _ENTRIES_AT_ONCE = 10_000
 _READ_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
 _LONGEST_SKIP = 64 << 10
 
 
@@ -70,19 +72,20 @@ def read_records(captures: DataFrame) -> DataFrame:
     payload, and the digest that it declares. A row with a null path, offset or length is ignored, and a repeated
     row is read again.
     """
+    return _range_read(captures, _record_row, _RECORD)
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, own_rows in groupby(rows, itemgetter(0)):
-            with _opened(path) as file:
-                for spans in _neighbours((offset, offset + length) for _, offset, length in own_rows):
-                    first = spans[0][0]
-                    content = file.read_at(max(end for _, end in spans) - first, first)
-                    yield list(zip(*(_record_row(content[start - first : end - first]) for start, end in spans)))
 
-    located = captures.select("path", "offset", "length").dropna()
-    stretches = spread(located, "path", F.floor(F.col("offset") / _READ_BYTES))
-    return map_batches(stretches.sortWithinPartitions("path", "offset"), records, _RECORD)
+def read_responses(captures: DataFrame, max_body_bytes: int = 64 << 20) -> DataFrame:
+    """Like ``read_records``, and add each HTTP response's ``status``, ``content_type`` and decoded ``body``.
+
+    The body is null for a revisit, and where ``http_content`` can't decode it; the payload is then still there.
+    """
+
+    def response_row(record: WarcRecord) -> tuple:
+        status, content_type, body = http_content(record.block, max_body_bytes)
+        return *_record_row(record), status, content_type, None if record.get("WARC-Type") == "revisit" else body
+
+    return _range_read(captures, response_row, f"{_RECORD}, status int, content_type string, body binary")
 
 
 def resolve_revisits(records: DataFrame, shared: Sequence[str] = ("payload",)) -> DataFrame:
@@ -104,6 +107,39 @@ def resolve_revisits(records: DataFrame, shared: Sequence[str] = ("payload",)) -
     return records.filter(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _range_read(captures: DataFrame, row_of: Callable[[WarcRecord], tuple], schema: str) -> DataFrame:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ranges = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return _in_small_batches(map(row_of, _records_at(ranges)))
+
+    located = captures.select("path", "offset", "length").dropna()
+    stretches = spread(located, "path", F.floor(F.col("offset") / _READ_BYTES))
+    return map_batches(stretches.sortWithinPartitions("path", "offset"), records, schema)
+
+
+def _records_at(ranges: Iterable[tuple[str, int, int]]) -> Iterator[WarcRecord]:
+    """The record at each of some paths, offsets and lengths, which come in that order."""
+    for path, own_ranges in groupby(ranges, itemgetter(0)):
+        with _opened(path) as file:
+            for spans in _neighbours((offset, offset + length) for _, offset, length in own_ranges):
+                first = spans[0][0]
+                content = file.read_at(max(end for _, end in spans) - first, first)
+                yield from (WarcRecord.parse(content[start - first : end - first]) for start, end in spans)
+
+
+def _in_small_batches(rows: Iterable[tuple]) -> Iterator[Columns]:
+    """Batches are cut by the bytes that they hold, which may be a thousand times the bytes that were read."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if size >= _BATCH_BYTES or len(held) == _ENTRIES_AT_ONCE:
+            yield list(zip(*held))
+            held, size = [], 0
+    if held:
+        yield list(zip(*held))
+
+
 @contextmanager
 def _opened(path: str) -> Iterator[pa.NativeFile]:
     file_system, inner_path = shared_file_system(path)
@@ -153,8 +189,7 @@ def _neighbours(spans: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, in
     yield group
 
 
-def _record_row(stored: bytes) -> tuple:
-    record = WarcRecord.parse(stored)
+def _record_row(record: WarcRecord) -> tuple:
     kind, page_id = record.get("WARC-Type"), record.get(PAGE_ID_FIELD) or ""
     if kind == "revisit":
         payload, digest = None, (record.get("WARC-Payload-Digest") or "").removeprefix("sha1:") or None
