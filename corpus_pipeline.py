@@ -4,10 +4,12 @@ Each stage is a function of the session, the documents that the stage before it
 result is written as Parquet and read again, so no stage is computed twice, and a lost executor costs only its tasks.
 All stages but the last return the columns that they were given. The operators state what they do with odd rows.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, with ``TOKENIZER_DIR`` set.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, with ``TOKENIZER_DIR`` set. With ``--work-dir``,
+a run that has stopped resumes after its last finished stage.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,11 @@ from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.scratch import WorkFolder, short_lived_stages
 from tillhouse.session import session_builder
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 SEQUENCE_LENGTH = 1024
 
 
@@ -75,17 +80,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's table in ``work_dir``, and skip the stages that have finished there.
+
+    The folder's journal lists those ``stages`` with their paths and row counts, so one can see what each has dropped.
+    If a file of the documents has changed since, all stages run again. Nothing in the folder is ever removed.
+    """
+    docs, journal = read_corpus_table(spark, sf_dir), Journal(spark, work_dir)
+    version = _files_version(docs)
+    if journal.state.get("input_version") != version:
+        journal.commit(input_version=version, stages={})
+    for name, apply_stage in STAGES:
+        if name not in journal.state["stages"]:
+            with short_lived_stages(spark):
+                path = journal.write(apply_stage(spark, docs, sf_dir), name)
+            written = {"path": path, "rows": spark.read.parquet(path).count()}
+            journal.commit(stages=journal.state["stages"] | {name: written})
+        finished = journal.state["stages"][name]
+        logger.info("The stage %s has left %d rows in %s", name, finished["rows"], finished["path"])
+        docs = spark.read.parquet(finished["path"])
+    return docs
+
+
 def main(argv: list[str] | None = None) -> None:
     """Write the training sequences of a folder's documents, and a table of the pieces that they are made of."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder of documents.parquet")
     parser.add_argument("output_dir", help="where to write sequences.parquet and pieces.parquet")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's table, so that a run can resume")
     arguments = parser.parse_args(argv)
-    pieces = run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments.data_dir)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    if arguments.work_dir:
+        pieces = run_resumably(spark, arguments.data_dir, arguments.work_dir)
+    else:
+        pieces = run(spark, arguments.data_dir)
     write_table(pieces.drop("ids"), arguments.output_dir, "pieces")
     write_table(assemble_sequences(pieces, SEQUENCE_LENGTH), arguments.output_dir, "sequences")
 
 
+def _files_version(scan: DataFrame) -> int:
+    """A hash of the names, sizes and times of the files that hold a scan's rows. No column of theirs is read."""
+    versions = scan.selectExpr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)")
+    return versions.toDF("version").distinct().agg(F.bit_xor("version")).first()[0] or 0
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole ``row``, in which the columns that they add can clash with none."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
