@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,6 +17,7 @@ from tillhouse.llm.bpe import tokenizer_file
 from tillhouse.operators.frames import small_table
 from tillhouse.scratch import stage
 from tillhouse.session import in_parallel
+from tillhouse.sources.journal import Journal
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -76,6 +78,31 @@ def test_each_stage_takes_effect_and_the_whole_run_packs_what_is_left(spark, tmp
     assert sequences.count() == math.ceil(sum(length for _, length in lengths) / 1024)
 
 
+def test_a_stopped_run_resumes_and_changed_documents_start_it_anew(spark, tmp_path, monkeypatch):
+    folder, work_dir, ran = str(tmp_path), str(tmp_path / "work"), []
+
+    def deliver(first, last):
+        docs = spark.range(first, last + 1).selectExpr("id AS doc_id", "'word' AS text")
+        docs.write.mode("append").parquet(f"{folder}/documents.parquet")
+
+    def run_with(last_stage):
+        def keep_even(spark, docs, sf_dir):
+            ran.append("even")
+            return docs.filter("doc_id % 2 = 0")
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("packing", last_stage)])
+        corpus_pipeline.main([folder, folder, "--work-dir", work_dir])
+        return sorted(doc_id for (doc_id,) in rows(jobs.read_corpus_table(spark, folder, "pieces").select("doc_id")))
+
+    deliver(0, 3)
+    with pytest.raises(PySparkException, match="crash"):
+        run_with(lambda spark, docs, sf_dir: docs.select(F.raise_error("crash").cast("long").alias("doc_id")))
+    assert run_with(corpus_pipeline.pack) == [0, 2] and len(ran) == 1
+    deliver(4, 5)
+    assert run_with(corpus_pipeline.pack) == [0, 2, 4] and len(ran) == 2
+    assert [each["rows"] for each in Journal(spark, work_dir).state["stages"].values()] == [3, 3]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         small_table(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
