@@ -27,6 +27,7 @@ def test_load_analyse_dump_and_push(spark, run, tmp_path):
     (tmp_path / "sales.csv").write_text(SALES_FILE.replace("mug, red", "mug,\nred"))
     report = run("etl", tmp_path / "sales.csv", "shop", tmp_path / "csv", "--margin", "0.5", "--multi-line")
     assert "$27.00" in report and "50.0%" in report
+    assert "none" in run("finish-load", "shop")
 
     assert "Guinea-Bissau" in run("run", "kpis_by_region", "catalog:shop")
     run("clone", "catalog:shop", tmp_path / "copy")

@@ -1,6 +1,7 @@
 """The load, from a small sales file whose warehouse was worked out by hand."""
 
 import datetime as dt
+import re
 import uuid
 from unittest import mock
 
@@ -94,6 +95,25 @@ def test_a_load_that_fails_leaves_the_warehouse_and_its_export_intact(spark, sal
     )
 
 
+@pytest.mark.parametrize("fatal", [f"DROP .*`{FACT}`", f"DROP .*`{PRODUCTS}`", f"TO .*`{REGIONS}`", f"TO .*`{FACT}`"])
+def test_a_swap_that_stops_is_finished_before_the_next_load_writes(spark, database, fatal):
+    names, run_sql = [FACT, PRODUCTS, REGIONS], spark.sql
+
+    def crashing(statement, *arguments):
+        if re.search(fatal, statement):
+            raise OSError("crash")
+        return run_sql(statement, *arguments)
+
+    catalog.write_warehouse(spark, dict.fromkeys(names, spark.range(1)), database)
+    with mock.patch.object(spark, "sql", crashing), pytest.raises(OSError, match="crash"):
+        catalog.write_warehouse(spark, dict.fromkeys(names, spark.range(2)), database)
+
+    catalog.Replacement(spark, database).write(FACT, spark.range(3))
+    assert catalog.finish_swap(spark, database) == []
+    sizes = {name: table.count() for name, table in catalog.read_warehouse(spark, database).items()}
+    assert sizes == dict.fromkeys(names, 2)
+
+
 def test_a_gated_load_takes_the_usable_files_and_keeps_what_it_cannot_read(spark, sales_file, database, tmp_path):
     # Loaded with the others, these lines would lift the quantity fence above the outlier in the usable file.
     undated = "".join(f"{number},10A,lamp,600,soon,60.0,12.0,EIRE\n" for number in range(9))

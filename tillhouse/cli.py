@@ -17,7 +17,7 @@ from tillhouse.plans.registry import JOBS, run_job
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.scratch import short_lived_stages, stage
 from tillhouse.session import session_builder
-from tillhouse.sources.catalog import read_warehouse
+from tillhouse.sources.catalog import finish_swap, read_warehouse
 from tillhouse.sources.jdbc import Database, write_verified
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.sql_dump import write_sql_dump
@@ -54,6 +54,11 @@ def _etl(arguments: argparse.Namespace) -> None:
         print(f"{reports['failed_lines'].count()} unreadable lines are in {arguments.database}._failed_lines")
 
 
+def _finish_load(arguments: argparse.Namespace) -> None:
+    """Finish a load or restore that has stopped while it was renaming its verified tables into place."""
+    print(f"Tables put in place: {', '.join(finish_swap(_spark(), arguments.database)) or 'none'}")
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     """Read sales CSV files into a folder's table of raw lines, for the staged load and the jobs on raw lines."""
     for name, table in ingest_files(_spark(), arguments.input, arguments.data_dir).items():
@@ -183,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "input", "data_dir")
     command("dump", _dump, "database", "output_dir")
     command("restore", _restore, "dump_dir", "database")
+    command("finish-load", _finish_load, "database")
     kpis = command("kpis", _kpis, "database")
     kpis.add_argument("--countries", nargs="+", default=())
     kpis.add_argument("--years", nargs="+", type=int, default=())

@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 # Ends the name of a table's next version until that is swapped in.
 _NEXT = "__next"
+# A property of the next version that is renamed last. It lists the tables of a swap that has begun.
+_SWAP = "tillhouse.swap"
 
 
 def open_database(spark: SparkSession, database: str | None = None, folder: str | None = None) -> str:
@@ -37,12 +39,16 @@ def save_table(database: str, name: str, df: DataFrame) -> DataFrame:
 
 
 class Replacement:
-    """New versions of several tables. They are written beside the old ones, which stay as they are until ``swap``."""
+    """New versions of several tables. They are written beside the old ones, which stay as they are until ``swap``.
+
+    An earlier swap that has stopped halfway is finished first, since its next versions may be the only ones left.
+    """
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         self._spark = spark
         self._database = open_database(spark, database)
         self._names: list[str] = []
+        finish_swap(spark, self._database)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table's next version, and return it as written."""
@@ -54,13 +60,27 @@ class Replacement:
 
         The fact table is the first to go and the last to come, so it never stands beside other dimensions than its own.
         """
-        tables = {name: f"{self._database}.{quoted(name)}" for name in sorted(self._names, key=FACT.__eq__)}
-        for table in reversed(tables.values()):
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        for name, table in tables.items():
-            self._spark.sql(f"ALTER TABLE {self._database}.{quoted(name + _NEXT)} RENAME TO {table}")
-        logger.info("Replaced %s in %s", ", ".join(tables), self._database)
-        return {name: self._spark.table(table) for name, table in tables.items()}
+        names = sorted(self._names, key=FACT.__eq__)
+        if names:
+            last = f"{self._database}.{quoted(names[-1] + _NEXT)}"
+            self._spark.sql(f"ALTER TABLE {last} SET TBLPROPERTIES ('{_SWAP}' = :names)", {"names": " ".join(names)})
+            _put_in_place(self._spark, self._database, names)
+        return {name: self._spark.table(f"{self._database}.{quoted(name)}") for name in names}
+
+
+def finish_swap(spark: SparkSession, database: str) -> list[str]:
+    """Finish a swap that has stopped halfway, and return the names of the tables that were still to be renamed.
+
+    Next versions whose swap hasn't begun may be incomplete or unverified, and stay where they are.
+    """
+    listed = spark.sql(f"SHOW TABLES IN {database} LIKE '*{_NEXT}'").collect()
+    waiting = {table.tableName for table in listed if not table.isTemporary}
+    for table in waiting:
+        if swap := dict(spark.sql(f"SHOW TBLPROPERTIES {database}.{quoted(table)}").collect()).get(_SWAP):
+            names = [name for name in swap.split() if name.lower() + _NEXT in waiting]
+            _put_in_place(spark, database, names)
+            return names
+    return []
 
 
 def as_database(spark: SparkSession, data_dir: str) -> str:
@@ -98,3 +118,11 @@ def read_warehouse(spark: SparkSession, database: str) -> dict[str, DataFrame]:
         if not table.isTemporary and table.tableType != "VIEW"
         if not table.name.startswith("_") and not table.name.endswith(_NEXT)
     }
+
+
+def _put_in_place(spark: SparkSession, database: str, names: list[str]) -> None:
+    for name in reversed(names):
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{quoted(name)}")
+    for name in names:
+        spark.sql(f"ALTER TABLE {database}.{quoted(name + _NEXT)} RENAME TO {database}.{quoted(name)}")
+    logger.info("Replaced %s in %s", ", ".join(names), database)
