@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, shared_dir
+from tests.llm.corpora import documents, prose, shared_dir, with_odd_rows
 from tests.support import assert_same_rows
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, kneser_ney
 from tillhouse.llm.kneser_ney import count_ngrams, fit_models, ngrams, probabilities
 from tillhouse.llm.language_id import LanguageIdentifier
 from tillhouse.operators.frames import small_table
@@ -55,14 +55,43 @@ def test_probabilities_follow_the_interpolation_formula(spark):
     assert found[0] == pytest.approx(list(map(probability, four_grams(unseen))), rel=1e-4)
 
 
-def test_a_bounded_model_is_still_a_distribution(spark):
-    (model,) = fitted(spark, [prose(random.Random(1), 3000, "aaaabbcdef")], max_ngrams=200)
-    assert 50 < sum(len(level.hashes) for level in model.discounted) <= 200
+def test_a_model_too_large_to_broadcast_is_whole_and_still_a_distribution(spark):
+    text = prose(random.Random(1), 3000, "aaaabbcdef")
+    model = kneser_ney._excerpt(fitted(spark, [text], max_ngrams=200).weights.toArrow())
+    distinct = [len({gram[-size:] for gram in four_grams(text)}) for size in (1, 2, 3, 4)]
+    assert [len(level.hashes) for level in model.discounted] == distinct and sum(distinct) > 200
     for gram in ngrams(pa.array(["aab zq"]))[0]:
         every_ending = gram >> 16 << 16 | np.arange(1 << 16, dtype=np.uint64)
         assert probabilities([model], every_ending).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_rare_labels_take_no_ngrams_from_a_large_language(spark):
+    text = prose(random.Random(2), 3000)
+    labelled = [("large", text), *((f"rare{number}", "ab") for number in range(99))]
+    identifier = LanguageIdentifier.fit(small_table(spark, labelled, "lang string, text string"))
+    assert len(identifier.models[0].discounted[-1].hashes) == len(set(four_grams(text)))
+
+
+def test_the_broadcast_budget_changes_no_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 5000, raising=False)
+    # Three languages made up for the test, and a label without any text.
+    source, alphabets = random.Random(3), {"aa": "aabcdef", "bb": "abcdefff", "ko": "가나다라마바사아자차"}
+    labelled = [(lang, prose(source, 40, letters)) for lang, letters in alphabets.items() for _ in range(40)]
+    labelled = small_table(spark, [*labelled, ("none", None)], "lang string, text string")
+    texts = [prose(source, 40, letters) for letters in [*alphabets.values(), "abxyz"] for _ in range(15)]
+    docs = documents(spark, with_odd_rows(texts)).selectExpr("*", "'x' AS score", "1 AS row", "2 AS doc", "3 AS shard")
+
+    whole, joined = LanguageIdentifier.fit(labelled), LanguageIdentifier.fit(labelled, max_ngrams=200)
+    assert joined.usual_bits == pytest.approx(whole.usual_bits) and joined.tolerance == pytest.approx(whole.tolerance)
+    joined.save(spark, str(tmp_path))
+    expected = whole.identify(docs).sort("doc_id", "text").collect()
+    for identifier in (joined, LanguageIdentifier.load(spark, str(tmp_path))):
+        assert isinstance(identifier.models, kneser_ney.ModelTable)
+        found = identifier.identify(docs).sort("doc_id", "text").collect()
+        assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+    assert joined.identify(docs.limit(0)).collect() == []
+
+
 def test_held_out_documents_get_their_language_and_are_kept(spark, corpus):
     held_out = jobs.document_languages(spark, shared_dir()).filter("held_out").join(corpus, "doc_id").toPandas()
     assert 0.25 < len(held_out) / corpus.count() < 0.4

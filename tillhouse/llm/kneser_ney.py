@@ -2,11 +2,14 @@
 
 A text is read as its lower-cased letters, with one space for every run of other characters. An n-gram is an
 integer with 16 bits per symbol and the latest symbol lowest, so a mask gives its suffix and a shift its context.
+
+No n-gram is ever pruned. Models that are too large to broadcast stay in a table, from which a join brings each block
+of texts just the weights that it needs.
 """
 
+import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
@@ -18,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import code_points, find_sorted, offsets_of, scramble
-from tillhouse.llm.tasks import Columns, map_batches, small_slices, whole_text
-from tillhouse.operators.frames import small_table
+from tillhouse.llm.tasks import Columns, map_batches, map_shards, small_slices, whole_text
+from tillhouse.operators.frames import shuffle_partitions, small_table, union_all
 from tillhouse.scratch import stage
 
 ORDER = 4
@@ -29,7 +32,8 @@ _SYMBOL_BITS = 16
 _START, _SPACE, _FIRST_LETTER = 0, 1, 2
 # A lone surrogate is in no valid text, so it can mark where texts begin.
 _START_MARK = "\ud800"
-_BANDS_PER_DOUBLING = 8
+_BLOCK_BYTES = 2 << 20
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,54 @@ class CharacterModel:
     leftover: list[HashArray]
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """The models of some ``groups``, as rows of ``group``, ``size``, ``is_context``, ``gram`` and ``weight``.
+
+    The weight of an n-gram is its discounted probability, and that of a context is its leftover.
+    """
+
+    weights: DataFrame
+    groups: range
+
+    def __getitem__(self, part: slice) -> Self:
+        groups = self.groups[part]
+        return type(self)(self.weights.filter(F.col("group").isin(*groups)), groups)
+
+    def with_computed(
+        self, docs: DataFrame, compute: Callable[[list[CharacterModel], pa.Array], Columns], schema: str
+    ) -> DataFrame:
+        """Add the columns that ``compute`` derives from the models and whole texts, replacing any of the same name.
+
+        It is given excerpts of the models, which agree with the whole models on every n-gram of those texts.
+        """
+        groups = self.groups
+
+        def compute_block(block: pa.Table) -> Iterator[Columns]:
+            weights = block.select(["group", "size", "is_context", "gram", "weight"]).drop_null()
+            models = [_excerpt(weights.filter(pc.field("group") == group)) for group in groups]
+            rows, texts = (block[name].drop_null().combine_chunks() for name in ("row", "text"))
+            for part in small_slices(texts):
+                yield rows[part], *compute(models, texts[part])
+
+        numbered = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+        texts = numbered.select("row", whole_text("doc.text").alias("text"))
+        (total,) = texts.agg(F.sum(F.octet_length("text").cast("long") + ORDER)).first()
+        blocks = math.ceil((total or 1) / _BLOCK_BYTES)
+        partitions = min(blocks, max(blocks // _BLOCKS_PER_TASK, shuffle_partitions(docs.sparkSession)))
+        texts = texts.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
+        # A block asks for each weight once, so a common n-gram is no more work than one that each block has once.
+        wanted = map_shards(texts, partitions, _wanted_weights, "shard int, size int, is_context boolean, gram long")
+        fetched = wanted.join(self.weights, ["size", "is_context", "gram"])
+        computed = map_shards(union_all([texts, fetched]), partitions, compute_block, f"row long, {schema}")
+        added = computed.columns[1:]
+        kept = (F.col("doc")[name].alias(name) for name in docs.drop(*added).columns)
+        return numbered.join(computed, "row").select(*kept, *added)
+
+
+Models = list[CharacterModel] | ModelTable
+
+
 def probabilities(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
     """For each model and n-gram, the probability of the n-gram's last symbol after its others."""
     interpolated = np.full((len(models), len(grams)), 2.0**-_SYMBOL_BITS)
@@ -101,11 +153,10 @@ def count_ngrams(docs: DataFrame, group: Column) -> DataFrame:
     return counts.groupBy("group", "gram").agg(F.sum("count").alias("count"))
 
 
-def fit_models(counts: DataFrame, groups: int, max_ngrams: int) -> list[CharacterModel]:
+def fit_models(counts: DataFrame, groups: int, max_ngrams: int) -> Models:
     """A model for each ``group`` from 0 on, from the counts of its n-grams.
 
-    All statistics cover all n-grams. The models together store at most ``max_ngrams``, the most frequent of each
-    group and size; the probability of the rest goes to shorter contexts, so each distribution still sums to one.
+    The models keep all n-grams. They come as a list if they have at most ``max_ngrams`` together, or else as a table.
     """
     steps = (
         F.struct(F.lit(size).alias("size"), _suffix(size).alias("gram"), _suffix(size + 1).alias("longer"))
@@ -116,17 +167,21 @@ def fit_models(counts: DataFrame, groups: int, max_ngrams: int) -> list[Characte
     levels = continuations.count().unionByName(counts.withColumn("size", F.lit(ORDER)))
     # The alphabet bounds the n-grams of a context.
     context = Window.partitionBy("group", "size", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-    band = F.round(F.log2("count") * _BANDS_PER_DOUBLING).cast("int")
-    levels = stage(levels.withColumns({"total": F.sum("count").over(context), "band": band}))
-
-    settings = F.broadcast(_level_settings(levels, max_ngrams // max(groups * ORDER, 1)))
-    stored = levels.join(settings, ["group", "size"]).filter("band >= lowest_band")
-    table = stored.selectExpr("group", "size", "gram", "(count - discount) / total AS discounted").toArrow()
+    levels = stage(levels.withColumn("total", F.sum("count").over(context)))
+
+    discounts, total_ngrams = _discounts(levels)
+    discounted = levels.join(F.broadcast(discounts), ["group", "size"])
+    discounted = discounted.selectExpr("group", "size", "gram", "(count - discount) / total AS discounted")
+    if total_ngrams > max_ngrams:
+        return ModelTable(_weights(discounted), range(groups))
+    table = discounted.toArrow()
     return [_model(table.filter(pc.field("group") == group)) for group in range(groups)]
 
 
-def models_as_table(spark: SparkSession, models: list[CharacterModel]) -> DataFrame:
-    """One row per model, with its place in the list as ``group``, and its hash arrays as little-endian bytes."""
+def models_as_table(spark: SparkSession, models: Models) -> DataFrame:
+    """Rows with each model's place as ``group``: a table's weights, or a list's hash arrays as little-endian bytes."""
+    if isinstance(models, ModelTable):
+        return models.weights.withColumn("group", F.col("group") - models.groups.start)
 
     def stored(levels: list[HashArray]) -> list[tuple[bytes, bytes]]:
         return [(level.hashes.astype("<u8").tobytes(), level.values.astype("<f4").tobytes()) for level in levels]
@@ -135,8 +190,10 @@ def models_as_table(spark: SparkSession, models: list[CharacterModel]) -> DataFr
     return small_table(spark, rows, f"group int, discounted {_STORED_ARRAYS}, leftover {_STORED_ARRAYS}")
 
 
-def models_of_table(table: DataFrame) -> list[CharacterModel]:
+def models_of_table(table: DataFrame, groups: int) -> Models:
     """The reverse of ``models_as_table``."""
+    if "weight" in table.columns:
+        return ModelTable(table, range(groups))
 
     def restored(levels: list[tuple[bytes, bytes]]) -> list[HashArray]:
         return [HashArray(np.frombuffer(hashes, "<u8"), np.frombuffer(values, "<f4")) for hashes, values in levels]
@@ -149,20 +206,38 @@ def _suffix(size: int) -> Column:
     return F.col("gram") if size == ORDER else F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * size) - 1)
 
 
-def _level_settings(levels: DataFrame, budget: int) -> DataFrame:
-    """Each level's discount, by the n-grams counted once and twice, and the lowest band of counts that it stores."""
-    histograms = defaultdict(dict)
-    for group, size, band, grams in levels.groupBy("group", "size", "band").count().collect():
-        histograms[group, size][band] = grams
+def _discounts(levels: DataFrame) -> tuple[DataFrame, int]:
+    """Each level's discount, by the n-grams counted once and twice, and the number of n-grams in all levels."""
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    rows = levels.groupBy("group", "size").agg(once / (once + 2 * twice), F.count("*").alias("grams")).collect()
+    discounts = small_table(levels.sparkSession, [row[:3] for row in rows], "group int, size int, discount double")
+    return discounts, sum(row.grams for row in rows)
+
+
+def _weights(discounted: DataFrame) -> DataFrame:
+    grams = discounted.selectExpr("group", "size", "false AS is_context", "gram", "discounted AS weight")
+    contexts = grams.withColumns({"is_context": F.lit(True), "gram": F.shiftrightunsigned("gram", _SYMBOL_BITS)})
+    leftovers = contexts.groupBy("group", "size", "is_context", "gram").agg((1 - F.sum("weight")).alias("weight"))
+    return grams.unionByName(leftovers).withColumn("weight", F.col("weight").cast("float"))
+
+
+def _wanted_weights(block: pa.Table) -> Iterator[Columns]:
+    """The block's number with the size and kind of every n-gram and context that its texts look up."""
+    shard, (grams, _) = block["shard"][0].as_py(), ngrams(block["text"].combine_chunks())
+    for size in range(ORDER, 0, -1):
+        grams = pc.unique(grams & np.uint64((1 << _SYMBOL_BITS * size) - 1)).to_numpy()
+        for is_context, keys in ((False, grams), (True, pc.unique(grams >> _SYMBOL_BITS).to_numpy())):
+            yield *(np.full(len(keys), value) for value in (shard, size, is_context)), keys.view(np.int64)
+
+
+def _excerpt(weights: pa.Table) -> CharacterModel:
+    sizes, kinds, grams, values = (weights[name].to_numpy() for name in ("size", "is_context", "gram", "weight"))
 
-    def settings(histogram: dict[int, int]) -> tuple[float, int | None]:
-        once, twice = histogram.get(0, 0) + 1, histogram.get(_BANDS_PER_DOUBLING, 0) + 1
-        bands = sorted(histogram, reverse=True)
-        fitting = np.searchsorted(np.cumsum([histogram[band] for band in bands]), budget, "right")
-        return once / (once + 2 * twice), bands[fitting - 1] if fitting else None
+    def levels(is_context: bool, default: float) -> list[HashArray]:
+        masks = ((sizes == size) & (kinds == is_context) for size in range(1, ORDER + 1))
+        return [HashArray.of(grams[mask].view(np.uint64), values[mask], default) for mask in masks]
 
-    rows = [(*level, *settings(histogram)) for level, histogram in histograms.items()]
-    return small_table(levels.sparkSession, rows, "group int, size int, discount double, lowest_band int")
+    return CharacterModel(levels(False, default=0), levels(True, default=1))
 
 
 def _model(table: pa.Table) -> CharacterModel:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import segment_sums
 from tillhouse.llm.kneser_ney import (
     CharacterModel,
+    Models,
+    ModelTable,
     count_ngrams,
     fit_models,
     models_as_table,
@@ -19,7 +21,7 @@ from tillhouse.llm.kneser_ney import (
     probabilities,
 )
 from tillhouse.llm.tasks import Columns, whole_text, with_computed
-from tillhouse.scratch import short_lived_stages, stage
+from tillhouse.scratch import WorkFolder, short_lived_stages, stage
 from tillhouse.sources.journal import Journal
 
 UNDETERMINED = "und"
@@ -36,13 +38,13 @@ class LanguageIdentifier:
 
     Attributes:
         languages: The learned labels, in order.
-        models: Their models.
+        models: Their models. If they are a table, it lasts as long as a staged one does; ``save`` keeps it longer.
         usual_bits: The median cross-entropy of each language's unseen texts, where there were any to measure.
         tolerance: By how many bits per symbol a long text may exceed that before it is rejected.
     """
 
     languages: list[str]
-    models: list[CharacterModel]
+    models: Models
     usual_bits: dict[str, float]
     tolerance: float
 
@@ -59,8 +61,8 @@ class LanguageIdentifier:
 
         To calibrate, a second set of models leaves out one of ``calibration_folds``, chosen by a hash of the text so
         that copies stay together. The tolerance is what rejects the share ``false_rejections`` of that fold, but
-        at least ``least_tolerance``, since a small fold shows too little of the tail. ``max_ngrams`` bounds the size
-        of all models together.
+        at least ``least_tolerance``, since a small fold shows too little of the tail. Models with more than
+        ``max_ngrams`` together are joined to the texts instead of being broadcast, which changes only the cost.
         """
         labelled = labelled.select(F.col("lang").cast("string"), "text").dropna(subset=["lang"])
         labels = labelled.select("lang").distinct().limit(_MAX_LANGUAGES + 1)
@@ -76,11 +78,15 @@ class LanguageIdentifier:
         counts = count_ngrams(labelled, F.when(in_fold, language).otherwise(language + len(languages)))
         groups = F.explode(F.array_distinct(F.array("group", F.col("group") % len(languages))))
         both = counts.withColumn("group", groups).groupBy("group", "gram").agg(F.sum("count").alias("count"))
+        folder = WorkFolder(labelled.sparkSession, "models")
         with short_lived_stages(labelled.sparkSession):
             models = fit_models(stage(both), 2 * len(languages), max_ngrams)
             trial = cls(languages, models[len(languages) :], {}, least_tolerance).identify(labelled.filter(in_fold))
             usual_bits, tolerance = _calibrate(trial.filter("lang_pred = lang"), false_rejections)
-        return cls(languages, models[: len(languages)], usual_bits, max(tolerance, least_tolerance))
+            models = models[: len(languages)]
+            if isinstance(models, ModelTable):
+                models = ModelTable(folder.store(models.weights), models.groups)
+        return cls(languages, models, usual_bits, max(tolerance, least_tolerance))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -88,7 +94,7 @@ class LanguageIdentifier:
         saved = Journal(spark, folder).state
         if "languages" not in saved:
             raise FileNotFoundError(f"no language identifier has been saved in {folder}")
-        models = models_of_table(spark.read.parquet(saved["models"]))
+        models = models_of_table(spark.read.parquet(saved["models"]), len(saved["languages"]))
         return cls(saved["languages"], models, saved["usual_bits"], saved["tolerance"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -108,10 +114,10 @@ class LanguageIdentifier:
         A text that is null or has no letter is ``und`` with score 0, and rejected. If no language was learned, every
         other text is ``und`` too, but not rejected.
         """
-        models, labels = docs.sparkSession.sparkContext.broadcast(self.models), [*self.languages, UNDETERMINED]
+        labels = [*self.languages, UNDETERMINED]
 
-        def best_language(texts: pa.Array) -> Columns:
-            bits, symbols = _code_lengths(models.value, texts)
+        def best_language(models: list[CharacterModel], texts: pa.Array) -> Columns:
+            bits, symbols = _code_lengths(models, texts)
             decided = (symbols > 0) & (len(labels) > 1)
             least = np.where(decided, bits.min(axis=0), 0)
             odds = np.exp2((least - bits) / np.maximum(symbols / _WORD_SYMBOLS, 1))
@@ -121,7 +127,11 @@ class LanguageIdentifier:
 
         schema = "lang_pred string, score double, cross_entropy double, symbols long"
         too_unusual = F.coalesce(_excess(self.usual_bits) > self.tolerance, F.lit(False))
-        scored = with_computed(docs, whole_text(), best_language, schema)
+        if isinstance(self.models, ModelTable):
+            scored = self.models.with_computed(docs, best_language, schema)
+        else:
+            shared = docs.sparkSession.sparkContext.broadcast(self.models)
+            scored = with_computed(docs, whole_text(), lambda texts: best_language(shared.value, texts), schema)
         return scored.withColumn("rejected", (F.col("symbols") == 0) | too_unusual)
 
 
