@@ -47,7 +47,7 @@ def test_strong_parts_in_tricky_odd_and_very_long_texts(spark, many_partitions):
     assert_same_rows(strong, [(key, plain_spans(text)) for key, text in docs])
 
 
-def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
+def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
     cases = {
         "pwd=hunter2": [],
         "user=alice host=db.example.org": [],
@@ -56,7 +56,7 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
         "user=alice\n\npwd=hunter2": [],
         "[one]\nuser=alice\n[two]\npwd=hunter2\nserver: db.example.org": ["weak_password+", "host+"],
         f"user=alice{' ' * 200}pwd=hunter2": ["login+", "weak_password+"],
-        f"user=alice{' ' * 201}pwd=hunter2": [],
+        f"user=alice{' ' * 201}pwd=hunter2": ["login+", "weak_password+"],
         f"{' ' * 390}{ACCESS} and {OPAQUE}": ["access+", "opaque_key+"],
         f"{ACCESS}\r\n\r\n{OPAQUE}": ["access"],
         "password=longenoughtocount login: alice": ["assign+", "login+"],
@@ -68,6 +68,21 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
     assert named == cases
 
 
+def test_parts_are_linked_across_a_long_section_but_not_beyond_it(spark):
+    # These settings are made up for the test.
+    comments = "# a remark on the next setting\n" * 2000
+    cases = [
+        (f"[db]\nhost=db.example.org\n{comments}pwd=hunter2", ["host+", "weak_password+"]),
+        (f"{OPAQUE}\n{comments}{ACCESS}", ["opaque_key+", "access+"]),
+        (f"login: alice\n{comments}password=longenoughtocount", ["login+", "assign+"]),
+        (f"[db]\nuser=alice\n{comments}[mail]\npwd=hunter2", []),
+        ("user=alice\n" * 5000 + "pwd=hunter2", ["login+"] * 5000 + ["weak_password+"]),
+    ]
+    found = dict(rows(find_secrets(documents(spark, enumerate(text for text, _ in cases)))))
+    for key, (_, expected) in enumerate(cases):
+        assert [span["kind"] + "+" * span["linked"] for span in found[key]] == expected
+
+
 def test_no_step_runs_python_or_joins_without_a_key(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(credentials, "stage", lambda df: plans.append(final_plan(df)) or stage(df))

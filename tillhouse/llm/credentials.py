@@ -1,8 +1,8 @@
 """Finding leaked credentials, whose parts are often harmless one by one. Only built-in Spark functions are used.
 
 A credential has up to three roles: an identifier, a secret and an endpoint. Strong parts are reported wherever they
-stand. A weak part, such as a short password or a host name, is reported only if an interval join finds the part
-that completes it nearby and in the same scope: a secret needs one of the other roles, and they need a secret.
+stand. A weak part, such as a short password or a host name, is reported only if its scope, however long, holds a
+part that completes it: a secret needs one of the other roles, and they need a secret.
 """
 
 import operator
@@ -79,18 +79,19 @@ _SCOPE_BREAK = PartKind("break", "none", r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\])")
 
 _KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_BREAK)
 _MATCHES = "array<struct<kind int, step int, length int, passed boolean>>"
+_BIN_WIDTH = 401
 
 
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and the ``spans`` of credentials for every row, also where the id is null or repeated.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``role``, and whether it is
-    ``linked``: whether a completing part lies in its scope and at most ``reach`` characters away. A weak part that
+    ``linked``: whether a completing part lies anywhere in its scope, at whatever distance. A weak part that
     overlaps a strong one of its role isn't reported again. Spans are ordered by start, and then as their kinds are
     listed above. A null or empty ``text`` has none. Other columns are ignored, and no secret is written anywhere.
     """
     scanned = stage(_scan(docs))
-    parts = _linked(stage(_parts(scanned)), reach)
+    parts = _linked(stage(_parts(scanned)))
     reported = parts.filter((F.col("kind") < len(STRONG_KINDS)) | (F.col("linked") & ~F.col("covered")))
     in_order = F.array_sort(F.collect_list(F.struct("start", "kind", "end", "role", "linked")))
     names = F.lit([kind.name for kind in _KINDS])
@@ -142,23 +143,19 @@ def _parts(scanned: DataFrame) -> DataFrame:
     return scoped.filter(~is_break).select("row", "scope", "kind", "start", "end", role.alias("role"))
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """Mark the parts that another completes, and those that a strong one of the same role covers.
+def _linked(parts: DataFrame) -> DataFrame:
+    """Mark the parts that another in their scope completes, and those that a strong one of the same role covers.
 
-    The interval join is an equi-join on bins of positions. Parts of one kind don't overlap, so a bin holds few.
+    A part is joined to one summary of its scope, so a crowded scope makes no pairs. Overlaps are found by an interval
+    join, which is an equi-join on bins of positions. Parts of one kind don't overlap, so a bin holds few.
     """
-    width = 2 * reach + 1
-
-    def bins(first: Column, last: Column) -> Column:
-        return F.explode(F.sequence(F.floor(first / width), F.floor(last / width))).alias("bin")
-
     start, end, role, other = F.col("start"), F.col("end"), F.col("role"), F.col("other")
-    seeking = parts.select("*", bins(start - reach, end + reach))
-    sought = parts.select("row", "scope", bins(start, end), F.struct("kind", "start", "end", "role").alias("other"))
+    bins = F.explode(F.sequence(F.floor(start / _BIN_WIDTH), F.floor(end / _BIN_WIDTH))).alias("bin")
+    sought = parts.select("row", "scope", bins, F.struct("kind", "start", "end", "role").alias("other"))
     # Every part meets at least itself, so none is lost.
-    near = seeking.join(sought, ["row", "scope", "bin"])
-    near = near.filter((other["start"] <= end + reach) & (other["end"] >= start - reach))
-    completes = (role == SECRET) != (other["role"] == SECRET)
+    near = parts.select("*", bins).join(sought, ["row", "scope", "bin"])
     overlaps = (other["start"] < end) & (other["end"] > start)
     covers = (other["kind"] < len(STRONG_KINDS)) & (other["role"] == role) & overlaps
-    return near.groupBy(*parts.columns).agg(F.bool_or(completes).alias("linked"), F.bool_or(covers).alias("covered"))
+    marked = near.groupBy(*parts.columns).agg(F.bool_or(covers).alias("covered"))
+    complete = F.bool_or(role == SECRET) & F.bool_or(role != SECRET)
+    return marked.join(parts.groupBy("row", "scope").agg(complete.alias("linked")), ["row", "scope"])
