@@ -87,11 +87,35 @@ def test_the_threshold_search_is_exact_with_ties_zeros_and_large_components(spar
     source = np.random.default_rng(3)
     vectors = {key: (source.integers(-3, 4, 3) / 50).tolist() if key % 3 else [0.1, -0.2, 0.0] for key in range(200)}
     vectors |= {300: [0.0] * 3, 301: [1.0, 1.0], 302: [-2.0, 0.5], 303: [1e7 + 0.3, 3.0, 1.0], 304: [1e7 + 0.7] * 3}
-    table = embeddings(spark, [*vectors.items(), *UNUSABLE, (905, [1e30, 0.0, 0.0]), (7, vectors[7])])
+    vectors |= {905: [4e7, 0.0, 0.0]}
+    table = embeddings(spark, [*vectors.items(), *UNUSABLE, (7, vectors[7])])
     found = ThresholdIndex.build(table, shard_rows=60).highest(table)
     assert_same_rows(found, brute_force(vectors, vectors, quantized_product, 20, -1))
 
 
+def test_huge_vectors_take_part_as_long_as_the_best_scores_fit(spark):
+    vectors = {key: [key - 3.0, key - 3.0, 0.0, -1.0, key / 7] for key in range(12)}
+    # Products that cancel, a component that only meets zeros, and scores too low to be among the best.
+    vectors |= {20: [1e30, -1e30, 0.0, 0.0, 9.0], 21: [0.0, 0.0, 3e38, 0.0, 1e12], 22: [0.0, 0.0, 0.0, 1e30, 1.0]}
+    table = embeddings(spark, vectors.items())
+    found = ThresholdIndex.build(table, shard_rows=2).highest(table, k=2)
+    assert_same_rows(found, brute_force(vectors, vectors, quantized_product, 2, -1))
+
+
+@pytest.mark.parametrize(
+    ("component", "message"),
+    [
+        (1e30, "query 0 and vector 905 doesn't fit"),
+        (-1e30, "query 0 and vector 905 doesn't fit"),
+        (1e308, "vector 905 is infinite"),
+    ],
+)
+def test_a_result_that_overflows_fails_the_search(spark, component, message):
+    table = embeddings(spark, [(0, [1.0, 0.0, 0.0]), (905, [component, 0.0, 0.0])])
+    with pytest.raises(Exception, match=message):
+        ThresholdIndex.build(table).highest(table.filter("vec_id = 0")).collect()
+
+
 def test_the_threshold_search_stops_early_where_the_bound_allows():
     vectors = np.random.default_rng(4).normal(scale=100, size=(20_000, 3)).astype(np.int64)
     queries = np.array([[5, -2, 1], [0, 0, 7]])

@@ -5,12 +5,14 @@ end and scores the rows that it meets. The components last read bound the score
 query stops when that bound can no longer match its k-th result.
 """
 
+import heapq
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import place_in_run
@@ -18,7 +20,9 @@ from tillhouse.llm.tasks import Columns
 from tillhouse.llm.vector_shards import Arrays, Shards, usable_vectors
 
 _KIND = "threshold_index"
-_MAX_SQUARED_LENGTH = 2.0**62
+# Half the range of a long, which leaves room for the rounding of a bound that is computed in doubles.
+_SAFE_SCORE = 2.0**62
+_OVERFLOW = "the score of query %s and vector %s doesn't fit into a long; use a smaller scale"
 _NO_SCORE = -(2**63 - 1)
 
 
@@ -27,7 +31,7 @@ class ThresholdIndex:
     """Finds the highest inner products of vectors whose components are turned into ``floor(scale * x)``.
 
     Vectors and queries have the columns ``vec_id`` and ``embedding``; other columns are ignored. The rows that
-    ``usable_vectors`` leaves out take no part, nor do vectors so long that a score might not fit into 63 bits.
+    ``usable_vectors`` leaves out take no part; all others do, however large their components.
     Repeated rows count once.
     """
 
@@ -53,10 +57,13 @@ class ThresholdIndex:
         """The ``k`` highest scores of each query, or all if there are fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the integer ``score``. Ties go to the smaller id, and
-        the vector with the query's own id is skipped. Without vectors or queries there are no rows.
+        the vector with the query's own id is skipped. Without vectors or queries there are no rows. The search
+        fails if a score that it has to return doesn't fit into a long.
         """
         search = partial(search_lists, k=k)
-        return self.shards.top_k(_quantized(queries, self.scale), search, k, "long", F.desc("score"))
+        best = self.shards.top_k(_quantized(queries, self.scale), search, k, "long", F.desc_nulls_last("score"))
+        overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+        return best.withColumn("score", F.coalesce("score", overflow))
 
 
 def sort_lists(ids: np.ndarray, vectors: np.ndarray) -> Arrays:
@@ -65,10 +72,18 @@ def sort_lists(ids: np.ndarray, vectors: np.ndarray) -> Arrays:
 
 
 def search_lists(shard: Arrays, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Columns:
-    """The query ids, vector ids and scores of the ``k`` best in one shard."""
-    rows, scores, _ = descend_lists(shard, query_ids, queries, k)
+    """The query ids, vector ids and scores of the ``k`` best in one shard. A score too low for a long is null."""
+    ids, vectors = shard["ids"], shard["vectors"]
+    largest = np.abs(np.take_along_axis(vectors, shard["lists"][[0, -1]], axis=0)).max(axis=0)
+    with np.errstate(over="ignore"):
+        safe = np.abs(queries) @ largest.astype(np.float64) < _SAFE_SCORE
+    rows, scores, _ = descend_lists(shard | {"vectors": _longs(vectors)}, query_ids[safe], _longs(queries[safe]), k)
     found = scores != _NO_SCORE
-    return np.repeat(query_ids, found.sum(axis=1)), shard["ids"][rows[found]], scores[found]
+    columns = np.repeat(query_ids[safe], found.sum(axis=1)), ids[rows[found]], scores[found]
+    if safe.all():
+        return columns
+    others = _scan_unbounded(shard, query_ids[~safe], queries[~safe], k)
+    return [column.tolist() + [row[place] for row in others] for place, column in enumerate(columns)]
 
 
 def descend_lists(
@@ -104,15 +119,40 @@ def descend_lists(
     return best_rows, best_scores, depths
 
 
+def _scan_unbounded(shard: Arrays, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
+    """The rows of ``search_lists`` for queries whose sums might overflow, by scoring all vectors in Python integers."""
+    integers = np.frompyfunc(int, 1, 1)
+    ids, vectors, found = shard["ids"].tolist(), integers(shard["vectors"]), []
+    for query_id, query in zip(query_ids.tolist(), integers(queries)):
+        scored = (pair for pair in zip(ids, vectors @ query) if pair[0] != query_id)
+        for vec_id, score in heapq.nsmallest(k, scored, key=lambda pair: (-pair[1], pair[0])):
+            if score >= 2**63:
+                raise OverflowError(_OVERFLOW % (query_id, vec_id))
+            # A score that is too low matters only if the other shards have too few better ones.
+            found.append((query_id, vec_id, score if score >= -(2**63) else None))
+    return found
+
+
 def _quantized(embeddings: DataFrame, scale: float) -> DataFrame:
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * scale) + 1, 2))
-    safe = usable_vectors(embeddings).filter(squared_length < _MAX_SQUARED_LENGTH)
-    return safe.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
+    """The components as whole numbers, in doubles, which hold them exactly even where a long can't."""
+
+    def floored(component: Column) -> Column:
+        scaled = component * scale
+        overflow = F.raise_error(F.format_string("vector %s is infinite when scaled; use a smaller scale", "vec_id"))
+        whole = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return whole.when(F.abs(scaled) < math.inf, scaled).otherwise(overflow)
+
+    return usable_vectors(embeddings).withColumn("embedding", F.transform("embedding", floored))
+
+
+def _longs(components: np.ndarray) -> np.ndarray:
+    # In a safe score, a component that is clipped here is multiplied by zero.
+    return components.clip(-_SAFE_SCORE, _SAFE_SCORE).astype(np.int64)
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     # Doubles multiply much faster, and are exact as long as no sum can reach 2 ** 53.
-    if int(np.abs(queries).sum(axis=1).max()) * int(np.abs(vectors).max(initial=0)) < 2**53:
+    if int(np.abs(queries).sum(axis=1, dtype=np.float64).max()) * int(np.abs(vectors).max(initial=0)) < 2**53:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
     return queries @ vectors.T
 
