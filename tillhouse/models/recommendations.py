@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import report
-from tillhouse.operators.cooccurrence import both_ways, pair_counts
+from tillhouse.operators.companions import frequent_companions
 from tillhouse.operators.frames import spread, top_per_group
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_surrogate_key
-from tillhouse.scratch import stage
+from tillhouse.operators.votes import leading_votes
+from tillhouse.scratch import short_lived_shuffles, stage
 
 _OWNER = ["cliente_key", "producto_key"]
 
@@ -30,15 +31,16 @@ def recommend(sales: DataFrame, limit: int = 10, min_confidence: float = 0.1) ->
     A product scores by the share of visits on which it accompanies each of the customer's own, wherever that
     share reaches ``min_confidence``. Best sellers fill the remaining places, with scores below zero.
     """
+    with short_lived_shuffles(sales.sparkSession):
+        return _recommend(sales, limit, min_confidence)
+
+
+def _recommend(sales: DataFrame, limit: int, min_confidence: float) -> tuple[DataFrame, DataFrame]:
     training, held_out = _hold_out_last_visit(sales)
     owned = stage(training.groupBy(*_OWNER).agg(F.sqrt(F.count("*")).alias("liking")))
     popular = stage(_best_sellers_not_owned(owned, limit))
-    voters = spread(owned, *_OWNER).withColumnRenamed("producto_key", "a")
-    votes = lookup(voters, _companions(training, min_confidence), ["a"], "inner")
-    scored = votes.groupBy("cliente_key", F.col("b").alias("producto_key")).agg(
-        F.round(F.sum(F.col("liking") * F.col("confidence")), 9).alias("score")
-    )
-    chosen = stage(_best(lookup(scored, owned, _OWNER, "anti"), limit))
+    holdings, rules = owned.toDF("owner", "a", "weight"), _companions(training, min_confidence).toDF("a", "b", "weight")
+    chosen = stage(_best(leading_votes(holdings, rules, limit).toDF(*_OWNER, "score"), limit))
     filled = chosen.unionByName(popular).groupBy(*_OWNER).agg(F.max("score").alias("score"))
     recommendations = stage(_with_hits(_best(filled, limit), held_out))
     hits = F.count_if("is_hit")
@@ -56,9 +58,8 @@ def _hold_out_last_visit(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _companions(training: DataFrame, min_confidence: float) -> DataFrame:
     visits = training.select(F.xxhash64("cliente_key", "date").alias("group"), F.col("producto_key").alias("item"))
-    visit_counts = stage(visits.groupBy(F.col("item").alias("a")).count())
     confidence = F.col("shared") / (F.col("count") + _SHRINKAGE)
-    rules = lookup(both_ways(pair_counts(visits, _MIN_SHARED_VISITS)), visit_counts, ["a"])
+    rules = frequent_companions(visits, _MIN_SHARED_VISITS, min_confidence)
     return stage(rules.filter(confidence >= min_confidence).select("a", "b", confidence.alias("confidence")))
 
 
