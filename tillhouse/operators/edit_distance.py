@@ -10,6 +10,9 @@ At a fork, at most one of the two texts takes the usual way, that of the most te
 the company that a text is in, so a text turns off at few of its forks, however many it passes. Signatures are made
 only where it turns off at one of the two ends. If a text takes the usual way at both, then its partner turns off
 at both, and finds it by spelling out what it would itself be with the usual characters there.
+
+Spark takes an exploded table to be as small as the one it came from, and the staged forks compress very well. The
+joins therefore name their strategy, or else hundreds of rows per text would be gathered for a broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,9 @@ from tillhouse.scratch import stage
 # the length of the text, and can only add a needless fork, never hide one.
 _CONTEXT = 64
 
+# A middle of this many characters or more is signed only after a head where two ways are seen to rejoin.
+_LONG_MIDDLE = 5
+
 # The possible lengths of x and y.
 _ENDS = ((0, 0), (0, 1), (1, 0), (1, 1))
 
@@ -38,10 +44,11 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     signed = signatures(forked)
     alike = signed.toDF("a", "signature").join(signed.toDF("b", "signature").hint("merge"), "signature")
     whole = forked.select(F.col("id").alias("b"), F.xxhash64(_fixed_width(F.col("text"))).alias("signature"))
-    corrected = lookup(_usual_spellings(forked).toDF("a", "signature"), whole, ["signature"], "inner")
+    spellings = _usual_spellings(forked).toDF("a", "signature")
+    corrected = lookup(spellings, whole.hint("shuffle_hash"), ["signature"], "inner")
     ids = alike.select("a", "b").union(both_ways(corrected.select("a", "b"))).filter("a != b").distinct()
     turns = forked.withColumns({end: _turns(end)["length"] for end in ("heads", "tails")})
-    pairs = with_both_ends(ids, turns).filter(F.col("text_a") < F.col("text_b"))
+    pairs = with_both_ends(ids, turns.hint("merge")).filter(F.col("text_a") < F.col("text_b"))
     measured = _with_distance(pairs).filter(F.isnotnull("distance"))
     return measured.select(*(f"{name}_{side}" for side in "ab" for name in texts.columns), "distance")
 
@@ -50,6 +57,7 @@ def with_forks(texts: DataFrame) -> DataFrame:
     """Add an ``id``, and the ``heads`` and ``tails`` after which another text differs from this one.
 
     Each has its ``length``, the ``usual`` next character, and whether this text ``turns`` off there.
+    ``rejoining`` lists the lengths of the heads after which a text that goes another way soon reads the same again.
     """
     numbered = stage(spread(texts).withColumn("id", F.monotonically_increasing_id()))
     length = F.col("length")
@@ -71,11 +79,12 @@ def with_forks(texts: DataFrame) -> DataFrame:
     ways = passages.groupBy("place", "next").count()
     usual = ways.groupBy("place").agg(F.max(F.struct("count", "next"))["next"].alias("usual"))
     fork = F.struct("length", "usual", (F.col("next") != F.col("usual")).alias("turns"))
-    per_text = lookup(passages, usual, ["place"]).groupBy("id").agg(
+    per_text = lookup(passages, usual.hint("shuffle_hash"), ["place"]).groupBy("id").agg(
         F.collect_list(F.when(F.col("backwards") == 0, fork)).alias("heads"),
         F.collect_list(F.when(F.col("backwards") == 1, fork)).alias("tails"),
     )
-    return stage(spread(numbered.join(per_text, "id")))
+    forked = stage(spread(numbered.join(per_text.hint("merge"), "id")))
+    return stage(spread(forked.join(_rejoining(forked).hint("merge"), "id", "left")))
 
 
 def signatures(forked: DataFrame) -> DataFrame:
@@ -107,6 +116,20 @@ def _usual_spellings(forked: DataFrame) -> DataFrame:
     )
 
 
+def _rejoining(forked: DataFrame) -> DataFrame:
+    """Two texts with a long middle in common differ just after their head, and agree on how the middle begins."""
+    length = F.col("head.length")
+    start = length + F.col("x")
+    opening = F.xxhash64("head_hash", _between(start, start + _LONG_MIDDLE))
+    openings = (
+        _heads(forked, F.col("heads"))
+        .withColumn("x", F.explode(F.lit([0, 1])))
+        .select("id", length, opening.alias("opening"), F.xxhash64(_between(length, length + 1)).alias("next"))
+    )
+    common = stage(openings.groupBy("opening").agg((F.min("next") != F.max("next")).alias("rejoins")).filter("rejoins"))
+    return lookup(openings, common, ["opening"], "semi").groupBy("id").agg(F.collect_set("length").alias("rejoining"))
+
+
 def _turns(forks: str) -> Column:
     return F.filter(forks, lambda fork: fork["turns"])
 
@@ -122,12 +145,13 @@ def _middles(heads: DataFrame, tails: Column) -> DataFrame:
     size, tail_start = F.col("size"), F.col("tail_start")
     middle_start, middle_end = F.col("head.length") + F.col("x"), tail_start - F.col("y")
     return (
-        heads.withColumn("tail", F.explode(tails))
+        heads.withColumn("rejoins", F.array_contains("rejoining", F.col("head.length")))
+        .withColumn("tail", F.explode(tails))
         .withColumn("tail_start", size - F.col("tail.length"))
         .withColumn("tail_hash", F.xxhash64(_between(tail_start, size)))
         .withColumn("x", F.explode(F.lit([0, 1])))
         .withColumn("y", F.explode(F.lit([0, 1])))
-        .filter(middle_start <= middle_end)
+        .filter((middle_start <= middle_end) & (F.col("rejoins") | (middle_end - middle_start < _LONG_MIDDLE)))
         .withColumn("middle", _between(middle_start, middle_end))
     )
 
