@@ -1,104 +1,140 @@
-"""For every set, about the few others with the highest Jaccard index, with no limit on the candidates of any set.
+"""For every set, the few others with the highest Jaccard index, with no limit on the candidates of any set.
 
-The search widens in steps. In each, sets meet if they agree on a whole band of MinHashes, and the bands get shorter
-from step to step. A set stops looking once a clearly better neighbour than its last one would most likely have been
-met. The sets that are left in the end are searched exactly, by prefix and length filtering (Bayardo et al., 2007)
-against what they have found so far. Crowded buckets and popular items are cut into tiles all over the cluster.
+The sets are dealt into shards of bounded size, and the seekers into blocks. A task indexes one shard by item and
+searches it for one block, so candidates are never shuffled or stored: only each seeker's best few leave the task.
+
+A seeker meets all sets that share one of its rarer items, which gives it a floor. Of those that share only popular
+items, it meets just the ones small enough to reach that floor (prefix and length filtering, Bayardo et al., 2007).
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import directed_pair_counts, with_both_ends
-from tillhouse.operators.frames import spread, top_per_group, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.tasks import Columns, map_shards
+from tillhouse.operators.frames import top_per_group
 from tillhouse.scratch import stage, stage_result
 
-_BANDS = 32
-# Unrelated sets are taken to agree on about one MinHash in this many. That sets the first step, not the accuracy.
-_CHANCE_ONE_IN = 16
-_PAIR = ("a", "b", "shared", "size_a", "size_b")
-
-
-def most_similar_sets(sets: DataFrame, limit: int, accuracy: float = 0.85) -> DataFrame:
-    """Up to ``limit`` sets ``b`` for each set ``a`` that ``is_seeking``, with exact ``shared`` and ``similarity``.
-
-    ``sets`` has an ``id`` and an array of distinct ``items``. Each true neighbour is either found with a probability
-    of at least ``accuracy``, or replaced by one with at least that share of its similarity, at any number of sets.
-    """
-    return stage_result(sets.sparkSession, partial(_search, sets, limit, accuracy))
-
-
-def _search(sets: DataFrame, limit: int, accuracy: float) -> DataFrame:
-    sets = stage(spread(sets).withColumn("size", F.size("items")))
-    seekers = sets.filter("is_seeking").select("id", F.lit(0.0).alias("floor"))
-    best = []
-    for length in range(math.ceil(math.log(max(sets.count(), 1), _CHANCE_ONE_IN)), 1, -1):
-        buckets = stage(sets.select("id", _buckets(length)))
-        met = _meetings(lookup(buckets, seekers.select("id"), ["id"], "semi"), buckets)
-        best = [stage(_best([*best, _measured(_hopeful(met, sets, seekers, F.col("size_a")), sets)], limit))]
-        surely_met = (1 - (1 - accuracy) ** (1 / _BANDS)) ** (1 / length)
-        floors = best[0].filter(F.col("place") == limit).select(F.col("a").alias("id"), _jaccard().alias("floor"))
-        raised = seekers.drop("floor").join(floors, "id", "left").fillna({"floor": 0})
-        seekers = stage(raised.filter(F.col("floor") < accuracy * surely_met))
-        if seekers.isEmpty():
-            break
-    else:
-        best += _exact_rest(sets, seekers)
-    return _best(best, limit).select("a", "b", "shared", _jaccard().alias("similarity"))
-
-
-def _jaccard(shared: Column | None = None) -> Column:
-    shared = F.col("shared") if shared is None else shared
-    return shared / (F.col("size_a") + F.col("size_b") - shared)
+SHARD_ITEMS = 1 << 22
 
+# Each set's share of the most popular items of its shard is kept as a bitmap of this many 64-bit words.
+_WORDS = 4
 
-def _buckets(length: int) -> Column:
-    def bucket(band: Column) -> Column:
-        def min_hash(number: Column) -> Column:
-            return F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, number, F.lit(length))))
 
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(length)), min_hash))
-
-    return F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), bucket)).alias("group")
-
-
-def _meetings(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """The number of groups, as ``shared``, in which each visitor ``a`` finds each other member ``b``."""
-    sides = union_all([visits.withColumn("is_left", F.lit(True)), members.withColumn("is_left", F.lit(False))])
-    return directed_pair_counts(sides.withColumnRenamed("id", "item"), 1).filter(F.col("a") != F.col("b"))
-
-
-def _hopeful(pairs: DataFrame, sets: DataFrame, seekers: DataFrame, most_shared: Column) -> DataFrame:
-    """The pairs, with their sizes, that could reach the floor of their seeker."""
-    sized = lookup(with_both_ends(pairs, sets.select("id", "size")), seekers.withColumnRenamed("id", "a"), ["a"])
-    return sized.filter(_jaccard(F.least(most_shared, "size_b")) >= F.col("floor"))
-
-
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    shared = F.size(F.array_intersect("items_a", "items_b")).cast("long")
-    return with_both_ends(pairs, sets.select("id", "items")).withColumn("shared", shared)
-
-
-def _exact_rest(sets: DataFrame, seekers: DataFrame) -> list[DataFrame]:
-    """All neighbours at or above each seeker's floor.
+def most_similar_sets(sets: DataFrame, limit: int, accuracy: float = 1.0, shard_items: int = SHARD_ITEMS) -> DataFrame:
+    """Up to ``limit`` sets ``b`` for each set ``a`` that ``is_seeking``, with exact ``shared`` and ``similarity``.
 
-    Such a neighbour shares at least ``floor * size`` items, so the seeker may skip one fewer of its most popular.
+    ``sets`` has an ``id`` and an array of distinct ``items``. Ties go to the lower id. With an ``accuracy`` below 1,
+    a true neighbour may be replaced by one with at least that share of its similarity.
     """
-    members = sets.select("id", F.explode("items").alias("group"))
-    skipped = F.greatest(F.ceil(F.col("floor") * F.col("size") - 1e-9) - 1, F.lit(0)).alias("skipped")
-    seekers = stage(seekers.join(sets, "id").select("id", "floor", skipped))
-    own = lookup(lookup(members, seekers, ["id"], "inner"), members.groupBy("group").count(), ["group"])
-    popularity = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "group"))
-    prefixes = stage(own.withColumn("place", popularity).filter("place > skipped").select("id", "group"))
-    hopeful = stage(_hopeful(_meetings(prefixes, members), sets, seekers, F.col("shared") + F.col("skipped")))
-    return [hopeful.filter("skipped = 0"), _measured(hopeful.filter("skipped > 0"), sets)]
-
-
-def _best(found: list[DataFrame], limit: int) -> DataFrame:
-    order = [_jaccard().desc(), "b"]
-    shortlists = (top_per_group(pairs.select(*_PAIR), ["a"], order, limit).drop("place") for pairs in found)
-    return top_per_group(union_all(shortlists).distinct(), ["a"], order, limit)
+    return stage_result(sets.sparkSession, partial(_search, sets, limit, accuracy, shard_items))
+
+
+def _search(sets: DataFrame, limit: int, accuracy: float, shard_items: int) -> DataFrame:
+    size = F.size("items")
+    sets = stage(sets.filter(F.isnotnull("id") & (size > 0)).select("id", "items", "is_seeking"))
+    totals = sets.agg(F.sum(size), F.sum(F.when(F.col("is_seeking"), size))).first()
+    shards, blocks = (math.ceil((total or 1) / shard_items) for total in totals)
+    blocks = max(blocks, math.ceil(sets.sparkSession.sparkContext.defaultParallelism / shards))
+
+    def dealt(rows: DataFrame, is_seeker: bool, first: Column, step: int, copies: int) -> DataFrame:
+        tiles = F.sequence(first, first + step * (copies - 1), F.lit(step))
+        return rows.select(F.explode(tiles).alias("shard"), "id", "items", F.lit(is_seeker).alias("is_seeker"))
+
+    members = dealt(sets, False, F.pmod(F.hash("id"), F.lit(shards)) * blocks, 1, blocks)
+    seekers = dealt(sets.filter("is_seeking"), True, F.pmod(F.hash("id"), F.lit(blocks)), blocks, shards)
+    id_type = dict(sets.dtypes)["id"]
+    schema = f"a {id_type}, b {id_type}, shared bigint, similarity double"
+    found = map_shards(members.union(seekers), shards * blocks, partial(_search_tile, limit, accuracy), schema)
+    return top_per_group(found, ["a"], [F.desc("similarity"), "b"], limit).drop("place")
+
+
+def _search_tile(limit: int, accuracy: float, tile: pa.Table) -> Iterator[Columns]:
+    seekers, members = tile.filter(pc.field("is_seeker")), tile.filter(~pc.field("is_seeker"))
+    if not len(seekers) or not len(members):
+        return
+    index = _Index(members)
+    codes = pc.index_in(pc.list_flatten(seekers["items"]), index.items).fill_null(-1).to_numpy()
+    bounds = pairwise(offsets_of(pc.list_value_length(seekers["items"]).to_numpy()).tolist())
+    selves = pc.index_in(seekers["id"], index.ids).fill_null(-1).to_pylist()
+    b, shared, similarity = (np.zeros((len(seekers), limit), kind) for kind in (np.int64, np.int64, np.float64))
+    for a, ((start, end), itself) in enumerate(zip(bounds, selves)):
+        for column, values in zip((b, shared, similarity), index.nearest(codes[start:end], itself, limit, accuracy)):
+            column[a, : len(values)] = values
+    filled = shared.nonzero()
+    yield seekers["id"].combine_chunks().take(filled[0]), index.ids.take(b[filled]), shared[filled], similarity[filled]
+
+
+class _Index:
+    """The sets of one shard by item. Sets are numbered from the smallest up, and items from the most popular down."""
+
+    def __init__(self, sets: pa.Table) -> None:
+        sets = sets.take(pc.sort_indices(pc.list_value_length(sets["items"])))
+        self.ids = sets["id"].combine_chunks()
+        self._id_order = pc.rank(self.ids).to_numpy()
+        self._sizes = pc.list_value_length(sets["items"]).to_numpy().astype(np.int64)
+        items = pc.list_flatten(sets["items"])
+        self.items = pc.value_counts(items).sort("descending", by="counts").field("values")
+        codes = pc.index_in(items, self.items).to_numpy().astype(np.int64)
+        self._starts = offsets_of(np.bincount(codes))
+        entries = np.sort(codes * len(sets) + np.repeat(np.arange(len(sets)), self._sizes))
+        self._holders = (entries % len(sets)).astype(np.int32)
+        self._popular = min(64 * _WORDS, len(self.items))
+        self._popular_entries = entries[: self._starts[self._popular]].copy()
+        self._bitmaps = np.zeros((_WORDS, len(sets)), np.uint64)
+        for code, (start, end) in enumerate(pairwise(self._starts[: self._popular + 1])):
+            self._bitmaps[code // 64, self._holders[start:end]] |= np.uint64(1 << code % 64)
+
+    def nearest(self, codes: np.ndarray, itself: int, limit: int, accuracy: float) -> tuple[np.ndarray, ...]:
+        """The numbers, shared items and similarities of a seeker's best sets. What the shard lacks is given as -1."""
+        size, codes = len(codes), np.sort(codes).astype(np.int64)
+        first_popular, first_rare = codes.searchsorted([0, self._popular])
+        popular, rare = codes[first_popular:first_rare], codes[first_rare:]
+        words = [0] * _WORDS
+        for code in popular.tolist():
+            words[code // 64] |= 1 << code % 64
+
+        def with_popular(sets: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            for bitmap, word in zip(self._bitmaps, words):
+                if word:
+                    shared += np.bitwise_count(bitmap.take(sets) & np.uint64(word))
+            return shared
+
+        def best(sets: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+            similarity = shared / (size + self._sizes.take(sets) - shared)
+            last = np.partition(similarity, -limit - 1)[-limit - 1] if len(sets) > limit else 0
+            short = np.flatnonzero((similarity >= last) & (sets != itself))
+            short = short[np.lexsort((self._id_order[sets[short]], -similarity[short]))[:limit]]
+            return sets[short], shared[short], similarity[short]
+
+        sets, shared = self._tally(self._starts[rare], self._starts[rare + 1])
+        sets, shared, similarity = best(sets, with_popular(sets, shared))
+
+        # A set whose rarest common item is the seeker's n-th most popular shares at most n items.
+        most_shared, starts, stride = np.arange(1, len(popular) + 1), self._starts[popular], 256
+        while True:
+            ends = self._starts[popular + 1]
+            if len(sets) == limit:
+                largest = (most_shared * (1 + accuracy / similarity[-1]) - size + 1e-6).astype(np.int64)
+                too_large = self._sizes.searchsorted(largest, "right")
+                ends = self._popular_entries.searchsorted(popular * len(self._sizes) + too_large)
+            ends = np.minimum(ends, starts + stride)
+            if (ends <= starts).all():
+                return sets, shared, similarity
+            met, _ = self._tally(starts, ends)
+            met = met[(met != sets[:, None]).all(axis=0)]
+            counted = with_popular(met, np.zeros(len(met), np.int64))
+            sets, shared, similarity = best(np.concatenate([sets, met]), np.concatenate([shared, counted]))
+            starts, stride = np.maximum(starts, ends), 8 * stride
+
+    def _tally(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stretches = (self._holders[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        return np.unique(np.concatenate([self._holders[:0], *stretches]), return_counts=True)
