@@ -1,16 +1,18 @@
 """Reading the MySQL script that ``sql_dump`` writes back into tables, with no database server.
 
 The files of inserts are read in blocks by many tasks. A quoted text may hold line breaks, so a line begins a
-statement only if the quotes before it in its file are balanced, which a running count tells.
+statement only if the quotes before it in its file are balanced, which a running count tells. That count is kept per
+stretch of lines, and only the stretches that such a text touches are shuffled.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataQualityError
-from tillhouse.operators.frames import row_in_task
+from tillhouse.operators.frames import row_in_task, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Ordered, running_sum
 from tillhouse.scratch import short_lived_stages, stage
 from tillhouse.sources import files
@@ -25,6 +27,7 @@ _CREATE = re.compile(rf"CREATE TABLE {_NAME} \(((?:{_COLUMN.pattern})+)\) ENGINE
 _NO_STATEMENT = r"--[^\n]*|SET NAMES \w+;|[ \t\r]*"
 _VALUE = r"X?'(?:[^'\\]++|\\(?s:.))*+'|[^\s,;'()]++"
 _SPARK_TYPES = {mysql: spark for spark, mysql in MYSQL_TYPES.items()}
+_STRETCH_LINES = 256
 
 
 def read_sql_dump(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -32,7 +35,7 @@ def read_sql_dump(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     if not files.exists(spark, f"{folder}/{SCHEMA_FILE}"):
         raise FileNotFoundError(f"{folder} has no {SCHEMA_FILE}, so it holds no complete dump")
     declared = _declared_tables(files.read_text(spark, f"{folder}/{SCHEMA_FILE}"))
-    inserts = stage(_split(_statements(spark, folder), declared))
+    inserts = _inserts(_lines(spark, folder, declared), declared)
     fits = F.coalesce(*(F.when(F.col("table_name") == name, _fits(columns)) for name, columns in declared.items()))
     if faulty := inserts.filter(~fits.eqNullSafe(True)).first():
         shown = faulty.opening or f"{', '.join(faulty['values'])[:200]} in {faulty.table_name}"
@@ -68,27 +71,45 @@ def _spark_type(mysql_type: str) -> str:
     return _SPARK_TYPES.get(mysql_type, mysql_type)
 
 
-def _statements(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each ``statement`` outside the schema file."""
-    line, place = F.col("value"), ["block", "serial"]
+def _lines(spark: SparkSession, folder: str, declared: dict[str, Columns]) -> DataFrame:
+    """Every line outside the schema file with its place, split as if it were a statement of its own."""
+    line = F.col("value")
     scan = spark.read.text(folder, lineSep="\n").filter(F.col("_metadata.file_name") != SCHEMA_FILE)
     quotes = F.regexp_count(F.regexp_replace(line, r"\\(?s:.)", ""), F.lit("'"))
     # The quotes of what looks like a comment count only if it ends a statement, and so was a line of some text.
     is_unbalanced = (quotes % 2 == 1) & (~line.startswith("--") | line.rlike(r"\);\r?\z"))
     lines = scan.select("_metadata.file_path", "_metadata.file_block_start", row_in_task(), line, is_unbalanced)
-    in_files = Ordered.of(lines.toDF("path", *place, "value", "is_unbalanced"), ["path"], place)
-    counted = in_files.with_columns(so_far=running_sum(F.col("is_unbalanced").cast("long"))).rows
+    placed = lines.toDF("path", "block", "serial", "statement", "is_unbalanced").withColumns(
+        {"stretch": F.floor(F.col("serial") / _STRETCH_LINES), "serial": F.col("serial") % _STRETCH_LINES}
+    )
+    # The text is stored only where the values don't spell it.
+    unspelled = F.nullif(F.col("statement"), _spelled(declared))
+    return stage(_split(placed, declared).withColumn("statement", unspelled))
+
+
+def _inserts(lines: DataFrame, declared: dict[str, Columns]) -> DataFrame:
+    """Each statement's ``table_name`` and the texts of its ``values``; or its ``opening``, if it is no whole insert."""
+    stretch, place, statement = ["path", "block", "stretch"], ["block", "stretch", "serial"], F.col("statement")
+    tallies = stage(lines.groupBy(*stretch).agg(F.count_if("is_unbalanced").alias("own")))
+    totals = Ordered.of(tallies, stretch[:1], stretch[1:]).with_columns(total=running_sum("own")).rows
+    touched = stage(totals.filter("own > 0 OR total % 2 = 1").selectExpr(*stretch, "total - own AS before"))
+    within = F.count_if("is_unbalanced").over(Window.partitionBy(*stretch).orderBy("serial"))
+    counted = lookup(lookup(lines, touched.select(*stretch), stretch, "semi"), touched, stretch)
+    counted = stage(counted.withColumn("so_far", F.col("before") + within))
 
     # Of a statement with line breaks, exactly the first and the last line are unbalanced.
     is_piece = F.col("is_unbalanced") | (F.col("so_far") % 2 == 1)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*place, line)))["value"], "\n").alias("statement")
-    long_ones = counted.filter(is_piece).groupBy("path", F.ceil(F.col("so_far") / 2)).agg(joined)
-    one_liners = counted.filter(~is_piece & ~line.rlike(rf"\A(?:{_NO_STATEMENT})\z"))
-    return long_ones.select("statement").union(one_liners.select(line))
+    piece = F.struct(*place, F.coalesce(statement, _spelled(declared)).alias("text"))
+    joined = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("statement")
+    long_ones = counted.filter(is_piece).groupBy("path", F.ceil(F.col("so_far") / 2)).agg(joined).select(statement)
+    alone = union_all([lookup(lines, touched, stretch, "anti"), counted.filter(~is_piece)])
+    one_liners = alone.filter(statement.isNull() | ~statement.rlike(rf"\A(?:{_NO_STATEMENT})\z"))
+    opening = F.when(F.isnull("values"), F.left(statement, F.lit(200))).alias("opening")
+    return union_all([stage(_split(long_ones, declared)), one_liners]).select("table_name", "values", opening)
 
 
 def _split(statements: DataFrame, declared: dict[str, Columns]) -> DataFrame:
-    """Each statement's ``table_name`` and the texts of its ``values``; or its ``opening``, if it is no whole insert."""
+    """Add each statement's ``table_name``, and the texts of its ``values`` if it is a whole insert."""
     statement, rest = F.col("statement"), F.col("rest")
     heads = {name: insert_head(name, columns) for name, columns in declared.items()}
     readings = (
@@ -97,9 +118,13 @@ def _split(statements: DataFrame, declared: dict[str, Columns]) -> DataFrame:
     )
     named = statements.select("*", F.inline(F.array(F.coalesce(*readings))).alias("table_name", "rest"))
     is_whole = rest.rlike(rf"\A(?:{_VALUE})(?:, (?:{_VALUE}))*+\);\r?\z")
-    split = named.withColumn("values", F.when(is_whole, F.regexp_extract_all(rest, F.lit(_VALUE), 0)))
-    opening = F.when(F.isnull("values"), F.left(statement, F.lit(200)))
-    return split.select("table_name", "values", opening.alias("opening"))
+    return named.withColumn("values", F.when(is_whole, F.regexp_extract_all(rest, F.lit(_VALUE), 0))).drop("rest")
+
+
+def _spelled(declared: dict[str, Columns]) -> Column:
+    """The statement that inserts a row's ``values``, or null if it has none."""
+    heads = (F.when(F.col("table_name") == name, insert_head(name, columns)) for name, columns in declared.items())
+    return F.concat(F.coalesce(*heads), F.array_join("values", ", "), F.lit(");"))
 
 
 def _typed(position: int, data_type: str) -> Column:
