@@ -3,6 +3,7 @@
 from tests.samples import frame
 from tests.usage import measured
 from tillhouse.analytics.network import copurchase_pagerank
+from tillhouse.operators.communities import find_communities
 
 
 def test_the_steps_of_pagerank_broadcast_nothing(spark):
@@ -11,3 +12,10 @@ def test_the_steps_of_pagerank_broadcast_nothing(spark):
     with measured(spark) as usage:
         assert copurchase_pagerank(frame(spark, lines, "invoice_id string, producto_key bigint")).count() == 5
     assert usage.broadcasts == 0
+
+
+def test_the_sweeps_of_communities_broadcast_nothing(spark):
+    edges = [(1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0), (3, 4, 0.1), (4, 5, 1.0), (4, 6, 1.0), (5, 6, 1.0)]
+    with measured(spark) as usage:
+        found = find_communities(frame(spark, edges, "a int, b int, weight double"))
+    assert (found.select("community").distinct().count(), usage.broadcasts) == (2, 0)

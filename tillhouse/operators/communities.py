@@ -8,7 +8,7 @@ import logging
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
@@ -38,9 +38,8 @@ def find_communities(edges: DataFrame) -> DataFrame:
     The search ends when no node would gain by moving. Moves that are each a gain can be a loss together; such a
     sweep is taken back and tried with fewer movers. So modularity rises with every sweep that counts.
     """
-    arcs = both_ways(stage(edges)).withColumnRenamed("a", "node")
-    strengths = stage(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    links = stage(lookup(arcs, strengths, ["node"]))
+    links = both_ways(stage(edges)).withColumnRenamed("a", "node")
+    strengths = stage(links.groupBy("node").agg(F.sum("weight").alias("strength")))
     total_weight = strengths.agg(F.sum("strength")).first()[0] or 1
     best, home = F.col("best.option"), F.col("home.option")
 
@@ -74,18 +73,23 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
 def _with_best_community(nodes: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
     homes = nodes.select("node", "strength", F.col("community").alias("option"), F.lit(True).alias("is_home"))
-    neighbours = lookup(links, homes.select(F.col("node").alias("b"), "option"), ["b"])
+    volumes = homes.groupBy("option").agg(F.sum("strength").alias("volume"), F.count("*").alias("size"))
+    # Both tables that are looked up grow with the graph. A broadcast would gather them in one place in every sweep.
+    seats = lookup(homes, volumes.hint("shuffle_hash"), ["option"])
+    neighbours = lookup(links, seats.select(F.col("node").alias("b"), *volumes.columns).hint("shuffle_hash"), ["b"])
+    carried = (F.max(name).alias(name) for name in ("strength", "volume", "size"))
+    # One shuffle by node serves both aggregations.
     pulls = (
-        union_all([neighbours, homes])
-        .groupBy("node", "strength", "option")
-        .agg(sum_or_zero("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
+        union_all([neighbours.drop("b"), seats])
+        .repartition("node")
+        .groupBy("node", "option")
+        .agg(sum_or_zero("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"), *carried)
     )
-    volumes = homes.groupBy("option").agg(F.sum("strength").alias("volume"), F.count("*").alias("size"))
     others = F.col("volume") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * others / total_weight
     preference = F.struct(F.rint(gain / _NOISE), "is_home", -F.col("option"))
     return (
-        lookup(pulls, volumes, ["option"])
+        pulls.withColumn("strength", F.max("strength").over(Window.partitionBy("node")))
         .groupBy("node", "strength")
         .agg(
             F.max_by(F.struct("option", "size", gain.alias("gain")), "is_home").alias("home"),
