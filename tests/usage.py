@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """The rows that were shuffled, and the number of tables that were broadcast."""
+    """The rows that were shuffled, the number of tables that were broadcast, and the memory of the largest shuffle."""
 
     shuffled_rows: int = 0
     broadcasts: int = 0
+    shuffle_memory: int = 0
 
 
 @contextmanager
@@ -31,3 +32,6 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     usage.shuffled_rows = sum(store.lastStageAttempt(n).shuffleWriteRecords() for n in stages if tracker.getStageInfo(n))
     usage.broadcasts = sum("broadcast exchange" in store.job(job).jobTags().mkString() for job in jobs)
+    attempts = [store.lastStageAttempt(n) for n in stages if tracker.getStageInfo(n)]
+    if attempts:
+        usage.shuffle_memory = max(attempts, key=lambda attempt: attempt.shuffleWriteRecords()).peakExecutionMemory()
